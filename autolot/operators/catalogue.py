@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 
 from ..functions.text import literal_contains, mask_name, trim_all
 
+# The five page orders as (column, descending) pairs; ids break every tie.
 SORT_ORDERS = {
-    "newest": [F.col("created_at").desc(), F.col("id").desc()],
-    "price_asc": [F.col("price").asc(), F.col("id").asc()],
-    "price_desc": [F.col("price").desc(), F.col("id").desc()],
-    "mileage_asc": [F.col("mileage_km").asc(), F.col("id").asc()],
-    "year_desc": [F.col("model_year").desc(), F.col("mileage_km").asc(), F.col("id").desc()],
+    "newest": [("created_at", True), ("id", True)],
+    "price_asc": [("price", False), ("id", False)],
+    "price_desc": [("price", True), ("id", True)],
+    "mileage_asc": [("mileage_km", False), ("id", False)],
+    "year_desc": [("model_year", True), ("mileage_km", False), ("id", True)],
 }
 DEFAULT_PAGE_SIZE = 20
 MAX_SEARCH_TOKENS = 12
@@ -36,7 +37,7 @@ MAX_SEARCH_TOKENS = 12
 def sort_columns(sort: str) -> list[Column]:
     if sort not in SORT_ORDERS:
         raise ValueError(f"unknown sort {sort!r}; expected one of {sorted(SORT_ORDERS)}")
-    return SORT_ORDERS[sort]
+    return [F.col(c).desc() if desc else F.col(c).asc() for c, desc in SORT_ORDERS[sort]]
 
 
 def latest_n_scope(listings: DataFrame, n: int | None, key: str = "id") -> DataFrame:
@@ -222,7 +223,7 @@ def sorted_page(df: DataFrame, sort: str = "newest", page: int = 1, size: int =
     total = df.select(F.count(F.lit(1))).scalar()
     rows = df.orderBy(*order).offset(offset).limit(size) if offset else df.orderBy(*order).limit(size)
     # At most `size` rows reach this window, all in the single partition of the top-k.
-    positioned = rows.withColumn("position", F.row_number().over(Window.orderBy(*order)) + F.lit(offset))
+    positioned = rows.withColumn("position", (F.row_number().over(Window.orderBy(*order)) + F.lit(offset)).cast("bigint"))
     return positioned.withColumn("total", total).withColumn(
         "total_pages", F.greatest(F.lit(1), F.ceil(total / F.lit(size))).cast("bigint")
     )

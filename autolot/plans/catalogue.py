@@ -104,3 +104,103 @@ def area_directory(spark: SparkSession, root: str, q: str | None = None, parent_
     """A page of business areas with parent, masked manager and listing count."""
     t = Tables(spark, root)
     return cat.area_directory(t.areas(), t.employees(), t.listings, q, parent_id, page, size)
+
+
+# ---------------------------------------------------------------------------
+# Reference statements (DuckDB) for the jobs above with their default parameters.
+
+from . import sqlparts as _sql  # noqa: E402
+
+_CATALOGUE_JOIN = (
+    "listings l JOIN car_models m ON l.model_id = m.id JOIN brands b ON m.brand_id = b.id "
+    "JOIN locations loc ON l.location_id = loc.id"
+)
+
+FIRST_PAGE_NEWEST_SQL = f"""
+WITH w AS (
+  SELECT l.id, l.listing_number, l.title, b.slug AS brand_slug, m.name AS model_name, l.price, l.mileage_km,
+         l.model_year, l.created_at
+  FROM {_CATALOGUE_JOIN}),
+t AS (SELECT count(*) AS n FROM w)
+SELECT w.*, t.n AS total, greatest(1, ceil(t.n / 20.0))::BIGINT AS total_pages
+FROM w, t ORDER BY created_at DESC, id DESC LIMIT 20
+"""
+
+ALL_LISTING_IDS_SQL = "SELECT id FROM listings"
+
+SUBSTRING_MATCH_IDS_SQL = """
+SELECT l.id FROM listings l JOIN car_models m ON l.model_id = m.id JOIN brands b ON m.brand_id = b.id
+WHERE contains(lower(concat_ws(' ', l.title, l.description, b.name, m.name, l.trim_name)), lower('무사고'))
+"""
+
+TOKEN_MATCH_IDS_SQL = """
+SELECT id FROM listings
+WHERE (contains(lower(coalesce(title, '')), '정비이력') OR contains(lower(coalesce(description, '')), '정비이력'))
+  AND (contains(lower(coalesce(title, '')), '2020') OR contains(lower(coalesce(description, '')), '2020'))
+"""
+
+LISTINGS_BY_ID_SQL = f"""
+SELECT id, listing_number, title, price, status FROM listings
+WHERE id IN ({", ".join(str(i) for i in DEFAULT_LOOKUP_IDS)})
+"""
+
+LATEST_TEN_THOUSAND_SQL = "SELECT id, created_at, status FROM listings ORDER BY id DESC LIMIT 10000"
+
+FIRST_PAGE_POSITIONS_SQL = """
+WITH t AS (SELECT count(*) AS n FROM listings)
+SELECT (row_number() OVER (ORDER BY created_at DESC, id DESC))::BIGINT AS position, id, t.n AS total,
+       greatest(1, ceil(t.n / 20.0))::BIGINT AS total_pages
+FROM listings, t QUALIFY position <= 20
+"""
+
+FIRST_KEYSET_PAGE_SQL = """
+WITH b AS (SELECT coalesce(max(id), 0) AS hi FROM listings),
+r AS (SELECT id FROM listings, b WHERE id > 0 AND id <= b.hi),
+p AS (SELECT id FROM r ORDER BY id LIMIT 100)
+SELECT id, (SELECT count(*) FROM r) > 100 AS has_more, (SELECT max(id) FROM p) AS next_after,
+       (SELECT hi FROM b) AS until_id
+FROM p
+"""
+
+WIDE_LISTINGS_SQL = f"""
+WITH {_sql.EMPLOYEES_CTE}, {_sql.AREAS_CTE}
+SELECT l.id, b.name AS brand_name, m.name AS model_name, loc.city, e.emp_name AS dealer_name, a.area_name,
+       a.parent_area_name
+FROM {_CATALOGUE_JOIN}
+JOIN employees_n e ON {_sql.trim('l.dealer_emp_no')} = e.emp_no
+JOIN areas_n a ON {_sql.trim('l.business_area_id')} = a.area_id
+"""
+
+LISTINGS_PER_BRAND_SQL = """
+SELECT b.id AS brand_id, b.slug, count(l.id)::BIGINT AS listing_count
+FROM brands b LEFT JOIN car_models m ON m.brand_id = b.id LEFT JOIN listings l ON l.model_id = m.id
+GROUP BY b.id, b.slug
+"""
+
+LISTINGS_PER_LOCATION_SQL = """
+SELECT loc.id AS location_id, loc.slug, count(l.id)::BIGINT AS listing_count
+FROM locations loc LEFT JOIN listings l ON l.location_id = loc.id
+GROUP BY loc.id, loc.slug
+"""
+
+ACCIDENT_FREE_MEANS_SQL = """
+SELECT b.id AS brand_id, count(*)::BIGINT AS listing_count, avg(l.price::DOUBLE) AS avg_price,
+       avg(l.mileage_km::DOUBLE) AS avg_mileage
+FROM listings l JOIN car_models m ON l.model_id = m.id JOIN brands b ON m.brand_id = b.id
+WHERE l.accident_count = 0
+GROUP BY b.id
+"""
+
+FIRST_AREA_PAGE_SQL = f"""
+WITH {_sql.EMPLOYEES_CTE}, {_sql.AREAS_CTE},
+t AS (SELECT count(*) AS n FROM areas_n),
+pg AS (SELECT * FROM areas_n ORDER BY area_id LIMIT 20),
+cnt AS (SELECT {_sql.trim('business_area_id')} AS area_id, count(*) AS n FROM listings GROUP BY 1)
+SELECT pg.area_id, pg.area_name, pg.parent_area_id, pg.parent_area_name,
+       CASE WHEN e.emp_no IS NULL THEN NULL
+            WHEN coalesce(e.emp_name, '') = '' THEN '담당자'
+            ELSE substr(e.emp_name, 1, 1) || repeat('○', least(greatest(length(e.emp_name) - 1, 1), 2)) END
+         AS manager_name,
+       coalesce(cnt.n, 0)::BIGINT AS listing_count, pg.registered_at, t.n AS total
+FROM pg CROSS JOIN t LEFT JOIN employees_n e ON pg.manager_emp_no = e.emp_no LEFT JOIN cnt ON cnt.area_id = pg.area_id
+"""

@@ -158,3 +158,160 @@ def lookup_drift(spark: SparkSession, root: str, grain: str = "timestamp") -> Da
     t = Tables(spark, root)
     lookup_first = masters.first_per_key(t.ordered("area_parent_lookup"), "AREA_ID", key_out="_key")
     return quality.lookup_drift(t.areas(), lookup_first, grain)
+
+
+# ---------------------------------------------------------------------------
+# Reference statements (DuckDB) for the jobs above with their default parameters.
+
+from . import sqlparts as _sql  # noqa: E402
+
+_T = _sql.trim
+_W = f"WITH {_sql.EMPLOYEES_CTE}, {_sql.AREAS_CTE}"
+
+TYPED_EMPLOYEES_SQL = f"""{_W}
+SELECT emp_no, emp_name, dept_name, position_name, hire_date, is_active FROM employees_n"""
+
+TYPED_AREAS_SQL = f"""{_W}
+SELECT area_id, area_name, parent_area_id, manager_emp_no, registered_at, parent_area_name FROM areas_n"""
+
+FIRST_AREA_ROWS_SQL = f"""
+SELECT k AS area_key, pos AS position, AREA_ID, AREA_NM, PARENT_AREA_ID, MANAGER_EMP_NO, REG_DT
+FROM {_sql.first_rows('area_master', 'AREA_ID')}"""
+
+ROOT_AREAS_SQL = f"""{_W}
+SELECT area_id, area_name, 'TOP_LEVEL' AS area_level, registered_at FROM areas_n WHERE parent_area_id IS NULL"""
+
+AREAS_WITH_MANAGERS_SQL = f"""{_W}
+SELECT a.area_id, a.area_name, a.parent_area_id, a.parent_area_name, a.manager_emp_no,
+       e.emp_name AS manager_emp_name, e.dept_name AS manager_dept_name, e.position_name AS manager_position_name,
+       a.registered_at
+FROM areas_n a JOIN employees_n e ON a.manager_emp_no = e.emp_no"""
+
+ASSIGNABLE_AREAS_SQL = f"""{_W},
+known AS (
+  SELECT a.area_id, a.manager_emp_no,
+         CASE WHEN a.parent_area_id IS NOT NULL AND e.is_active THEN 1 ELSE 2 END AS tier
+  FROM areas_n a JOIN employees_n e ON a.manager_emp_no = e.emp_no),
+best AS (SELECT min(tier) AS b FROM known)
+SELECT area_id, manager_emp_no FROM known, best WHERE tier <= b OR b = 2"""
+
+MASKED_EMPLOYEE_NAMES_SQL = f"""
+SELECT pos AS position,
+       CASE WHEN coalesce(n, '') = '' THEN '담당자'
+            ELSE substr(n, 1, 1) || repeat('○', least(greatest(length(n) - 1, 1), 2)) END AS masked_name
+FROM (SELECT pos, {_T('EMP_NM')} AS n FROM (SELECT row_number() OVER () - 1 AS pos, * FROM employee_master))"""
+
+EMPLOYEE_ORDINALS_SQL = f"""{_W}
+SELECT emp_no, o AS ordinal, 'DLR-' || printf('%05d', o) AS public_code, '인증딜러 ' || printf('%04d', o) AS public_name
+FROM (SELECT emp_no, row_number() OVER (ORDER BY emp_no) AS o FROM employees_n)"""
+
+
+def _pk(label: str, table: str, key: str) -> str:
+    return (
+        f"SELECT '{label}' AS file, count(*)::BIGINT AS row_count, count(*) FILTER (WHERE k IS NULL)::BIGINT AS blank_keys, "
+        f"(count(k) - count(DISTINCT k))::BIGINT AS duplicates FROM (SELECT {_sql.blank_null(key)} AS k FROM {table})"
+    )
+
+
+MASTER_KEY_PROFILE_SQL = "\nUNION ALL\n".join(
+    _pk(label, table, key) for label, table, key in MASTER_FILES
+)
+
+
+def _fk(label: str, src: str, col: str, dst: str, key: str, ignore_blank: bool) -> str:
+    considered = "(sum(n) - coalesce(sum(n) FILTER (WHERE v IS NULL), 0))" if ignore_blank else "sum(n)"
+    return f"""
+SELECT '{label}' AS relation, source_rows, considered_rows, blank_rows, matched_rows,
+       considered_rows - matched_rows AS orphan_rows, distinct_values, matched_distinct,
+       distinct_values - matched_distinct AS orphan_distinct,
+       round(100.0 * matched_rows / nullif(considered_rows, 0), 6) AS row_match_pct,
+       round(100.0 * matched_distinct / nullif(distinct_values, 0), 6) AS distinct_match_pct
+FROM (
+  SELECT coalesce(sum(n), 0)::BIGINT AS source_rows, coalesce({considered}, 0)::BIGINT AS considered_rows,
+         coalesce(sum(n) FILTER (WHERE v IS NULL), 0)::BIGINT AS blank_rows,
+         coalesce(sum(n) FILTER (WHERE t IS NOT NULL), 0)::BIGINT AS matched_rows,
+         count(v)::BIGINT AS distinct_values, count(t)::BIGINT AS matched_distinct
+  FROM (SELECT v, count(*) AS n FROM (SELECT {_sql.blank_null(col)} AS v FROM {src}) GROUP BY v) s
+  LEFT JOIN (SELECT DISTINCT {_sql.blank_null(key)} AS t FROM {dst}) d ON s.v = d.t)"""
+
+
+MASTER_RELATIONS_SQL = "\nUNION ALL\n".join([
+    _fk("area_parent_to_area", "area_master", "PARENT_AREA_ID", "area_master", "AREA_ID", True),
+    _fk("area_manager_to_employee", "area_master", "MANAGER_EMP_NO", "employee_master", "EMP_NO", False),
+    _fk("lookup_to_area", "area_parent_lookup", "AREA_ID", "area_master", "AREA_ID", False),
+    _fk("join_ready_to_area", "area_join_ready", "AREA_ID", "area_master", "AREA_ID", False),
+    _fk("join_ready_manager_to_employee", "area_join_ready", "MANAGER_EMP_NO", "employee_master", "EMP_NO", False),
+])
+
+_AGREE = [
+    ("AREA_NM", "area_name"), ("PARENT_AREA_ID", "parent_area_id"), ("PARENT_AREA_NM", "parent_area_name"),
+    ("MANAGER_EMP_NO", "manager_emp_no"), ("MANAGER_EMP_NM", "manager_emp_name"),
+    ("MANAGER_DEPT_NM", "manager_dept_name"), ("MANAGER_POSITION_NM", "manager_position_name"),
+    ("REG_DT", "registered_text"),
+]
+
+SNAPSHOT_AGREEMENT_SQL = f"""{_W},
+snap AS (
+  SELECT a.area_id, a.area_name, a.parent_area_id, a.parent_area_name, a.manager_emp_no,
+         e.emp_name AS manager_emp_name, e.dept_name AS manager_dept_name, e.position_name AS manager_position_name,
+         a.registered_text
+  FROM areas_n a LEFT JOIN employees_n e ON a.manager_emp_no = e.emp_no),
+pairs AS (
+  SELECT {", ".join(f"coalesce({_T('jr.' + l)}, '') = coalesce({_T('s.' + r + '::VARCHAR')}, '') AS eq_{l}" for l, r in _AGREE)}
+  FROM {_sql.first_rows('area_join_ready', 'AREA_ID')} jr JOIN snap s ON jr.k = s.area_id),
+counted AS (SELECT {", ".join(f"count(*) FILTER (WHERE eq_{l}) AS eq_{l}" for l, _ in _AGREE)}, count(*) AS comparable FROM pairs)
+{" UNION ALL ".join(
+    f"SELECT '{l}' AS field, comparable::BIGINT AS comparable, eq_{l}::BIGINT AS equal, (comparable - eq_{l})::BIGINT AS different, "
+    f"round(100.0 * eq_{l} / nullif(comparable, 0), 6) AS equal_pct FROM counted" for l, _ in _AGREE)}"""
+
+ROOTS_AGAINST_LOOKUP_SQL = f"""{_W},
+roots AS (SELECT area_id AS k FROM areas_n WHERE parent_area_id IS NULL),
+lk AS (SELECT DISTINCT {_sql.blank_null('AREA_ID')} AS k FROM area_parent_lookup WHERE {_sql.blank_null('AREA_ID')} IS NOT NULL)
+SELECT (SELECT count(*) FROM roots)::BIGINT AS roots, (SELECT count(*) FROM lk)::BIGINT AS lookup_ids,
+       (SELECT count(*) FROM roots WHERE k NOT IN (SELECT k FROM lk))::BIGINT AS roots_missing_from_lookup,
+       (SELECT count(*) FROM lk WHERE k NOT IN (SELECT k FROM roots))::BIGINT AS lookup_not_root"""
+
+INACTIVE_MANAGERS_SQL = f"""{_W},
+c AS (SELECT count(*) AS areas,
+             count(*) FILTER (WHERE manager_emp_no IN (SELECT emp_no FROM employees_n WHERE is_inactive)) AS hit
+      FROM areas_n)
+SELECT (SELECT count(*) FROM employees_n WHERE is_inactive)::BIGINT AS inactive_employees, areas::BIGINT AS areas,
+       hit::BIGINT AS areas_with_inactive_manager, round(100.0 * hit / nullif(areas, 0), 6) AS share_pct
+FROM c"""
+
+LISTING_ORPHANS_SQL = f"""{_W},
+l AS (SELECT model_id, location_id, {_T('dealer_emp_no')} AS dealer, {_T('business_area_id')} AS area FROM listings)
+SELECT 'model_id' AS foreign_key, count(*) FILTER (WHERE model_id IS NOT NULL AND model_id NOT IN (SELECT id FROM car_models))::BIGINT AS orphans FROM l
+UNION ALL SELECT 'location_id', count(*) FILTER (WHERE location_id IS NOT NULL AND location_id NOT IN (SELECT id FROM locations))::BIGINT FROM l
+UNION ALL SELECT 'dealer_emp_no', count(*) FILTER (WHERE dealer IS NOT NULL AND dealer NOT IN (SELECT emp_no FROM employees_n))::BIGINT FROM l
+UNION ALL SELECT 'business_area_id', count(*) FILTER (WHERE area IS NOT NULL AND area NOT IN (SELECT area_id FROM areas_n))::BIGINT FROM l
+UNION ALL SELECT 'area_dealer', count(*) FILTER (WHERE area IS NOT NULL AND dealer IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM areas_n a WHERE a.area_id = l.area AND a.manager_emp_no = l.dealer))::BIGINT FROM l"""
+
+_REQUIRED = [
+    "id", "listing_number", "model_id", "location_id", "dealer_emp_no", "business_area_id", "title",
+    "model_year", "first_registration", "mileage_km", "fuel_type", "transmission", "price", "currency",
+    "accident_count", "owner_change_count", "inspection_status", "status", "created_at", "updated_at",
+]
+
+LISTING_RULE_VIOLATIONS_SQL = f"""{_W},
+l AS (SELECT *, {_T('dealer_emp_no')} AS dealer, {_T('business_area_id')} AS area FROM listings)
+SELECT 'not_null' AS rule, count(*) FILTER (WHERE {" OR ".join(c + " IS NULL" for c in _REQUIRED)})::BIGINT AS violations FROM l
+UNION ALL SELECT 'unique_id', (count(*) - count(DISTINCT id))::BIGINT FROM l
+UNION ALL SELECT 'unique_listing_number', (count(*) - count(DISTINCT listing_number))::BIGINT FROM l
+UNION ALL SELECT 'model_year_range', count(*) FILTER (WHERE model_year < 1990 OR model_year > 2030)::BIGINT FROM l
+UNION ALL SELECT 'status_allowed', count(*) FILTER (WHERE status IS NULL OR status NOT IN ('AVAILABLE', 'RESERVED', 'SOLD'))::BIGINT FROM l
+UNION ALL SELECT 'fuel_allowed', count(*) FILTER (WHERE fuel_type IS NULL OR fuel_type NOT IN ('가솔린', '디젤', '하이브리드', '전기', 'LPG'))::BIGINT FROM l
+UNION ALL SELECT 'price_positive', count(*) FILTER (WHERE price <= 0)::BIGINT FROM l
+UNION ALL SELECT 'model_fk', count(*) FILTER (WHERE model_id IS NOT NULL AND model_id NOT IN (SELECT id FROM car_models))::BIGINT FROM l
+UNION ALL SELECT 'location_fk', count(*) FILTER (WHERE location_id IS NOT NULL AND location_id NOT IN (SELECT id FROM locations))::BIGINT FROM l
+UNION ALL SELECT 'area_dealer', count(*) FILTER (WHERE NOT EXISTS (
+  SELECT 1 FROM areas_n a WHERE a.area_id = l.area AND a.manager_emp_no = l.dealer))::BIGINT FROM l"""
+
+LOOKUP_DRIFT_BY_TIMESTAMP_SQL = f"""{_W},
+lk AS (SELECT k, {_T('AREA_NM')} AS lk_name, {_sql.utc_text_ts(_T('REG_DT'))} AS lk_at
+       FROM {_sql.first_rows('area_parent_lookup', 'AREA_ID')})
+SELECT 'timestamp' AS grain, count(*)::BIGINT AS matched_ids,
+       count(*) FILTER (WHERE a.area_name IS NOT DISTINCT FROM lk.lk_name)::BIGINT AS matched_names,
+       count(*) FILTER (WHERE a.registered_at IS DISTINCT FROM lk.lk_at)::BIGINT AS time_differs
+FROM areas_n a JOIN lk ON a.area_id = lk.k WHERE a.parent_area_id IS NULL"""

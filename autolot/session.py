@@ -39,11 +39,15 @@ def shared_dir(spark: SparkSession) -> str:
     the session.
     """
     value = spark.conf.get(CHECKPOINT_CONF, None)
+    if value:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(value)
+        return value.rstrip("/")
+    value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder shared by the cluster"
         )
-    spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 
