@@ -75,13 +75,22 @@ class Pseudonymizer:
         return F.concat(F.lit(self.prefix), F.substring(self.digest_hex(col), 1, digits))
 
 
+# White space as JavaScript-style text processing sees it (used by the redaction
+# rules so that "up to white space" means the same everywhere).
+JS_SPACE = r"[\t\n\x{0B}\f\r \x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]"
+JS_NON_SPACE = JS_SPACE.replace("[", "[^", 1)
+# ASCII word characters: the edges of an IPv4 endpoint must not touch one.
+_NOT_WORD_BEFORE = r"(?<![A-Za-z0-9_])"
+_NOT_WORD_AFTER = r"(?![A-Za-z0-9_])"
+
+
 def redact_message(message: Column | str, secrets: list[str] | None = None, key_prefix: str = API_KEY_PREFIX) -> Column:
     """Remove secrets, credentials, endpoints and hosts from an error message.
 
     Steps, in order: known secrets of four or more characters (longest first);
     database URIs; API keys with the given prefix; values of password-like
     parameters; IPv4 endpoints; hosts after ``getaddrinfo``; endpoints after
-    connection errors.  Then line breaks and NUL become spaces, white space
+    connection errors.  Then runs of CR, LF and NUL become a space, white space
     collapses, the text is trimmed, an empty text becomes a fixed label and the
     result is cut to 500 characters.
     """
@@ -90,18 +99,18 @@ def redact_message(message: Column | str, secrets: list[str] | None = None, key_
         out = F.replace(out, F.lit(secret), F.lit(REDACTED))
     prefix = "".join("\\" + ch if not ch.isalnum() and ch != "_" else ch for ch in key_prefix)
     rules = [
-        (r"(?i)(?:mongodb(?:\+srv)?|mysql)://\S+", REDACTED_DB_URI),
+        (r"(?i)(?:mongodb(?:\+srv)?|mysql)://" + JS_NON_SPACE + "+", REDACTED_DB_URI),
         (prefix + r"[A-Za-z0-9_-]+", REDACTED_API_KEY),
-        (r"(?i)((?:password|passwd|pwd|token|secret)=)[^&\s]+", "$1" + REDACTED),
-        (r"\b(?:\d{1,3}\.){3}\d{1,3}(?::\d+)?\b", REDACTED_ENDPOINT),
-        (r"(?i)(getaddrinfo\s+\S+\s+)[A-Za-z0-9.-]+", "$1" + REDACTED_HOST),
-        (r"(?i)((?:ECONNREFUSED|ECONNRESET|ETIMEDOUT)\s+)[A-Za-z0-9.-]+(?::\d+)?", "$1" + REDACTED_ENDPOINT),
+        (r"(?i)((?:password|passwd|pwd|token|secret)=)[^&" + JS_SPACE[1:-1] + "]+", "$1" + REDACTED),
+        (_NOT_WORD_BEFORE + r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?::[0-9]+)?" + _NOT_WORD_AFTER, REDACTED_ENDPOINT),
+        (r"(?i)(getaddrinfo" + JS_SPACE + "+" + JS_NON_SPACE + "+" + JS_SPACE + r"+)[A-Za-z0-9.-]+", "$1" + REDACTED_HOST),
+        (r"(?i)((?:ECONNREFUSED|ECONNRESET|ETIMEDOUT)" + JS_SPACE + r"+)[A-Za-z0-9.-]+(?::[0-9]+)?", "$1" + REDACTED_ENDPOINT),
         (r"[\r\n\x{00}]+", " "),
-        (r"(?U)\s+", " "),
+        (JS_SPACE + "+", " "),
     ]
     for pattern, replacement in rules:
         out = F.regexp_replace(out, pattern, replacement)
-    out = trim_all(out)
+    out = F.regexp_replace(out, "^" + JS_SPACE + "+|" + JS_SPACE + "+$", "")
     out = F.when(out == "", F.lit(UNKNOWN_ERROR)).otherwise(out)
     return F.substring(out, 1, MAX_MESSAGE_CHARS)
 

@@ -361,3 +361,48 @@ def area_directory(areas: DataFrame, employees: DataFrame, listings: DataFrame,
             total.alias("total"),
         )
     )
+
+
+# Display labels of listing statuses on the board.
+STATUS_LABELS = {"AVAILABLE": "판매중", "RESERVED": "예약중", "SOLD": "판매완료"}
+# Shown instead of a price that is zero or negative.
+PRICE_ON_REQUEST = "가격상담"
+EXCERPT_CHARS = 80
+BOARD_TIME_ZONE = "Asia/Seoul"
+
+
+def board_report(listings: DataFrame, models: DataFrame, brands: DataFrame, sort: str = "newest", page: int = 1,
+                 size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """Display rows of one listing page: numbers grouped with units, labels, Seoul dates, escaped text.
+
+    Only the page's rows (at most ``size``) meet the model and brand tables,
+    which supply the fallback title of a listing whose title is blank.
+    """
+    from ..functions.text import html_escape
+    from ..functions.times import wall_clock
+
+    page_rows = sorted_page(listings, sort, page, size).select(
+        "id", "position", "title", "description", "mileage_km", "price", "status", "created_at", "model_id",
+        "model_year",
+    )
+    m = models.select(F.col("id").alias("model_id"), F.col("brand_id"), F.col("name").alias("_model_name"))
+    b = brands.select(F.col("id").alias("brand_id"), F.col("name").alias("_brand_name"))
+    wide = page_rows.join(m, "model_id", "left").join(b, "brand_id", "left")
+    title = trim_all("title")
+    fallback = F.concat_ws(" ", "_brand_name", "_model_name", F.col("model_year").cast("string"))
+    label = F.col("status")
+    for raw, text in reversed(list(STATUS_LABELS.items())):
+        label = F.when(F.col("status") == raw, F.lit(text)).otherwise(label)
+    price = F.when(F.col("price") > 0, F.concat(F.format_number(F.floor(F.col("price") / 10000), 0), F.lit("만원"))) \
+        .otherwise(F.lit(PRICE_ON_REQUEST))
+    return wide.select(
+        # The page position already counts the rows of earlier pages.
+        F.col("position").cast("bigint").alias("row_no"),
+        "id",
+        html_escape(F.when(F.coalesce(title, F.lit("")) == "", fallback).otherwise(title)).alias("title"),
+        html_escape(F.concat(F.format_number("mileage_km", 0), F.lit(" km"))).alias("mileage"),
+        html_escape(price).alias("price"),
+        html_escape(label).alias("status_label"),
+        F.date_format(wall_clock("created_at", BOARD_TIME_ZONE), "yyyy-MM-dd").alias("created_date"),
+        html_escape(F.substring(trim_all("description"), 1, EXCERPT_CHARS)).alias("excerpt"),
+    )

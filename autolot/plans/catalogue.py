@@ -204,3 +204,30 @@ SELECT pg.area_id, pg.area_name, pg.parent_area_id, pg.parent_area_name,
        coalesce(cnt.n, 0)::BIGINT AS listing_count, pg.registered_at, t.n AS total
 FROM pg CROSS JOIN t LEFT JOIN employees_n e ON pg.manager_emp_no = e.emp_no LEFT JOIN cnt ON cnt.area_id = pg.area_id
 """
+
+
+def board_report(spark: SparkSession, root: str, sort: str = "newest", page: int = 1, size: int = 20) -> DataFrame:
+    """Display table of one listing page with grouped numbers, labels, Seoul dates and escaped text."""
+    t = Tables(spark, root)
+    return cat.board_report(t.listings, t.models, t.brands, sort, page, size)
+
+
+def _escape_sql(e: str) -> str:
+    return (f"replace(replace(replace(replace(replace({e}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), "
+            f"'\"', '&quot;'), '''', '&#39;')")
+
+
+FIRST_BOARD_PAGE_SQL = f"""
+WITH pg AS (SELECT *, row_number() OVER (ORDER BY created_at DESC, id DESC) AS position FROM listings
+            QUALIFY position <= 20),
+w AS (SELECT pg.*, m.name AS model_name, b.name AS brand_name, {_sql.trim('pg.title')} AS t
+      FROM pg LEFT JOIN car_models m ON pg.model_id = m.id LEFT JOIN brands b ON m.brand_id = b.id)
+SELECT position::BIGINT AS row_no, id,
+       {_escape_sql("CASE WHEN coalesce(t, '') = '' THEN concat_ws(' ', brand_name, model_name, model_year::VARCHAR) ELSE t END")} AS title,
+       {_escape_sql("format('{:,}', mileage_km) || ' km'")} AS mileage,
+       {_escape_sql("CASE WHEN price > 0 THEN format('{:,}', (floor(price / 10000))::BIGINT) || '만원' ELSE '가격상담' END")} AS price,
+       {_escape_sql("CASE status WHEN 'AVAILABLE' THEN '판매중' WHEN 'RESERVED' THEN '예약중' WHEN 'SOLD' THEN '판매완료' ELSE status END")} AS status_label,
+       strftime(created_at AT TIME ZONE 'Asia/Seoul', '%Y-%m-%d') AS created_date,
+       {_escape_sql(f"substr({_sql.trim('description')}, 1, 80)")} AS excerpt
+FROM w
+"""

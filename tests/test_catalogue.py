@@ -26,6 +26,7 @@ CASES = [
     (plans.location_counts, plans.LISTINGS_PER_LOCATION_SQL),
     (plans.accident_free_averages, plans.ACCIDENT_FREE_MEANS_SQL),
     (plans.area_directory, plans.FIRST_AREA_PAGE_SQL),
+    (plans.board_report, plans.FIRST_BOARD_PAGE_SQL),
 ]
 
 
