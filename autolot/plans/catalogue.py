@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import catalogue as cat
+from . import sqlparts as _sql
 from .context import Tables
 
 
@@ -109,7 +110,6 @@ def area_directory(spark: SparkSession, root: str, q: str | None = None, parent_
 # ---------------------------------------------------------------------------
 # Reference statements (DuckDB) for the jobs above with their default parameters.
 
-from . import sqlparts as _sql  # noqa: E402
 
 _CATALOGUE_JOIN = (
     "listings l JOIN car_models m ON l.model_id = m.id JOIN brands b ON m.brand_id = b.id "

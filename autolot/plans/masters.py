@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.text import mask_name
 from ..operators import masters, quality
 from ..operators.ranking import global_rank
+from . import sqlparts as _sql
 from .context import Tables
 
 # Public dealer alias: a code prefix and a display label, each followed by the ordinal.
@@ -163,7 +164,6 @@ def lookup_drift(spark: SparkSession, root: str, grain: str = "timestamp") -> Da
 # ---------------------------------------------------------------------------
 # Reference statements (DuckDB) for the jobs above with their default parameters.
 
-from . import sqlparts as _sql  # noqa: E402
 
 _T = _sql.trim
 _W = f"WITH {_sql.EMPLOYEES_CTE}, {_sql.AREAS_CTE}"
