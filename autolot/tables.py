@@ -104,3 +104,26 @@ def published_run_ids(runs: DataFrame) -> DataFrame:
 
 def col_or_null(df: DataFrame, name: str, dtype: str) -> Column:
     return F.col(name) if name in df.columns else F.lit(None).cast(dtype)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked through Hadoop's file system so any storage works."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def read_table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Read one table of a folder as a stream of its files.
+
+    A table stored as a folder streams its files; a table stored as a single
+    file streams from the parent folder filtered to that file name.
+    """
+    path = table_path(root, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
