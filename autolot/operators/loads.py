@@ -129,3 +129,64 @@ def mirror_check(source: DataFrame, mirror_events: DataFrame, mirror_doc_ids: Da
     ok: Column = (F.col("events_missing") == 0) & (F.col("checksum_mismatch") == 0) & \
         (F.col("run_key_mismatch") == 0) & (F.col("documents_missing") == 0)
     return out.withColumn("ok", ok)
+
+
+class ConflictError(RuntimeError):
+    """A batch was refused because it conflicts with what the target already holds."""
+
+
+def append_if_clean(report: DataFrame, inserts: DataFrame, target_path: str) -> None:
+    """Append ``inserts`` to the table at ``target_path`` unless ``report`` holds a conflict.
+
+    The report is checked first, so a refused batch writes nothing.
+    """
+    conflicts = report.filter(F.col("action") == "conflict").count()
+    if conflicts:
+        raise ConflictError(f"{conflicts} conflicting rows; nothing was appended to {target_path}")
+    inserts.write.mode("append").parquet(target_path)
+
+
+# Run keys: 1 to 120 printable ASCII characters without spaces.
+SAFE_RUN_KEY = r"^[\x21-\x7E]{1,120}$"
+
+
+def batch_admission(requests: DataFrame, runs: DataFrame, listings: DataFrame) -> DataFrame:
+    """Decide each requested load batch alone against the runs and listings (first rule wins).
+
+    Rules: an unsafe key is rejected; a known key with another count is
+    rejected; a known SUCCESS run is a replay; a known incomplete run resumes
+    only if it is the incomplete run with the smallest (sequence_start, id);
+    a new key is rejected while any run is incomplete; otherwise the batch is
+    new and reserves ids after the highest listing id and reserved id.
+    The run facts are one-row aggregates read as scalar subqueries.
+    """
+    incomplete = runs.filter(F.col("status") != "SUCCESS")
+    first_incomplete = incomplete.select(F.min_by("id", F.struct("sequence_start", "id"))).scalar()
+    any_incomplete = incomplete.select(F.count(F.lit(1)) > 0).scalar()
+    next_start = (F.lit(1) + F.greatest(
+        listings.select(F.coalesce(F.max("id"), F.lit(0))).scalar(),
+        runs.select(F.coalesce(F.max("sequence_end"), F.lit(0))).scalar(),
+    )).cast("bigint")
+    known = runs.select(
+        F.col("run_key").alias("_key"), F.col("id").alias("_run_id"), F.col("requested_count").alias("_count"),
+        F.col("status").alias("_status"), F.col("sequence_start").alias("_start"), F.col("sequence_end").alias("_end"),
+    )
+    j = requests.join(known, requests["run_key"] == known["_key"], "left")
+    is_known = F.col("_key").isNotNull()
+    decision = (
+        F.when(~F.coalesce(F.col("run_key").rlike(SAFE_RUN_KEY), F.lit(False)), F.lit("rejected"))
+        .when(is_known & ~F.col("_count").eqNullSafe(F.col("requested_count")), F.lit("rejected"))
+        .when(is_known & (F.col("_status") == "SUCCESS"), F.lit("replay"))
+        .when(is_known & (F.col("_run_id") == first_incomplete), F.lit("resume"))
+        .when(is_known, F.lit("rejected"))
+        .when(any_incomplete, F.lit("rejected"))
+        .otherwise(F.lit("new"))
+    )
+    decided = j.withColumn("decision", decision)
+    start = F.when(F.col("decision") == "new", next_start).when(F.col("decision") == "resume", F.col("_start"))
+    end = F.when(F.col("decision") == "new", next_start + F.col("requested_count") - 1) \
+        .when(F.col("decision") == "resume", F.col("_end"))
+    return decided.select(
+        "request_no", "run_key", "decision", start.cast("bigint").alias("range_start"),
+        end.cast("bigint").alias("range_end"),
+    )
