@@ -190,3 +190,54 @@ def batch_admission(requests: DataFrame, runs: DataFrame, listings: DataFrame) -
         "request_no", "run_key", "decision", start.cast("bigint").alias("range_start"),
         end.cast("bigint").alias("range_end"),
     )
+
+
+class DatasetNotReady(RuntimeError):
+    """The dataset is being rebuilt (or was never built); readers must wait."""
+
+
+class StaleEpoch(RuntimeError):
+    """A reader asked for an epoch that is no longer the published one."""
+
+
+class DatasetState:
+    """The one-row state of a dataset (epoch, status), kept as append-only versions.
+
+    Each change of state is a new ``state/v=<n>`` folder; the highest version
+    is the current state.  Writers append RESETTING before rebuilding and
+    READY only after every table of the new epoch is written.
+    """
+
+    def __init__(self, spark, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.folder = f"{self.root}/state"
+
+    def _versions(self) -> dict[int, str]:
+        from ..streaming.feeds import _versions
+
+        return _versions(self.spark, self.folder)
+
+    def current(self) -> tuple[str, str] | None:
+        versions = self._versions()
+        if not versions:
+            return None
+        row = self.spark.read.parquet(versions[max(versions)]).first()
+        return row.epoch, row.status
+
+    def write(self, epoch: str, status: str) -> None:
+        from ..streaming.feeds import new_attempt
+
+        versions = self._versions()
+        nxt = max(versions) + 1 if versions else 0
+        self.spark.createDataFrame([(epoch, status)], "epoch string, status string").coalesce(1) \
+            .withColumn("at", F.current_timestamp()).write.mode("errorifexists").parquet(new_attempt(self.folder, nxt))
+
+    def open(self, epoch: str | None = None) -> str:
+        """The folder of the published epoch; refuses a dataset being reset and an older epoch."""
+        state = self.current()
+        if state is None or state[1] != "READY":
+            raise DatasetNotReady(f"dataset {self.root} is not ready: {state}")
+        if epoch is not None and epoch != state[0]:
+            raise StaleEpoch(f"epoch {epoch!r} is not the published epoch {state[0]!r}")
+        return f"{self.root}/epoch={state[0]}"
