@@ -315,3 +315,33 @@ SELECT 'timestamp' AS grain, count(*)::BIGINT AS matched_ids,
        count(*) FILTER (WHERE a.area_name IS NOT DISTINCT FROM lk.lk_name)::BIGINT AS matched_names,
        count(*) FILTER (WHERE a.registered_at IS DISTINCT FROM lk.lk_at)::BIGINT AS time_differs
 FROM areas_n a JOIN lk ON a.area_id = lk.k WHERE a.parent_area_id IS NULL"""
+
+MASTER_VALIDATION_SQL = f"""
+SELECT code, "count", message FROM (
+  SELECT file || '.blank_key' AS code, blank_keys AS "count", file || ' has rows with a blank key' AS message
+  FROM ({MASTER_KEY_PROFILE_SQL})
+  UNION ALL SELECT file || '.duplicate_key', duplicates, file || ' repeats keys' FROM ({MASTER_KEY_PROFILE_SQL})
+  UNION ALL SELECT relation || '.orphan', orphan_rows, relation || ': rows refer to unknown keys'
+  FROM ({MASTER_RELATIONS_SQL})
+  UNION ALL SELECT 'join_ready.' || field || '.mismatch', different, 'join-ready ' || field || ' differs from the masters'
+  FROM ({SNAPSHOT_AGREEMENT_SQL})
+  UNION ALL SELECT 'hierarchy.root_missing_lookup', roots_missing_from_lookup,
+                   'root areas are missing from the parent lookup' FROM ({ROOTS_AGAINST_LOOKUP_SQL})
+  UNION ALL SELECT 'hierarchy.lookup_not_root', lookup_not_root, 'parent lookup ids are not root areas'
+  FROM ({ROOTS_AGAINST_LOOKUP_SQL})
+) WHERE "count" > 0"""
+
+AREA_ROOTS_SQL = f"""WITH RECURSIVE {_sql.EMPLOYEES_CTE}, {_sql.AREAS_CTE},
+walk AS (
+  SELECT area_id, area_id AS cur, parent_area_id AS nxt, 0 AS depth, [area_id] AS seen FROM areas_n
+  UNION ALL
+  SELECT w.area_id, w.nxt, p.parent_area_id, w.depth + 1, list_append(w.seen, w.nxt)
+  FROM walk w JOIN areas_n p ON p.area_id = w.nxt
+  WHERE NOT list_contains(w.seen, w.nxt)),
+last AS (SELECT * FROM walk QUALIFY row_number() OVER (PARTITION BY area_id ORDER BY depth DESC) = 1)
+SELECT area_id,
+       CASE WHEN nxt IS NULL OR nxt NOT IN (SELECT area_id FROM areas_n) THEN cur END AS root_id,
+       CASE WHEN nxt IS NULL OR nxt NOT IN (SELECT area_id FROM areas_n) THEN depth END::INTEGER AS depth,
+       CASE WHEN nxt IS NULL THEN 'ok' WHEN nxt NOT IN (SELECT area_id FROM areas_n) THEN 'orphan' ELSE 'cycle' END
+         AS status
+FROM last"""

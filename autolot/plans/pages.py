@@ -117,3 +117,34 @@ def crawl_collect(spark: SparkSession, root: str, current: str | None = None, ou
     merged = loads.keyed_upsert(target, records.withColumn("_page", F.col("page_id")), "car_id", ["_page"])
     merged.write.mode("errorifexists").parquet(f"{base}/current")
     return spark.read.parquet(f"{base}/current")
+
+
+# ---------------------------------------------------------------------------
+# Reference statements (DuckDB) for the jobs above that SQL can state.
+
+CURSOR_CHAIN_AUDIT_SQL = """
+WITH p AS (
+  SELECT crawl_id, page_no, page_id,
+         coalesce(CASE WHEN json_type(body, '$.data') = 'ARRAY' THEN json_array_length(body, '$.data') END, 0) AS items,
+         TRY_CAST(json_extract(body, '$.meta.has_more') AS BOOLEAN) AS has_more,
+         json_extract_string(body, '$.meta.until_seq') AS until_seq,
+         json_extract_string(body, '$.meta.dataset_epoch') AS epoch,
+         json_extract_string(body, '$.meta.after_seq') AS after_seq
+  FROM crawled_pages
+  WHERE http_status = 200 AND lower(content_type) LIKE 'application/json%'
+    AND regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1) = '/api/v1/changes'
+    AND json_valid(body) AND json_type(body, '$.meta') = 'OBJECT'),
+w AS (
+  SELECT *, lag(after_seq) OVER (PARTITION BY crawl_id ORDER BY page_no, page_id) AS prev_after,
+         first_value(until_seq) OVER (PARTITION BY crawl_id ORDER BY page_no, page_id) AS first_until,
+         first_value(epoch) OVER (PARTITION BY crawl_id ORDER BY page_no, page_id) AS first_epoch,
+         row_number() OVER (PARTITION BY crawl_id ORDER BY page_no DESC, page_id DESC) AS from_end
+  FROM p)
+SELECT crawl_id, count(*)::BIGINT AS pages, sum(items)::BIGINT AS items,
+       coalesce(NOT bool_or(CASE WHEN from_end = 1 THEN has_more END), false) AS finished,
+       bool_or(until_seq IS DISTINCT FROM first_until) AS bound_changed,
+       bool_or(epoch IS DISTINCT FROM first_epoch) AS epoch_changed,
+       coalesce(bool_or(prev_after IS NOT NULL AND prev_after IS NOT DISTINCT FROM after_seq), false) AS stuck,
+       coalesce(bool_or(items = 0 AND coalesce(has_more, false)), false) AS empty_claims_more
+FROM w GROUP BY crawl_id
+"""

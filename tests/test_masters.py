@@ -26,6 +26,8 @@ CASES = [
     (plans.orphan_counts, plans.LISTING_ORPHANS_SQL),
     (plans.constraint_violations, plans.LISTING_RULE_VIOLATIONS_SQL),
     (plans.lookup_drift, plans.LOOKUP_DRIFT_BY_TIMESTAMP_SQL),
+    (plans.validation_report, plans.MASTER_VALIDATION_SQL),
+    (plans.area_ancestry, plans.AREA_ROOTS_SQL),
 ]
 
 

@@ -152,3 +152,11 @@ def test_crawl_collect_writes_counts_and_table(spark, medium):
     assert all(r.candidates == r.invalid + r.duplicate + r.valid_unique for r in counts)
     again = plans.crawl_collect(spark, medium, current=f"{out}/current", out=out + "-2")
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, table.collect()))
+
+
+@pytest.mark.parametrize("folder", ["medium", "odd"])
+def test_cursor_audit_matches_sql(spark, request, folder):
+    from .conftest import assert_same_as_sql
+
+    root = request.getfixturevalue(folder)
+    assert_same_as_sql(plans.page_chain_audit(spark, root), root, plans.CURSOR_CHAIN_AUDIT_SQL)
