@@ -62,3 +62,11 @@ def test_areas_are_two_levels(spark, small):
     root_ids = {r.area_id for r in roots}
     assert all(r.parent_area_id in root_ids for r in rows if r.parent_area_id)
     assert {r.area_id for r in rows} == {f"BIZ_{i:05d}" for i in range(1, 251)}
+
+
+def test_employees_match_sql(spark, medium):
+    from .conftest import assert_same_as_sql
+
+    assert_same_as_sql(plans.synth_employees(spark, medium), medium, plans.GENERATED_EMPLOYEES_SQL)
+    inactive = plans.synth_employees(spark, medium, n=340).filter("NOT is_active").count()
+    assert inactive == 20
