@@ -233,32 +233,40 @@ def listing_page_rows(spark: SparkSession, pages: DataFrame) -> DataFrame:
 def cursor_page_audit(pages: DataFrame) -> DataFrame:
     """Per crawl of change-feed JSON pages: counts, completion and broken-chain flags.
 
-    First and last page values are ``min_by`` / ``max_by`` aggregates; the
-    comparison with the previous page uses ``lag`` within a crawl, ordered by
-    page number then page id.
+    A crawl may hold a large share of all fetches, so nothing here puts one
+    crawl into one task: first and last page values are ``min_by`` / ``max_by``
+    aggregates, and "the previous page" comes from a global rank over
+    (crawl, page number, page id) computed with range partitioning, then an
+    equi-join of each page with the page ranked just before it.
     """
-    jp = json_pages(pages, "/api/v1/changes").filter(_type_of(F.col("v"), "$.meta").startswith("OBJECT"))
+    from .ranking import global_rank
+
+    jp = json_pages(pages, "/api/v1/changes").filter(
+        F.coalesce(_type_of(F.col("v"), "$.meta").startswith("OBJECT"), F.lit(False)))
 
     def g(path: str, t: str) -> Column:
         return F.try_variant_get("v", path, t)
 
     rows = jp.select(
         "crawl_id", "page_no", "page_id",
-        F.coalesce(F.size(g("$.data", "array<variant>")), F.lit(0)).alias("items"),
+        F.greatest(F.coalesce(F.size(g("$.data", "array<variant>")), F.lit(0)), F.lit(0)).alias("items"),
         g("$.meta.has_more", "boolean").alias("has_more"),
         g("$.meta.until_seq", "string").alias("until_seq"),
         g("$.meta.dataset_epoch", "string").alias("epoch"),
         g("$.meta.after_seq", "string").alias("after_seq"),
-    ).withColumn("items", F.greatest(F.col("items"), F.lit(0)))
+    ).withColumn("_order", F.struct("crawl_id", "page_no", "page_id"))
+    ranked = global_rank(rows, "_order", "_rank")
     order = F.struct("page_no", "page_id")
-    w = Window.partitionBy("crawl_id").orderBy("page_no", "page_id")
-    with_prev = rows.withColumn("_prev_after", F.lag("after_seq").over(w)).withColumn(
-        "_first", F.first(F.struct("until_seq", "epoch")).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    firsts = ranked.groupBy("crawl_id").agg(
+        F.min_by(F.struct("until_seq", "epoch"), order).alias("_first"),
+        F.max_by("has_more", order).alias("_last_more"),
     )
-    return with_prev.groupBy("crawl_id").agg(
+    previous = ranked.select("crawl_id", (F.col("_rank") + 1).alias("_rank"), F.col("after_seq").alias("_prev_after"))
+    joined = ranked.join(previous, ["crawl_id", "_rank"], "left").join(firsts, "crawl_id")
+    return joined.groupBy("crawl_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("pages"),
         F.sum("items").cast("bigint").alias("items"),
-        F.coalesce(~F.max_by("has_more", order), F.lit(False)).alias("finished"),
+        F.coalesce(~F.first("_last_more"), F.lit(False)).alias("finished"),
         F.max(~F.col("_first.until_seq").eqNullSafe(F.col("until_seq"))).alias("bound_changed"),
         F.max(~F.col("_first.epoch").eqNullSafe(F.col("epoch"))).alias("epoch_changed"),
         F.coalesce(F.max(F.col("_prev_after").isNotNull() & F.col("_prev_after").eqNullSafe(F.col("after_seq"))),
@@ -282,7 +290,10 @@ def card_candidates(pages: DataFrame) -> DataFrame:
     costs one partial row per task before the shuffle.
     """
     ok_pages = pages.filter(F.col("http_status") == 200)
-    cards = _card_rows(parsed_html(ok_pages)).join(ok_pages.select("page_id", "crawl_id", "fetched_at"), "page_id")
+    # The parsed cards feed both the winner aggregate and the classification join; they are
+    # materialised once in the shared checkpoint folder so the HTML is parsed only once.
+    cards = _card_rows(parsed_html(ok_pages)).join(ok_pages.select("page_id", "crawl_id", "fetched_at"), "page_id") \
+        .checkpoint(eager=True)
     valid = F.col("car_id_text").rlike(r"^[0-9]+$") & (F.coalesce(F.trim("listing_number"), F.lit("")) != "")
     classed = cards.withColumn("_valid", F.coalesce(valid, F.lit(False))).withColumn(
         "car_id", F.when(F.col("_valid"), F.col("car_id_text").cast("bigint"))
