@@ -14,11 +14,6 @@ the map side, so a listing fetched a million times costs one row per task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import Any
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -369,49 +364,73 @@ def faq_groups(items: DataFrame, brand: str | None = None) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Request quota replay
 
-QUOTA_SCHEMA = "page_id bigint, crawl_id string, allowed boolean, remaining int, reset_seconds int"
+# Width, in requests, of the rank buckets used to find each request's window start.
+START_BUCKET = 1 << 16
 
 
 def quota_replay(requests: DataFrame, limit: int = 60, window_seconds: int = 60, key: str = "crawl_id",
-                 ts: str = "fetched_at", id_col: str = "page_id") -> DataFrame:
+                 ts: str = "fetched_at", id_col: str = "page_id", bucket: int = START_BUCKET) -> DataFrame:
     """Label each request under a per-key fixed window opened by the key's first request.
 
     A window opens at a key's first request and again at its first request at
-    or after the window's end.  Each window depends on the one before, so the
-    requests of a key are replayed in time order: the rows are hash-partitioned
-    by key and sorted within partitions by (key, time, id), and the grouped
-    function consumes each key's rows as a stream of Arrow batches, holding
-    only ``(window end, count)`` between rows.  A hot key is therefore sorted
-    (with spilling) and streamed, never loaded whole into memory.
+    or after the window's end; the first ``limit`` requests of a window are
+    allowed.  Each window depends on the one before, yet one key may hold a
+    large share of all requests, so the replay is computed in parallel:
+
+    1. Requests get a global rank in (key, time, id) order (range-partitioned).
+    2. For each request, the first request at or after its time + window is
+       found by ranking the requests together with one probe per request:
+       the rank of that request is ``probe rank - own rank + 1``.
+    3. Window starts are the chain first request, next(first), next(next(first))...
+       found by doubling: each round adds the nodes ``2^m`` steps ahead of every
+       known start and squares the jump table, so ``log2(windows)`` rounds of
+       balanced joins enumerate every start.
+    4. Each request's start is the last start at or before it: a running max
+       within bounded rank buckets, carried across buckets by a prefix max.
     """
-    limit_ = int(limit)
-    window_us = int(window_seconds) * 1_000_000
-
-    def label(group_key: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        window_end = None
-        count = 0
-        last = None
-        for pdf in batches:
-            times = pd.to_datetime(pdf[ts]).astype("datetime64[us]").astype("int64").to_numpy()
-            allowed = np.zeros(len(pdf), dtype=bool)
-            remaining = np.zeros(len(pdf), dtype=np.int32)
-            reset = np.zeros(len(pdf), dtype=np.int32)
-            for i, t in enumerate(times):
-                if last is not None and t < last:
-                    raise RuntimeError("requests of one key reached the replay out of time order")
-                last = t
-                if window_end is None or t >= window_end:
-                    window_end = t + window_us
-                    count = 0
-                if count < limit_:
-                    count += 1
-                    allowed[i] = True
-                    remaining[i] = limit_ - count
-                reset[i] = -((t - window_end) // 1_000_000)
-            yield pd.DataFrame({
-                "page_id": pdf[id_col].astype("int64"), "crawl_id": pdf[key],
-                "allowed": allowed, "remaining": remaining, "reset_seconds": reset,
-            })
-
-    ordered = requests.select(key, id_col, ts).repartition(key).sortWithinPartitions(key, ts, id_col)
-    return ordered.groupBy(key).applyInPandas(label, QUOTA_SCHEMA)
+    from .ranking import global_rank
+
+    w_us = int(window_seconds) * 1_000_000
+    req = requests.select(F.col(key).alias("k"), F.col(id_col).alias("rid"), F.unix_micros(F.col(ts)).alias("t"))
+    req = global_rank(req.withColumn("_o", F.struct("k", "t", "rid")), "_o", "r").drop("_o").checkpoint(eager=True)
+    bounds = req.groupBy("k").agg(F.min("r").alias("first_r"), F.max("r").alias("last_r"))
+
+    probes = req.select("k", (F.col("t") + F.lit(w_us)).alias("t"), F.lit(0).alias("typ"), "rid", F.col("r").alias("src"))
+    plain = req.select("k", "t", F.lit(1).alias("typ"), "rid", F.lit(None).cast("bigint").alias("src"))
+    both = probes.unionByName(plain).withColumn("_o", F.struct("k", "t", "typ", "rid"))
+    probed = global_rank(both, "_o", "p").filter(F.col("typ") == 0)
+    jump = probed.join(bounds, "k").select(
+        F.col("src").alias("r"),
+        F.when(F.col("p") - F.col("src") + 1 <= F.col("last_r"), F.col("p") - F.col("src") + 1).alias("j"),
+    ).checkpoint(eager=True)
+
+    starts = bounds.select(F.col("first_r").alias("r")).checkpoint(eager=True)
+    while True:
+        reached = starts.join(jump.filter(F.col("j").isNotNull()), "r").select(F.col("j").alias("r"))
+        new = reached.join(starts, "r", "left_anti").distinct().checkpoint(eager=True)
+        if new.isEmpty():
+            break
+        starts = starts.unionByName(new).checkpoint(eager=True)
+        later = jump.select(F.col("r").alias("j"), F.col("j").alias("j2"))
+        jump = jump.join(later, "j", "left").select("r", F.col("j2").alias("j")).checkpoint(eager=True)
+
+    marked = req.join(starts.withColumn("is_start", F.lit(True)), "r", "left").withColumn(
+        "_b", F.floor((F.col("r") - 1) / F.lit(bucket)))
+    start_rank = F.when(F.col("is_start"), F.col("r"))
+    local = marked.withColumn(
+        "_local", F.max(start_rank).over(Window.partitionBy("_b").orderBy("r").rowsBetween(Window.unboundedPreceding, 0)))
+    # One row per bucket (ranks divided by the bucket width, so about N / bucket rows): the last
+    # start of every earlier bucket, carried forward in bucket order.
+    per_bucket = marked.groupBy("_b").agg(F.max(start_rank).alias("_last"))
+    carried = per_bucket.select(
+        "_b", F.max("_last").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    with_start = local.join(carried, "_b").withColumn("s", F.coalesce(F.col("_local"), F.col("_carry")))
+    times = req.select(F.col("r").alias("s"), F.col("t").alias("t_s"))
+    out = with_start.join(times, "s")
+    pos = F.col("r") - F.col("s") + 1
+    allowed = pos <= F.lit(int(limit))
+    return out.select(
+        F.col("rid").alias("page_id"), F.col("k").alias("crawl_id"), allowed.alias("allowed"),
+        F.when(allowed, F.lit(int(limit)) - pos).otherwise(F.lit(0)).cast("int").alias("remaining"),
+        (-F.floor((F.col("t") - (F.col("t_s") + F.lit(w_us))) / F.lit(1_000_000))).cast("int").alias("reset_seconds"),
+    )

@@ -160,3 +160,40 @@ def test_cursor_audit_matches_sql(spark, request, folder):
 
     root = request.getfixturevalue(folder)
     assert_same_as_sql(plans.page_chain_audit(spark, root), root, plans.CURSOR_CHAIN_AUDIT_SQL)
+
+
+def _replay_brute_force(rows, limit, window):
+    """Plain sequential replay: rows are (page_id, key, seconds); times in whole microseconds."""
+    out = {}
+    for key in {k for _, k, _ in rows}:
+        end, count = None, 0
+        timed = sorted(((pid, round(t * 1_000_000)) for pid, k, t in rows if k == key), key=lambda r: (r[1], r[0]))
+        for pid, t in timed:
+            if end is None or t >= end:
+                end, count = t + window * 1_000_000, 0
+            if count < limit:
+                count += 1
+                out[pid] = (True, limit - count)
+            else:
+                out[pid] = (False, 0)
+            out[pid] += (-((t - end) // 1_000_000),)
+    return out
+
+
+def test_quota_replay_matches_sequential_replay_with_a_hot_key(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    rnd = random.Random(7)
+    rows, pid = [], 0
+    for key, n, spread in [("hot", 900, 400.0), ("warm", 120, 300.0), ("one", 1, 5.0), ("ties", 40, 3.0)]:
+        for _ in range(n):
+            pid += 1
+            rows.append((pid, key, round(rnd.uniform(0, spread), 3)))
+    df = spark.createDataFrame(rows, "page_id bigint, crawl_id string, sec double").withColumn(
+        "fetched_at", F.timestamp_micros((F.col("sec") * 1_000_000).cast("bigint")))
+    for limit, window, bucket in [(5, 10, 64), (60, 60, 1 << 16), (1, 1, 7)]:
+        got = {r.page_id: (r.allowed, r.remaining, r.reset_seconds)
+               for r in pg.quota_replay(df, limit, window, bucket=bucket).collect()}
+        assert got == _replay_brute_force(rows, limit, window)
