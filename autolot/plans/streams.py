@@ -38,6 +38,12 @@ def running_counts_stream(spark: SparkSession, root: str, state_dir: str | None
     return feeds.running_counts(spark, root, state_dir or fresh_dir(spark, "running-counts"))
 
 
+def slot_batches_stream(spark: SparkSession, root: str, state_dir: str | None = None,
+                        interval_seconds: int = 240) -> DataFrame:
+    """Listings per tumbling UTC creation slot with scheduled run keys, kept by a stream."""
+    return feeds.slot_counts(spark, root, state_dir or fresh_dir(spark, "slot-batches"), interval_seconds)
+
+
 # ---------------------------------------------------------------------------
 # Reference statements (DuckDB): the final result of each stream over the whole tables.
 

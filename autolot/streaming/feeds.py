@@ -323,3 +323,39 @@ def running_counts(spark: SparkSession, root: str, state_dir: str) -> DataFrame:
         return spark.createDataFrame([], "dimension string, value string, count bigint")
     return spark.read.parquet(counted[max(counted)]).select(
         "dimension", "value", F.col("count").cast("bigint").alias("count"))
+
+
+def slot_counts(spark: SparkSession, root: str, state_dir: str, interval_seconds: int = 240) -> DataFrame:
+    """The listing slot batches kept by a stream: rows per tumbling UTC slot of creation time.
+
+    Slots are epoch-aligned ``window`` groups; the streaming count keeps one
+    row per slot, so the final table equals the batch job's result however
+    the files arrive.  Each micro-batch records the full slot table as a new
+    version.
+    """
+    from ..functions.times import iso_millis
+
+    listings = read_table_stream(spark, root, "listings")
+    counts = listings.groupBy(F.window("created_at", f"{interval_seconds} seconds").alias("w")).agg(
+        F.count(F.lit(1)).alias("row_count"))
+    base = state_dir.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id not in _versions(spark, f"{base}/slots"):
+            batch.select(F.col("w.start").alias("slot_start"), "row_count").write.mode("errorifexists") \
+                .parquet(new_attempt(f"{base}/slots", batch_id))
+
+    query = (
+        counts.writeStream.outputMode("complete").foreachBatch(write)
+        .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    versions = _versions(spark, f"{base}/slots")
+    if not versions:
+        return spark.createDataFrame([], "slot_start timestamp, run_key string, row_count bigint")
+    slots = spark.read.parquet(versions[max(versions)])
+    return slots.select(
+        "slot_start",
+        F.concat(F.lit(f"scheduled:{interval_seconds * 1000}:"), iso_millis(F.col("slot_start"))).alias("run_key"),
+        F.col("row_count").cast("bigint").alias("row_count"),
+    )

@@ -91,3 +91,12 @@ def test_upsert_state_applies_versions_deletes_and_bad_payloads(spark):
     assert (first[10].price, first[10].entity_version) == (200, 3)
     again = {r.listing_id: tuple(r) for r in feeds.upsert_state(spark, root, state, "e1").collect()}
     assert again == {k: tuple(v) for k, v in first.items()}
+
+
+def test_slot_stream_equals_batch(spark, small):
+    from autolot.plans import feeds as feed_plans
+
+    state = tempfile.mkdtemp(prefix="slots-") + "/s"
+    streamed = sorted(map(tuple, feeds.slot_counts(spark, small, state, 3600).collect()))
+    batch = sorted(map(tuple, feed_plans.slot_batches(spark, small, 3600).collect()))
+    assert streamed == batch and streamed
