@@ -98,3 +98,22 @@ def test_strict_bundle_writes_nothing(spark, small):
     assert {r.file for r in report} == {"employees", "areas", "parent_lookup", "join_ready"}
     keys = spark.read.parquet(f"{small}/employee_master.parquet").selectExpr("trim(EMP_NO) AS k").filter("k <> ''")
     assert spark.read.parquet(out + "-tolerant/employees").count() == keys.distinct().count()
+
+
+def test_missing_master_file_uses_the_fallback_when_tolerant(spark, small):
+    from autolot.operators import generate
+
+    root = tempfile.mkdtemp(prefix="partial-bundle-")
+    for name in ["area_master", "area_parent_lookup", "area_join_ready"]:
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    with pytest.raises(plans.MissingMasterFile):
+        plans.master_bundle_load(spark, root, strict=True)
+    staff = generate.synth_employees(spark, 30).select(
+        F.col("emp_no").alias("EMP_NO"), F.col("emp_name").alias("EMP_NM"), F.col("dept_name").alias("DEPT_NM"),
+        F.col("position_name").alias("POSITION_NM"), F.col("hire_date").cast("string").alias("HIRE_DT"),
+        F.when(F.col("is_active"), "Y").otherwise("N").alias("ACTIVE_YN"))
+    report = {r.file: r for r in plans.master_bundle_load(spark, root, fallback={"employee_master": staff}).collect()}
+    assert report["employees"].row_count == 30 and report["employees"].kept == 30
+    assert report["areas"].row_count == spark.read.parquet(f"{small}/area_master.parquet").count()
+    empty = {r.file: r for r in plans.master_bundle_load(spark, root).collect()}
+    assert empty["employees"].row_count == 0 and not empty["employees"].valid
