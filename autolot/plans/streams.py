@@ -44,6 +44,12 @@ def slot_batches_stream(spark: SparkSession, root: str, state_dir: str | None =
     return feeds.slot_counts(spark, root, state_dir or fresh_dir(spark, "slot-batches"), interval_seconds)
 
 
+def quota_replay_stream(spark: SparkSession, root: str, state_dir: str | None = None, limit: int = 60,
+                        window_seconds: int = 60) -> DataFrame:
+    """Crawler fetches labelled allowed or refused under a per-crawler fixed-window quota, as a stream."""
+    return feeds.quota_stream(spark, root, state_dir or fresh_dir(spark, "quota-stream"), limit, window_seconds)
+
+
 # ---------------------------------------------------------------------------
 # Reference statements (DuckDB): the final result of each stream over the whole tables.
 

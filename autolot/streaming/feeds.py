@@ -359,3 +359,59 @@ def slot_counts(spark: SparkSession, root: str, state_dir: str, interval_seconds
         F.concat(F.lit(f"scheduled:{interval_seconds * 1000}:"), iso_millis(F.col("slot_start"))).alias("run_key"),
         F.col("row_count").cast("bigint").alias("row_count"),
     )
+
+
+QUOTA_STATE_SCHEMA = "window_end long, used int, last long"
+
+
+def quota_stream(spark: SparkSession, root: str, state_dir: str, limit: int = 60, window_seconds: int = 60,
+                 max_files: int | None = None) -> DataFrame:
+    """Label crawler fetches with the per-key fixed-window quota as they stream in.
+
+    The state per crawler is ``(window end, requests allowed, last time)``;
+    each micro-batch sorts a key's new fetches by time and page id and carries
+    the state forward.  A key's rows in one micro-batch are bounded by the
+    micro-batch size (``max_files``).  Fetches must reach the stream in time
+    order per key: a fetch older than one already labelled fails the query
+    rather than being labelled wrongly.
+    """
+    import pandas as pd
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from ..operators.pages import QUOTA_SCHEMA
+
+    w_us = int(window_seconds) * 1_000_000
+    cap = int(limit)
+
+    def label(key, batches, state):
+        frames = list(batches)
+        pdf = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
+        end, used, last = state.get if state.exists else (None, 0, None)
+        out = []
+        if len(pdf):
+            pdf["_t"] = pd.to_datetime(pdf["fetched_at"]).astype("datetime64[us]").astype("int64")
+            pdf = pdf.sort_values(["_t", "page_id"], kind="mergesort")
+            for pid, t in zip(pdf["page_id"], pdf["_t"]):
+                if last is not None and t < last:
+                    raise RuntimeError(f"fetches of crawler {key[0]!r} arrived out of time order")
+                last = int(t)
+                if end is None or t >= end:
+                    end, used = int(t) + w_us, 0
+                if used < cap:
+                    used += 1
+                    out.append((int(pid), key[0], True, cap - used, int(-((t - end) // 1_000_000))))
+                else:
+                    out.append((int(pid), key[0], False, 0, int(-((t - end) // 1_000_000))))
+            state.update((end, used, last))
+        yield pd.DataFrame(out, columns=["page_id", "crawl_id", "allowed", "remaining", "reset_seconds"])
+
+    fetches = read_table_stream(spark, root, "crawled_pages", max_files).select("crawl_id", "page_id", "fetched_at")
+    labelled = fetches.groupBy("crawl_id").applyInPandasWithState(
+        label, QUOTA_SCHEMA, QUOTA_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    base = state_dir.rstrip("/")
+    query = (
+        labelled.writeStream.format("parquet").option("path", f"{base}/labels")
+        .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    return spark.read.schema(QUOTA_SCHEMA).parquet(f"{base}/labels")

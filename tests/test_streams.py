@@ -100,3 +100,14 @@ def test_slot_stream_equals_batch(spark, small):
     streamed = sorted(map(tuple, feeds.slot_counts(spark, small, state, 3600).collect()))
     batch = sorted(map(tuple, feed_plans.slot_batches(spark, small, 3600).collect()))
     assert streamed == batch and streamed
+
+
+def test_quota_stream_equals_batch(spark, small):
+    from autolot.plans import pages as page_plans
+    from autolot.plans import streams as stream_plans
+
+    state = tempfile.mkdtemp(prefix="quota-") + "/s"
+    for limit, window in [(60, 60), (2, 30)]:
+        streamed = sorted(map(tuple, stream_plans.quota_replay_stream(spark, small, state + str(limit), limit, window).collect()))
+        batch = sorted(map(tuple, page_plans.quota_replay(spark, small, limit, window).collect()))
+        assert streamed == batch and streamed
