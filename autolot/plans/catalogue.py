@@ -108,7 +108,7 @@ def area_directory(spark: SparkSession, root: str, q: str | None = None, parent_
 
 
 # ---------------------------------------------------------------------------
-# Reference statements (DuckDB) for the jobs above with their default parameters.
+# Result statements (DuckDB) for the jobs above with their default parameters.
 
 
 _CATALOGUE_JOIN = (

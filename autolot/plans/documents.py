@@ -75,15 +75,24 @@ def public_documents(spark: SparkSession, root: str, secret: str | None = None)
     return docs.public_documents(t.listings, t.models, t.brands, t.locations, t.employees(), t.areas(), p)
 
 
-def document_export(spark: SparkSession, root: str, out: str | None = None, secret: str | None = None) -> DataFrame:
-    """Write every joinable listing's public document as JSON Lines; return what was written.
-
-    The folder is ``out`` or a new one under the shared folder; the result is
-    read back from it, so it shows exactly the text on storage.
+def document_export(spark: SparkSession, root: str, out: str | None = None, secret: str | None = None,
+                    fmt: str = "jsonl") -> DataFrame:
+    """Write every joinable listing's public document; return what was written as ``(id, json)``.
+
+    ``fmt`` is ``jsonl`` (JSON Lines text, nulls written) or ``parquet`` (the
+    nested documents as columns).  The folder is ``out`` or a new one under the
+    shared folder; the result is read back from it, so it shows what is on
+    storage.
     """
     path = out or fresh_dir(spark, "document-export")
-    docs.write_json_lines(docs.document_json(_documents(spark, root, secret)), path)
-    return docs.read_json_lines(spark, path)
+    structs = _documents(spark, root, secret)
+    if fmt == "jsonl":
+        docs.write_json_lines(docs.document_json(structs), path)
+        return docs.read_json_lines(spark, path)
+    if fmt == "parquet":
+        structs.write.mode("errorifexists").parquet(path)
+        return docs.document_json(spark.read.parquet(path))
+    raise ValueError(f"unknown document format {fmt!r}; expected 'jsonl' or 'parquet'")
 
 
 def change_event_build(spark: SparkSession, root: str, epoch: str = DEFAULT_EPOCH, run_key: str = DEFAULT_RUN_KEY,
@@ -109,7 +118,7 @@ def private_field_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference statements (DuckDB) for the jobs above with their default parameters.
+# Result statements (DuckDB) for the jobs above with their default parameters.
 
 _JS_SPACE = r"[\t\n\x0B\f\r \x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]"
 _NON_SPACE = "[^" + _JS_SPACE[1:]

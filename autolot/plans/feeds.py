@@ -74,7 +74,7 @@ def slot_batches(spark: SparkSession, root: str, interval_seconds: int = 240) ->
 
 
 # ---------------------------------------------------------------------------
-# Reference statements (DuckDB) for the jobs above with their default parameters.
+# Result statements (DuckDB) for the jobs above with their default parameters.
 
 PUBLISHED_CHANGES_SQL = """
 SELECT DISTINCT c.seq, c.event_id, c.run_id, r.run_key, c.operation, c.listing_id, c.listing_number,

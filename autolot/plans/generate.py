@@ -38,7 +38,7 @@ def synth_listings(spark: SparkSession, root: str, start: int | None = None, n:
 
 
 # ---------------------------------------------------------------------------
-# Reference statements (DuckDB) for the jobs above that SQL can state.
+# Result statements (DuckDB) for the jobs above that SQL can state.
 
 
 def _employees_sql() -> str:

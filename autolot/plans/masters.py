@@ -162,7 +162,7 @@ def lookup_drift(spark: SparkSession, root: str, grain: str = "timestamp") -> Da
 
 
 # ---------------------------------------------------------------------------
-# Reference statements (DuckDB) for the jobs above with their default parameters.
+# Result statements (DuckDB) for the jobs above with their default parameters.
 
 
 _T = _sql.trim

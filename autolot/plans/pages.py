@@ -120,7 +120,7 @@ def crawl_collect(spark: SparkSession, root: str, current: str | None = None, ou
 
 
 # ---------------------------------------------------------------------------
-# Reference statements (DuckDB) for the jobs above that SQL can state.
+# Result statements (DuckDB) for the jobs above that SQL can state.
 
 CURSOR_CHAIN_AUDIT_SQL = """
 WITH p AS (

@@ -1,4 +1,4 @@
-"""Fragments of DuckDB SQL shared by the reference queries of the jobs.
+"""Fragments of DuckDB SQL shared by the result statements of the jobs.
 
 Each job that can be stated in plain SQL keeps that statement next to its
 code as a top-level constant; the tests run it with DuckDB over the same

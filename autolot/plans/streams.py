@@ -51,7 +51,7 @@ def quota_replay_stream(spark: SparkSession, root: str, state_dir: str | None =
 
 
 # ---------------------------------------------------------------------------
-# Reference statements (DuckDB): the final result of each stream over the whole tables.
+# Result statements (DuckDB): the final result of each stream over the whole tables.
 
 PUBLISHED_CHANGE_ROWS_SQL = """
 SELECT DISTINCT c.seq, c.event_id, c.run_id, c.listing_id, c.listing_number, c.entity_version, c.operation,

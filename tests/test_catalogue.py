@@ -1,4 +1,4 @@
-"""Catalogue jobs against their reference statements, plus edge cases on built rows."""
+"""Catalogue jobs against their SQL result statements, plus edge cases on built rows."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["medium", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_result_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     assert_same_as_sql(job(spark, root), root, sql)
 

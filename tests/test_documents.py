@@ -1,4 +1,4 @@
-"""Privacy and publishing jobs: reference statements, round trips and brute-force checks."""
+"""Privacy and publishing jobs: SQL result statements, round trips and brute-force checks."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ SECRET = "test-secret-0123456789-abcdefghijklmnop"
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["medium", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_result_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     assert_same_as_sql(job(spark, root), root, sql)
 
@@ -135,3 +135,11 @@ def test_strict_decode_fails_on_bad_payload(spark):
     assert lenient == {1: (True, 1), 2: (False, None)}
     with pytest.raises(Exception):
         docs.decode_payloads(df, strict=True).collect()
+
+
+def test_parquet_export_holds_the_same_documents(spark, small):
+    jsonl = {r.id: r.json for r in plans.document_export(spark, small, secret=SECRET).collect()}
+    parquet = {r.id: r.json for r in plans.document_export(spark, small, secret=SECRET, fmt="parquet").collect()}
+    assert jsonl == parquet
+    with pytest.raises(ValueError):
+        plans.document_export(spark, small, secret=SECRET, fmt="xml")

@@ -1,4 +1,4 @@
-"""Change-feed and run-bookkeeping jobs against their reference statements and built cases."""
+"""Change-feed and run-bookkeeping jobs against their SQL result statements and built cases."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["medium", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_result_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     assert_same_as_sql(job(spark, root), root, sql)
 

@@ -1,4 +1,4 @@
-"""Master-data jobs against their reference statements, plus planted defects."""
+"""Master-data jobs against their SQL result statements, plus planted defects."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["medium", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_result_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     assert_same_as_sql(job(spark, root), root, sql)
 

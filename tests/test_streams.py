@@ -1,4 +1,4 @@
-"""Streaming jobs: reference statements, restarts, late publication and epoch checks."""
+"""Streaming jobs: SQL result statements, restarts, late publication and epoch checks."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ T = dt.datetime(2025, 3, 1)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, medium, job, sql):
+def test_matches_result_sql(spark, medium, job, sql):
     assert_same_as_sql(job(spark, medium), medium, sql)
 
 
