@@ -50,8 +50,8 @@ NEW_PRICE_BY_BODY = {
     "suv": 46_000_000, "van": 43_000_000, "coupe": 55_000_000, "truck": 34_000_000,
 }
 DEFAULT_NEW_PRICE = 35_000_000
-# The clock of generated data: creation times fall in the 730 days before it.
-DATASET_ANCHOR = "2026-06-01 12:00:00"
+# The clock of generated data (UTC): creation times fall in the 730 days before it.
+DATASET_ANCHOR = "2026-06-01T12:00:00Z"
 DESCRIPTION_TAIL = "km의 수업용 가상 중고차 매물입니다. 실제 차량번호나 연락처를 포함하지 않습니다."
 
 
@@ -124,7 +124,8 @@ def synth_areas(spark: SparkSession, n: int, employees: DataFrame) -> DataFrame:
     return with_parent.join(staff, "_emp_pos").select(
         "area_id", "area_name", "parent_area_id", "parent_area_name",
         F.col("emp_no").alias("manager_emp_no"),
-        F.to_timestamp(F.col("_reg_date")).alias("registered_at"),
+        # Midnight UTC of the registration date, whatever the session time zone.
+        F.timestamp_seconds(F.unix_date(F.col("_reg_date")).cast("bigint") * 86_400).alias("registered_at"),
     )
 
 
@@ -176,7 +177,7 @@ def synth_listings(spark: SparkSession, start: int, n: int, models: DataFrame, b
     options = F.when((F.col("body_type") == "compact") & (F.col("fuel_type") == "가솔린"),
                      F.array(*[F.lit(c) for c in COMPACT_GASOLINE])).otherwise(
         F.coalesce(F.element_at(displacement_lists, F.col("fuel_type")), F.array(F.lit(1998))))
-    anchor = F.to_timestamp(F.lit(DATASET_ANCHOR))
+    anchor = F.to_timestamp(F.lit(DATASET_ANCHOR), "yyyy-MM-dd'T'HH:mm:ssX")
     created = anchor - F.make_dt_interval(days=(mixed(i, 0x78F1) % 730).cast("int"),
                                           secs=(mixed(i, 0x8E21) % 86_400).cast("decimal(18,6)"))
     wide = (
