@@ -24,6 +24,7 @@ from ..functions.privacy import Pseudonymizer
 from ..functions.text import BLANK_NAME_LABEL, mask_name, trim_all
 from ..functions.times import iso_millis
 from .ranking import global_rank
+from ..session import checkpointed
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 EVENT_DOMAIN = "listing-change"
@@ -230,7 +231,7 @@ def private_field_scan(spark: SparkSession, changes: DataFrame, max_depth: int =
     frontier = docs.select("seq", F.lit("").alias("path"), F.lit(None).cast("string").alias("key"), "v")
     findings: list[DataFrame] = []
     for depth in range(max_depth + 1):
-        nodes = _explode_level(spark, frontier).withColumn("_type", F.schema_of_variant("v")).checkpoint(eager=True)
+        nodes = checkpointed(_explode_level(spark, frontier).withColumn("_type", F.schema_of_variant("v")))
         if nodes.isEmpty():
             break
         if depth == max_depth:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import blank_to_null, trim_all
 from ..functions.times import parse_day_text, parse_utc_text
+from ..session import checkpointed
 
 TOP_LEVEL = "TOP_LEVEL"
 
@@ -158,7 +159,7 @@ def area_ancestry(areas: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.when(moving, F.col("end2")).otherwise(F.col("end")).alias("end"),
         )
         # Cut the lineage in the shared checkpoint folder so rounds do not nest plans.
-        step = step.checkpoint(eager=True)
+        step = checkpointed(step)
         open_chains, longest = step.agg(
             F.count_if(F.col("end").isNull()), F.max(F.when(F.col("end").isNull(), F.col("hops")))
         ).first()

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from ..functions.text import digits_to_long
 from ..functions.times import parse_utc_text
 from ..sources import html_pages as hp
+from ..session import checkpointed
 
 CARD_CLASS = "car-card"
 DETAIL_CLASS = "car-detail"
@@ -292,8 +293,8 @@ def card_candidates(pages: DataFrame) -> DataFrame:
     ok_pages = pages.filter(F.col("http_status") == 200)
     # The parsed cards feed both the winner aggregate and the classification join; they are
     # materialised once in the shared checkpoint folder so the HTML is parsed only once.
-    cards = _card_rows(parsed_html(ok_pages)).join(ok_pages.select("page_id", "crawl_id", "fetched_at"), "page_id") \
-        .checkpoint(eager=True)
+    cards = checkpointed(
+        _card_rows(parsed_html(ok_pages)).join(ok_pages.select("page_id", "crawl_id", "fetched_at"), "page_id"))
     valid = F.col("car_id_text").rlike(r"^[0-9]+$") & (F.coalesce(F.trim("listing_number"), F.lit("")) != "")
     classed = cards.withColumn("_valid", F.coalesce(valid, F.lit(False))).withColumn(
         "car_id", F.when(F.col("_valid"), F.col("car_id_text").cast("bigint"))
@@ -460,27 +461,27 @@ def quota_replay_parallel(requests: DataFrame, limit: int = 60, window_seconds:
 
     w_us = int(window_seconds) * 1_000_000
     req = requests.select(F.col(key).alias("k"), F.col(id_col).alias("rid"), F.unix_micros(F.col(ts)).alias("t"))
-    req = global_rank(req.withColumn("_o", F.struct("k", "t", "rid")), "_o", "r").drop("_o").checkpoint(eager=True)
+    req = checkpointed(global_rank(req.withColumn("_o", F.struct("k", "t", "rid")), "_o", "r").drop("_o"))
     bounds = req.groupBy("k").agg(F.min("r").alias("first_r"), F.max("r").alias("last_r"))
 
     probes = req.select("k", (F.col("t") + F.lit(w_us)).alias("t"), F.lit(0).alias("typ"), "rid", F.col("r").alias("src"))
     plain = req.select("k", "t", F.lit(1).alias("typ"), "rid", F.lit(None).cast("bigint").alias("src"))
     both = probes.unionByName(plain).withColumn("_o", F.struct("k", "t", "typ", "rid"))
     probed = global_rank(both, "_o", "p").filter(F.col("typ") == 0)
-    jump = probed.join(bounds, "k").select(
+    jump = checkpointed(probed.join(bounds, "k").select(
         F.col("src").alias("r"),
         F.when(F.col("p") - F.col("src") + 1 <= F.col("last_r"), F.col("p") - F.col("src") + 1).alias("j"),
-    ).checkpoint(eager=True)
+    ))
 
-    starts = bounds.select(F.col("first_r").alias("r")).checkpoint(eager=True)
+    starts = checkpointed(bounds.select(F.col("first_r").alias("r")))
     while True:
         reached = starts.join(jump.filter(F.col("j").isNotNull()), "r").select(F.col("j").alias("r"))
-        new = reached.join(starts, "r", "left_anti").distinct().checkpoint(eager=True)
+        new = checkpointed(reached.join(starts, "r", "left_anti").distinct())
         if new.isEmpty():
             break
-        starts = starts.unionByName(new).checkpoint(eager=True)
+        starts = checkpointed(starts.unionByName(new))
         later = jump.select(F.col("r").alias("j"), F.col("j").alias("j2"))
-        jump = jump.join(later, "j", "left").select("r", F.col("j2").alias("j")).checkpoint(eager=True)
+        jump = checkpointed(jump.join(later, "j", "left").select("r", F.col("j2").alias("j")))
 
     marked = req.join(starts.withColumn("is_start", F.lit(True)), "r", "left").withColumn(
         "_b", F.floor((F.col("r") - 1) / F.lit(bucket)))

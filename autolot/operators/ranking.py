@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
 
 def global_rank(df: DataFrame, key: str, out: str = "rank", partitions: int | None = None) -> DataFrame:
     """Add ``out`` = 1-based rank of ``key`` in ascending (binary) order; ``key`` must be unique."""
     n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
     ranged = df.repartitionByRange(n, F.col(key).asc()).withColumn("_part", F.spark_partition_id())
     # The range split is materialised once so both uses below see the same ranges.
-    ranged = ranged.checkpoint(eager=True)
+    ranged = checkpointed(ranged)
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import pages as pg
 from ..operators import quality
 from .context import Tables
+from ..session import checkpointed
 
 
 def _html(spark: SparkSession, root: str) -> DataFrame:
@@ -110,7 +111,7 @@ def crawl_collect(spark: SparkSession, root: str, current: str | None = None, ou
 
     t = Tables(spark, root)
     base = out or fresh_dir(spark, "crawl-collect")
-    candidates = pg.card_candidates(t.pages).checkpoint(eager=True)
+    candidates = checkpointed(pg.card_candidates(t.pages))
     pg.ingest_accounting(candidates).write.mode("errorifexists").parquet(f"{base}/counts")
     records = pg.collected_records(candidates)
     target = spark.read.parquet(current) if current else records.limit(0)
