@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import masters
-from ..tables import read_in_file_order, read_table
+from ..tables import current_runs, read_in_file_order, read_table
 
 # Example secret for pseudonyms in demonstrations and tests.  Production runs
 # set ``autolot.pseudonym.secret`` in the session configuration.
@@ -45,7 +45,8 @@ class Tables:
 
     @property
     def runs(self) -> DataFrame:
-        return self.raw("generation_runs")
+        """Runs in their current state, one row per id (the table itself is append-only)."""
+        return current_runs(self.raw("generation_runs"))
 
     @property
     def run_events(self) -> DataFrame:

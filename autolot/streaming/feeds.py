@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import loads
-from ..tables import SCHEMAS, is_directory, read_table, read_table_stream
+from ..tables import SCHEMAS, current_runs, is_directory, read_table, read_table_stream
 
 CHANGE_COLUMNS = [
     "seq", "event_id", "run_id", "listing_id", "listing_number", "entity_version", "operation", "payload_json",
@@ -117,7 +117,7 @@ class CommitGatedFeed:
         self.log = f"{self.state_dir}/log"
 
     def _ok_runs(self) -> DataFrame:
-        runs = read_table(self.spark, self.root, "generation_runs")
+        runs = current_runs(read_table(self.spark, self.root, "generation_runs"))
         return runs.filter(F.col("status") == "SUCCESS").select(F.col("id").alias("run_id"))
 
     def versions(self) -> dict[int, str]:

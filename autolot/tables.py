@@ -97,6 +97,21 @@ def with_file_position(raw: DataFrame, position: str = "position") -> DataFrame:
     )
 
 
+def current_runs(runs: DataFrame) -> DataFrame:
+    """One row per run id: its current state.
+
+    The runs table is append-only: a load that fails and later resumes adds a
+    second row for the same id.  SUCCESS is final, so a SUCCESS row wins;
+    otherwise the row that finished (or started) last.  For a table with one
+    row per id this changes nothing.
+    """
+    cols = runs.columns
+    rank = F.struct((F.col("status") == "SUCCESS").alias("_final"),
+                    F.coalesce("finished_at", "started_at").alias("_at"))
+    latest = runs.groupBy("id").agg(F.max_by(F.struct(*[c for c in cols if c != "id"]), rank).alias("_r"))
+    return latest.select("id", *[F.col(f"_r.{c}").alias(c) for c in cols if c != "id"]).select(*cols)
+
+
 def published_run_ids(runs: DataFrame) -> DataFrame:
     """Ids of runs whose status is SUCCESS: the runs whose changes are published."""
     return runs.filter(F.col("status") == "SUCCESS").select(F.col("id").alias("run_id"))
