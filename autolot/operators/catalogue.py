@@ -162,8 +162,9 @@ def listing_conditions(brand=None, location=None, fuel=None, status=None, min_pr
     cond = tests[0]
     for t in tests[1:]:
         cond = cond & t
-    # A null in a tested column fails the test.
-    return F.coalesce(cond, F.lit(False))
+    # Used as a filter, where a null result drops the row: a null in a tested column fails the
+    # test.  The plain conjunction keeps each comparison pushable to the Parquet scan.
+    return cond
 
 
 def search_haystack(df: DataFrame) -> Column:

@@ -112,3 +112,10 @@ def test_search_plan_prunes_columns_and_uses_top_k(spark, medium):
     assert "TakeOrderedAndProject" in plan
     assert "PushedFilters" in plan
     assert rows_of(df) is not None
+
+
+def test_filters_reach_the_scan(spark, medium):
+    df = plans.listing_filter(spark, medium, min_price=1_000_000, max_year=2020, fuel="디젤")
+    plan = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+    assert pushed and "GreaterThanOrEqual(price,1000000)" in pushed[0] and "LessThanOrEqual(model_year,2020)" in pushed[0]

@@ -88,3 +88,10 @@ def test_retry_path_is_flagged(spark):
     got = {r.run_id: (r.path, r.retried, r.transitions) for r in feeds.run_history(df).collect()}
     assert got[7] == (["RUNNING", "PARTIAL_FAILED", "RUNNING", "SUCCESS"], True, 4)
     assert got[8] == (["RUNNING", "SUCCESS"], False, 2)
+
+
+def test_feed_scan_prunes_payload_text(spark, medium):
+    df = plans.committed_changes(spark, medium, after=5)
+    plan = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert "payload_json" not in plan
+    assert any(line.startswith("PushedFilters") and "GreaterThan(seq,5)" in line for line in plan.splitlines())
