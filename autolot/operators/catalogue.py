@@ -183,7 +183,8 @@ def query_tokens(q: str | None) -> list[str] | None:
         return None
     tokens, cur = [], []
     for ch in q:
-        if ch.isalpha() or ch.isdigit():
+        # Letters and numbers of any script (Unicode L and N categories) form tokens.
+        if ch.isalpha() or ch.isnumeric():
             cur.append(ch)
         elif cur:
             tokens.append("".join(cur))
