@@ -14,7 +14,8 @@ def build_session(master: str = "local[*]", app_name: str = "autolot", **conf: s
 
     AQE stays on so that shuffle partitions coalesce and skewed joins split at
     run time; the session time zone is UTC so that timestamps print the same
-    everywhere (the jobs themselves do not depend on it).
+    everywhere (the jobs themselves do not depend on it); streaming state is
+    kept in RocksDB.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -25,6 +26,10 @@ def build_session(master: str = "local[*]", app_name: str = "autolot", **conf: s
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Stream dedup state (every seq / event id of an epoch) lives in RocksDB on local disk
+        # with its changelog in the checkpoint, not on the JVM heap.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
