@@ -120,6 +120,7 @@ def synth_areas(spark: SparkSession, n: int, employees: DataFrame) -> DataFrame:
     )
     parents = rows.filter(F.col("_i") < roots).select(
         F.col("_i").alias("_root"), F.col("area_id").alias("parent_area_id"), F.col("area_name").alias("parent_area_name"))
+    # At most MAX_ROOTS parent rows, so broadcasting them is bounded whatever n is.
     with_parent = rows.join(F.broadcast(parents), "_root", "left")
     return with_parent.join(staff, "_emp_pos").select(
         "area_id", "area_name", "parent_area_id", "parent_area_name",
@@ -181,7 +182,8 @@ def synth_listings(spark: SparkSession, start: int, n: int, models: DataFrame, b
     created = anchor - F.make_dt_interval(days=(mixed(i, 0x78F1) % 730).cast("int"),
                                           secs=(mixed(i, 0x8E21) % 86_400).cast("decimal(18,6)"))
     wide = (
-        base.join(F.broadcast(m), "_model_pos").join(F.broadcast(loc), "_loc_pos").join(areas, "_area_pos")
+        # Catalogue sides join by measured size (Spark broadcasts them while they stay small).
+        base.join(m, "_model_pos").join(loc, "_loc_pos").join(areas, "_area_pos")
         .withColumn("mileage_km", mileage.cast("bigint"))
         .withColumn("accident_count", accidents.cast("int"))
     )
