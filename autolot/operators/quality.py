@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import blank_to_null, is_blank, trim_all, trimmed_text
-from ..functions.times import parse_utc_text
+from ..functions.text import blank_to_null, trim_all, trimmed_text
+from ..functions.times import parse_utc_text, wall_clock
 
 LISTING_REQUIRED = [
     "id", "listing_number", "model_id", "location_id", "dealer_emp_no", "business_area_id", "title",
@@ -278,9 +278,9 @@ def lookup_drift(areas: DataFrame, lookup_first: DataFrame, grain: str = "timest
     )
     both = roots.join(lk, "area_id")
     if grain == "date":
-        a, b = F.to_date(F.col("registered_at")), F.to_date(F.col("lk_at"))
-        a = F.to_date(F.date_format(_utc(F.col("registered_at")), "yyyy-MM-dd"))
-        b = F.to_date(F.date_format(_utc(F.col("lk_at")), "yyyy-MM-dd"))
+        # Compare UTC calendar dates, whatever the session time zone.
+        a = F.to_date(wall_clock(F.col("registered_at"), "UTC"))
+        b = F.to_date(wall_clock(F.col("lk_at"), "UTC"))
     else:
         a, b = F.col("registered_at"), F.col("lk_at")
     return both.agg(
@@ -291,12 +291,6 @@ def lookup_drift(areas: DataFrame, lookup_first: DataFrame, grain: str = "timest
     )
 
 
-def _utc(ts: Column) -> Column:
-    from ..functions.times import wall_clock
-
-    return wall_clock(ts, "UTC")
-
-
 def snapshot_diff(a: DataFrame, b: DataFrame, key: str, cols: list[str]) -> DataFrame:
     """Rows on each side, one-sided keys and keys whose fields differ (null-safe)."""
     left = a.select(F.col(key).alias("_k"), *[F.col(c).alias(f"a_{c}") for c in cols], F.lit(True).alias("_a"))
@@ -310,7 +304,3 @@ def snapshot_diff(a: DataFrame, b: DataFrame, key: str, cols: list[str]) -> Data
         F.count_if(F.col("_a").isNull()).cast("bigint").alias("only_b"),
         F.count_if(F.col("_a").isNotNull() & F.col("_b").isNotNull() & differs).cast("bigint").alias("differing"),
     )
-
-
-def blank_flag(c: str) -> Column:
-    return is_blank(c)
