@@ -130,8 +130,13 @@ def synth_areas(spark: SparkSession, n: int, employees: DataFrame) -> DataFrame:
     )
 
 
-def _dimension(df: DataFrame, key: str, pos: str) -> DataFrame:
-    return numbered(df, key, pos)
+def _catalogue_positions(df: DataFrame, key: str, pos: str) -> DataFrame:
+    """0-based positions of a catalogue's rows by ``key``.
+
+    Catalogues (brands, models, locations) are small fixed lists, so one
+    ordered window over them is cheaper than a range-partitioned rank.
+    """
+    return df.withColumn(pos, F.row_number().over(Window.orderBy(key)) - 1)
 
 
 def synth_listings(spark: SparkSession, start: int, n: int, models: DataFrame, brands: DataFrame,
@@ -146,11 +151,12 @@ def synth_listings(spark: SparkSession, start: int, n: int, models: DataFrame, b
     price, less for high mileage and accidents, rounded to 100,000 won.
     """
     prices = new_price_by_body or NEW_PRICE_BY_BODY
-    m = _dimension(models.join(brands.select(F.col("id").alias("brand_id"), F.col("name").alias("brand_name")),
+    m = _catalogue_positions(models.join(brands.select(F.col("id").alias("brand_id"), F.col("name").alias("brand_name")),
                                "brand_id"), "id", "_model_pos").select(
         "_model_pos", F.col("id").alias("model_id"), F.col("name").alias("model_name"), "brand_name", "body_type")
-    loc = _dimension(locations, "id", "_loc_pos").select("_loc_pos", F.col("id").alias("location_id"))
-    areas = _dimension(eligible_areas.select("area_id", "manager_emp_no"), "area_id", "_area_pos")
+    loc = _catalogue_positions(locations, "id", "_loc_pos").select("_loc_pos", F.col("id").alias("location_id"))
+    # Areas grow with the organisation: they are ranked without a single-task window.
+    areas = numbered(eligible_areas.select("area_id", "manager_emp_no"), "area_id", "_area_pos")
     n_models = m.select(F.count(F.lit(1))).scalar()
     n_locs = loc.select(F.count(F.lit(1))).scalar()
     n_areas = areas.select(F.count(F.lit(1))).scalar()
