@@ -263,7 +263,7 @@ def upsert_state(spark: SparkSession, root: str, state_dir: str, epoch: str) ->
     return spark.read.parquet(snapshots[max(snapshots)]).select(*STATE_COLUMNS)
 
 
-def dedup_events(spark: SparkSession, root: str, state_dir: str, epoch: str) -> DataFrame:
+def dedup_events(spark: SparkSession, root: str, state_dir: str, epoch: str, max_files: int | None = None) -> DataFrame:
     """Stream the change log, dropping redelivered events by (epoch, event id); nothing is dropped for lateness.
 
     The dedup state holds every event id of the epoch (no watermark), so a
@@ -271,7 +271,7 @@ def dedup_events(spark: SparkSession, root: str, state_dir: str, epoch: str) ->
     output exactly-once across restarts.
     """
     claim_epoch(spark, state_dir, epoch)
-    stream = read_table_stream(spark, root, "listing_changes").select(
+    stream = read_table_stream(spark, root, "listing_changes", max_files).select(
         F.lit(epoch).alias("epoch"), "event_id", "seq", "listing_id", "operation", "entity_version", "occurred_at"
     ).dropDuplicates(["epoch", "event_id"])
     out = f"{state_dir.rstrip('/')}/events"
@@ -284,7 +284,7 @@ def dedup_events(spark: SparkSession, root: str, state_dir: str, epoch: str) ->
     return spark.read.parquet(out)
 
 
-def running_counts(spark: SparkSession, root: str, state_dir: str) -> DataFrame:
+def running_counts(spark: SparkSession, root: str, state_dir: str, max_files: int | None = None) -> DataFrame:
     """Listing counts by brand, location, area and availability, kept up to date as listings arrive.
 
     The listing stream joins the model and brand dimensions (stream-static,
@@ -292,7 +292,7 @@ def running_counts(spark: SparkSession, root: str, state_dir: str) -> DataFrame:
     pairs and keeps a streaming count per pair.  Each micro-batch writes the
     full, small count table to its own version folder.
     """
-    listings = read_table_stream(spark, root, "listings")
+    listings = read_table_stream(spark, root, "listings", max_files)
     models = read_table(spark, root, "car_models").select(F.col("id").alias("model_id"), "brand_id")
     brands = read_table(spark, root, "brands").select(F.col("id").alias("brand_id"), F.col("slug").alias("brand_slug"))
     from ..functions.text import trim_all

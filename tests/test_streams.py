@@ -111,3 +111,22 @@ def test_quota_stream_equals_batch(spark, small):
         streamed = sorted(map(tuple, stream_plans.quota_replay_stream(spark, small, state + str(limit), limit, window).collect()))
         batch = sorted(map(tuple, page_plans.quota_replay(spark, small, limit, window).collect()))
         assert streamed == batch and streamed
+
+
+def _split_copy(spark, source, names, parts):
+    """A table folder whose listed tables are stored as several files, the others copied as they are."""
+    root = tempfile.mkdtemp(prefix="split-root-")
+    for name in ["brands", "car_models", "locations", "listings", "listing_changes", "generation_runs"]:
+        df = spark.read.parquet(f"{source}/{name}.parquet")
+        (df.repartition(parts) if name in names else df.coalesce(1)).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def test_counts_and_dedup_over_many_micro_batches(spark, small):
+    root = _split_copy(spark, small, {"listings", "listing_changes"}, 4)
+    counts = sorted(map(tuple, feeds.running_counts(spark, root, tempfile.mkdtemp() + "/c", max_files=1).collect()))
+    assert_rows = sorted(map(tuple, plans.running_counts_stream(spark, small).collect()))
+    assert counts == assert_rows
+    events = feeds.dedup_events(spark, root, tempfile.mkdtemp() + "/d", "e1", max_files=1)
+    assert events.count() == events.select("event_id").distinct().count()
+    assert events.count() == spark.read.parquet(f"{small}/listing_changes.parquet").select("event_id").distinct().count()
