@@ -30,14 +30,14 @@ def first_per_key(df: DataFrame, key: str, order: str = "position", key_out: str
     return picked.select(key_out, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def normalize_employees(raw: DataFrame) -> DataFrame:
+def normalize_employees(raw: DataFrame, order: str = "position") -> DataFrame:
     """Typed employees from employee master rows read with a file position.
 
     Trimmed numbers, first row per number, names and departments trimmed (a
     blank name is null), hire dates in three formats, and ``is_active`` only
     for a flag that is exactly ``Y`` after trimming.
     """
-    first = first_per_key(raw, "EMP_NO", key_out="_key")
+    first = first_per_key(raw, "EMP_NO", order=order, key_out="_key")
     return first.select(
         F.col("_key").alias("emp_no"),
         blank_to_null("EMP_NM").alias("emp_name"),
@@ -49,13 +49,13 @@ def normalize_employees(raw: DataFrame) -> DataFrame:
     )
 
 
-def normalize_areas(raw: DataFrame) -> DataFrame:
+def normalize_areas(raw: DataFrame, order: str = "position") -> DataFrame:
     """Typed areas from area master rows read with a file position.
 
     Trimmed ids (first row per id), blank parents and managers as null, the
     registration text parsed as UTC, and the parent's kept name.
     """
-    first = first_per_key(raw, "AREA_ID", key_out="_key").select(
+    first = first_per_key(raw, "AREA_ID", order=order, key_out="_key").select(
         F.col("_key").alias("area_id"),
         trim_all("AREA_NM").alias("area_name"),
         blank_to_null("PARENT_AREA_ID").alias("parent_area_id"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import masters
-from ..tables import current_runs, read_in_file_order, read_table
+from ..tables import STORAGE_ORDER, current_runs, read_in_file_order, read_in_storage_order, read_table
 
 # Example secret for pseudonyms in demonstrations and tests.  Production runs
 # set ``autolot.pseudonym.secret`` in the session configuration.
@@ -23,6 +23,10 @@ class Tables:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def in_order(self, name: str) -> DataFrame:
+        """A master table with its storage order (column ``STORAGE_ORDER``), for first-row-per-key work."""
+        return read_in_storage_order(self.spark, self.root, name)
+
     def ordered(self, name: str) -> DataFrame:
         """A master table with each row's storage position (column ``position``)."""
         return read_in_file_order(self.spark, self.root, name)
@@ -61,10 +65,10 @@ class Tables:
         return self.raw("crawled_pages")
 
     def employees(self) -> DataFrame:
-        return masters.normalize_employees(self.ordered("employee_master"))
+        return masters.normalize_employees(self.in_order("employee_master"), order=STORAGE_ORDER)
 
     def areas(self) -> DataFrame:
-        return masters.normalize_areas(self.ordered("area_master"))
+        return masters.normalize_areas(self.in_order("area_master"), order=STORAGE_ORDER)
 
 
 def pseudonym_secret(spark: SparkSession, secret: str | None = None) -> str:

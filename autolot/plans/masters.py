@@ -11,6 +11,7 @@ from ..functions.text import mask_name
 from ..operators import masters, quality
 from ..operators.ranking import global_rank
 from . import sqlparts as _sql
+from ..tables import STORAGE_ORDER
 from .context import Tables
 
 # Public dealer alias: a code prefix and a display label, each followed by the ordinal.
@@ -108,7 +109,7 @@ def fk_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _agreement(t: Tables) -> DataFrame:
-    join_first = masters.first_per_key(t.ordered("area_join_ready"), "AREA_ID", key_out="_key")
+    join_first = masters.first_per_key(t.in_order("area_join_ready"), "AREA_ID", order=STORAGE_ORDER, key_out="_key")
     areas = t.areas()
     snapshot = masters.area_denormalize(areas, t.employees(), manager_required=False).join(
         areas.select("area_id", "registered_text"), "area_id"
@@ -157,7 +158,8 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
 def lookup_drift(spark: SparkSession, root: str, grain: str = "timestamp") -> DataFrame:
     """Root areas against the first lookup row per id: ids, names and times at a grain."""
     t = Tables(spark, root)
-    lookup_first = masters.first_per_key(t.ordered("area_parent_lookup"), "AREA_ID", key_out="_key")
+    lookup_first = masters.first_per_key(t.in_order("area_parent_lookup"), "AREA_ID", order=STORAGE_ORDER,
+                                         key_out="_key")
     return quality.lookup_drift(t.areas(), lookup_first, grain)
 
 

@@ -55,6 +55,10 @@ for _name, _cols in MASTER_COLUMNS.items():
     SCHEMAS[_name] = ", ".join(f"{c} string" for c in _cols)
 
 
+# Column holding a row's storage order (file path, row index) when no dense position is needed.
+STORAGE_ORDER = "_storage_order"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -76,6 +80,17 @@ def read_in_file_order(spark: SparkSession, root: str, name: str, position: str
     return with_file_position(raw, position)
 
 
+def read_in_storage_order(spark: SparkSession, root: str, name: str, order: str = STORAGE_ORDER) -> DataFrame:
+    """Read a table with ``order`` = (file path, row index within the file): its storage order.
+
+    Comparing these pairs orders rows exactly as ``position`` does, but costs
+    nothing beyond the scan, so "first row per key" needs no extra pass.
+    """
+    raw = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return raw.select("*", F.struct(F.col("_metadata.file_path").alias("file"),
+                                    F.col("_metadata.row_index").alias("row")).alias(order))
+
+
 def with_file_position(raw: DataFrame, position: str = "position") -> DataFrame:
     """Add the storage-order position to a DataFrame read straight from files."""
     base = raw.select(
