@@ -50,17 +50,24 @@ def _listings(spark, n=240):
 
 
 def test_pages_cover_every_row_once(spark):
-    df = _listings(spark)
+    # 60 rows where pairs share a creation time, read 7 at a time: ties fall across page boundaries.
+    df = _listings(spark, 60)
     for sort in cat.SORT_ORDERS:
         seen = []
-        for page in range(1, 50):
-            rows = cat.sorted_page(df, sort, page, 5).collect()
-            if page == 48 + 1:
+        for page in range(1, 11):
+            rows = cat.sorted_page(df, sort, page, 7).collect()
+            if page == 10:
                 assert rows == []
             seen += [r.id for r in rows]
             if rows:
-                assert rows[0].total == 240 and rows[0].total_pages == 48
-        assert sorted(seen) == list(range(1, 241))
+                assert rows[0].total == 60 and rows[0].total_pages == 9
+        assert sorted(seen) == list(range(1, 61))
+
+
+def test_second_page_of_five(spark):
+    rows = cat.sorted_page(_listings(spark), "newest", 2, 5).collect()
+    assert len(rows) == 5 and rows[0].total == 240 and rows[0].total_pages == 48
+    assert [r.position for r in rows] == [6, 7, 8, 9, 10]
 
 
 def test_keyset_pages(spark):
