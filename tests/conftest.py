@@ -39,7 +39,10 @@ def medium(data_dir) -> str:
 @pytest.fixture(scope="session")
 def odd(data_dir) -> str:
     """Small tables with nulls, repeated rows and repeated keys, beside the scale folders."""
-    return os.path.join(data_dir, "odd")
+    path = os.path.join(data_dir, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables beside the scale folders")
+    return path
 
 
 @pytest.fixture(scope="session")
