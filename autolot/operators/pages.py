@@ -5,9 +5,8 @@ job below is ordinary DataFrame code over its ``article``, ``page`` and
 ``link`` rows.  JSON pages are read with the variant type, so a page of any
 shape parses and its checks are column expressions.
 
-Per-page numbering uses windows partitioned by ``page_id``: a page holds a
-bounded number of articles, so these partitions stay small whatever the
-crawl size.  Deduplication of records across pages ("latest fetch wins") is
+Records are numbered per page by the parser itself (it counts the articles
+of each class and attribute in document order), so no job regroups pages.  Deduplication of records across pages ("latest fetch wins") is
 a ``max_by`` aggregate keyed by the record id, which combines partially on
 the map side, so a listing fetched a million times costs one row per task.
 """
@@ -45,18 +44,19 @@ def field(name: str) -> Column:
     return F.col("fields")[name]
 
 
-def _numbered(arts: DataFrame, cond: Column) -> DataFrame:
-    """Articles matching ``cond``, numbered 1.. per page in document order."""
-    w = Window.partitionBy("page_id").orderBy("article_no")
-    return arts.filter(cond).withColumn("ordinal", F.row_number().over(w).cast("int"))
+def with_class(arts: DataFrame, name: str) -> DataFrame:
+    """Articles whose class list holds ``name``, with ``ordinal`` 1.. among them on their page.
 
-
-def has_class(name: str) -> Column:
-    return F.coalesce(F.array_contains("classes", name), F.lit(False))
+    The parser counted them in document order, so no regrouping of pages is needed.
+    """
+    return arts.filter(F.coalesce(F.array_contains("classes", name), F.lit(False))).withColumn(
+        "ordinal", F.col("class_seq")[name].cast("int"))
 
 
-def has_attr(name: str) -> Column:
-    return F.coalesce(F.map_contains_key("attrs", name), F.lit(False))
+def with_attr(arts: DataFrame, name: str) -> DataFrame:
+    """Articles carrying the attribute ``name``, with ``ordinal`` 1.. among them on their page."""
+    return arts.filter(F.coalesce(F.map_contains_key("attrs", name), F.lit(False))).withColumn(
+        "ordinal", F.col("attr_seq")[name].cast("int"))
 
 
 def parsed_html(pages: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def parsed_html(pages: DataFrame) -> DataFrame:
 
 
 def _card_rows(parts: DataFrame) -> DataFrame:
-    cards = _numbered(hp.articles(parts), has_class(CARD_CLASS))
+    cards = with_class(hp.articles(parts), CARD_CLASS)
     return cards.select(
         "page_id", "ordinal",
         F.trim(attr_or_field("car-id")).alias("car_id_text"),
@@ -91,7 +91,7 @@ def listing_cards(parts: DataFrame) -> DataFrame:
 
 def listing_details(parts: DataFrame) -> DataFrame:
     """One row per ``car-detail`` article; year and mileage may sit anywhere on the page."""
-    details = hp.articles(parts).filter(has_class(DETAIL_CLASS)).join(hp.page_fields(parts), "page_id")
+    details = with_class(hp.articles(parts), DETAIL_CLASS).join(hp.page_fields(parts), "page_id")
 
     def page_field(name: str) -> Column:
         return F.col("page_fields")[name]
@@ -110,7 +110,7 @@ def listing_details(parts: DataFrame) -> DataFrame:
 
 def faq_items(parts: DataFrame) -> DataFrame:
     """One row per ``faq-item`` article in document order."""
-    items = _numbered(hp.articles(parts), has_class(FAQ_CLASS))
+    items = with_class(hp.articles(parts), FAQ_CLASS)
     return items.select(
         "page_id", "ordinal",
         attr_or_field("faq-id").alias("faq_id"),
@@ -125,7 +125,7 @@ def faq_items(parts: DataFrame) -> DataFrame:
 
 def run_events(parts: DataFrame) -> DataFrame:
     """One row per run-event article."""
-    rows = _numbered(hp.articles(parts), has_attr(RUN_EVENT_ATTR))
+    rows = with_attr(hp.articles(parts), RUN_EVENT_ATTR)
     return rows.select(
         "page_id", "ordinal",
         digits_to_long(F.col("attrs")["data-event-id"]).alias("event_id"),
@@ -139,7 +139,7 @@ def run_events(parts: DataFrame) -> DataFrame:
 
 def change_events(parts: DataFrame) -> DataFrame:
     """One row per change-event article."""
-    rows = _numbered(hp.articles(parts), has_attr(CHANGE_EVENT_ATTR))
+    rows = with_attr(hp.articles(parts), CHANGE_EVENT_ATTR)
     return rows.select(
         "page_id", "ordinal",
         digits_to_long(F.col("attrs")["data-seq"]).alias("seq"),

@@ -5,8 +5,10 @@ Spark has no HTML parser, so one ``mapInPandas`` pass runs Python's standard
 the page that the DataFrame jobs then select from:
 
 * ``article`` rows: every ``<article>`` element in document order, with its
-  classes, its ``data-*`` attributes and the text of the ``data-field``
-  elements inside it;
+  classes, its ``data-*`` attributes, the text of the ``data-field``
+  elements inside it, and its ordinal among the page's articles sharing each
+  class (``class_seq``) and each ``data-*`` attribute (``attr_seq``), so
+  jobs number their records without regrouping pages;
 * one ``page`` row: the text of every ``data-field`` element of the page
   (first occurrence), for values printed outside the article;
 * ``link`` rows: every ``<a href>``, with its ``rel`` and the URL resolved
@@ -30,7 +32,8 @@ from pyspark.sql import functions as F
 
 PAGE_PARTS_SCHEMA = (
     "page_id bigint, part string, seq int, classes array<string>, attrs map<string,string>, "
-    "fields map<string,string>, href string, rel string, url string"
+    "fields map<string,string>, class_seq map<string,int>, attr_seq map<string,int>, "
+    "href string, rel string, url string"
 )
 
 # Elements that never have content, so they never close a data-field element.
@@ -46,14 +49,24 @@ class _PageParser(HTMLParser):
         self.links: list[tuple[str, str | None, str | None]] = []
         self._article: dict | None = None
         self._open_fields: list[list] = []  # [tag, name, text parts]
+        self._class_counts: dict[str, int] = {}
+        self._attr_counts: dict[str, int] = {}
 
     def handle_starttag(self, tag, attrs):
         a = {k: (v if v is not None else "") for k, v in attrs}
         if tag == "article":
+            classes = a.get("class", "").split()
+            data_attrs = {k: v for k, v in a.items() if k.startswith("data-")}
+            for c in set(classes):
+                self._class_counts[c] = self._class_counts.get(c, 0) + 1
+            for k in data_attrs:
+                self._attr_counts[k] = self._attr_counts.get(k, 0) + 1
             self._article = {
-                "classes": a.get("class", "").split(),
-                "attrs": {k: v for k, v in a.items() if k.startswith("data-")},
+                "classes": classes,
+                "attrs": data_attrs,
                 "fields": {},
+                "class_seq": {c: self._class_counts[c] for c in set(classes)},
+                "attr_seq": {k: self._attr_counts[k] for k in data_attrs},
             }
             self.articles.append(self._article)
         if tag == "a" and "href" in a:
@@ -100,12 +113,13 @@ def parse_page(page_id: int, url: str | None, body: str | None) -> list[dict]:
     out: list[dict] = []
     for i, art in enumerate(p.articles, start=1):
         out.append({"page_id": page_id, "part": "article", "seq": i, "classes": art["classes"],
-                    "attrs": art["attrs"], "fields": art["fields"], "href": None, "rel": None, "url": None})
+                    "attrs": art["attrs"], "fields": art["fields"], "class_seq": art["class_seq"],
+                    "attr_seq": art["attr_seq"], "href": None, "rel": None, "url": None})
     out.append({"page_id": page_id, "part": "page", "seq": 0, "classes": None, "attrs": None,
-                "fields": p.page_fields, "href": None, "rel": None, "url": None})
+                "fields": p.page_fields, "class_seq": None, "attr_seq": None, "href": None, "rel": None, "url": None})
     for i, (href, rel, resolved) in enumerate(p.links, start=1):
         out.append({"page_id": page_id, "part": "link", "seq": i, "classes": None, "attrs": None,
-                    "fields": None, "href": href, "rel": rel, "url": resolved})
+                    "fields": None, "class_seq": None, "attr_seq": None, "href": href, "rel": rel, "url": resolved})
     return out
 
 
@@ -133,7 +147,7 @@ def page_parts(pages: DataFrame) -> DataFrame:
 
 def articles(parts: DataFrame) -> DataFrame:
     return parts.filter(F.col("part") == "article").select(
-        "page_id", F.col("seq").alias("article_no"), "classes", "attrs", "fields"
+        "page_id", F.col("seq").alias("article_no"), "classes", "attrs", "fields", "class_seq", "attr_seq"
     )
 
 
