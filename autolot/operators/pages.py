@@ -91,7 +91,8 @@ def listing_cards(parts: DataFrame) -> DataFrame:
 
 def listing_details(parts: DataFrame) -> DataFrame:
     """One row per ``car-detail`` article; year and mileage may sit anywhere on the page."""
-    details = with_class(hp.articles(parts), DETAIL_CLASS).join(hp.page_fields(parts), "page_id")
+    # Each article row carries its page's fields, so no join back to the page row is needed.
+    details = with_class(hp.articles(parts), DETAIL_CLASS)
 
     def page_field(name: str) -> Column:
         return F.col("page_fields")[name]

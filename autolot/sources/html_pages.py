@@ -8,7 +8,8 @@ the page that the DataFrame jobs then select from:
   classes, its ``data-*`` attributes, the text of the ``data-field``
   elements inside it, and its ordinal among the page's articles sharing each
   class (``class_seq``) and each ``data-*`` attribute (``attr_seq``), so
-  jobs number their records without regrouping pages;
+  jobs number their records without regrouping pages, and the page-level
+  fields (``page_fields``), so values printed outside the article need no join;
 * one ``page`` row: the text of every ``data-field`` element of the page
   (first occurrence), for values printed outside the article;
 * ``link`` rows: every ``<a href>``, with its ``rel`` and the URL resolved
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 PAGE_PARTS_SCHEMA = (
     "page_id bigint, part string, seq int, classes array<string>, attrs map<string,string>, "
     "fields map<string,string>, class_seq map<string,int>, attr_seq map<string,int>, "
-    "href string, rel string, url string"
+    "page_fields map<string,string>, href string, rel string, url string"
 )
 
 # Elements that never have content, so they never close a data-field element.
@@ -114,12 +115,15 @@ def parse_page(page_id: int, url: str | None, body: str | None) -> list[dict]:
     for i, art in enumerate(p.articles, start=1):
         out.append({"page_id": page_id, "part": "article", "seq": i, "classes": art["classes"],
                     "attrs": art["attrs"], "fields": art["fields"], "class_seq": art["class_seq"],
-                    "attr_seq": art["attr_seq"], "href": None, "rel": None, "url": None})
+                    "attr_seq": art["attr_seq"], "page_fields": p.page_fields, "href": None, "rel": None,
+                    "url": None})
     out.append({"page_id": page_id, "part": "page", "seq": 0, "classes": None, "attrs": None,
-                "fields": p.page_fields, "class_seq": None, "attr_seq": None, "href": None, "rel": None, "url": None})
+                "fields": p.page_fields, "class_seq": None, "attr_seq": None, "page_fields": None, "href": None,
+                "rel": None, "url": None})
     for i, (href, rel, resolved) in enumerate(p.links, start=1):
         out.append({"page_id": page_id, "part": "link", "seq": i, "classes": None, "attrs": None,
-                    "fields": None, "class_seq": None, "attr_seq": None, "href": href, "rel": rel, "url": resolved})
+                    "fields": None, "class_seq": None, "attr_seq": None, "page_fields": None, "href": href,
+                    "rel": rel, "url": resolved})
     return out
 
 
@@ -147,7 +151,8 @@ def page_parts(pages: DataFrame) -> DataFrame:
 
 def articles(parts: DataFrame) -> DataFrame:
     return parts.filter(F.col("part") == "article").select(
-        "page_id", F.col("seq").alias("article_no"), "classes", "attrs", "fields", "class_seq", "attr_seq"
+        "page_id", F.col("seq").alias("article_no"), "classes", "attrs", "fields", "class_seq", "attr_seq",
+        "page_fields",
     )
 
 
