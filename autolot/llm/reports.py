@@ -6,11 +6,13 @@ so two runs, or a run and a reference, compare quickly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpointed
-from . import exact_dedup, near_duplicates
+from . import bpe, contamination, exact_dedup, near_duplicates, toxicity
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -27,3 +29,52 @@ def exact_copies(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Class and number of links of every document in the similarity join on word shingles."""
     return near_duplicates.near_duplicates(read(spark, root, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark passages in every document: words hit, items found, and whether the document counts as contaminated."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    found = contamination.find_contamination(docs, read(spark, root, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", F.array_sort("items")), 256).alias("items_sha256"), "contaminated",
+    )
+
+
+def held_out(doc_id: Column) -> Column:
+    """True for the quarter of documents, by a checksum of the id, that no model learns from."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def learned_lexicon(spark: SparkSession, root: str) -> toxicity.ToxicLexicon:
+    """The toxicity lexicon learned from the labelled documents of a folder that are not held out."""
+    labels = read(spark, root, "labels").where(~held_out(F.col("doc_id")))
+    return toxicity.learn_lexicon(checkpointed(toxicity.training_texts(read(spark, root, "documents"), labels)))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score and decision for every document, with whether it was held out from learning."""
+    scored = read(spark, root, "documents").select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"),
+        toxicity.toxicity(F.col("text"), learned_lexicon(spark, root)).alias("t"))
+    return scored.select("doc_id", "held_out", "t.score",
+                         (F.col("t.score") >= toxicity.REJECTED_FROM).cast("int").alias("predicted"), "t.terms")
+
+
+def token_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token ids of every document, decoded again: counts and digests of both.
+
+    The tokenizer file is ``byte_bpe_50k.json`` in ``tokenizer_dir``, by default in TOKENIZER_DIR.
+    """
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    tokenizer = bpe.Tokenizer(spark, tokenizer_file(tokenizer_dir), docs)
+    encoded = docs.select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    )
+
+
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
