@@ -32,7 +32,7 @@ LEXICON_WORDS = 50_000
 LEXICON_WORD_BYTES = 40
 # Words remembered by a worker, and counted before their counts are handed on.
 MEMO_WORDS = 500_000
-# Characters handed to the pattern at once keep to one text; this many bytes of ids form one result batch.
+# How the tokenizer splits a text into words before it merges their bytes.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
@@ -149,9 +149,9 @@ def _count_words(texts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for text in batch["text"]:
             counts.update(PIECE.findall(text))
             if len(counts) > MEMO_WORDS:
-                yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+                yield pd.DataFrame(list(counts.items()), columns=["word", "n"])
                 counts.clear()
-    yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+    yield pd.DataFrame(list(counts.items()), columns=["word", "n"])
 
 
 def frequent_words(texts: DataFrame) -> list[str]:

@@ -149,8 +149,8 @@ def _terms(texts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 terms.add(whole)
                 terms.update(whole[:n] for n in STEM_LENGTHS if n < len(whole))
             counts[toxic].update(terms)
-        for toxic, found in counts.items():
-            yield pd.DataFrame({"term": list(found), "toxic": toxic, "n": list(found.values())})
+        yield pd.DataFrame([(term, toxic, n) for toxic, found in counts.items() for term, n in found.items()],
+                           columns=["term", "toxic", "n"])
 
 
 def choose_entries(counts: Iterable[tuple[str, int]]) -> list[str]:
