@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpointed
-from . import bpe, contamination, exact_dedup, near_duplicates, toxicity
+from . import bpe, contamination, exact_dedup, licenses, near_duplicates, secrets, toxicity
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -78,3 +78,40 @@ def token_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None =
 
 def tokenizer_file(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def _listed(spans: Column) -> Column:
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
+
+
+def secrets_found(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document: counts of the plain patterns, a digest of their places, and all places."""
+    found = read(spark, root, "documents").select("doc_id", secrets.secret_spans(F.col("text")).alias("found"))
+    plain = secrets.KINDS[:3]
+    kinds = F.transform("found", lambda s: s["kind"])
+    return found.select(
+        "doc_id",
+        *[(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in plain],
+        F.sha2(_listed(F.filter("found", lambda s: s["kind"].isin(plain))), 256).alias("base_sha256"),
+        _listed(F.col("found")).alias("spans"),
+    )
+
+
+def licenses_found(spark: SparkSession, root: str) -> DataFrame:
+    """License phrases and notices in every document: how many, where the first and last stand, and their labels."""
+    found = licenses.find_licenses(read(spark, root, "documents").select("doc_id", "text"))
+    phrases = F.transform("places", lambda p: p["label"])
+    notices = F.transform("notices", lambda n: n["label"])
+
+    def joined(labels: Column) -> Column:
+        return F.concat_ws(",", F.array_sort(F.array_distinct(labels)))
+
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min(F.transform("places", lambda p: p["start"])).cast("long").alias("first_word"),
+        F.array_max(F.transform("places", lambda p: p["start"])).cast("long").alias("last_word"),
+        joined(phrases).alias("base_labels"), joined(F.concat(phrases, notices)).alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(
+            F.coalesce(F.array_max(F.transform("notices", lambda n: n["score"])), F.lit(0.0))).alias("score"),
+    )
