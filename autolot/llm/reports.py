@@ -11,8 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpointed
-from . import bpe, contamination, exact_dedup, licenses, near_duplicates, secrets, toxicity
+from ..session import checkpointed, fresh_dir
+from . import (
+    bpe, chat, contamination, exact_dedup, languages, licenses, near_duplicates, secrets, toxicity, warc,
+)
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -115,3 +117,42 @@ def licenses_found(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.size("places") > 0, 1.0).otherwise(
             F.coalesce(F.array_max(F.transform("notices", lambda n: n["score"])), F.lit(0.0))).alias("score"),
     )
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, by a model that learns from those not held out."""
+    docs = read(spark, root, "documents").select("doc_id", "text", "lang")
+    model = languages.learn_languages(docs.where(~held_out(F.col("doc_id"))))
+    found = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
+                        languages.language(F.col("text"), model).alias("l"))
+    return found.select("doc_id", "held_out", F.col("l.lang").alias("lang_pred"), "l.score", "l.shares")
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations (conv_id, turn, role, text), read them back, and digest what was read.
+
+    One row per conv_id: its turns, the texts under the loss mask, and the length of the formatted text.
+    """
+    messages = checkpointed(chat.thread_of_turns(conversations))
+    names = messages.where("parent_id is null").select("conv_id", F.col("message_id").alias("root"))
+    read_back = chat.format_threads(messages).join(names, "root").select(
+        "conv_id", "formatted", chat.read_turns(F.col("formatted")).alias("turns"),
+        F.array_join(chat.read_loss_texts(F.col("formatted"), F.col("loss_spans")), "").alias("loss"))
+    turns = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read_back.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
+        F.char_length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages into web archives, read these back, and return one row per capture."""
+    path = fresh_dir(spark, "archive")
+    warc.write_archive(read(spark, root, "pages"), path)
+    captures = warc.assemble_captures(checkpointed(warc.read_records(spark, path, with_payload=False)))
+    return captures.select(
+        F.col("metadata")["page-id"].cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("metadata")["same-content-as"].cast("long").alias("refers_to"), "target_uri",
+    )
