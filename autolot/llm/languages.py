@@ -154,11 +154,11 @@ def fit(texts: list[bytes], languages: list[str]) -> LanguageModel:
 
 def learn_languages(labelled: DataFrame) -> LanguageModel:
     """A model from at most ``TRAINING_TEXTS`` texts with a language (columns doc_id, text, lang), chosen by a hash."""
-    rows = (
-        labelled.where("lang is not null and text is not null and text <> ''")
-        .orderBy(F.xxhash64("doc_id"), "doc_id").select(F.col("text").cast("binary"), "lang")
-        .limit(TRAINING_TEXTS).collect()
-    )
+    labelled = labelled.where("doc_id is not null and lang is not null and text is not null")
+    # Ids are chosen first, so that no task hands on more than ids.
+    chosen = labelled.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS)
+    rows = (labelled.join(F.broadcast(chosen), "doc_id").select(F.col("text").cast("binary"), "lang")
+            .limit(TRAINING_TEXTS).collect())
     if not rows:
         raise ValueError("there are no texts with a language to learn from")
     return fit([bytes(r[0]) for r in rows], [r[1] for r in rows])
