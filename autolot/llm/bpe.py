@@ -18,6 +18,7 @@ from array import array
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,11 +28,11 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Words in the transducer, and the longest of them in bytes.
-LEXICON_WORDS = 50_000
+# A word is frequent when it occurs once in this many bytes of text, so no corpus has more frequent words.
+FREQUENT_IN_BYTES = 300_000
 LEXICON_WORD_BYTES = 40
 # Words remembered by a worker, and counted before their counts are handed on.
-MEMO_WORDS = 500_000
+MEMO_WORDS = 300_000
 # How the tokenizer splits a text into words before it merges their bytes.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -61,6 +62,21 @@ class Vocabulary:
     def merge(self, word: bytes) -> list[int]:
         """Token ids of one word: the best-ranked pair merges first, the leftmost of equals."""
         ids = [self.byte_ids[b] for b in word]
+        return self._merge_short(ids) if len(ids) <= 24 else self._merge_long(ids)
+
+    def _merge_short(self, ids: list[int]) -> list[int]:
+        rules, none = self.merges.get, (len(self.merges), -1)
+        while len(ids) > 1:
+            found = [rules(pair, none) for pair in zip(ids, ids[1:])]
+            best = min(found)
+            if best is none:
+                break
+            i = found.index(best)
+            ids[i:i + 2] = [best[1]]
+        return ids
+
+    def _merge_long(self, ids: list[int]) -> list[int]:
+        """The same with a queue, in time that hardly grows faster than the word."""
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         rules = self.merges.get
         queue = [(*rule, i, ids[i], ids[i + 1]) for i in range(len(ids) - 1) if (rule := rules((ids[i], ids[i + 1])))]
@@ -155,10 +171,11 @@ def _count_words(texts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def frequent_words(texts: DataFrame) -> list[str]:
-    """The ``LEXICON_WORDS`` most frequent words of all texts, as the tokenizer splits them."""
+    """The frequent words of all texts, as the tokenizer splits them; fewer than ``FREQUENT_IN_BYTES``."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     counted = texts.select("text").where("text is not null").mapInPandas(_count_words, "word string, n long")
-    return [r["word"] for r in counted.where(F.octet_length("word") <= LEXICON_WORD_BYTES).groupBy("word")
-            .agg(F.sum("n").alias("n")).where("n > 1").orderBy(F.desc("n"), "word").limit(LEXICON_WORDS).collect()]
+    counted = counted.where(F.octet_length("word") <= LEXICON_WORD_BYTES).groupBy("word").agg(F.sum("n").alias("n"))
+    return [r["word"] for r in counted.where(F.col("n") > max(1, size / FREQUENT_IN_BYTES)).select("word").collect()]
 
 
 class _Encoder(dict):
@@ -187,6 +204,17 @@ class _Encoder(dict):
         return b"".join(parts)
 
 
+# A worker that serves many tasks reads the vocabulary once and keeps the words it has met.
+@lru_cache(maxsize=1)
+def _vocabulary(definition: str) -> Vocabulary:
+    return Vocabulary(definition)
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str, lexicon: str) -> _Encoder:
+    return _Encoder(_vocabulary(definition), Transducer(SparkFiles.get(lexicon)))
+
+
 class Tokenizer:
     """Encodes and decodes text columns with the tokenizer file at ``path``.
 
@@ -213,7 +241,7 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _Encoder(Vocabulary(definition.value), Transducer(SparkFiles.get(lexicon)))
+            encoder = _encoder(definition.value, lexicon)
             for texts in batches:
                 packed = [encoder.encode(t.as_py() or "") for t in texts]
                 ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
@@ -227,7 +255,7 @@ class Tokenizer:
 
         @F.arrow_udf("string")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            token = Vocabulary(definition.value).bytes_of.__getitem__
+            token = _vocabulary(definition.value).bytes_of.__getitem__
             for rows in batches:
                 yield pa.array([None if ids.values is None else
                                 b"".join(map(token, ids.values.to_numpy(zero_copy_only=False).tolist()))
