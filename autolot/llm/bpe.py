@@ -13,28 +13,35 @@ import heapq
 import json
 import mmap
 import os
+import re
 import tempfile
 from array import array
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A word is frequent when it occurs once in this many bytes of text, so no corpus has more frequent words.
-FREQUENT_IN_BYTES = 300_000
+# Words in the transducer, the longest of them in bytes, and counters of the sketch that finds them.
+LEXICON_WORDS = 20_000
 LEXICON_WORD_BYTES = 40
-# Words remembered by a worker, and counted before their counts are handed on.
-MEMO_WORDS = 300_000
+SKETCH_COUNTERS = 65_536
+# Words remembered by a worker.
+MEMO_WORDS = 120_000
 # How the tokenizer splits a text into words before it merges their bytes.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The same for texts of ASCII characters only, which the standard library splits faster.
+ASCII_PIECE = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
+
+
+def split_words(text: str) -> list[str]:
+    return (ASCII_PIECE if text.isascii() else PIECE).findall(text)
 
 
 def byte_letters() -> list[str]:
@@ -56,8 +63,9 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.bytes_of = {i: bytes(as_byte[c] for c in token) for token, i in ids.items()}
         self.bytes_of |= {i: text.encode() for text, i in self.special.items()}
-        pairs = (m if isinstance(m, list) else m.split(" ") for m in data["model"]["merges"])
-        self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        pairs = [m if isinstance(m, list) else m.split(" ") for m in data["model"]["merges"]]
+        self.ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self.merged = [ids[a + b] for a, b in pairs]
 
     def merge(self, word: bytes) -> list[int]:
         """Token ids of one word: the best-ranked pair merges first, the leftmost of equals."""
@@ -65,35 +73,42 @@ class Vocabulary:
         return self._merge_short(ids) if len(ids) <= 24 else self._merge_long(ids)
 
     def _merge_short(self, ids: list[int]) -> list[int]:
-        rules, none = self.merges.get, (len(self.merges), -1)
-        while len(ids) > 1:
-            found = [rules(pair, none) for pair in zip(ids, ids[1:])]
-            best = min(found)
-            if best is none:
-                break
+        ranks, merged, none = self.ranks.get, self.merged, len(self.merged)
+        found = [ranks(pair, none) for pair in zip(ids, ids[1:])]
+        while found and (best := min(found)) < none:
             i = found.index(best)
-            ids[i:i + 2] = [best[1]]
+            ids[i] = merged[best]
+            del ids[i + 1], found[i]
+            if i:
+                found[i - 1] = ranks((ids[i - 1], ids[i]), none)
+            if i < len(found):
+                found[i] = ranks((ids[i], ids[i + 1]), none)
         return ids
 
     def _merge_long(self, ids: list[int]) -> list[int]:
         """The same with a queue, in time that hardly grows faster than the word."""
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        rules = self.merges.get
-        queue = [(*rule, i, ids[i], ids[i + 1]) for i in range(len(ids) - 1) if (rule := rules((ids[i], ids[i + 1])))]
-        heapq.heapify(queue)
+        queue: list[tuple[int, int, int, int]] = []
+
+        def offer(i: int, j: int) -> None:
+            rank = self.ranks.get((ids[i], ids[j]))
+            if rank is not None:
+                heapq.heappush(queue, (rank, i, ids[i], ids[j]))
+
+        for i in range(len(ids) - 1):
+            offer(i, i + 1)
         while queue:
-            _, merged, i, left, right = heapq.heappop(queue)
+            rank, i, left, right = heapq.heappop(queue)
             j = after[i]
             if ids[i] != left or j >= len(ids) or ids[j] != right:
                 continue
-            ids[i], ids[j] = merged, -1
+            ids[i], ids[j] = self.merged[rank], -1
             after[i] = k = after[j]
             if k < len(ids):
                 before[k] = i
-                if rule := rules((merged, ids[k])):
-                    heapq.heappush(queue, (*rule, i, merged, ids[k]))
-            if (h := before[i]) >= 0 and (rule := rules((ids[h], merged))):
-                heapq.heappush(queue, (*rule, h, ids[h], merged))
+                offer(i, k)
+            if before[i] >= 0:
+                offer(before[i], i)
         return [i for i in ids if i >= 0]
 
 
@@ -159,23 +174,17 @@ class Transducer:
         return self.ids[self.ends[number]:self.ends[number + 1]].tolist() if self.final[state] else None
 
 
-def _count_words(texts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts: Counter = Counter()
-    for batch in texts:
-        for text in batch["text"]:
-            counts.update(PIECE.findall(text))
-            if len(counts) > MEMO_WORDS:
-                yield pd.DataFrame(list(counts.items()), columns=["word", "n"])
-                counts.clear()
-    yield pd.DataFrame(list(counts.items()), columns=["word", "n"])
-
-
 def frequent_words(texts: DataFrame) -> list[str]:
-    """The frequent words of all texts, as the tokenizer splits them; fewer than ``FREQUENT_IN_BYTES``."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    counted = texts.select("text").where("text is not null").mapInPandas(_count_words, "word string, n long")
-    counted = counted.where(F.octet_length("word") <= LEXICON_WORD_BYTES).groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in counted.where(F.col("n") > max(1, size / FREQUENT_IN_BYTES)).select("word").collect()]
+    """About the ``LEXICON_WORDS`` most frequent words of all texts, as the tokenizer splits them.
+
+    A frequency sketch counts what stands between spaces in every text; it never
+    misses what is frequent, and nothing is shuffled but the sketches.  The
+    tokenizer's rule then splits just the words found.
+    """
+    between = texts.select(F.explode(F.split("text", " ")).alias("word")).where(
+        F.octet_length("word") <= LEXICON_WORD_BYTES)
+    found = between.agg(F.expr(f"approx_top_k(word, {LEXICON_WORDS}, {SKETCH_COUNTERS})").alias("top")).first()["top"]
+    return sorted({word for r in found or [] for word in split_words(" " + r["item"])})
 
 
 class _Encoder(dict):
@@ -197,10 +206,10 @@ class _Encoder(dict):
     def encode(self, text: str) -> bytes:
         parts, end = [], 0
         for found in self.special.finditer(text):
-            parts += map(self.__getitem__, PIECE.findall(text[end:found.start()]))
+            parts += map(self.__getitem__, split_words(text[end:found.start()]))
             parts.append(array("i", [self.vocabulary.special[found[0]]]).tobytes())
             end = found.end()
-        parts += map(self.__getitem__, PIECE.findall(text[end:] if end else text))
+        parts += map(self.__getitem__, split_words(text[end:] if end else text))
         return b"".join(parts)
 
 

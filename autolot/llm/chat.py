@@ -51,17 +51,18 @@ def jumps(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
         )
     )
     levels, limit = [], step.count()
-    while 2 ** len(levels) <= 2 * limit and not (open_ends := step.where("up is not null")).isEmpty():
-        levels.append(open_ends.select("node", "up"))
-        above = step.select(F.col("node").alias("up"), F.col("up").alias("_up"), F.col("depth").alias("_depth"),
-                            F.col("total").alias("_total"), F.col("root").alias("_root"))
-        step = checkpointed(step.join(above, "up", "left").select(
-            "node", F.col("_up").alias("up"),
-            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
-            (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total"),
-            F.coalesce("_root", "root").alias("root"),
-        ))
-    return levels, step.where("up is null").drop("up")
+    placed, waiting = step.where("up is null"), step.where("up is not null")
+    while 2 ** len(levels) <= 2 * limit and not waiting.isEmpty():
+        levels.append(waiting.select("node", "up"))
+        above = placed.unionByName(waiting).select(
+            F.col("node").alias("up"), F.col("up").alias("_up"), F.col("depth").alias("_depth"),
+            F.col("total").alias("_total"), F.col("root").alias("_root"))
+        # Only messages that have not met their root take part.
+        step = checkpointed(waiting.join(above, "up").select(
+            "node", F.col("_up").alias("up"), (F.col("depth") + F.col("_depth")).alias("depth"),
+            (F.col("total") + F.col("_total")).alias("total"), F.col("_root").alias("root")))
+        placed, waiting = placed.unionByName(step.where("up is null")), step.where("up is not null")
+    return levels, placed.drop("up")
 
 
 def choose_branches(messages: DataFrame, per_thread: int | None = 1) -> DataFrame:

@@ -45,7 +45,7 @@ def write_archive(pages: DataFrame, path: str) -> None:
     payload.  Of equal payloads of ``REVISIT_BYTES`` or more, the page with the smallest id
     is stored and the others revisit it; repeated rows of that page are all stored.
     Records are text that ends in two line ends, which is what Spark's text
-    writer makes, so files appear whole or not at all.
+    writer makes, so files appear whole or not at all.  Each file is gzipped as a whole.
     """
     html = F.coalesce("html", F.lit(""))
     url = F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20")
@@ -90,7 +90,8 @@ def write_archive(pages: DataFrame, path: str) -> None:
         _record("metadata", record_id("metadata"), "application/warc-fields", about, uri, answer),
     )
     (pages.select(F.explode(records).alias("value"))
-     .write.option("lineSep", CRLF * 2).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+     .write.option("lineSep", CRLF * 2).option("maxRecordsPerFile", RECORDS_PER_FILE)
+     .option("compression", "gzip").text(path))
 
 
 def _headers(block: bytes) -> tuple[list[tuple[str, str]], bytes]:
