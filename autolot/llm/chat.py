@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpointed
+from .storage import stored
 
 TURN_END = "</s>\n"
 # Control strings that are escaped: <|  <s>  </s>  [INST]  [/INST].
@@ -41,7 +41,7 @@ def jumps(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     and are left out.
     """
     known = messages.select(F.col("message_id").alias("_known"))
-    step = checkpointed(
+    step = stored(
         messages.join(known, F.col("parent_id") == F.col("_known"), "left").select(
             F.col("message_id").alias("node"),
             F.when(F.col("_known") != F.col("message_id"), F.col("_known")).alias("up"),
@@ -58,7 +58,7 @@ def jumps(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
             F.col("node").alias("up"), F.col("up").alias("_up"), F.col("depth").alias("_depth"),
             F.col("total").alias("_total"), F.col("root").alias("_root"))
         # Only messages that have not met their root take part.
-        step = checkpointed(waiting.join(above, "up").select(
+        step = stored(waiting.join(above, "up").select(
             "node", F.col("_up").alias("up"), (F.col("depth") + F.col("_depth")).alias("depth"),
             (F.col("total") + F.col("_total")).alias("total"), F.col("_root").alias("root")))
         placed, waiting = placed.unionByName(step.where("up is null")), step.where("up is not null")
@@ -79,12 +79,12 @@ def choose_branches(messages: DataFrame, per_thread: int | None = 1) -> DataFram
     leaves = leaves.withColumn("rank", F.row_number().over(best_first))
     if per_thread is not None:
         leaves = leaves.where(F.col("rank") <= per_thread)
-    path = checkpointed(leaves.select("root", F.col("node").alias("leaf"), "rank", "branch_score",
+    path = stored(leaves.select("root", F.col("node").alias("leaf"), "rank", "branch_score",
                                       F.col("depth").alias("position"), F.col("node").alias("message_id")))
     # Every distance is one sum of powers of two, so each ancestor is reached once.
     for i in reversed(range(len(levels))):
         above = levels[i].select(F.col("node").alias("message_id"), "up")
-        path = checkpointed(path.unionByName(path.join(above, "message_id").select(
+        path = stored(path.unionByName(path.join(above, "message_id").select(
             "root", "leaf", "rank", "branch_score", (F.col("position") - 2**i).alias("position"),
             F.col("up").alias("message_id"))))
     return path

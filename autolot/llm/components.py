@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpointed
+from .storage import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,20 +17,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a component's length.  Minima are combined before the shuffle, so a node
     with very many edges costs no more than others.
     """
-    edges = checkpointed(edges.where("a <> b").select("a", "b").distinct())
+    edges = stored(edges.where("a <> b").select("a", "b").distinct())
     if edges.isEmpty():
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     rounds = []
     while not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        step = checkpointed(
+        step = stored(
             both.groupBy("a").agg(F.min("b").alias("b"))
             .select(F.col("a").alias("node"), F.least("a", "b").alias("component"))
         )
         rounds.append(step)
         left = step.select(F.col("node").alias("a"), F.col("component").alias("ca"))
         right = step.select(F.col("node").alias("b"), F.col("component").alias("cb"))
-        edges = checkpointed(
+        edges = stored(
             edges.join(left, "a").join(right, "b").where("ca <> cb")
             .select(F.col("ca").alias("a"), F.col("cb").alias("b")).distinct()
         )
