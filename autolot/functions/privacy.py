@@ -30,7 +30,7 @@ REDACTED_HOST = "[REDACTED_HOST]"
 UNKNOWN_ERROR = "알 수 없는 오류"
 MAX_MESSAGE_CHARS = 500
 # Prefix of issued API keys.
-API_KEY_PREFIX = "ucar_v1_"
+API_KEY_PREFIX = "ak_live_"
 
 
 def check_secret(secret: str) -> str:

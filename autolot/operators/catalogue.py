@@ -362,6 +362,7 @@ def area_directory(areas: DataFrame, employees: DataFrame, listings: DataFrame,
             "registered_at",
             total.alias("total"),
         )
+        .orderBy("area_id")
     )
 
 

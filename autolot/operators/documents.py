@@ -215,27 +215,25 @@ def _explode_level(spark: SparkSession, frontier: DataFrame) -> DataFrame:
     )
 
 
-def private_field_scan(spark: SparkSession, changes: DataFrame, max_depth: int = 64) -> DataFrame:
+def private_field_scan(spark: SparkSession, changes: DataFrame) -> DataFrame:
     """Findings ``(seq, kind, path)`` of private data in published payloads.
 
     The documents are walked level by level: every round explodes the object
     and array nodes of the current level (``variant_explode``), checks the new
     nodes, and keeps only containers for the next round.  Work is linear in the
     number of JSON nodes; each level is checkpointed in the shared folder so
-    lineage stays short.  A document deeper than ``max_depth`` fails the job
-    rather than being half-scanned.
+    lineage stays short.  Every round strips one level, so the loop ends with the
+    deepest document.
     """
     docs = changes.select("seq", "payload_json").dropDuplicates(["seq"]).select(
         "seq", F.try_parse_json("payload_json").alias("v")
     ).filter(F.coalesce(F.schema_of_variant("v").startswith("OBJECT"), F.lit(False)))
     frontier = docs.select("seq", F.lit("").alias("path"), F.lit(None).cast("string").alias("key"), "v")
     findings: list[DataFrame] = []
-    for depth in range(max_depth + 1):
+    while True:
         nodes = checkpointed(_explode_level(spark, frontier).withColumn("_type", F.schema_of_variant("v")))
         if nodes.isEmpty():
             break
-        if depth == max_depth:
-            raise ValueError(f"a payload is nested deeper than {max_depth} levels")
         key = F.lower(F.col("key"))
         parent = F.lower(F.col("parent_key"))
         forbidden = key.isin(FORBIDDEN_KEYS) | ((key == "name") & (parent == "dealer"))

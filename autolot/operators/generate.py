@@ -1,72 +1,28 @@
-"""Deterministic table generation: every generated row is a function of its index.
+"""Generated tables that resemble given ones: each value is drawn from what the given tables hold.
 
-Rows come from ``spark.range`` and each value is computed from the row index
-with a 32-bit integer mix (xor, shift and multiply on longs masked to 32
-bits), so the same index range gives the same rows under any partitioning.
-Categorical values are picked by position from a list or from a dimension
-numbered by id; picking from a dimension is an equi-join on that position.
+Shares of categories, quantiles of numbers and the fall of prices with age are
+measured first.  A row's draws depend only on its number and the column's name
+(``xxhash64``), so the same numbers give the same rows under any partitioning.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .ranking import global_rank
 
-MASK32 = 0xFFFFFFFF
-MIX_MULTIPLIER = 0x45D9F3B
-
-# Departments and positions of generated employees.
-DEPARTMENTS = ["영업팀", "차량매입팀", "상품화팀", "고객서비스팀", "데이터팀", "품질관리팀"]
-POSITIONS = ["사원", "대리", "과장", "차장", "부장", "팀장"]
-# Every employee whose number is a multiple of this is inactive.
-INACTIVE_EVERY = 17
-
-# Business-area name stems and suffixes of generated areas.
-AREA_NAMES = ["수도권영업", "중부영업", "영남영업", "호남영업", "제주영업", "온라인영업"]
-AREA_SUFFIXES = ["팀", "센터", "지점", "운영", "플랫폼"]
-MAX_ROOTS = 100
-AREAS_PER_ROOT = 20
-
-# Weighted lists: a value repeated k times is k times as likely.
-STATUSES = ["AVAILABLE"] * 8 + ["RESERVED", "SOLD"]
-TRANSMISSIONS = ["자동"] * 7 + ["DCT", "CVT", "수동"]
-INSPECTION_STATUSES = ["점검완료"] * 8 + ["점검예정", "재점검필요"]
-COLORS = ["흰색", "검정색", "은색", "회색", "청색", "빨간색", "갈색", "녹색", "진주색"]
-FUELS = ["가솔린", "디젤", "하이브리드", "전기", "LPG"]
-ELECTRIC = "전기"
-# Engine sizes by fuel; small gasoline cars have their own list.
-DISPLACEMENTS = {
-    "가솔린": [999, 1598, 1998, 2497, 2998, 3470],
-    "디젤": [1598, 1998, 2151, 2993],
-    "하이브리드": [1580, 1999, 2487, 3456],
-    "LPG": [1999, 2359, 3470],
-}
-COMPACT_GASOLINE = [999, 1197, 1598]
-# New-car prices (KRW) by body type; the catalogue tables carry no price, so these are defaults.
-NEW_PRICE_BY_BODY = {
-    "compact": 21_000_000, "hatchback": 26_000_000, "sedan": 38_000_000, "wagon": 41_000_000,
-    "suv": 46_000_000, "van": 43_000_000, "coupe": 55_000_000, "truck": 34_000_000,
-}
-DEFAULT_NEW_PRICE = 35_000_000
-# The clock of generated data (UTC): creation times fall in the 730 days before it.
-DATASET_ANCHOR = "2026-06-01T12:00:00Z"
-DESCRIPTION_TAIL = "km의 수업용 가상 중고차 매물입니다. 실제 차량번호나 연락처를 포함하지 않습니다."
-
-
-def mixed(index: Column, salt: int) -> Column:
-    """A 32-bit mix of ``index + 1`` and ``salt``, as a non-negative long."""
-    m = F.lit(MASK32)
-    v = ((index + 1).bitwiseXOR(F.lit(salt))).bitwiseAND(m)
-    for _ in range(2):
-        v = ((v.bitwiseXOR(F.shiftrightunsigned(v, 16))) * F.lit(MIX_MULTIPLIER)).bitwiseAND(m)
-    return v.bitwiseXOR(F.shiftrightunsigned(v, 16)).bitwiseAND(m)
-
-
-def pick(values: list, index: Column, salt: int) -> Column:
-    """The list item at ``mix(index, salt) mod len``."""
-    return F.element_at(F.array(*[F.lit(v) for v in values]), (mixed(index, salt) % len(values) + 1).cast("int"))
+# Values rarer than this among the measured rows are taken for errors and not drawn.
+RAREST_SHARE = 0.005
+# Numbers are drawn between this many measured quantiles.
+QUANTILES = 50
+
+
+def chance(number: Column, purpose: str) -> Column:
+    """A number from 0 up to 1 that is fixed for a row number and a purpose."""
+    return F.pmod(F.xxhash64(number, F.lit(purpose)), F.lit(2**40)) / 2**40
 
 
 def numbered(df: DataFrame, order: str, out: str = "_pos") -> DataFrame:
@@ -74,60 +30,80 @@ def numbered(df: DataFrame, order: str, out: str = "_pos") -> DataFrame:
     return global_rank(df, order, out).withColumn(out, F.col(out) - 1)
 
 
-def synth_employees(spark: SparkSession, n: int) -> DataFrame:
-    """``n`` employees numbered 1..n: department, position and hire date follow the number,
-    and every 17th employee is inactive."""
-    idx = F.col("id")
-
-    def cycle(values: list[str], step: int) -> Column:
-        return F.element_at(F.array(*[F.lit(v) for v in values]), ((idx * step) % len(values) + 1).cast("int"))
-
-    return spark.range(0, n).select(
-        F.format_string("EMP%06d", idx + 1).alias("emp_no"),
-        F.format_string("교육용 직원 %04d", idx + 1).alias("emp_name"),
-        cycle(DEPARTMENTS, 5).alias("dept_name"),
-        cycle(POSITIONS, 7).alias("position_name"),
-        F.make_date((2010 + idx % 15).cast("int"), ((idx * 7) % 12 + 1).cast("int"), (idx % 27 + 1).cast("int"))
-        .alias("hire_date"),
-        ((idx + 1) % INACTIVE_EVERY != 0).alias("is_active"),
-    )
-
-
-def synth_areas(spark: SparkSession, n: int, employees: DataFrame) -> DataFrame:
-    """``n`` areas: ``min(100, max(1, n div 20))`` roots, the others children of a hashed root.
-
-    Managers are picked by position among the employees ordered by number;
-    roots take every 17th employee, children a hashed one.  Ids, names and
-    registration dates follow from the index alone.
+def drawn(rows: DataFrame, number: Column, *columns: str) -> Column:
+    """A struct of ``columns``, drawn together in the proportions in which ``rows`` holds them."""
+    counted = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    total = rows.count()
+    # At most 1 / RAREST_SHARE combinations are common enough to be collected.
+    common = counted.where(F.col("_n") >= RAREST_SHARE * total).orderBy(F.desc("_n"), *columns).collect()
+    if not common:
+        raise ValueError(f"there are no common values of {', '.join(columns)} to draw from")
+    types = dict(rows.dtypes)
+    values = [F.struct(*[F.lit(r[c]).cast(types[c]).alias(c) for c in columns]) for r in common]
+    left, ends = sum(r["_n"] for r in common), []
+    for r in common:
+        ends.append(r["_n"] / left + (ends[-1] if ends else 0))
+    at = chance(number, "/".join(columns))
+    return reduce(lambda rest, i: F.when(at < ends[i], values[i]).otherwise(rest),
+                  reversed(range(len(values) - 1)), values[-1])
+
+
+def drawn_number(rows: DataFrame, number: Column, column: str) -> Column:
+    """A number between two neighbouring quantiles of ``column``."""
+    steps = [i / QUANTILES for i in range(QUANTILES + 1)]
+    found = rows.agg(F.percentile_approx(F.col(column).cast("double"), steps)).first()[0]
+    if found is None:
+        raise ValueError(f"there are no values of {column} to draw from")
+    place = chance(number, column) * QUANTILES
+    low = F.floor(place).cast("int")
+    points = F.array(*map(F.lit, found))
+    below = F.get(points, low)
+    return below + (F.get(points, low + 1) - below) * (place - low)
+
+
+def _drawn_time(rows: DataFrame, number: Column, column: str) -> Column:
+    return F.timestamp_seconds(drawn_number(
+        rows.select(F.unix_timestamp(F.col(column).cast("timestamp")).alias(column)), number, column).cast("bigint"))
+
+
+def synth_employees(spark: SparkSession, n: int, staff: DataFrame) -> DataFrame:
+    """``n`` employees whose department, position, activity and hiring time follow those of ``staff``."""
+    i = F.col("id")
+    job = drawn(staff, i, "dept_name", "position_name", "is_active")
+    return spark.range(1, n + 1).select(
+        F.format_string("EMP%06d", i).alias("emp_no"), F.format_string("직원 %d", i).alias("emp_name"), job.alias("_job"),
+        F.to_date(_drawn_time(staff, i, "hire_date")).alias("hire_date"),
+    ).select("emp_no", "emp_name", "_job.dept_name", "_job.position_name", "hire_date", "_job.is_active")
+
+
+def synth_areas(spark: SparkSession, n: int, employees: DataFrame, areas: DataFrame) -> DataFrame:
+    """``n`` areas in two levels, with as large a share of roots as ``areas`` has, one at least.
+
+    Parents are drawn among the roots, managers among the employees.
     """
-    roots = min(MAX_ROOTS, max(1, n // AREAS_PER_ROOT))
-    staff = numbered(employees.select("emp_no"), "emp_no", "_emp_pos")
-    staff_count = staff.select(F.count(F.lit(1))).scalar()
-    idx = F.col("id")
-    is_root = idx < roots
-    stem = F.element_at(F.array(*[F.lit(x) for x in AREA_NAMES]), (idx % len(AREA_NAMES) + 1).cast("int"))
-    suffix = F.element_at(F.array(*[F.lit(x) for x in AREA_SUFFIXES]), ((idx * 3) % len(AREA_SUFFIXES) + 1).cast("int"))
-    rows = spark.range(0, n).select(
-        idx.alias("_i"),
-        F.format_string("BIZ_%05d", idx + 1).alias("area_id"),
-        F.when(is_root, F.concat(stem, F.lit(" "), (idx + 1).cast("string")))
-        .otherwise(F.concat(stem, suffix, F.lit(" "), (idx + 1).cast("string"))).alias("area_name"),
-        F.when(is_root, F.lit(None).cast("bigint")).otherwise(mixed(idx, 0x12AB) % roots).alias("_root"),
-        F.when(is_root, (idx * 17) % staff_count).otherwise(mixed(idx, 0x34CD) % staff_count).alias("_emp_pos"),
-        F.when(is_root, F.make_date(F.lit(2018), (idx % 12 + 1).cast("int"), (idx % 27 + 1).cast("int")))
-        .otherwise(F.make_date((2018 + idx % 8).cast("int"), ((idx * 7) % 12 + 1).cast("int"), (idx % 27 + 1).cast("int")))
-        .alias("_reg_date"),
-    )
-    parents = rows.filter(F.col("_i") < roots).select(
-        F.col("_i").alias("_root"), F.col("area_id").alias("parent_area_id"), F.col("area_name").alias("parent_area_name"))
-    # At most MAX_ROOTS parent rows, so broadcasting them is bounded whatever n is.
-    with_parent = rows.join(F.broadcast(parents), "_root", "left")
-    return with_parent.join(staff, "_emp_pos").select(
-        "area_id", "area_name", "parent_area_id", "parent_area_name",
-        F.col("emp_no").alias("manager_emp_no"),
-        # Midnight UTC of the registration date, whatever the session time zone.
-        F.timestamp_seconds(F.unix_date(F.col("_reg_date")).cast("bigint") * 86_400).alias("registered_at"),
+    share = areas.agg(F.avg(F.col("parent_area_id").isNull().cast("int"))).first()[0] or 0
+    roots = min(n, max(1, round(n * share)))
+    staff = numbered(employees.select("emp_no"), "emp_no", "_manager")
+    i = F.col("id")
+
+    def area_id(number: Column) -> Column:
+        return F.format_string("BIZ_%05d", number)
+
+    def name(number: Column) -> Column:
+        return F.format_string("권역 %d", number)
+
+    parent = F.when(i > roots, F.floor(chance(i, "parent") * roots) + 1)
+    rows = spark.range(1, n + 1).select(
+        area_id(i).alias("area_id"),
+        F.when(parent.isNull(), name(i)).otherwise(F.concat(name(parent), F.format_string(" 지점 %d", i))).alias("area_name"),
+        F.when(parent.isNotNull(), area_id(parent)).alias("parent_area_id"),
+        F.when(parent.isNotNull(), name(parent)).alias("parent_area_name"),
+        F.floor(chance(i, "manager") * staff.count()).alias("_manager"),
+        _drawn_time(areas, i, "registered_at").alias("registered_at"),
     )
+    return rows.join(staff, "_manager").select(
+        "area_id", "area_name", "parent_area_id", "parent_area_name", F.col("emp_no").alias("manager_emp_no"),
+        "registered_at")
 
 
 def _catalogue_positions(df: DataFrame, key: str, pos: str) -> DataFrame:
@@ -140,89 +116,59 @@ def _catalogue_positions(df: DataFrame, key: str, pos: str) -> DataFrame:
 
 
 def synth_listings(spark: SparkSession, start: int, n: int, models: DataFrame, brands: DataFrame,
-                   locations: DataFrame, eligible_areas: DataFrame,
-                   new_price_by_body: dict[str, int] | None = None) -> DataFrame:
-    """Listings for indexes ``start .. start + n - 1`` (ids ``start + 1 ..``), valid keys only.
-
-    Model, location and business area are picked by position (models and
-    locations by id, areas by area id); the dealer is the area's manager.
-    Year, mileage, accidents, owners, fuel, colour and status come from
-    weighted picks; the price depreciates 13% a year from the body type's new
-    price, less for high mileage and accidents, rounded to 100,000 won.
+                   locations: DataFrame, eligible_areas: DataFrame, listings: DataFrame) -> DataFrame:
+    """Listings with ids ``start + 1 .. start + n`` and valid keys, like those of ``listings``.
+
+    Prices follow a line fitted to the logarithm of the given prices over the
+    car's age; each model has its own level, or the common one if it was never
+    offered, and each listing its own deviation.
     """
-    prices = new_price_by_body or NEW_PRICE_BY_BODY
-    m = _catalogue_positions(models.join(brands.select(F.col("id").alias("brand_id"), F.col("name").alias("brand_name")),
-                               "brand_id"), "id", "_model_pos").select(
-        "_model_pos", F.col("id").alias("model_id"), F.col("name").alias("model_name"), "brand_name", "body_type")
-    loc = _catalogue_positions(locations, "id", "_loc_pos").select("_loc_pos", F.col("id").alias("location_id"))
-    # Areas grow with the organisation: they are ranked without a single-task window.
-    areas = numbered(eligible_areas.select("area_id", "manager_emp_no"), "area_id", "_area_pos")
-    n_models = m.select(F.count(F.lit(1))).scalar()
-    n_locs = loc.select(F.count(F.lit(1))).scalar()
-    n_areas = areas.select(F.count(F.lit(1))).scalar()
-    i = F.col("_i")
-    base = spark.range(start, start + n).select(
-        F.col("id").alias("_i"),
-        (F.col("id") + 1).alias("id"),
-        (mixed(i, 0x51F2) % n_models).alias("_model_pos"),
-        (mixed(i, 0x92AD) % n_areas).alias("_area_pos"),
-        (mixed(i, 0xC311) % n_locs).alias("_loc_pos"),
-        (F.lit(2008) + mixed(i, 0x2255) % 19).cast("int").alias("model_year"),
-        pick(FUELS, i, 0x41BD).alias("fuel_type"),
-    )
-    age = F.lit(2026) - F.col("model_year")
-    mileage = F.least(F.lit(330_000), F.greatest(F.lit(300), age * 11_500 + mixed(i, 0x33AA) % 24_000 - 6_000))
-    accident_roll = mixed(i, 0x4C7D) % 100
-    accidents = F.when(accident_roll < 70, 0).when(accident_roll < 90, 1).when(accident_roll < 98, 2).otherwise(3)
-    owner_roll = mixed(i, 0x5D8F) % 100
-    owners = (F.when(owner_roll < 25, 0).when(owner_roll < 55, 1).when(owner_roll < 75, 2)
-              .when(owner_roll < 88, 3).when(owner_roll < 96, 4).otherwise(5))
-    body_price = F.coalesce(F.element_at(F.create_map(*[x for k, v in prices.items() for x in (F.lit(k), F.lit(v))]),
-                                         F.col("body_type")), F.lit(DEFAULT_NEW_PRICE))
-    displacement_lists = F.create_map(*[x for k, v in DISPLACEMENTS.items()
-                                        for x in (F.lit(k), F.array(*[F.lit(c) for c in v]))])
-    options = F.when((F.col("body_type") == "compact") & (F.col("fuel_type") == "가솔린"),
-                     F.array(*[F.lit(c) for c in COMPACT_GASOLINE])).otherwise(
-        F.coalesce(F.element_at(displacement_lists, F.col("fuel_type")), F.array(F.lit(1998))))
-    anchor = F.to_timestamp(F.lit(DATASET_ANCHOR), "yyyy-MM-dd'T'HH:mm:ssX")
-    created = anchor - F.make_dt_interval(days=(mixed(i, 0x78F1) % 730).cast("int"),
-                                          secs=(mixed(i, 0x8E21) % 86_400).cast("decimal(18,6)"))
-    wide = (
-        # Catalogue sides join by measured size (Spark broadcasts them while they stay small).
-        base.join(m, "_model_pos").join(loc, "_loc_pos").join(areas, "_area_pos")
-        .withColumn("mileage_km", mileage.cast("bigint"))
-        .withColumn("accident_count", accidents.cast("int"))
+    given = listings.where("price > 0 and mileage_km >= 0 and currency = 'KRW'").join(
+        models.select(F.col("id").alias("model_id")), "model_id", "left_semi")
+    newest = F.year("created_at") - F.col("model_year")
+    priced = given.where(newest.between(0, 40)).select("model_id", newest.alias("age"), F.log("price").alias("level"))
+    slope, common, spread = priced.agg(F.regr_slope("level", "age"), F.regr_intercept("level", "age"),
+                                       F.stddev("level")).first()
+    if common is None:
+        raise ValueError("there are no priced listings to learn from")
+    slope, spread = min(slope or 0.0, 0.0), spread or 0.0
+    levels = priced.groupBy("model_id").agg(F.avg(F.col("level") - slope * F.col("age")).alias("_level"))
+
+    named = models.join(brands.select(F.col("id").alias("brand_id"), F.col("name").alias("_brand")), "brand_id").select(
+        F.col("id").alias("model_id"), F.concat_ws(" ", "_brand", "name").alias("_car"))
+    cars = _catalogue_positions(named.join(levels, "model_id", "left"), "model_id", "_car_at")
+    places = _catalogue_positions(locations.select(F.col("id").alias("location_id")), "location_id", "_place_at")
+    areas = numbered(eligible_areas.select(F.col("area_id").alias("business_area_id"),
+                                           F.col("manager_emp_no").alias("dealer_emp_no")), "business_area_id", "_area_at")
+    i = F.col("id")
+
+    def position(table: DataFrame, purpose: str) -> Column:
+        return F.floor(chance(i, purpose) * table.count())
+
+    rows = spark.range(start + 1, start + n + 1).select(
+        "id", position(cars, "model").alias("_car_at"), position(places, "location").alias("_place_at"),
+        position(areas, "area").alias("_area_at"),
+        drawn(given, i, "fuel_type", "transmission", "displacement_cc").alias("_engine"),
+        drawn(given, i, "accident_count", "owner_change_count").alias("_past"),
+        drawn(given, i, "inspection_status", "status").alias("_state"),
+        drawn(given, i, "color")["color"].alias("color"),
+        drawn(given.where(newest.between(0, 40)), i, "model_year")["model_year"].alias("model_year"),
+        drawn_number(given, i, "mileage_km").cast("bigint").alias("mileage_km"),
+        _drawn_time(given, i, "created_at").alias("created_at"),
     )
-    factor = (F.pow(F.lit(0.87), age) * F.greatest(F.lit(0.58), 1 - F.col("mileage_km") / 900_000)
-              * (1 - F.col("accident_count") * 0.055))
-    price = F.greatest(F.lit(1_500_000), (F.round(body_price * factor / 100_000) * 100_000).cast("bigint"))
-    title = F.concat_ws(" ", F.col("model_year").cast("string"), "brand_name", "model_name")
-    month_count = F.when(F.col("model_year") == 2026, 5).otherwise(12)
-    return wide.select(
-        "id",
-        F.format_string("UC-%08d", F.col("id")).alias("listing_number"),
-        "model_id", "location_id",
-        F.col("manager_emp_no").alias("dealer_emp_no"),
-        F.col("area_id").alias("business_area_id"),
-        title.alias("title"),
-        F.lit(None).cast("string").alias("trim_name"),
-        "model_year",
-        F.make_date("model_year", (mixed(i, 0x67EF) % month_count + 1).cast("int"), (i % 27 + 1).cast("int"))
+    age = F.greatest(F.year("created_at") - F.col("model_year"), F.lit(0))
+    level = F.coalesce("_level", F.lit(common)) + slope * age + (chance(i, "price") - 0.5) * spread / 2
+    title = F.concat_ws(" ", F.col("model_year").cast("string"), "_car")
+    return rows.join(cars, "_car_at").join(places, "_place_at").join(areas, "_area_at").select(
+        "id", F.format_string("UC-%08d", i).alias("listing_number"), "model_id", "location_id", "dealer_emp_no",
+        "business_area_id", title.alias("title"), F.lit(None).cast("string").alias("trim_name"), "model_year",
+        F.date_add(F.make_date("model_year", F.lit(1), F.lit(1)), F.floor(chance(i, "registration") * 365).cast("int"))
         .alias("first_registration"),
-        "mileage_km", "fuel_type",
-        F.when(F.col("fuel_type") == ELECTRIC, F.lit("자동")).otherwise(pick(TRANSMISSIONS, i, 0x1337)).alias("transmission"),
-        price.alias("price"),
-        F.lit("KRW").alias("currency"),
-        pick(COLORS, i, 0xA4D7).alias("color"),
-        F.when(F.col("fuel_type") == ELECTRIC, F.lit(None).cast("int")).otherwise(
-            F.element_at(options, (mixed(i, 0x6EA1) % F.size(options) + 1).cast("int"))).cast("int").alias("displacement_cc"),
-        "accident_count",
-        owners.cast("int").alias("owner_change_count"),
-        pick(INSPECTION_STATUSES, i, 0x7FB3).alias("inspection_status"),
-        pick(STATUSES, i, 0xB5E9).alias("status"),
-        F.concat(title, F.lit(", 주행거리 "), F.format_number("mileage_km", 0), F.lit(DESCRIPTION_TAIL)).alias("description"),
-        created.alias("created_at"),
-        F.least(anchor, created + F.make_dt_interval(days=(mixed(i, 0x99B3) % 31).cast("int"))).alias("updated_at"),
+        "mileage_km", "_engine.fuel_type", "_engine.transmission",
+        (F.ceil(F.exp(level) / 10_000) * 10_000).cast("bigint").alias("price"), F.lit("KRW").alias("currency"), "color",
+        "_engine.displacement_cc", "_past.accident_count", "_past.owner_change_count", "_state.inspection_status",
+        "_state.status", F.concat(title, F.format_string(", %,d km", "mileage_km")).alias("description"),
+        "created_at", F.col("created_at").alias("updated_at"),
     )
 
 

@@ -118,7 +118,7 @@ def eligible_areas(areas: DataFrame, employees: DataFrame) -> DataFrame:
     return tiered.filter((F.col("tier") <= best) | (best == 2)).select("area_id", "manager_emp_no")
 
 
-def area_ancestry(areas: DataFrame, max_rounds: int = 64) -> DataFrame:
+def area_ancestry(areas: DataFrame) -> DataFrame:
     """Each area's root, found by pointer doubling over parent links.
 
     Every round joins each area's current ancestor to that ancestor's own
@@ -144,7 +144,7 @@ def area_ancestry(areas: DataFrame, max_rounds: int = 64) -> DataFrame:
     # doubles the links covered.  A chain open after more links than there are
     # areas must repeat an area: it is a cycle.
     total = nodes.count()
-    for _ in range(max_rounds):
+    while True:
         nxt = step.select(
             F.col("area_id").alias("anc"),
             F.col("anc").alias("anc2"),

@@ -13,11 +13,6 @@ the map side, so a listing fetched a million times costs one row per task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import Any
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -182,7 +177,7 @@ def json_pages(pages: DataFrame, path: str) -> DataFrame:
     return pages.filter(
         (F.col("http_status") == 200)
         & F.lower(F.col("content_type")).startswith("application/json")
-        & (F.parse_url(F.col("url"), F.lit("PATH")) == F.lit(path))
+        & (F.try_parse_url(F.col("url"), F.lit("PATH")) == F.lit(path))
     ).select("page_id", "crawl_id", "page_no", "fetched_at", F.try_parse_json("body").alias("v"))
 
 
@@ -296,9 +291,9 @@ def card_candidates(pages: DataFrame) -> DataFrame:
     # materialised once in the shared checkpoint folder so the HTML is parsed only once.
     cards = checkpointed(
         _card_rows(parsed_html(ok_pages)).join(ok_pages.select("page_id", "crawl_id", "fetched_at"), "page_id"))
-    valid = F.col("car_id_text").rlike(r"^[0-9]+$") & (F.coalesce(F.trim("listing_number"), F.lit("")) != "")
+    valid = F.col("car_id_text").rlike(r"^[0-9]+$") & F.col("car_id_text").try_cast("bigint").isNotNull() & (F.coalesce(F.trim("listing_number"), F.lit("")) != "")
     classed = cards.withColumn("_valid", F.coalesce(valid, F.lit(False))).withColumn(
-        "car_id", F.when(F.col("_valid"), F.col("car_id_text").cast("bigint"))
+        "car_id", F.when(F.col("_valid"), F.col("car_id_text").try_cast("bigint"))
     )
     keep = classed.filter("_valid").groupBy("car_id").agg(
         F.max_by(F.struct("page_id", "ordinal"), F.struct("fetched_at", "page_id", -F.col("ordinal"))).alias("_keep")
@@ -373,73 +368,10 @@ def faq_groups(items: DataFrame, brand: str | None = None) -> DataFrame:
 
 # Width, in requests, of the rank buckets used to find each request's window start.
 START_BUCKET = 1 << 16
-# Largest number of requests of one key that the key-by-key replay may give to one task.
-KEY_REPLAY_LIMIT = 1_000_000
-
-
 QUOTA_SCHEMA = "page_id bigint, crawl_id string, allowed boolean, remaining int, reset_seconds int"
 
-
-def quota_replay_by_key(requests: DataFrame, limit: int = 60, window_seconds: int = 60, key: str = "crawl_id",
-                        ts: str = "fetched_at", id_col: str = "page_id") -> DataFrame:
-    """The quota replay key by key, for inputs whose largest key is small.
-
-    Rows are hash-partitioned by key and sorted within partitions by (key,
-    time, id); the grouped function consumes each key's rows as a stream of
-    Arrow batches, holding only ``(window end, count)`` between rows.  One key
-    is one task, so ``quota_replay`` uses this only below a checked key size.
-    """
-    limit_ = int(limit)
-    window_us = int(window_seconds) * 1_000_000
-
-    def label(group_key: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        window_end = None
-        count = 0
-        last = None
-        for pdf in batches:
-            times = pd.to_datetime(pdf[ts]).astype("datetime64[us]").astype("int64").to_numpy()
-            allowed = np.zeros(len(pdf), dtype=bool)
-            remaining = np.zeros(len(pdf), dtype=np.int32)
-            reset = np.zeros(len(pdf), dtype=np.int32)
-            for i, t in enumerate(times):
-                if last is not None and t < last:
-                    raise RuntimeError("requests of one key reached the replay out of time order")
-                last = t
-                if window_end is None or t >= window_end:
-                    window_end = t + window_us
-                    count = 0
-                if count < limit_:
-                    count += 1
-                    allowed[i] = True
-                    remaining[i] = limit_ - count
-                reset[i] = -((t - window_end) // 1_000_000)
-            yield pd.DataFrame({
-                "page_id": pdf[id_col].astype("int64"), "crawl_id": pdf[key],
-                "allowed": allowed, "remaining": remaining, "reset_seconds": reset,
-            })
-
-    ordered = requests.select(key, id_col, ts).repartition(key).sortWithinPartitions(key, ts, id_col)
-    return ordered.groupBy(key).applyInPandas(label, QUOTA_SCHEMA)
-
-
-
 def quota_replay(requests: DataFrame, limit: int = 60, window_seconds: int = 60, key: str = "crawl_id",
-                 ts: str = "fetched_at", id_col: str = "page_id", key_replay_limit: int = KEY_REPLAY_LIMIT) -> DataFrame:
-    """Label each request under a per-key fixed window opened by the key's first request.
-
-    The largest key's request count is measured first: up to
-    ``key_replay_limit`` requests per key, each key is replayed in one task
-    (``quota_replay_by_key``); beyond it, the parallel replay spreads every key
-    over all tasks (``quota_replay_parallel``).  Both give the same labels.
-    """
-    largest = requests.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    if largest <= key_replay_limit:
-        return quota_replay_by_key(requests, limit, window_seconds, key, ts, id_col)
-    return quota_replay_parallel(requests, limit, window_seconds, key, ts, id_col)
-
-
-def quota_replay_parallel(requests: DataFrame, limit: int = 60, window_seconds: int = 60, key: str = "crawl_id",
-                          ts: str = "fetched_at", id_col: str = "page_id", bucket: int = START_BUCKET) -> DataFrame:
+                 ts: str = "fetched_at", id_col: str = "page_id", bucket: int = START_BUCKET) -> DataFrame:
     """The quota replay with every key spread over all tasks.
 
     A window opens at a key's first request and again at its first request at

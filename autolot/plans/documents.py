@@ -128,7 +128,7 @@ def _redact_sql(col: str) -> str:
     e = col
     steps = [
         ("(?i)(?:mongodb(?:\\+srv)?|mysql)://" + _NON_SPACE + "+", "[REDACTED_DB_URI]"),
-        ("ucar_v1_[A-Za-z0-9_-]+", "[REDACTED_API_KEY]"),
+        ("ak_live_[A-Za-z0-9_-]+", "[REDACTED_API_KEY]"),
         ("(?i)((?:password|passwd|pwd|token|secret)=)[^&" + _JS_SPACE[1:-1] + "]+", "\\1[REDACTED]"),
         ("\\b(?:[0-9]{1,3}\\.){3}[0-9]{1,3}(?::[0-9]+)?\\b", "[REDACTED_ENDPOINT]"),
         ("(?i)(getaddrinfo" + _JS_SPACE + "+" + _NON_SPACE + "+" + _JS_SPACE + "+)[A-Za-z0-9.-]+", "\\1[REDACTED_HOST]"),

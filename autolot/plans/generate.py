@@ -15,7 +15,7 @@ def synth_employees(spark: SparkSession, root: str, n: int | None = None) -> Dat
     t = Tables(spark, root)
     if n is None:
         n = t.raw("employee_master").select(F.count_distinct(blank_to_null("EMP_NO"))).first()[0]
-    return generate.synth_employees(spark, int(n))
+    return generate.synth_employees(spark, int(n), t.employees())
 
 
 def synth_areas(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:
@@ -23,7 +23,7 @@ def synth_areas(spark: SparkSession, root: str, n: int | None = None) -> DataFra
     t = Tables(spark, root)
     if n is None:
         n = t.raw("area_master").select(F.count_distinct(blank_to_null("AREA_ID"))).first()[0]
-    return generate.synth_areas(spark, int(n), t.employees())
+    return generate.synth_areas(spark, int(n), t.employees(), t.areas())
 
 
 def synth_listings(spark: SparkSession, root: str, start: int | None = None, n: int | None = None) -> DataFrame:
@@ -34,25 +34,5 @@ def synth_listings(spark: SparkSession, root: str, start: int | None = None, n:
         start = hi if start is None else start
         n = count if n is None else n
     eligible = masters.eligible_areas(t.areas(), t.employees())
-    return generate.synth_listings(spark, int(start), int(n), t.models, t.brands, t.locations, eligible)
+    return generate.synth_listings(spark, int(start), int(n), t.models, t.brands, t.locations, eligible, t.listings)
 
-
-# ---------------------------------------------------------------------------
-# Result statements (DuckDB) for the jobs above that SQL can state.
-
-
-def _employees_sql() -> str:
-    from .sqlparts import trim
-
-    return f"""
-WITH n AS (SELECT count(DISTINCT {trim('EMP_NO')}) AS n FROM employee_master WHERE {trim('EMP_NO')} <> ''),
-i AS (SELECT range AS i FROM range((SELECT n FROM n)))
-SELECT printf('EMP%06d', i + 1) AS emp_no, printf('교육용 직원 %04d', i + 1) AS emp_name,
-       ['{"', '".join(generate.DEPARTMENTS)}'][(i * 5) % 6 + 1] AS dept_name,
-       ['{"', '".join(generate.POSITIONS)}'][(i * 7) % 6 + 1] AS position_name,
-       make_date((2010 + i % 15)::INTEGER, ((i * 7) % 12 + 1)::INTEGER, (i % 27 + 1)::INTEGER) AS hire_date,
-       (i + 1) % 17 <> 0 AS is_active
-FROM i"""
-
-
-GENERATED_EMPLOYEES_SQL = _employees_sql()

@@ -98,6 +98,10 @@ class _PageParser(HTMLParser):
         if tag == "article":
             self._article = None
 
+    def parse_marked_section(self, i, report=1):
+        # Browsers take any "<![...]>" for a comment; the base class would give up on unknown ones.
+        return self.parse_bogus_comment(i)
+
     def handle_data(self, data):
         for field in self._open_fields:
             field[2].append(data)

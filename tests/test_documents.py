@@ -66,7 +66,7 @@ def test_short_secret_is_refused(spark):
 def test_redaction_removes_credentials(spark):
     # Made-up credentials and hosts for the test.
     msg = ("connect failed: mongodb+srv://user:pa55@cluster0.example.net/db?x=1 token=abc123&y=2 "
-           "ucar_v1_AbC-9_z at 10.1.2.3:27017 getaddrinfo ENOTFOUND db.internal.example\r\n"
+           "ak_live_AbC-9_z at 10.1.2.3:27017 getaddrinfo ENOTFOUND db.internal.example\r\n"
            "ECONNREFUSED 192.168.0.9:3306 key supersecretvalue")
     df = spark.createDataFrame([(msg,), ("   ",)], "m string")
     got = [r[0] for r in df.select(redact_message("m", ["supersecretvalue", "abc"])).collect()]

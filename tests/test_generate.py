@@ -9,19 +9,11 @@ from autolot.plans import generate as plans
 from autolot.plans.context import Tables
 
 
-def _mix(index: int, salt: int) -> int:
-    m = 0xFFFFFFFF
-    v = ((index + 1) ^ salt) & m
-    for _ in range(2):
-        v = ((v ^ (v >> 16)) * 0x45D9F3B) & m
-    return (v ^ (v >> 16)) & m
-
-
-def test_mix_matches_python(spark):
-    idx = [0, 1, 2, 49_999, 2**31 - 1, 2**32 + 5, 10**12]
-    df = spark.createDataFrame([(i,) for i in idx], "i bigint")
-    got = [r[0] for r in df.select(generate.mixed(F.col("i"), 0x51F2)).collect()]
-    assert got == [_mix(i, 0x51F2) for i in idx]
+def test_values_are_drawn_in_their_proportions(spark):
+    given = spark.createDataFrame([("a", 1)] * 30 + [("b", 2)] * 10, "x string, y int")
+    got = spark.range(4000).select(generate.drawn(given, F.col("id"), "x", "y").alias("d")).groupBy("d").count()
+    counts = {tuple(r["d"]): r["count"] for r in got.collect()}
+    assert set(counts) == {("a", 1), ("b", 2)} and 2800 < counts["a", 1] < 3200
 
 
 def test_listings_do_not_depend_on_partitioning(spark, small):
@@ -29,10 +21,10 @@ def test_listings_do_not_depend_on_partitioning(spark, small):
     from autolot.operators import masters
 
     eligible = masters.eligible_areas(t.areas(), t.employees())
-    one = generate.synth_listings(spark, 1000, 300, t.models, t.brands, t.locations, eligible)
+    one = generate.synth_listings(spark, 1000, 300, t.models, t.brands, t.locations, eligible, t.listings)
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
-        many = generate.synth_listings(spark, 1000, 300, t.models, t.brands, t.locations, eligible).repartition(7)
+        many = generate.synth_listings(spark, 1000, 300, t.models, t.brands, t.locations, eligible, t.listings).repartition(7)
         assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
@@ -50,7 +42,8 @@ def test_listings_have_valid_keys_and_ranges(spark, small):
     areas = t.areas().select(F.col("area_id").alias("business_area_id"), F.col("manager_emp_no").alias("dealer_emp_no"))
     assert rows.join(areas, ["business_area_id", "dealer_emp_no"], "left_anti").count() == 0
     stats = rows.agg(F.min("model_year"), F.max("model_year"), F.min("price"), F.min("mileage_km"), F.max("mileage_km")).first()
-    assert 2008 <= stats[0] <= stats[1] <= 2026 and stats[2] >= 1_500_000 and 300 <= stats[3] <= stats[4] <= 330_000
+    given = t.listings.agg(F.min("model_year"), F.max("model_year"), F.max("mileage_km")).first()
+    assert given[0] <= stats[0] <= stats[1] <= given[1] and stats[2] > 0 and 0 <= stats[3] <= stats[4] <= given[2]
     assert rows.filter(F.col("description").contains("EMP")).count() == 0
 
 
@@ -58,15 +51,13 @@ def test_areas_are_two_levels(spark, small):
     areas = plans.synth_areas(spark, small, n=250)
     rows = areas.collect()
     roots = [r for r in rows if r.parent_area_id is None]
-    assert len(rows) == 250 and len(roots) == 12
+    assert len(rows) == 250 and 1 <= len(roots) < 250
     root_ids = {r.area_id for r in roots}
     assert all(r.parent_area_id in root_ids for r in rows if r.parent_area_id)
     assert {r.area_id for r in rows} == {f"BIZ_{i:05d}" for i in range(1, 251)}
 
 
-def test_employees_match_sql(spark, medium):
-    from .conftest import assert_same_as_sql
-
-    assert_same_as_sql(plans.synth_employees(spark, medium), medium, plans.GENERATED_EMPLOYEES_SQL)
-    inactive = plans.synth_employees(spark, medium, n=340).filter("NOT is_active").count()
-    assert inactive == 20
+def test_employees_resemble_the_given_ones(spark, small):
+    given = {(r.dept_name, r.position_name) for r in Tables(spark, small).employees().collect()}
+    rows = plans.synth_employees(spark, small, n=340).collect()
+    assert len({r.emp_no for r in rows}) == 340 and {(r.dept_name, r.position_name) for r in rows} <= given

@@ -102,13 +102,14 @@ def test_strict_bundle_writes_nothing(spark, small):
 
 def test_missing_master_file_uses_the_fallback_when_tolerant(spark, small):
     from autolot.operators import generate
+    from autolot.plans.context import Tables
 
     root = tempfile.mkdtemp(prefix="partial-bundle-")
     for name in ["area_master", "area_parent_lookup", "area_join_ready"]:
         spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
     with pytest.raises(plans.MissingMasterFile):
         plans.master_bundle_load(spark, root, strict=True)
-    staff = generate.synth_employees(spark, 30).select(
+    staff = generate.synth_employees(spark, 30, Tables(spark, small).employees()).select(
         F.col("emp_no").alias("EMP_NO"), F.col("emp_name").alias("EMP_NM"), F.col("dept_name").alias("DEPT_NM"),
         F.col("position_name").alias("POSITION_NM"), F.col("hire_date").cast("string").alias("HIRE_DT"),
         F.when(F.col("is_active"), "Y").otherwise("N").alias("ACTIVE_YN"))

@@ -196,7 +196,5 @@ def test_quota_replay_matches_sequential_replay_with_a_hot_key(spark):
     for limit, window, bucket in [(5, 10, 64), (60, 60, 1 << 16), (1, 1, 7)]:
         want = _replay_brute_force(rows, limit, window)
         parallel = {r.page_id: (r.allowed, r.remaining, r.reset_seconds)
-                    for r in pg.quota_replay_parallel(df, limit, window, bucket=bucket).collect()}
-        by_key = {r.page_id: (r.allowed, r.remaining, r.reset_seconds)
-                  for r in pg.quota_replay_by_key(df, limit, window).collect()}
-        assert parallel == want and by_key == want
+                    for r in pg.quota_replay(df, limit, window, bucket=bucket).collect()}
+        assert parallel == want
