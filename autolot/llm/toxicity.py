@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .near_duplicates import minhash, shingle_set
-from .words import words_of
+from .words import MEMO_WORDS, words_of
 
 # Labelled texts that the lexicon and its weights are learned from.
 TRAINING_TEXTS = 20_000
@@ -118,7 +118,7 @@ class _Reader(dict):
         self.automaton = LexiconAutomaton(entries)
 
     def __missing__(self, word: bytes):
-        if len(self) > 1_000_000:
+        if len(self) >= MEMO_WORDS:
             self.clear()
         found = self[word] = self.automaton.match(word.decode()) if len(word) <= LONGEST_WORD else None
         return found

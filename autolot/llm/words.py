@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 # Java and Python pattern of what stands between words.
 WORD_BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# Different words that a Python worker remembers; a machine runs several workers, and words never run out.
+MEMO_WORDS = 200_000
+
 _FOLD = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)
 )
@@ -37,7 +40,7 @@ def ascii_lower(text: Column) -> Column:
 class WordCodes(dict):
     """64-bit codes of words, remembered while a task runs; forgets them all when it has grown to ``limit``."""
 
-    def __init__(self, limit: int = 1_000_000):
+    def __init__(self, limit: int = MEMO_WORDS):
         super().__init__()
         self.limit = limit
 
