@@ -17,7 +17,7 @@ import re
 import tempfile
 from array import array
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -224,6 +224,13 @@ def _encoder(definition: str, lexicon: str) -> _Encoder:
     return _Encoder(_vocabulary(definition), Transducer(SparkFiles.get(lexicon)))
 
 
+def _decode(rows: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    token = vocabulary.bytes_of.__getitem__
+    return pa.array([None if ids.values is None else
+                     b"".join(map(token, ids.values.to_numpy(zero_copy_only=False).tolist())).decode("utf-8", "replace")
+                     for ids in rows], pa.string())
+
+
 class Tokenizer:
     """Encodes and decodes text columns with the tokenizer file at ``path``.
 
@@ -246,15 +253,25 @@ class Tokenizer:
 
     def encode(self, text: Column) -> Column:
         """Token ids as array<int>; a null or empty text has none.  A special token's text becomes its id."""
+        return self._run(text, "array<int>", lambda ids, _: ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the token ids and the text decoded from them, made in one pass."""
+        return self._run(text, "struct<ids:array<int>,decoded:string>", lambda ids, vocabulary: pa.StructArray.from_arrays(
+            [ids, _decode(ids, vocabulary)], names=["ids", "decoded"]))
+
+    def _run(self, text: Column, result: str, finish: Callable[[pa.Array, Vocabulary], pa.Array]) -> Column:
         definition, lexicon = self._definition, self._lexicon
 
-        @F.arrow_udf("array<int>")
+        @F.arrow_udf(result)
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = _encoder(definition.value, lexicon)
             for texts in batches:
                 packed = [encoder.encode(t.as_py() or "") for t in texts]
                 ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
-                yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+                del packed
+                yield finish(ids, encoder.vocabulary)
 
         return encode(text)
 
@@ -264,10 +281,7 @@ class Tokenizer:
 
         @F.arrow_udf("string")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            token = _vocabulary(definition.value).bytes_of.__getitem__
             for rows in batches:
-                yield pa.array([None if ids.values is None else
-                                b"".join(map(token, ids.values.to_numpy(zero_copy_only=False).tolist()))
-                                .decode("utf-8", "replace") for ids in rows], pa.string())
+                yield _decode(rows, _vocabulary(definition.value))
 
         return decode(ids)

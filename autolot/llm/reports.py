@@ -70,11 +70,11 @@ def token_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None =
     """
     docs = read(spark, root, "documents").select("doc_id", "text")
     tokenizer = bpe.Tokenizer(spark, tokenizer_file(tokenizer_dir), docs)
-    encoded = docs.select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    found = docs.select("doc_id", tokenizer.round_trip(F.col("text")).alias("t"))
+    return found.select(
+        "doc_id", F.size("t.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("t.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("t.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -39,9 +39,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add token_ids, n_tokens and round_trip: whether decoding the ids gives the text again."""
     tokenizer = bpe.Tokenizer(spark, reports.tokenizer_file(), docs)
-    encoded = docs.withColumn("token_ids", tokenizer.encode(F.col("text")))
-    return encoded.withColumn("n_tokens", F.size("token_ids")).withColumn(
-        "round_trip", tokenizer.decode(F.col("token_ids")) == F.coalesce("text", F.lit("")))
+    found = docs.withColumn("_found", tokenizer.round_trip(F.col("text")))
+    return found.select(
+        *docs.columns, F.col("_found.ids").alias("token_ids"), F.size("_found.ids").alias("n_tokens"),
+        (F.col("_found.decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
 
 
 STAGES = [
