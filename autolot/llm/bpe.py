@@ -27,6 +27,8 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .storage import in_parts
+
 # Words in the transducer, the longest of them in bytes, and counters of the sketch that finds them.
 LEXICON_WORDS = 20_000
 LEXICON_WORD_BYTES = 40
@@ -266,7 +268,7 @@ class Tokenizer:
         @F.arrow_udf(result)
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = _encoder(definition.value, lexicon)
-            for texts in batches:
+            for texts in in_parts(batches):
                 packed = [encoder.encode(t.as_py() or "") for t in texts]
                 ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
@@ -281,7 +283,7 @@ class Tokenizer:
 
         @F.arrow_udf("string")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for rows in batches:
+            for rows in in_parts(batches):
                 yield _decode(rows, _vocabulary(definition.value))
 
         return decode(ids)

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpointed
 from .components import connected_components
+from .storage import in_parts
 from .words import WordCodes, words_of
 
 SHINGLE_WORDS = 5
@@ -96,14 +97,15 @@ def roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def _sketch(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    for batch in texts:
+def _sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for texts in in_parts(batches):
         keys, signatures = [], []
-        for text in batch:
-            found = shingle_set(text or b"")
+        for text in texts:
+            found = shingle_set(text.as_py() or b"")
             keys.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
             signatures.append(minhash(found).tobytes() if len(found) else None)
-        yield pd.DataFrame({"set_key": keys, "signature": signatures})
+        yield pa.StructArray.from_arrays([pa.array(keys, pa.binary()), pa.array(signatures, pa.binary())],
+                                         names=["set_key", "signature"])
 
 
 def _likely_links(table: pa.Table) -> pa.Table:
@@ -205,7 +207,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     its own, as is every text that resembles no other.  Repeated rows share a
     class; a null id is carried along.
     """
-    sketch = F.pandas_udf(_sketch, "set_key binary, signature binary")
+    sketch = F.arrow_udf(_sketch, "set_key binary, signature binary")
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.xxhash64("text").alias("text_key"))
     sketches = checkpointed(texts.select("doc_id", "text_key", sketch("text").alias("s"))
                             .select("doc_id", "text_key", "s.*"))
