@@ -34,7 +34,7 @@ LEXICON_WORDS = 20_000
 LEXICON_WORD_BYTES = 40
 SKETCH_COUNTERS = 65_536
 # Words remembered by a worker.
-MEMO_WORDS = 120_000
+MEMO_WORDS = 250_000
 # How the tokenizer splits a text into words before it merges their bytes.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # The same for texts of ASCII characters only, which the standard library splits faster.
@@ -190,19 +190,27 @@ def frequent_words(texts: DataFrame) -> list[str]:
 
 
 class _Encoder(dict):
-    """Ids of words, as packed 32-bit integers, remembered while a worker runs."""
+    """Ids of words, as packed 32-bit integers, remembered while a worker runs.
+
+    When half the memory holds newly met words, the half before it is forgotten;
+    a word met again moves over, so frequent words stay.
+    """
 
     def __init__(self, vocabulary: Vocabulary, transducer: Transducer):
         super().__init__()
         self.vocabulary, self.transducer = vocabulary, transducer
+        self.earlier: dict[str, bytes] = {}
         self.special = regex.compile("|".join(map(regex.escape, vocabulary.special)) or r"(?!)")
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= MEMO_WORDS:
+        packed = self.earlier.get(word)
+        if packed is None:
+            data = word.encode()
+            packed = array("i", self.transducer.find(data) or self.vocabulary.merge(data)).tobytes()
+        if len(self) >= MEMO_WORDS // 2:
+            self.earlier = dict(self)
             self.clear()
-        data = word.encode()
-        ids = self.transducer.find(data)
-        packed = self[word] = array("i", ids or self.vocabulary.merge(data)).tobytes()
+        self[word] = packed
         return packed
 
     def encode(self, text: str) -> bytes:
