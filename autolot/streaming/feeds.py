@@ -213,21 +213,14 @@ def _decoded(published: DataFrame) -> DataFrame:
     )
 
 
-def merge_state(base: DataFrame, changes: DataFrame) -> DataFrame:
-    """Latest row per listing by (entity_version, seq); a winning DELETE removes the listing.
+def latest_states(rows: DataFrame) -> DataFrame:
+    """The row with the highest (entity_version, seq) of each listing, deletes included.
 
-    Both inputs carry ``seq`` and ``operation``; baseline rows have a null
-    version and seq and lose to any change.
+    Baseline rows have a null version and seq and lose to any change.
     """
-    both = base.select(*STATE_COLUMNS, "seq", "operation").unionByName(changes.select(*STATE_COLUMNS, "seq", "operation"))
     rank = F.struct(F.coalesce("entity_version", F.lit(-1)), F.coalesce("seq", F.lit(-1)))
-    picked = both.groupBy("listing_id").agg(
-        F.max_by(F.struct(*[c for c in STATE_COLUMNS if c != "listing_id"], "seq", "operation"), rank).alias("r")
-    )
-    return picked.filter(F.coalesce(F.col("r.operation"), F.lit("UPSERT")) != loads.DELETE).select(
-        "listing_id", *[F.col(f"r.{c}").alias(c) for c in STATE_COLUMNS if c != "listing_id"],
-        F.col("r.seq").alias("seq"), F.col("r.operation").alias("operation"),
-    )
+    rest = [c for c in STATE_COLUMNS if c != "listing_id"] + ["seq", "operation"]
+    return rows.groupBy("listing_id").agg(F.max_by(F.struct(*rest), rank).alias("r")).select("listing_id", "r.*")
 
 
 def upsert_state(spark: SparkSession, root: str, state_dir: str, epoch: str) -> DataFrame:
@@ -235,32 +228,32 @@ def upsert_state(spark: SparkSession, root: str, state_dir: str, epoch: str) ->
 
     The feed's micro-batches record published changes once per batch; each run
     then compacts the newest snapshot with the changes published after it into
-    ``current/v=<n>`` (n = the newest feed version included).  A crash anywhere
-    is repaired by running again: recorded versions are reused, missing ones
-    are written.
+    ``changed/v=<n>`` (n = the newest feed version included).  Snapshots hold
+    changed listings only, and deleted ones stay in them with their version, so
+    an older change published late does not bring a listing back.  The baseline
+    is read anew each time, so listings added later appear.  A crash anywhere is
+    repaired by running again: recorded versions are reused, missing ones are
+    written.
     """
     feed = CommitGatedFeed(spark, root, state_dir, epoch)
     feed.run()
-    current = f"{feed.state_dir}/current"
-    snapshots = _versions(spark, current)
+    folder = f"{feed.state_dir}/changed"
+    snapshots = _versions(spark, folder)
     through = feed.last_version()
-    if snapshots:
-        last = max(snapshots)
-        base = spark.read.parquet(snapshots[last])
-        later = feed.published_paths(after=last)
-    else:
-        listings = read_table(spark, root, "listings")
-        base = listings.select(
-            F.col("id").alias("listing_id"), "listing_number", "title", "price", "status", "mileage_km", "model_year",
-            F.lit(None).cast("bigint").alias("entity_version"), "updated_at",
-            F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("string").alias("operation"),
-        )
-        later = feed.published_paths()
     if through not in snapshots:
-        merged = merge_state(base, _decoded(_read_paths(spark, later)))
-        merged.write.mode("errorifexists").parquet(new_attempt(current, through))
-        snapshots = _versions(spark, current)
-    return spark.read.parquet(snapshots[max(snapshots)]).select(*STATE_COLUMNS)
+        last = max(snapshots, default=-1)
+        changes = _decoded(_read_paths(spark, feed.published_paths(after=last)))
+        if snapshots:
+            changes = changes.unionByName(spark.read.parquet(snapshots[last]))
+        latest_states(changes).write.mode("errorifexists").parquet(new_attempt(folder, through))
+        snapshots = _versions(spark, folder)
+    baseline = read_table(spark, root, "listings").select(
+        F.col("id").alias("listing_id"), "listing_number", "title", "price", "status", "mileage_km", "model_year",
+        F.lit(None).cast("bigint").alias("entity_version"), "updated_at",
+        F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("string").alias("operation"),
+    )
+    current = latest_states(baseline.unionByName(spark.read.parquet(snapshots[through])))
+    return current.where(~F.col("operation").eqNullSafe(loads.DELETE)).select(*STATE_COLUMNS)
 
 
 def dedup_events(spark: SparkSession, root: str, state_dir: str, epoch: str, max_files: int | None = None) -> DataFrame:

@@ -93,6 +93,25 @@ def test_upsert_state_applies_versions_deletes_and_bad_payloads(spark):
     assert again == {k: tuple(v) for k, v in first.items()}
 
 
+def test_upsert_state_resumed_equals_a_fresh_run(spark):
+    root = tempfile.mkdtemp(prefix="upsert-root-")
+    state = tempfile.mkdtemp(prefix="upsert-state-")
+    listing = (10, "UC-10", 1, 1, "E", "A", "old", None, 2020, dt.date(2020, 1, 1), 5, "디젤", "AT", 7, "KRW",
+               None, None, 0, 0, "OK", "AVAILABLE", None, T, T)
+
+    def current(folder):
+        return sorted(map(tuple, feeds.upsert_state(spark, root, f"{state}/{folder}", "e1").collect()))
+
+    _append(spark, root, "listings", [listing])
+    _append(spark, root, "generation_runs", [_run(1, "SUCCESS"), _run(2, "FAILED")])
+    _append(spark, root, "listing_changes", [_change(1, 2, 10, 2), _change(2, 1, 10, 3, op="DELETE")])
+    assert current("resumed") == []
+    _append(spark, root, "generation_runs", [_run(2, "SUCCESS")])  # version 2 is published after the delete
+    _append(spark, root, "listings", [(11,) + listing[1:]])
+    assert [r[0] for r in current("resumed")] == [11]
+    assert current("resumed") == current("fresh")
+
+
 def test_slot_stream_equals_batch(spark, small):
     from autolot.plans import feeds as feed_plans
 
