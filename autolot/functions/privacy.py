@@ -113,12 +113,3 @@ def redact_message(message: Column | str, secrets: list[str] | None = None, key_
     out = F.regexp_replace(out, "^" + JS_SPACE + "+|" + JS_SPACE + "+$", "")
     out = F.when(out == "", F.lit(UNKNOWN_ERROR)).otherwise(out)
     return F.substring(out, 1, MAX_MESSAGE_CHARS)
-
-
-def pseudonym_table(df: DataFrame, col: str, pseudonymizer: Pseudonymizer, out: str = "dealer_code") -> DataFrame:
-    """Distinct values of a column with their pseudonyms."""
-    return df.select(col).distinct().withColumn(out, pseudonymizer.code(F.col(col)))
-
-
-def trimmed_code(pseudonymizer: Pseudonymizer, value: Column | str) -> Column:
-    return pseudonymizer.code(trim_all(value))

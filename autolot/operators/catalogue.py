@@ -409,3 +409,20 @@ def board_report(listings: DataFrame, models: DataFrame, brands: DataFrame, sort
         F.date_format(wall_clock("created_at", BOARD_TIME_ZONE), "yyyy-MM-dd").alias("created_date"),
         html_escape(F.substring(trim_all("description"), 1, EXCERPT_CHARS)).alias("excerpt"),
     )
+
+
+def price_comparison(listings: DataFrame, models: DataFrame, brands: DataFrame) -> DataFrame:
+    """Each available car against the exact median price of cars of its model and year.
+
+    Prices are counted before the median is taken, so however many cars share a
+    model and year, one row per different price reaches its group.
+    """
+    priced = listings.filter(F.col("price") > 0)
+    group = ["model_id", "model_year"]
+    medians = priced.groupBy(*group, "price").agg(F.count(F.lit(1)).alias("n")).groupBy(*group).agg(
+        F.sum("n").alias("comparable"), F.percentile("price", F.lit(0.5), F.col("n")).alias("median_price"))
+    names = models.join(brands.select(F.col("id").alias("brand_id"), F.col("name").alias("brand_name")), "brand_id", "left") \
+        .select(F.col("id").alias("model_id"), "brand_name", F.col("name").alias("model_name"))
+    return priced.filter(F.col("status") == "AVAILABLE").join(medians, group).join(names, "model_id", "left").select(
+        F.col("id").alias("listing_id"), "brand_name", "model_name", "model_year", "price", "comparable",
+        "median_price", (F.col("price") / F.col("median_price")).alias("price_ratio"))

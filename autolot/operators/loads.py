@@ -218,19 +218,20 @@ class DatasetState:
 
         return _versions(self.spark, self.folder)
 
-    def current(self) -> tuple[str, str] | None:
+    def current(self) -> tuple[str, str, str] | None:
+        """(epoch, status, folder of the epoch's tables), or null when the dataset was never built."""
         versions = self._versions()
         if not versions:
             return None
         row = self.spark.read.parquet(versions[max(versions)]).first()
-        return row.epoch, row.status
+        return row.epoch, row.status, row.folder
 
-    def write(self, epoch: str, status: str) -> None:
+    def write(self, epoch: str, status: str, folder: str) -> None:
         from ..streaming.feeds import new_attempt
 
         versions = self._versions()
         nxt = max(versions) + 1 if versions else 0
-        self.spark.createDataFrame([(epoch, status)], "epoch string, status string").coalesce(1) \
+        self.spark.createDataFrame([(epoch, status, folder)], "epoch string, status string, folder string").coalesce(1) \
             .withColumn("at", F.current_timestamp()).write.mode("errorifexists").parquet(new_attempt(self.folder, nxt))
 
     def open(self, epoch: str | None = None) -> str:
@@ -240,4 +241,4 @@ class DatasetState:
             raise DatasetNotReady(f"dataset {self.root} is not ready: {state}")
         if epoch is not None and epoch != state[0]:
             raise StaleEpoch(f"epoch {epoch!r} is not the published epoch {state[0]!r}")
-        return f"{self.root}/epoch={state[0]}"
+        return f"{self.root}/{state[2]}"

@@ -172,3 +172,65 @@ def area_ancestry(areas: DataFrame) -> DataFrame:
         F.when(F.col("end").isNull(), F.lit(None)).otherwise(F.col("hops")).cast("int").alias("depth"),
         F.coalesce(F.col("end"), F.lit("cycle")).alias("status"),
     )
+
+
+def _cycle_names(areas: DataFrame) -> DataFrame | None:
+    """(area_id, cycle) for every area that is part of a cycle; null when there is none.
+
+    ``far`` is the area 2^k links above and ``low`` the smallest id among the 2^k
+    areas from the area itself on.  The inner join drops a chain once it ends, so
+    what stays leads into cycles; its far ends are then the cycles' own areas.
+    """
+    known = areas.select(F.col("area_id").alias("far"))
+    chains = checkpointed(
+        areas.select("area_id", F.col("parent_area_id").alias("far"), F.col("area_id").alias("low"))
+        .join(known, "far", "left_semi"))
+    left, links = chains.count(), 1
+    while left:
+        above = chains.select(F.col("area_id").alias("far"), F.col("far").alias("_far"), F.col("low").alias("_low"))
+        chains = checkpointed(chains.join(above, "far").select(
+            "area_id", F.col("_far").alias("far"), F.least("low", "_low").alias("low")))
+        before, left, links = left, chains.count(), links * 2
+        if left == before and links >= left:
+            ends = chains.select(F.col("far").alias("area_id")).distinct()
+            return chains.join(ends, "area_id", "left_semi").select("area_id", F.col("low").alias("cycle"))
+    return None
+
+
+def area_rollup(areas: DataFrame, listings: DataFrame) -> DataFrame:
+    """Listings of each area itself and of all areas below it, at any depth.
+
+    The areas of a cycle all lie below each other, so a cycle is counted as one
+    node.  What remains is a forest, whose subtree sums are built by doubling:
+    the sums of everything less than 2^k links below a node, plus those of the
+    nodes exactly 2^k links below, cover 2^(k+1) links.  Each round is one
+    aggregate and two joins on the area id, and no table of all pairs of an area
+    and an area below it is ever made.
+    """
+    own = listings.groupBy(F.col("business_area_id").alias("area_id")).agg(
+        F.count(F.lit(1)).alias("own_listings"), F.count_if(F.col("status") == "AVAILABLE").alias("own_available"))
+    nodes = areas.select("area_id", "parent_area_id").join(own, "area_id", "left") \
+        .fillna(0, ["own_listings", "own_available"])
+    cycles = _cycle_names(areas)
+    if cycles is None:
+        named = nodes.withColumn("node", F.col("area_id")).withColumn("above", F.col("parent_area_id"))
+    else:
+        parents = cycles.select(F.col("area_id").alias("parent_area_id"), F.col("cycle").alias("_parent_cycle"))
+        named = nodes.join(cycles, "area_id", "left").join(parents, "parent_area_id", "left") \
+            .withColumn("node", F.coalesce("cycle", "area_id")) \
+            .withColumn("above", F.when(F.col("cycle").isNull(), F.coalesce("_parent_cycle", "parent_area_id")))
+    named = checkpointed(named.select("area_id", "node", "above", "own_listings", "own_available"))
+    sums = checkpointed(named.groupBy("node").agg(
+        F.max("above").alias("above"), F.count(F.lit(1)).alias("areas"), F.sum("own_listings").alias("listings"),
+        F.sum("own_available").alias("available")))
+    figures = ["areas", "listings", "available"]
+    while not sums.where("above is not null").isEmpty():
+        below = sums.where("above is not null").groupBy(F.col("above").alias("node")).agg(
+            *[F.sum(c).alias(f"_{c}") for c in figures])
+        higher = sums.select(F.col("node").alias("above"), F.col("above").alias("_above"))
+        sums = checkpointed(sums.join(below, "node", "left").join(higher, "above", "left").select(
+            "node", F.col("_above").alias("above"),
+            *[(F.col(c) + F.coalesce(f"_{c}", F.lit(0))).alias(c) for c in figures]))
+    return named.join(sums.drop("above"), "node").select(
+        "area_id", (F.col("areas") - 1).alias("areas_below"), "own_listings",
+        F.col("listings").alias("total_listings"), F.col("available").alias("total_available"))

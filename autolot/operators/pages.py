@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import digits_to_long
+from ..functions.text import blank_to_null, digits_to_long
 from ..functions.times import parse_utc_text
 from ..sources import html_pages as hp
 from ..session import checkpointed
@@ -227,6 +227,70 @@ def listing_page_rows(spark: SparkSession, pages: DataFrame) -> DataFrame:
     )
 
 
+def change_page_check(pages: DataFrame) -> DataFrame:
+    """Each change-feed JSON page with its dataset epoch and ``reason``: null when accepted, else why it is rejected."""
+    v = F.col("v")
+    epoch = F.try_variant_get(v, "$.meta.dataset_epoch", "string")
+    reason = (
+        F.when(F.coalesce(~F.schema_of_variant(v).startswith("OBJECT"), F.lit(True)), F.lit("not a JSON object"))
+        .when(F.coalesce(~_type_of(v, "$.data").startswith("ARRAY"), F.lit(True)), F.lit("no data array"))
+        .when(blank_to_null(epoch).isNull(), F.lit("no dataset epoch"))
+    )
+    return json_pages(pages, "/api/v1/changes").withColumn("dataset_epoch", epoch).withColumn("reason", reason)
+
+
+def change_page_events(checked: DataFrame) -> DataFrame:
+    """Every element of the data arrays of accepted change pages, with ``valid``.
+
+    An element is valid when its event id is not blank and its seq is a JSON
+    integer of 64 bits.  Other fields that are absent or unreadable are null.
+    """
+    accepted = checked.filter(F.col("reason").isNull()).select(
+        "dataset_epoch", "page_id", "fetched_at", F.variant_get("v", "$.data", "variant").alias("data"))
+    elements = checked.sparkSession.sql(
+        "SELECT a.dataset_epoch, a.page_id, a.fetched_at, e.pos, e.value AS d "
+        "FROM {a} a, LATERAL variant_explode(a.data) e", a=accepted)
+
+    def g(path: str, t: str) -> Column:
+        return F.try_variant_get("d", path, t)
+
+    valid = blank_to_null(g("$.eventId", "string")).isNotNull() & (_type_of(F.col("d"), "$.seq") == "BIGINT")
+    return elements.select(
+        "dataset_epoch", g("$.eventId", "string").alias("event_id"), g("$.seq", "bigint").alias("seq"),
+        g("$.listingId", "bigint").alias("listing_id"), g("$.listingNumber", "string").alias("listing_number"),
+        g("$.operation", "string").alias("operation"), g("$.entityVersion", "bigint").alias("entity_version"),
+        parse_utc_text(g("$.occurredAt", "string")).alias("occurred_at"),
+        g("$.sourceChecksum", "string").alias("source_checksum"), "page_id", "fetched_at",
+        F.col("pos").alias("position"), F.coalesce(valid, F.lit(False)).alias("valid"),
+    )
+
+
+def latest_page_events(events: DataFrame) -> DataFrame:
+    """Of the events with one epoch and event id, that of the latest fetch, then page, then place in the page."""
+    key = ["dataset_epoch", "event_id"]
+    rest = [c for c in events.columns if c not in key]
+    return events.groupBy(*key).agg(
+        F.max_by(F.struct(*rest), F.struct("fetched_at", "page_id", "position")).alias("_row")).select(*key, "_row.*")
+
+
+def change_page_counts(events: DataFrame, kept: DataFrame) -> DataFrame:
+    """Per dataset epoch: candidates = invalid + duplicate + kept."""
+    found = events.groupBy("dataset_epoch").agg(
+        F.count(F.lit(1)).alias("candidates"), F.count_if(~F.col("valid")).alias("invalid"))
+    counts = found.join(kept.groupBy("dataset_epoch").agg(F.count(F.lit(1)).alias("kept")), "dataset_epoch", "left") \
+        .fillna(0, ["kept"])
+    return counts.withColumn("duplicate", F.col("candidates") - F.col("invalid") - F.col("kept"))
+
+
+def with_source_state(events: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add source_state: whether the change log has the event, with equal seq and checksum (match) or not (differs)."""
+    known = changes.select("event_id").distinct().withColumn("_known", F.lit(True))
+    same = changes.select("event_id", "seq", "source_checksum").distinct().withColumn("_same", F.lit(True))
+    return events.join(known, "event_id", "left").join(same, ["event_id", "seq", "source_checksum"], "left").withColumn(
+        "source_state", F.when(F.col("_same"), "match").when(F.col("_known"), "differs").otherwise("missing")
+    ).drop("_known", "_same")
+
+
 def cursor_page_audit(pages: DataFrame) -> DataFrame:
     """Per crawl of change-feed JSON pages: counts, completion and broken-chain flags.
 

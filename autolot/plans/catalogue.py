@@ -107,6 +107,12 @@ def area_directory(spark: SparkSession, root: str, q: str | None = None, parent_
     return cat.area_directory(t.areas(), t.employees(), t.listings, q, parent_id, page, size)
 
 
+def price_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """The price of each available car against the median of its model and year."""
+    t = Tables(spark, root)
+    return cat.price_comparison(t.listings, t.models, t.brands)
+
+
 # ---------------------------------------------------------------------------
 # Result statements (DuckDB) for the jobs above with their default parameters.
 
@@ -231,3 +237,13 @@ SELECT position::BIGINT AS row_no, id,
        {_escape_sql(f"substr({_sql.trim('description')}, 1, 80)")} AS excerpt
 FROM w
 """
+
+PRICES_AGAINST_MEDIAN_SQL = """
+WITH g AS (SELECT model_id, model_year, count(*) AS comparable, median(price)::DOUBLE AS median_price
+           FROM listings WHERE price > 0 GROUP BY ALL)
+SELECT l.id AS listing_id, b.name AS brand_name, m.name AS model_name, l.model_year, l.price, g.comparable,
+       g.median_price, l.price / g.median_price AS price_ratio
+FROM listings l JOIN g USING (model_id, model_year) LEFT JOIN car_models m ON l.model_id = m.id
+LEFT JOIN brands b ON m.brand_id = b.id
+WHERE l.status = 'AVAILABLE' AND l.price > 0
+"""

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import masters
 from ..tables import STORAGE_ORDER, current_runs, read_in_file_order, read_in_storage_order, read_table
 
-# Example secret for pseudonyms in demonstrations and tests.  Production runs
-# set ``autolot.pseudonym.secret`` in the session configuration.
-EXAMPLE_SECRET = "example-secret-for-demonstrations-only-0123456789"
+# Where the secret of the pseudonyms is read from: the session's configuration, else the environment.
 SECRET_CONF = "autolot.pseudonym.secret"
+SECRET_ENV = "AUTOLOT_PSEUDONYM_SECRET"
 
 
 class Tables:
@@ -70,9 +71,14 @@ class Tables:
     def areas(self) -> DataFrame:
         return masters.normalize_areas(self.in_order("area_master"), order=STORAGE_ORDER)
 
+    def deep_areas(self) -> DataFrame:
+        """The same areas under reporting lines of any depth."""
+        return masters.normalize_areas(self.in_order("area_deep"), order=STORAGE_ORDER)
+
 
 def pseudonym_secret(spark: SparkSession, secret: str | None = None) -> str:
-    """The secret given, else the session's configured one, else the example secret."""
-    if secret is not None:
-        return secret
-    return spark.conf.get(SECRET_CONF, None) or EXAMPLE_SECRET
+    """The secret given, else the configured one; without any, no pseudonym is made."""
+    found = secret or spark.conf.get(SECRET_CONF, None) or os.environ.get(SECRET_ENV)
+    if not found:
+        raise RuntimeError(f"no secret for pseudonyms: set {SECRET_CONF} in the session or {SECRET_ENV} in the environment")
+    return found

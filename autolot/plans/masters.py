@@ -59,6 +59,17 @@ def area_ancestry(spark: SparkSession, root: str) -> DataFrame:
     return masters.area_ancestry(Tables(spark, root).areas())
 
 
+def area_ancestry_deep(spark: SparkSession, root: str) -> DataFrame:
+    """Root, depth and chain status of each area under reporting lines of any depth."""
+    return masters.area_ancestry(Tables(spark, root).deep_areas())
+
+
+def area_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Listings of each area and of all areas below it, under reporting lines of any depth."""
+    t = Tables(spark, root)
+    return masters.area_rollup(t.deep_areas(), t.listings)
+
+
 def mask_names(spark: SparkSession, root: str) -> DataFrame:
     """Masked employee names for every employee-master row, by storage position."""
     raw = Tables(spark, root).ordered("employee_master")
@@ -333,7 +344,9 @@ SELECT code, "count", message FROM (
   FROM ({ROOTS_AGAINST_LOOKUP_SQL})
 ) WHERE "count" > 0"""
 
-AREA_ROOTS_SQL = f"""WITH RECURSIVE {_sql.EMPLOYEES_CTE}, {_sql.AREAS_CTE},
+
+def _area_roots(table: str) -> str:
+    return f"""WITH RECURSIVE {_sql.areas_cte(table)},
 walk AS (
   SELECT area_id, area_id AS cur, parent_area_id AS nxt, 0 AS depth, [area_id] AS seen FROM areas_n
   UNION ALL
@@ -347,3 +360,24 @@ SELECT area_id,
        CASE WHEN nxt IS NULL THEN 'ok' WHEN nxt NOT IN (SELECT area_id FROM areas_n) THEN 'orphan' ELSE 'cycle' END
          AS status
 FROM last"""
+
+
+AREA_ROOTS_SQL = _area_roots("area_master")
+
+DEEP_AREA_ROOTS_SQL = _area_roots("area_deep")
+
+LISTINGS_UP_THE_AREAS_SQL = f"""WITH RECURSIVE {_sql.areas_cte("area_deep")},
+up AS (
+  SELECT a.area_id, p.area_id AS above FROM areas_n a JOIN areas_n p ON a.parent_area_id = p.area_id
+  UNION
+  SELECT up.area_id, p.area_id FROM up JOIN areas_n a ON up.above = a.area_id JOIN areas_n p ON a.parent_area_id = p.area_id),
+own AS (
+  SELECT area_id, count(l.id) AS listings, count(*) FILTER (WHERE l.status = 'AVAILABLE') AS available
+  FROM areas_n LEFT JOIN listings l ON l.business_area_id = area_id GROUP BY area_id),
+below AS (
+  SELECT above AS area_id, count(*) AS areas, sum(listings) AS listings, sum(available) AS available
+  FROM up JOIN own USING (area_id) WHERE area_id <> above GROUP BY above)
+SELECT own.area_id, coalesce(areas, 0) AS areas_below, own.listings AS own_listings,
+       (own.listings + coalesce(below.listings, 0))::BIGINT AS total_listings,
+       (own.available + coalesce(below.available, 0))::BIGINT AS total_available
+FROM own LEFT JOIN below USING (area_id)"""

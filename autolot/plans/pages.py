@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import pages as pg
 from ..operators import quality
+from . import sqlparts as _sql
 from .context import Tables
 from ..session import checkpointed
 
@@ -120,6 +123,40 @@ def crawl_collect(spark: SparkSession, root: str, current: str | None = None, ou
     return spark.read.parquet(f"{base}/current")
 
 
+def change_pages_collect(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Collect the change events of all saved change-feed pages into one table per dataset epoch.
+
+    Under ``out`` stand the table ``events`` (a folder per epoch) and, for each
+    collection, the reports ``counts`` (candidates = invalid + duplicate + kept),
+    ``rejected`` pages and ``unseen`` (published source events that no page
+    holds).  Only events that the table lacks are added, so collecting the same
+    pages again changes nothing.  Returns the table's current events, each
+    checked against the change log.
+    """
+    from ..operators import feeds
+    from ..session import fresh_dir
+    from ..tables import is_directory
+
+    t = Tables(spark, root)
+    base = out or fresh_dir(spark, "change-pages")
+    report = f"{base}/reports/{uuid.uuid4().hex}"
+    checked = pg.change_page_check(t.pages)
+    checked.filter(F.col("reason").isNotNull()).select("page_id", "crawl_id", "reason").write.parquet(f"{report}/rejected")
+    candidates = checkpointed(pg.change_page_events(checked))
+    kept = pg.latest_page_events(candidates.filter("valid").drop("valid"))
+    pg.change_page_counts(candidates, kept).write.parquet(f"{report}/counts")
+    feeds.published_changes(t.changes, t.runs).select("seq", "event_id").join(kept, "event_id", "left_anti") \
+        .write.parquet(f"{report}/unseen")
+    table = f"{base}/events"
+    place = ["dataset_epoch", "event_id", "fetched_at", "page_id", "position"]
+    new = kept.join(spark.read.schema(kept.schema).parquet(table), place, "left_anti") if is_directory(spark, table) else kept
+    new.write.mode("append").partitionBy("dataset_epoch").parquet(table)
+    current = pg.latest_page_events(spark.read.schema(kept.schema).parquet(table))
+    return pg.with_source_state(current, t.changes).select(
+        "dataset_epoch", "event_id", "seq", "listing_id", "listing_number", "operation", "entity_version",
+        "occurred_at", "source_checksum", "page_id", "source_state")
+
+
 # ---------------------------------------------------------------------------
 # Result statements (DuckDB) for the jobs above that SQL can state.
 
@@ -149,3 +186,28 @@ SELECT crawl_id, count(*)::BIGINT AS pages, sum(items)::BIGINT AS items,
        coalesce(bool_or(items = 0 AND coalesce(has_more, false)), false) AS empty_claims_more
 FROM w GROUP BY crawl_id
 """
+
+COLLECTED_CHANGE_EVENTS_SQL = f"""
+WITH p AS (
+  SELECT page_id, fetched_at, body, json_extract_string(body, '$.meta.dataset_epoch') AS dataset_epoch
+  FROM crawled_pages
+  WHERE http_status = 200 AND lower(content_type) LIKE 'application/json%'
+    AND regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1) = '/api/v1/changes'
+    AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.data') = 'ARRAY'),
+i AS (SELECT *, unnest(range(json_array_length(body, '$.data')::BIGINT)) AS pos FROM p WHERE trim(dataset_epoch) <> ''),
+e AS (SELECT dataset_epoch, page_id, fetched_at, pos, json_extract(body, '$.data[' || pos || ']') AS d FROM i),
+k AS (
+  SELECT *, json_extract_string(d, '$.eventId') AS event_id, TRY_CAST(json_extract(d, '$.seq') AS BIGINT) AS seq,
+         json_extract_string(d, '$.sourceChecksum') AS source_checksum
+  FROM e WHERE json_type(d, '$.seq') IN ('BIGINT', 'UBIGINT') AND trim(json_extract_string(d, '$.eventId')) <> ''
+  QUALIFY row_number() OVER (PARTITION BY dataset_epoch, json_extract_string(d, '$.eventId')
+                             ORDER BY fetched_at DESC, page_id DESC, pos DESC) = 1)
+SELECT dataset_epoch, event_id, seq, TRY_CAST(json_extract(d, '$.listingId') AS BIGINT) AS listing_id,
+       json_extract_string(d, '$.listingNumber') AS listing_number, json_extract_string(d, '$.operation') AS operation,
+       TRY_CAST(json_extract(d, '$.entityVersion') AS BIGINT) AS entity_version,
+       {_sql.utc_text_ts("json_extract_string(d, '$.occurredAt')")} AS occurred_at, source_checksum, page_id,
+       CASE WHEN event_id NOT IN (SELECT event_id FROM listing_changes) THEN 'missing'
+            WHEN (event_id, seq, source_checksum) IN (SELECT (event_id, seq, source_checksum) FROM listing_changes)
+            THEN 'match' ELSE 'differs' END AS source_state
+FROM k
+"""

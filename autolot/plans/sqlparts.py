@@ -58,10 +58,14 @@ EMPLOYEES_CTE = f"""employees_n AS (
   FROM {first_rows('employee_master', 'EMP_NO')})"""
 
 # Normalised areas: one row per trimmed id, blank parent and manager null, parent name attached.
-AREAS_CTE = f"""areas_k AS (
+def areas_cte(table: str) -> str:
+    return f"""areas_k AS (
   SELECT k AS area_id, {trim('AREA_NM')} AS area_name, {blank_null('PARENT_AREA_ID')} AS parent_area_id,
          {blank_null('MANAGER_EMP_NO')} AS manager_emp_no, {utc_text_ts(trim('REG_DT'))} AS registered_at,
          {trim('REG_DT')} AS registered_text
-  FROM {first_rows('area_master', 'AREA_ID')}),
+  FROM {first_rows(table, 'AREA_ID')}),
 areas_n AS (
   SELECT a.*, p.area_name AS parent_area_name FROM areas_k a LEFT JOIN areas_k p ON a.parent_area_id = p.area_id)"""
+
+
+AREAS_CTE = areas_cte("area_master")

@@ -7,7 +7,7 @@ the scan from the first plan on.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MASTER_COLUMNS = {
@@ -18,6 +18,7 @@ MASTER_COLUMNS = {
         "AREA_ID", "AREA_NM", "PARENT_AREA_ID", "PARENT_AREA_NM", "MANAGER_EMP_NO",
         "MANAGER_EMP_NM", "MANAGER_DEPT_NM", "MANAGER_POSITION_NM", "REG_DT",
     ],
+    "area_deep": ["AREA_ID", "AREA_NM", "PARENT_AREA_ID", "MANAGER_EMP_NO", "REG_DT"],
 }
 
 SCHEMAS = {
@@ -127,15 +128,6 @@ def current_runs(runs: DataFrame) -> DataFrame:
     return latest.select("id", *[F.col(f"_r.{c}").alias(c) for c in cols if c != "id"]).select(*cols)
 
 
-def published_run_ids(runs: DataFrame) -> DataFrame:
-    """Ids of runs whose status is SUCCESS: the runs whose changes are published."""
-    return runs.filter(F.col("status") == "SUCCESS").select(F.col("id").alias("run_id"))
-
-
-def col_or_null(df: DataFrame, name: str, dtype: str) -> Column:
-    return F.col(name) if name in df.columns else F.lit(None).cast(dtype)
-
-
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, asked through Hadoop's file system so any storage works."""
     jvm = spark.sparkContext._jvm

@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "brands", "car_models", "locations", "employee_master", "area_master", "area_parent_lookup",
-    "area_join_ready", "listings", "generation_runs", "run_events", "listing_changes", "crawled_pages",
+    "area_join_ready", "area_deep", "listings", "generation_runs", "run_events", "listing_changes", "crawled_pages",
 ]
 
 
@@ -56,6 +56,8 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", work)
+        # Made up for the tests.
+        .config("autolot.pseudonym.secret", "made-up-secret-of-the-tests-0123456789")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

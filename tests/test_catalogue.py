@@ -25,6 +25,7 @@ CASES = [
     (plans.brand_counts, plans.LISTINGS_PER_BRAND_SQL),
     (plans.location_counts, plans.LISTINGS_PER_LOCATION_SQL),
     (plans.accident_free_averages, plans.ACCIDENT_FREE_MEANS_SQL),
+    (plans.price_comparison, plans.PRICES_AGAINST_MEDIAN_SQL),
     (plans.area_directory, plans.FIRST_AREA_PAGE_SQL),
     (plans.board_report, plans.FIRST_BOARD_PAGE_SQL),
 ]

@@ -28,6 +28,8 @@ CASES = [
     (plans.lookup_drift, plans.LOOKUP_DRIFT_BY_TIMESTAMP_SQL),
     (plans.validation_report, plans.MASTER_VALIDATION_SQL),
     (plans.area_ancestry, plans.AREA_ROOTS_SQL),
+    (plans.area_ancestry_deep, plans.DEEP_AREA_ROOTS_SQL),
+    (plans.area_rollup, plans.LISTINGS_UP_THE_AREAS_SQL),
 ]
 
 

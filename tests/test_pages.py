@@ -162,6 +162,41 @@ def test_cursor_audit_matches_sql(spark, request, folder):
     assert_same_as_sql(plans.page_chain_audit(spark, root), root, plans.CURSOR_CHAIN_AUDIT_SQL)
 
 
+@pytest.mark.parametrize("folder", ["medium", "odd"])
+def test_collected_changes_match_sql_and_stay_when_collected_again(spark, request, folder):
+    from autolot.session import fresh_dir
+
+    from .conftest import assert_same_as_sql
+
+    root, out = request.getfixturevalue(folder), fresh_dir(spark, "collect-test")
+    assert_same_as_sql(plans.change_pages_collect(spark, root, out), root, plans.COLLECTED_CHANGE_EVENTS_SQL)
+    rows = spark.read.parquet(f"{out}/events").count()
+    assert_same_as_sql(plans.change_pages_collect(spark, root, out), root, plans.COLLECTED_CHANGE_EVENTS_SQL)
+    assert spark.read.parquet(f"{out}/events").count() == rows
+
+
+def test_change_pages_reject_and_count(spark):
+    bodies = [
+        '{"meta": {"dataset_epoch": "e1"}, "data": [{"eventId": "a", "seq": 1}, {"eventId": "a", "seq": 2}, {"eventId": " ", "seq": 3},'
+        ' {"eventId": "b", "seq": 1.5}, {"eventId": "c", "seq": "4"}, 5]}',
+        '{"meta": {"dataset_epoch": "e2"}, "data": [{"eventId": "a", "seq": 9, "entityVersion": "x"}]}',
+        '{"meta": {"dataset_epoch": " "}, "data": []}', '{"meta": {"dataset_epoch": "e1"}}', "[1]", "broken {",
+    ]
+    pages = spark.createDataFrame(
+        [(i, "c", i, "https://h.test/api/v1/changes?x=1", "application/json", 200, dt.datetime(2025, 1, 1), b)
+         for i, b in enumerate(bodies)],
+        "page_id bigint, crawl_id string, page_no int, url string, content_type string, http_status int, "
+        "fetched_at timestamp, body string")
+    checked = pg.change_page_check(pages)
+    assert [r.page_id for r in checked.where("reason is not null").orderBy("page_id").collect()] == [2, 3, 4, 5]
+    events = pg.change_page_events(checked)
+    kept = pg.latest_page_events(events.where("valid"))
+    assert {(r.dataset_epoch, r.event_id, r.seq) for r in kept.collect()} == {("e1", "a", 2), ("e2", "a", 9)}
+    counts = {r.dataset_epoch: (r.candidates, r.invalid, r.duplicate, r.kept)
+              for r in pg.change_page_counts(events, kept).collect()}
+    assert counts == {"e1": (6, 4, 1, 1), "e2": (1, 0, 0, 1)}
+
+
 def _replay_brute_force(rows, limit, window):
     """Plain sequential replay: rows are (page_id, key, seconds); times in whole microseconds."""
     out = {}
