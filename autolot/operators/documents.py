@@ -128,16 +128,17 @@ def document_json(docs: DataFrame) -> DataFrame:
     return docs.select("id", F.to_json("doc", JSON_OPTIONS).alias("json"))
 
 
-def change_events(docs_json: DataFrame, epoch: str, run_key: str, base_seq: int = 0,
-                  domain: str = EVENT_DOMAIN) -> DataFrame:
+def change_events(docs_json: DataFrame, epoch: str, run_key: str | Column, base_seq: int = 0,
+                  domain: str = EVENT_DOMAIN, order: str = "id", keep: tuple[str, ...] = ()) -> DataFrame:
     """One first-version UPSERT event per document.
 
     ``seq`` is ``base_seq`` plus the listing id's 1-based rank, computed with a
     range-partitioned global rank (no single-task window).  The event id hashes
     domain, epoch, run key and listing id joined by NUL, so a replay of the
-    same run produces the same ids.
+    same run produces the same ids.  Documents of several runs name their run key
+    by a column, a unique ``order`` to number them in, and columns to ``keep``.
     """
-    ranked = global_rank(docs_json, "id", "_rank")
+    ranked = global_rank(docs_json, order, "_rank")
     nul = "\u0000"
     return ranked.select(
         (F.lit(base_seq) + F.col("_rank")).cast("bigint").alias("seq"),
@@ -148,6 +149,7 @@ def change_events(docs_json: DataFrame, epoch: str, run_key: str, base_seq: int
         F.lit(1).cast("bigint").alias("entity_version"),
         F.col("json").alias("payload_json"),
         F.sha2(F.col("json"), 256).alias("source_checksum"),
+        *keep,
     )
 
 

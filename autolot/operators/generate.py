@@ -117,7 +117,13 @@ def _catalogue_positions(df: DataFrame, key: str, pos: str) -> DataFrame:
 
 def synth_listings(spark: SparkSession, start: int, n: int, models: DataFrame, brands: DataFrame,
                    locations: DataFrame, eligible_areas: DataFrame, listings: DataFrame) -> DataFrame:
-    """Listings with ids ``start + 1 .. start + n`` and valid keys, like those of ``listings``.
+    """Listings with ids ``start + 1 .. start + n`` and valid keys, like those of ``listings``."""
+    return synth_listings_for(spark.range(start + 1, start + n + 1), models, brands, locations, eligible_areas, listings)
+
+
+def synth_listings_for(ids: DataFrame, models: DataFrame, brands: DataFrame, locations: DataFrame,
+                       eligible_areas: DataFrame, listings: DataFrame) -> DataFrame:
+    """A listing with valid keys for each id of ``ids``, like those of ``listings``.
 
     Prices follow a line fitted to the logarithm of the given prices over the
     car's age; each model has its own level, or the common one if it was never
@@ -145,7 +151,7 @@ def synth_listings(spark: SparkSession, start: int, n: int, models: DataFrame, b
     def position(table: DataFrame, purpose: str) -> Column:
         return F.floor(chance(i, purpose) * table.count())
 
-    rows = spark.range(start + 1, start + n + 1).select(
+    rows = ids.select(
         "id", position(cars, "model").alias("_car_at"), position(places, "location").alias("_place_at"),
         position(areas, "area").alias("_area_at"),
         drawn(given, i, "fuel_type", "transmission", "displacement_cc").alias("_engine"),

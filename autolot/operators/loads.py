@@ -15,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
+from .ranking import global_rank
+
 DELETE = "DELETE"
 UPSERT = "UPSERT"
 
@@ -192,6 +195,48 @@ def batch_admission(requests: DataFrame, runs: DataFrame, listings: DataFrame) -
     )
 
 
+def recovery_plan(runs: DataFrame, listings: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What each incomplete run still needs, and which runs can be completed.
+
+    Runs are taken by their reserved range.  A run can be completed when its
+    range spans the requested count and each id of the range gets exactly one
+    first event; the first run for which that fails becomes FAILED, and the runs
+    after it are left as they are.  Returns the runs (with position,
+    previous_status, status, listings_added, events_added) and the ids that
+    completed runs lack (run_id, listing_id, no_listing, no_event).
+    """
+    open_runs = runs.where("status <> 'SUCCESS'").withColumn("_order", F.struct("sequence_start", "id"))
+    open_runs = checkpointed(global_rank(open_runs, "_order", "position").drop("_order")
+                             .withColumnsRenamed({"id": "run_id", "status": "previous_status"}))
+    whole = (F.col("requested_count") > 0) & (
+        F.col("sequence_end") - F.col("sequence_start") + 1 == F.col("requested_count"))
+    ids = open_runs.where(whole).select(
+        "position", "run_id", F.explode(F.sequence("sequence_start", "sequence_end")).alias("listing_id"))
+    firsts = changes.where((F.col("operation") == UPSERT) & (F.col("entity_version") == 1)).join(
+        open_runs.select("run_id"), "run_id", "left_semi").select("run_id", "listing_id", "seq").distinct()
+    logged = firsts.select("run_id", "listing_id").distinct().withColumn("_logged", F.lit(True))
+    lacking = ids.join(listings.select(F.col("id").alias("listing_id")), "listing_id", "left_anti").groupBy("listing_id") \
+        .agg(F.min("position").alias("position")).withColumn("no_listing", F.lit(True))
+    wanted = checkpointed(
+        ids.join(logged, ["run_id", "listing_id"], "left").join(lacking, ["listing_id", "position"], "left").select(
+            "run_id", "listing_id", F.coalesce("no_listing", F.lit(False)).alias("no_listing"),
+            F.col("_logged").isNull().alias("no_event")).where("no_listing or no_event"))
+    counts = wanted.groupBy("run_id").agg(F.count_if("no_listing").alias("listings_added"),
+                                          F.count_if("no_event").alias("events_added"))
+    planned = open_runs.join(counts, "run_id", "left").join(
+        firsts.groupBy("run_id").agg(F.count(F.lit(1)).alias("_firsts")), "run_id", "left"
+    ).fillna(0, ["listings_added", "events_added", "_firsts"])
+    planned = checkpointed(planned.withColumn(
+        "_whole", whole & (F.col("_firsts") + F.col("events_added") == F.col("requested_count"))))
+    stop = planned.where("not _whole").agg(F.min("position")).first()[0]
+    done = F.lit(True) if stop is None else F.col("position") < stop
+    status = F.when(done, "SUCCESS").when(F.col("position") == stop, "FAILED").otherwise(F.col("previous_status"))
+    report = planned.withColumn("status", status).drop("_whole", "_firsts")
+    for c in ("listings_added", "events_added"):
+        report = report.withColumn(c, F.when(done, F.col(c)).otherwise(0).cast("bigint"))
+    return report, wanted.join(report.where("status = 'SUCCESS'").select("run_id"), "run_id", "left_semi")
+
+
 class DatasetNotReady(RuntimeError):
     """The dataset is being rebuilt (or was never built); readers must wait."""
 

@@ -24,9 +24,19 @@ class MirrorError(RuntimeError):
     """The mirror still differs from its source after a repair."""
 
 
-def read_mirror(spark: SparkSession, path: str, key: str, columns: list[str]) -> DataFrame:
-    """The current row of each key, with the given further columns."""
-    newest = spark.read.parquet(path).groupBy(key).agg(
+def read_mirror(spark: SparkSession, path: str, key: str, columns: list[str], like: DataFrame | None = None,
+                only: DataFrame | None = None) -> DataFrame:
+    """The current row of each key, with the given further columns.
+
+    A table never written is an empty one with the columns of ``like``.  ``only``
+    names the keys to read.
+    """
+    if like is not None and not is_directory(spark, path):
+        return like.select(key, *columns).limit(0)
+    rows = spark.read.parquet(path)
+    if only is not None:
+        rows = rows.join(only, key, "left_semi")
+    newest = rows.groupBy(key).agg(
         F.max_by(F.struct("removed", *columns), "batch").alias("_row"))
     return newest.where("not _row.removed").select(key, *[F.col(f"_row.{c}").alias(c) for c in columns])
 
@@ -56,7 +66,7 @@ def copy_run_events(source: DataFrame, mirror: str) -> DataFrame:
     lacks.  The current state of each run is written before the events: after a
     crash in between the gap is still there, so the next copy writes both again.
     """
-    held = read_mirror(source.sparkSession, f"{mirror}/run_events", "event_id", [])
+    held = read_mirror(source.sparkSession, f"{mirror}/run_events", "event_id", [], source)
     rows = checkpointed(loads.first_missing_from(source, held, order="event_id", key="event_id"))
     if not rows.isEmpty():
         states = rows.groupBy("run_key").agg(F.max_by(F.struct(*STATE_FIELDS), "event_id").alias("s"))
@@ -79,16 +89,18 @@ def listing_documents(events: DataFrame) -> DataFrame:
     return latest.select("listing_id", "_row.*")
 
 
-def _differences(events: DataFrame, mirror: str) -> tuple[DataFrame, DataFrame]:
+def _differences(events: DataFrame, mirror: str, whole: bool) -> tuple[DataFrame, DataFrame]:
     """Source events and documents that the mirror lacks or holds differently, each with its reason."""
     spark = events.sparkSession
-    held = read_mirror(spark, f"{mirror}/events", "event_id", ["run_key", "source_checksum"]).select(
+    held = read_mirror(spark, f"{mirror}/events", "event_id", ["run_key", "source_checksum"], events,
+                       None if whole else events).select(
         "event_id", F.struct("run_key", "source_checksum").alias("_held"))
     event_reason = F.when(F.col("_held").isNull(), "missing").when(
         ~F.struct("run_key", "source_checksum").eqNullSafe(F.col("_held")), "different")
     wrong_events = events.join(held, "event_id", "left").withColumn("reason", event_reason).drop("_held")
 
-    held = read_mirror(spark, f"{mirror}/documents", "listing_id", ["payload_json"]).select(
+    held = read_mirror(spark, f"{mirror}/documents", "listing_id", ["payload_json"], events,
+                       None if whole else events).select(
         "listing_id", F.struct("payload_json").alias("_held"))
     wanted = ~F.coalesce("removed", F.lit(True))
     document_reason = (
@@ -100,19 +112,20 @@ def _differences(events: DataFrame, mirror: str) -> tuple[DataFrame, DataFrame]:
     return wrong_events.where("reason is not null"), wrong_documents.where("reason is not null")
 
 
-def repair_mirror(changes: DataFrame, mirror: str) -> DataFrame:
+def repair_mirror(changes: DataFrame, mirror: str, whole: bool = True) -> DataFrame:
     """Rewrite the events and documents of the mirror that differ from the published changes.
 
+    Unless ``whole``, ``changes`` are all those of some listings, and only these are compared.
     ``changes`` are published changes with their run_key.  Returns (kind,
     item_id, reason, seq) per repaired item; a document that no published change
     knows is removed and has no seq.  The mirror is compared again afterwards.
     """
     events = checkpointed(current_events(changes))
-    wrong_events, wrong_documents = map(checkpointed, _differences(events, mirror))
+    wrong_events, wrong_documents = map(checkpointed, _differences(events, mirror, whole))
     for rows, table in ((wrong_events, "events"), (wrong_documents, "documents")):
         if not rows.isEmpty():
             write_mirror(rows.drop("reason"), f"{mirror}/{table}")
-    if not all(rows.isEmpty() for rows in _differences(events, mirror)):
+    if not all(rows.isEmpty() for rows in _differences(events, mirror, whole)):
         raise MirrorError(f"the mirror {mirror} still differs from the published changes")
     return wrong_events.select(F.lit("event").alias("kind"), F.col("event_id").alias("item_id"), "reason", "seq").unionByName(
         wrong_documents.select(F.lit("document").alias("kind"), F.col("listing_id").cast("string").alias("item_id"),
