@@ -1,12 +1,13 @@
 """License statements in texts: fixed phrases, and notices found by a set-similarity join.
 
-A notice matches a line of text when the line holds at least 80 % of the
-notice's different words.  The join of lines and notices orders a notice's
-words from the rarest in the corpus to the commonest.  A matching line must
-hold one of the first few (prefix filter), must be long enough (length filter),
-and must still be able to reach the threshold after the rare words it lacks
-(positional filter); only then are the sets intersected.  The notices are a
-short fixed list, so the join runs where the lines are read.
+A notice matches a text when some passage, a few times as long as the notice,
+holds at least 80 % of the notice's different words.  Passages run over line
+breaks, since notices are usually wrapped.  The join of passages and notices
+orders a notice's words from the rarest in the corpus to the commonest.  A
+matching passage must hold one of the first few (prefix filter), must be long
+enough (length filter), and must still be able to reach the threshold after the
+rare words it lacks (positional filter); only then are the sets intersected.
+The notices are a short fixed list, so the join runs where the texts are read.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from .words import WORD_BREAK, ascii_lower
 
 CONTAINMENT = 0.8
+# Length of a passage in lengths of the notice: links and comment marks put other words between its own.
+SPREAD = 3
 
 # Phrases that name a license, by label.
 PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
@@ -49,10 +52,11 @@ def _strings(values: list[str]) -> Column:
 
 @dataclass(frozen=True)
 class Notice:
-    """Different words of a notice, the rarest first, and how many of them a match needs."""
+    """Different words of a notice, the rarest first, how many of them a match needs, and how long a passage is."""
 
     label: str
     words: tuple[str, ...]
+    passage: int
 
     @property
     def needed(self) -> int:
@@ -60,25 +64,39 @@ class Notice:
 
     @property
     def prefix(self) -> list[str]:
-        """The rarest words: a line without any of them lacks too many."""
+        """The rarest words: a passage without any of them lacks too many."""
         return list(self.words[:len(self.words) - self.needed + 1])
 
-    def containment(self, line: Column) -> Column:
-        """Share of the notice's words in a line (array of different words), or 0 where a filter rules it out."""
-        first = reduce(lambda rest, i: F.when(F.array_contains(line, self.words[i]), F.lit(i)).otherwise(rest),
+    def containment(self, held: Column) -> Column:
+        """Share of the notice's words among some words, or 0 where a filter rules a match out."""
+        first = reduce(lambda rest, i: F.when(F.array_contains(held, self.words[i]), F.lit(i)).otherwise(rest),
                        reversed(range(len(self.prefix))), F.lit(len(self.words)))
-        share = F.size(F.array_intersect(line, _strings(list(self.words)))) / len(self.words)
-        possible = (F.size(line) >= self.needed) & (len(self.words) - first >= self.needed)
+        share = F.size(F.array_intersect(held, _strings(list(self.words)))) / len(self.words)
+        possible = (F.size(held) >= self.needed) & (len(self.words) - first >= self.needed)
         return F.when(possible, F.when(share >= CONTAINMENT - 1e-9, share)).otherwise(F.lit(0.0))
 
+    def best_passage(self, text: Column) -> Column:
+        """The highest containment in any passage of a text (array of words), or null.
+
+        Blocks of two passages overlap by one, so every passage lies whole in
+        a block; only blocks that match are searched passage by passage.
+        """
+        starts = F.sequence(F.lit(1), F.greatest(F.size(text), F.lit(1)), F.lit(self.passage))
+        blocks = F.filter(F.transform(starts, lambda i: F.slice(text, i, 2 * self.passage)),
+                          lambda block: self.containment(block) > 0)
+        return F.array_max(F.transform(blocks, lambda block: F.array_max(F.transform(
+            F.sequence(F.lit(1), F.lit(self.passage)),
+            lambda i: self.containment(F.slice(block, i, self.passage))))))
+
 
 def order_notices(docs: DataFrame, notices: dict[str, str] = NOTICES) -> list[Notice]:
     """The notices with their words ordered by the number of documents that hold each."""
-    folded = {label: list(dict.fromkeys(w for w in _fold(text))) for label, text in notices.items()}
+    folded = {label: _fold(text) for label, text in notices.items()}
     vocabulary = sorted({w for ws in folded.values() for w in ws})
     counted = docs.select(F.explode(F.array_intersect(words(F.col("text")), _strings(vocabulary))).alias("word"))
     times = {r["word"]: r["count"] for r in counted.groupBy("word").count().collect()}
-    return [Notice(label, tuple(sorted(ws, key=lambda w: (times.get(w, 0), w)))) for label, ws in folded.items()]
+    return [Notice(label, tuple(sorted(set(ws), key=lambda w: (times.get(w, 0), w))), SPREAD * len(ws))
+            for label, ws in folded.items()]
 
 
 def _fold(text: str) -> list[str]:
@@ -106,25 +124,23 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataFra
 
     places is an array of start (word position) and label, one for each place where the words
     of a phrase stand in a row; notices an array of label and score for each notice
-    that some line matches, with its best score.  A null or empty text has
+    that some passage matches, with its best score.  A null or empty text has
     neither.  Columns named like the results are replaced.
     """
     ordered = order_notices(docs, notices)
-    rare = sorted({w for n in ordered for w in n.prefix})
+    vocabulary = sorted({w for n in ordered for w in n.words})
     docs = docs.withColumn("_words", words(F.col("text")))
+    # A text that lacks too many of a notice's words as a whole has no passage to search for.
+    docs = docs.withColumn("_held", F.array_intersect("_words", _strings(vocabulary)))
 
     places = F.concat(*[_phrase_places(F.col("_words"), label, phrase) for label, phrase in PHRASES.items()])
-    lines = F.transform(F.split("text", "\n"), lambda line: F.array_distinct(words(line)))
-    lines = F.filter(lines, lambda line: F.arrays_overlap(line, _strings(rare)))
-    docs = docs.withColumn("_lines", F.when(F.arrays_overlap("_words", _strings(rare)), lines))
     best = F.array(*[
-        F.struct(F.lit(n.label).alias("label"),
-                 F.coalesce(F.array_max(F.transform("_lines", n.containment)), F.lit(0.0)).alias("score"))
+        F.struct(F.lit(n.label).alias("label"), F.coalesce(
+            F.when(n.containment(F.col("_held")) > 0, n.best_passage(F.col("_words"))), F.lit(0.0)).alias("score"))
         for n in ordered])
     return (
         docs.withColumn("n_words", F.size("_words").cast("long"))
         .withColumn("places", F.array_sort(places))
-        .withColumn("notices", F.filter(F.when(F.size("_lines") > 0, best), lambda n: n["score"] > 0))
-        .withColumn("notices", F.coalesce("notices", F.array().cast("array<struct<label:string,score:double>>")))
-        .drop("_words", "_lines")
+        .withColumn("notices", F.filter(best, lambda n: n["score"] > 0))
+        .drop("_words", "_held")
     )
