@@ -25,8 +25,10 @@ ASSIGNED_LENGTH = 6
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
-# Candidates for decoding.  Base64 may run over lines, as in PEM blocks.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}+(?:\r?\n[A-Za-z0-9+/]++)*+={0,2}")
+# Candidates for decoding.  In base64 every key starts with M, or b for OpenSSH, also right after an escaped line break.
+_KEY_START = re.compile(r"[Mb](?:(?<![A-Za-z0-9+/].)|(?<=\\[nrt].))[A-Za-z0-9+/]{39,}+")
+# A key may run over lines, as in PEM blocks: indented ones as in YAML, or with escaped breaks as in JSON.
+_KEY_LINE = re.compile(r"(?:(?:[ \t]*+(?:\r?\n|\\+[nr]))++[ \t]*+)?([A-Za-z0-9+/]++)")
 _HEX_ANY_CASE = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{64,}+")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]++)\.([A-Za-z0-9_-]++)\.([A-Za-z0-9_-]*+)")
 
@@ -57,6 +59,22 @@ def asn1_values(data: bytes) -> list[tuple[int, bytes]] | None:
     return values
 
 
+def key_size(data: bytes) -> int:
+    """Bytes that the key at the start of ``data`` takes by its own lengths, as far as they can be read; 0 without a key."""
+    if data.startswith(_OPENSSH):
+        at = len(_OPENSSH)
+        for _ in range(3):  # cipher, key derivation and its options
+            at += 4 + int.from_bytes(data[at:at + 4], "big")
+        keys, at = int.from_bytes(data[at:at + 4], "big"), at + 4
+        while keys >= 0 and at + 4 <= len(data):  # the public keys, then the private ones together
+            keys, at = keys - 1, at + 4 + int.from_bytes(data[at:at + 4], "big")
+        return at if keys < 0 else at + 4
+    n = data[1] & 0x7F if len(data) > 1 and data[1] & 0x80 else 0
+    if data[:1] != bytes([_SEQUENCE]) or data[2 + n:4 + n] != bytes([_INTEGER, 1]):
+        return 0
+    return 2 + n + (int.from_bytes(data[2:2 + n], "big") if n else data[1])
+
+
 def is_private_key(data: bytes) -> bool:
     """Whether bytes are an RSA, EC or wrapped private key, or an OpenSSH key."""
     if data.startswith(_OPENSSH):
@@ -90,19 +108,46 @@ def _decoded(text: str, as_hex: bool) -> bytes:
     try:
         if as_hex:
             return bytes.fromhex(text[:len(text) // 2 * 2])
-        packed = re.sub(r"[\r\n=]", "", text)
-        return base64.b64decode(packed + "=" * (-len(packed) % 4))
+        return base64.b64decode(text + "=" * (-len(text) % 4))
     except (ValueError, binascii.Error):
         return b""
 
 
+def _key_end(text: str, start: int) -> int | None:
+    """Where the base64 private key that starts here ends, or None if there is none.
+
+    The key takes as many lines as its own lengths ask for, and has to fill them.
+    """
+    packed, end, size = "", start, 1
+    while line := _KEY_LINE.match(text, end):
+        packed, end = packed + line[1], line.end()
+        if len(packed) * 3 // 4 >= size:
+            # A last single character holds no whole byte.
+            size = key_size(_decoded(packed[:len(packed) - (len(packed) % 4 == 1)], False))
+            if len(packed) * 3 // 4 >= size:
+                break
+    if not size or not is_private_key(_decoded(packed, False)):
+        return None
+    return end + len(text[end:end + 2]) - len(text[end:end + 2].lstrip("="))
+
+
+def _encoded_keys(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of the private keys in base64."""
+    at = 0
+    while found := _KEY_START.search(text, at):
+        end = _key_end(text, found.start())
+        if end is not None:
+            yield found.start(), end
+        at = end or found.end()
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret in a text, by start, then in the order of ``KINDS``."""
     found = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= ASSIGNED_LENGTH]
     if "AKIA" in text:
         found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    found += [("private_key", *m.span()) for m in _BASE64.finditer(text) if is_private_key(_decoded(m[0], False))]
+    found += [("private_key", *span) for span in _encoded_keys(text)]
     found += [("private_key", *m.span()) for m in _HEX_ANY_CASE.finditer(text) if is_private_key(_decoded(m[0], True))]
     if "eyJ" in text:
         found += [("signed_token", *m.span()) for m in _SIGNED.finditer(text) if is_signed_token(m[1])]
