@@ -14,13 +14,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .words import words_of
 
-# Labelled texts that the weights are learned from.
-TRAINING_TEXTS = 2_000
+# Labelled texts that the weights are learned from, shared out evenly, and how many each language may give at least.
+TRAINING_TEXTS, LANGUAGE_TEXTS = 2_000, 20
 BUCKETS = 2**17
 WEIGHT_STEPS, TRANSITION_STEPS = 40, 15
 # The chain starts anew after this many words, so pieces of all texts are worked through side by side.
@@ -153,15 +153,24 @@ def fit(texts: list[bytes], languages: list[str]) -> LanguageModel:
 
 
 def learn_languages(labelled: DataFrame) -> LanguageModel:
-    """A model from at most ``TRAINING_TEXTS`` texts with a language (columns doc_id, text, lang), chosen by a hash."""
+    """A model of every language that some text has (columns doc_id, text, lang).
+
+    Each language gives the same number of texts, chosen by a hash, or all it has.
+    """
     labelled = labelled.where("doc_id is not null and lang is not null and text is not null")
-    # Ids are chosen first, so that no task hands on more than ids.
-    chosen = labelled.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS)
-    rows = (labelled.join(F.broadcast(chosen), "doc_id").select(F.col("text").cast("binary"), "lang")
-            .limit(TRAINING_TEXTS).collect())
-    if not rows:
+    counts = labelled.groupBy("lang").agg(F.countDistinct("doc_id").alias("texts")).collect()
+    if not counts:
         raise ValueError("there are no texts with a language to learn from")
-    return fit([bytes(r[0]) for r in rows], [r[1] for r in rows])
+    each = max(LANGUAGE_TEXTS, TRAINING_TEXTS // len(counts))
+    # Of a common language only the ids with the lowest hashes, about twice as many as needed, are put in order.
+    share = F.create_map(*[F.lit(v) for r in counts for v in (r.lang, min(1.0, 2 * each / r.texts))])
+    order = F.xxhash64("doc_id")
+    ids = labelled.select("doc_id", "lang").where(order / 2.0**64 + 0.5 <= share[F.col("lang")]).distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(order, "doc_id"))
+    chosen = ids.withColumn("_place", place).where(F.col("_place") <= each).drop("_place")
+    rows = (labelled.join(F.broadcast(chosen), ["doc_id", "lang"]).groupBy("doc_id", "lang")
+            .agg(F.min("text").cast("binary").alias("text")).orderBy("doc_id", "lang").collect())
+    return fit([bytes(r.text) for r in rows], [r.lang for r in rows])
 
 
 def _has_letter(text: bytes) -> bool:
