@@ -1,10 +1,10 @@
-"""Global ranks over a unique key without a single-partition window.
+"""Ranks over any number of rows without a window that gathers them in one task.
 
-``Window.orderBy`` without ``partitionBy`` moves every row into one task.
-Instead the rows are range-partitioned on the key (Spark samples the key to
-pick balanced boundaries), numbered within each range, and shifted by the
-number of rows in the ranges before it.  Only the per-range counts, one row
-per partition, are ranked globally.
+``Window.orderBy`` without ``partitionBy``, or with a key that many rows share,
+moves all these rows into one task.  Instead the rows are range-partitioned on
+the order (Spark samples it to pick balanced boundaries) and sorted within each
+range.  A row's place in its range then comes from the row itself, and only the
+row counts of the ranges, one row per range and group, are added up.
 """
 
 from __future__ import annotations
@@ -14,19 +14,42 @@ from pyspark.sql import functions as F
 
 from ..session import checkpointed
 
+# monotonically_increasing_id() keeps the partition above these bits and the row's place in it below.
+_PLACE_BITS = 33
+
+
+def _placed(df: DataFrame, keys: list[str], partitions: int | None) -> DataFrame:
+    """``df`` sorted over all partitions, with _part and _place; stored once, so every use sees the same ranges."""
+    n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    return checkpointed(ranged.withColumn("_id", F.monotonically_increasing_id())).withColumn(
+        "_part", F.shiftright("_id", _PLACE_BITS)).withColumn("_place", F.col("_id") % (1 << _PLACE_BITS)).drop("_id")
+
+
 def global_rank(df: DataFrame, key: str, out: str = "rank", partitions: int | None = None) -> DataFrame:
     """Add ``out`` = 1-based rank of ``key`` in ascending (binary) order; ``key`` must be unique."""
-    n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
-    ranged = df.repartitionByRange(n, F.col(key).asc()).withColumn("_part", F.spark_partition_id())
-    # The range split is materialised once so both uses below see the same ranges.
-    ranged = checkpointed(ranged)
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    within = ranged.withColumn("_r", F.row_number().over(Window.partitionBy("_part").orderBy(F.col(key).asc())))
-    return within.join(offsets, "_part").withColumn(out, (F.col("_offset") + F.col("_r")).cast("bigint")) \
-        .drop("_part", "_r", "_offset")
+    placed = _placed(df, [key], partitions)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # One row per range.
+    return placed.join(F.broadcast(offsets), "_part").withColumn(
+        out, (F.col("_offset") + F.col("_place") + 1).cast("bigint")).drop("_part", "_place", "_offset")
+
+
+def rank_in_groups(df: DataFrame, group: str, order: list[str], rank: str = "rank", size: str = "size",
+                   partitions: int | None = None) -> DataFrame:
+    """Add ``rank``, from 0 in ascending order within equal values of ``group``, and ``size``, the group's rows.
+
+    Null is a group of its own, and nulls come first in the order.  A group may
+    hold any share of the rows; equal rows are ranked in any order.
+    """
+    placed = _placed(df, [group, *order], partitions)
+    same = Window.partitionBy(group)
+    runs = placed.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first")).select(
+        F.col(group).alias("_group"), F.col("_part").alias("_run"),
+        (F.sum("_n").over(same.orderBy("_part")) - F.col("_n") - F.col("_first")).alias("_offset"),
+        F.sum("_n").over(same).alias("_size"))
+    found = placed.join(runs, (F.col("_part") == F.col("_run")) & F.col(group).eqNullSafe(F.col("_group")))
+    return found.withColumn(rank, F.col("_offset") + F.col("_place")).withColumn(size, F.col("_size")).drop(
+        "_part", "_place", "_group", "_run", "_offset", "_size")
