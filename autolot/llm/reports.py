@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from ..session import checkpointed, fresh_dir
 from . import (
-    bpe, chat, contamination, exact_dedup, languages, licenses, near_duplicates, secrets, toxicity, warc,
+    bpe, chat, contamination, exact_dedup, languages, licenses, merkle, near_duplicates, secrets, toxicity, warc,
 )
 
+from .words import ascii_lower
+
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
@@ -156,3 +158,25 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         F.col("metadata")["page-id"].cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("metadata")["same-content-as"].cast("long").alias("refers_to"), "target_uri",
     )
+
+
+def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """A Merkle manifest of all documents, grouped by source, tried on texts of which a fifth lost their capitals.
+
+    One row per document: its digest, those of its source and of the dataset, a digest of its proof,
+    and whether the text as it is now still leads to the dataset's root.
+    """
+    def digest(text: Column) -> Column:
+        return merkle.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    manifest = merkle.build_manifest(
+        read(spark, root, "documents").select(
+            "doc_id", "source", digest(F.col("text")).alias("leaf"),
+            F.when(altered, digest(ascii_lower(F.col("text")))).alias("altered_leaf")),
+        group="source", order="doc_id", digest="leaf")
+    return manifest.proofs.select(
+        "doc_id", "leaf", "subroot", F.lit(manifest.root).alias("root"),
+        merkle.proof_digest(F.col("path")).alias("proof_sha256"),
+        merkle.folded_root(F.coalesce("altered_leaf", "leaf"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
