@@ -6,6 +6,7 @@ so two runs, or a run and a reference, compare quickly.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ..session import checkpointed, fresh_dir
 from . import (
-    bpe, chat, contamination, exact_dedup, languages, licenses, merkle, near_duplicates, secrets, toxicity, warc,
+    bpe, chat, contamination, exact_dedup, languages, licenses, merkle, near_duplicates, secrets, toxicity,
+    vector_codes, warc,
 )
 
 from .words import ascii_lower
@@ -180,3 +182,13 @@ def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
         merkle.proof_digest(F.col("path")).alias("proof_sha256"),
         merkle.folded_root(F.coalesce("altered_leaf", "leaf"), F.col("path")).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def coded_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Codes of all embeddings, the error of each code, and the total error of the vectors with the same label."""
+    found = vector_codes.learn_codes(
+        read(spark, root, "embeddings").select("vec_id", "label", "embedding"), "embedding", "vec_id")
+    components = hashlib.sha256(",".join(map(str, found.codebooks.ravel().tolist())).encode()).hexdigest()
+    totals = found.rows.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return found.rows.join(totals, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(components).alias("codebooks_sha256"))
