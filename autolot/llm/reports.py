@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from ..session import checkpointed, fresh_dir
 from . import (
-    bpe, chat, contamination, exact_dedup, languages, licenses, merkle, near_duplicates, secrets, toxicity,
-    vector_codes, warc,
+    bpe, chat, contamination, exact_dedup, languages, licenses, merkle, near_duplicates, secrets,
+    token_files, toxicity, vector_codes, warc,
 )
 
 from .words import ascii_lower
@@ -192,3 +192,15 @@ def coded_vectors(spark: SparkSession, root: str) -> DataFrame:
     totals = found.rows.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
     return found.rows.join(totals, F.col("label").eqNullSafe(F.col("_label"))).select(
         "vec_id", "code", "error", "label_error", F.lit(components).alias("codebooks_sha256"))
+
+
+def stored_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the token ids of all documents into compressed files, read them back, and return where each document lies.
+
+    The tokenizer file is ``word_bpe_49k.json`` in ``tokenizer_dir``, by default in TOKENIZER_DIR.
+    """
+    path = fresh_dir(spark, "token-files")
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_token_files(read(spark, root, "documents"), tokenizer, path, end_id=2)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", token_files.id_count(F.col("ids")).alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
