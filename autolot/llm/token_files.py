@@ -34,7 +34,7 @@ MIN_PAIRS = 6
 MIN_SAVED = 0.01
 _BUCKET_BITS = 17
 # Pieces of text that a worker remembers, and the longest of them.
-MEMO_PIECES = 400_000
+MEMO_PIECES = 350_000
 MEMO_CHARS = 40
 
 ID = np.dtype("<u4")
@@ -121,7 +121,9 @@ def expand(grammar: Grammar, start: int = 0, end: int | None = None) -> np.ndarr
 
 
 class PieceIds(dict):
-    """Ids of texts without spaces or line ends, remembered while a worker lives; forgets them all when it is full.
+    """Ids of texts without spaces or line ends, remembered while a worker lives.
+
+    When it is full, the texts met since it was last full stay, until it is full again.
 
     The tokenizer drops white space and never joins what it separates, so the ids of a text are those of
     its pieces.  Pieces in Latin letters are cut into words here, as the tokenizer does, and only these are
@@ -130,6 +132,7 @@ class PieceIds(dict):
 
     def __init__(self, definition: str):
         super().__init__()
+        self.earlier: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -143,19 +146,22 @@ class PieceIds(dict):
         return array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        if piece.isalpha() and piece.isascii() and piece.islower():
-            found = self._word(piece)
-        elif LATIN.fullmatch(piece) and not self.special(piece):
-            words = WORD.findall(piece.lower())
-            found = self._word(piece) if words == [piece] else b"".join(map(self.__getitem__, words))
-        else:
-            found = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        found = self.earlier.get(piece) or self._encode(piece)
         if len(piece) <= MEMO_CHARS:
             if len(self) >= MEMO_PIECES:
+                self.earlier = dict(self)
                 self.clear()
             self[piece] = found
         return found
 
+    def _encode(self, piece: str) -> bytes:
+        if piece.isalpha() and piece.isascii() and piece.islower():
+            return self._word(piece)
+        if LATIN.fullmatch(piece) and not self.special(piece):
+            words = WORD.findall(piece.lower())
+            return self._word(piece) if words == [piece] else b"".join(map(self.__getitem__, words))
+        return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+
     def of(self, text: str | None) -> bytes:
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) if text else b""
 
@@ -218,18 +224,29 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
         .write.option("compression", "zstd").parquet(path)
 
 
-def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _is_whole(piece: dict) -> bool:
+    return piece["last"] and not piece["skipped"]
+
+
+def _read_pieces(batches: Iterator[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordBatch]:
+    """The whole documents of each shard, or else the pieces of those that other shards hold a part of."""
     for batch in batches:
         for shard in batch.to_pylist():
+            ends = np.cumsum([0, *(p["n"] for p in shard["pieces"])]).tolist()
+            wanted = [(p, a, b) for p, a, b in zip(shard["pieces"], ends, ends[1:]) if _is_whole(p) == whole]
+            if not wanted:
+                continue
             rules, lengths, symbols = (np.frombuffer(shard[c], ID) for c in ("rules", "lengths", "symbols"))
-            ids = expand(Grammar(shard["first_rule"], rules.reshape(-1, 2), lengths, symbols)).tobytes()
-            sizes = [p["n"] for p in shard["pieces"]]
-            ends = np.cumsum([0, *sizes])
-            pieces = pa.array(shard["pieces"], _PIECE)
+            grammar = Grammar(shard["first_rule"], rules.reshape(-1, 2), lengths, symbols)
+            if whole:
+                first = wanted[0][1]
+                ids = expand(grammar, first, wanted[-1][2]).tobytes()
+                found = [ids[4 * (a - first):4 * (b - first)] for _, a, b in wanted]
+            else:
+                found = [expand(grammar, a, b).tobytes() for _, a, b in wanted]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([shard["part"]] * len(sizes), pa.int32()), pieces,
-                 pa.array(shard["start"] + ends[:-1], pa.int64()),
-                 pa.array([ids[4 * a:4 * b] for a, b in zip(ends, ends[1:])], pa.binary())],
+                [pa.array([shard["part"]] * len(wanted), pa.int32()), pa.array([p for p, _, _ in wanted], _PIECE),
+                 pa.array([shard["start"] + a for _, a, _ in wanted], pa.int64()), pa.array(found, pa.binary())],
                 ["part", "piece", "start", "ids"])
 
 
@@ -244,15 +261,18 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     # One row for each task that wrote the files.
     offsets = shards.groupBy("part").agg(F.sum("n_ids").alias("n")).select(
         "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    pieces = shards.mapInArrow(
-        _documents, "part int, piece struct<doc: bigint, doc_id: bigint, skipped: bigint, n: bigint, last: boolean>, "
-                    "start bigint, ids binary")
-    whole = F.col("piece.last") & (F.col("piece.skipped") == 0)
+
+    def pieces(whole: bool) -> DataFrame:
+        return shards.mapInArrow(
+            lambda batches: _read_pieces(batches, whole),
+            "part int, piece struct<doc: bigint, doc_id: bigint, skipped: bigint, n: bigint, last: boolean>, "
+            "start bigint, ids binary")
+
     parts = F.array_sort(F.collect_list(F.struct("piece.skipped", "start", "ids")))
-    joined = pieces.where(~whole).groupBy("part", "piece.doc", "piece.doc_id").agg(parts.alias("p")).select(
+    joined = pieces(whole=False).groupBy("part", "piece.doc", "piece.doc_id").agg(parts.alias("p")).select(
         "part", "doc_id", F.col("p")[0]["start"].alias("start"),
         F.aggregate("p", F.lit(b""), lambda ids, p: F.concat(ids, p["ids"])).alias("ids"))
-    return pieces.where(whole).select("part", "piece.doc_id", "start", "ids").unionByName(joined).join(
+    return pieces(whole=True).select("part", "piece.doc_id", "start", "ids").unionByName(joined).join(
         F.broadcast(offsets), "part").select("doc_id", (F.col("offset") + F.col("start")).alias("start"), "ids")
 
 
