@@ -73,7 +73,8 @@ def compress(ids: np.ndarray) -> Grammar:
         owned = owner[bucket] == pair
         count = np.bincount(bucket[owned], minlength=len(owner))
         # Different for different pairs, and zero for those that are rare or own no bucket.
-        weight = np.where(count >= MIN_PAIRS, count << _BUCKET_BITS | np.arange(len(owner)), 0)[bucket]
+        level = np.minimum(count, (1 << 31 - _BUCKET_BITS) - 1) << _BUCKET_BITS | np.arange(len(owner))
+        weight = np.where(count >= MIN_PAIRS, level, 0).astype(np.int32)[bucket]
         weight *= owned
         chosen = weight > 0
         chosen[:-1] &= weight[:-1] >= weight[1:]
@@ -113,11 +114,20 @@ def expand(grammar: Grammar, start: int = 0, end: int | None = None) -> np.ndarr
         low, high = np.searchsorted(ends, start, "right"), np.searchsorted(ends, end, "left") + 1
         skipped = int(ends[low - 1]) if low else 0
         return expand(Grammar(first, rules, lengths, symbols[low:high]))[start - skipped:end - skipped]
-    while (nested := symbols >= first).any():
-        both = np.stack([symbols, np.zeros_like(symbols)], axis=1)
-        both[nested] = rules[symbols[nested] - first]
-        symbols = both[np.stack([np.ones_like(nested), nested], axis=1)]
-    return symbols.astype(ID)
+    # Each rule once, and then every symbol as a run of them, or as itself.
+    spelled = np.arange(first, first + len(rules), dtype=np.uint32)
+    while (nested := spelled >= first).any():
+        both = np.stack([spelled, np.zeros_like(spelled)], axis=1)
+        both[nested] = rules[spelled[nested] - first]
+        spelled = both[np.stack([np.ones_like(nested), nested], axis=1)]
+    source = np.arange(len(spelled), len(spelled) + len(symbols))
+    nested = np.flatnonzero(symbols >= first)
+    source[nested] = (np.cumsum(lengths, dtype=np.int64) - lengths)[symbols[nested] - first]
+    sizes = _lengths(symbols, first, lengths)
+    ends = np.cumsum(sizes, dtype=np.int64)
+    places = np.repeat(source - ends + sizes, sizes)
+    places += np.arange(len(places))
+    return np.concatenate([spelled, symbols])[places].astype(ID, copy=False)
 
 
 class PieceIds(dict):
