@@ -259,9 +259,9 @@ class DatasetState:
         self.folder = f"{self.root}/state"
 
     def _versions(self) -> dict[int, str]:
-        from ..streaming.feeds import _versions
+        from ..streaming.versions import versions
 
-        return _versions(self.spark, self.folder)
+        return versions(self.spark, self.folder)
 
     def current(self) -> tuple[str, str, str] | None:
         """(epoch, status, folder of the epoch's tables), or null when the dataset was never built."""
@@ -272,7 +272,7 @@ class DatasetState:
         return row.epoch, row.status, row.folder
 
     def write(self, epoch: str, status: str, folder: str) -> None:
-        from ..streaming.feeds import new_attempt
+        from ..streaming.versions import new_attempt
 
         versions = self._versions()
         nxt = max(versions) + 1 if versions else 0

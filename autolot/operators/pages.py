@@ -355,7 +355,7 @@ def card_candidates(pages: DataFrame) -> DataFrame:
     # materialised once in the shared checkpoint folder so the HTML is parsed only once.
     cards = checkpointed(
         _card_rows(parsed_html(ok_pages)).join(ok_pages.select("page_id", "crawl_id", "fetched_at"), "page_id"))
-    valid = F.col("car_id_text").rlike(r"^[0-9]+$") & F.col("car_id_text").try_cast("bigint").isNotNull() & (F.coalesce(F.trim("listing_number"), F.lit("")) != "")
+    valid = F.col("car_id_text").rlike(r"^[0-9]+$") & F.col("car_id_text").try_cast("bigint").isNotNull() & blank_to_null("listing_number").isNotNull()
     classed = cards.withColumn("_valid", F.coalesce(valid, F.lit(False))).withColumn(
         "car_id", F.when(F.col("_valid"), F.col("car_id_text").try_cast("bigint"))
     )
@@ -381,10 +381,17 @@ def collected_records(candidates: DataFrame) -> DataFrame:
     """The kept card of each car id as a typed current record."""
     return candidates.filter(F.col("class") == "kept").select(
         "car_id", "listing_number", F.trim("title").alias("title"), price_won(F.col("price_text")).alias("price_won"),
-        "mileage_km", "model_year", "status", "page_id",
+        "mileage_km", "model_year", "status", "page_id", "fetched_at",
     )
 
 
+def current_records(records: DataFrame) -> DataFrame:
+    """The record of each car id from its latest fetch (ties: highest page id), whatever order they were collected in."""
+    cols = [c for c in records.columns if c != "car_id"]
+    latest = records.groupBy("car_id").agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "page_id")).alias("r"))
+    return latest.select("car_id", "r.*")
+
+
 def ingest_accounting(candidates: DataFrame) -> DataFrame:
     """Per crawl: candidates = invalid + duplicate + valid unique."""
     return candidates.groupBy("crawl_id").agg(
@@ -395,11 +402,12 @@ def ingest_accounting(candidates: DataFrame) -> DataFrame:
     )
 
 
-def latest_by(df: DataFrame, key: str, pages: DataFrame) -> DataFrame:
-    """One row per ``key``: the row from the latest fetched page (ties: highest page id)."""
+def latest_by(df: DataFrame, key: str, pages: DataFrame, place: str) -> DataFrame:
+    """One row per ``key``: from the latest fetched page (ties: highest page id), the first by ``place`` on it."""
     timed = df.filter(F.col(key).isNotNull()).join(pages.select("page_id", "fetched_at"), "page_id")
-    cols = [c for c in timed.columns if c != key]
-    picked = timed.groupBy(key).agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "page_id")).alias("_r"))
+    cols = [c for c in timed.columns if c not in (key, place)]
+    picked = timed.groupBy(key).agg(
+        F.max_by(F.struct(*cols), F.struct("fetched_at", "page_id", -F.col(place))).alias("_r"))
     return picked.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
@@ -436,12 +444,35 @@ QUOTA_SCHEMA = "page_id bigint, crawl_id string, allowed boolean, remaining int,
 
 def quota_replay(requests: DataFrame, limit: int = 60, window_seconds: int = 60, key: str = "crawl_id",
                  ts: str = "fetched_at", id_col: str = "page_id", bucket: int = START_BUCKET) -> DataFrame:
-    """The quota replay with every key spread over all tasks.
+    """Each request labelled allowed or refused, with the requests and seconds left in its window.
+
+    The first ``limit`` requests of a window are allowed.
+    """
+    return quota_labels(quota_windows(requests, window_seconds, key, ts, id_col, bucket), limit, window_seconds)
 
-    A window opens at a key's first request and again at its first request at
-    or after the window's end; the first ``limit`` requests of a window are
-    allowed.  Each window depends on the one before, yet one key may hold a
-    large share of all requests, so the replay is computed in parallel:
+
+def quota_labels(windows: DataFrame, limit: int, window_seconds: int) -> DataFrame:
+    """The labels of requests placed by ``quota_windows``."""
+    allowed = F.col("pos") <= F.lit(int(limit))
+    end = F.col("opened") + F.lit(int(window_seconds) * 1_000_000)
+    return windows.select(
+        F.col("rid").alias("page_id"), F.col("k").alias("crawl_id"), allowed.alias("allowed"),
+        F.when(allowed, F.lit(int(limit)) - F.col("pos")).otherwise(F.lit(0)).cast("int").alias("remaining"),
+        (-F.floor((F.col("t") - end) / F.lit(1_000_000))).cast("int").alias("reset_seconds"),
+    )
+
+
+def quota_windows(requests: DataFrame, window_seconds: int = 60, key: str = "crawl_id", ts: str = "fetched_at",
+                  id_col: str = "page_id", bucket: int = START_BUCKET, carried: DataFrame | None = None) -> DataFrame:
+    """The window of each request, with every key spread over all tasks.
+
+    Returns k (key), rid (request id), t and opened (microseconds) and pos, the request's position in its
+    window from 1.  A window opens at a key's first request and again at its first request at or after the
+    window's end.  ``carried`` (k, opened, pos) are windows that earlier requests left open: they go on as
+    if their opening request stood before the others.
+
+    Each window depends on the one before, yet one key may hold a large share
+    of all requests, so the windows are computed in parallel:
 
     1. Requests get a global rank in (key, time, id) order (range-partitioned).
     2. For each request, the first request at or after its time + window is
@@ -457,7 +488,11 @@ def quota_replay(requests: DataFrame, limit: int = 60, window_seconds: int = 60,
     from .ranking import global_rank
 
     w_us = int(window_seconds) * 1_000_000
-    req = requests.select(F.col(key).alias("k"), F.col(id_col).alias("rid"), F.unix_micros(F.col(ts)).alias("t"))
+    req = requests.select(F.col(key).alias("k"), F.col(id_col).alias("rid"), F.unix_micros(F.col(ts)).alias("t"),
+                          F.lit(None).cast("bigint").alias("before"))
+    if carried is not None:  # an opening request stands for all requests of its window so far
+        req = req.unionByName(carried.select("k", F.lit(None).cast("bigint").alias("rid"), F.col("opened").alias("t"),
+                                             F.col("pos").cast("bigint").alias("before")))
     req = checkpointed(global_rank(req.withColumn("_o", F.struct("k", "t", "rid")), "_o", "r").drop("_o"))
     bounds = req.groupBy("k").agg(F.min("r").alias("first_r"), F.max("r").alias("last_r"))
 
@@ -491,12 +526,6 @@ def quota_replay(requests: DataFrame, limit: int = 60, window_seconds: int = 60,
     carried = per_bucket.select(
         "_b", F.max("_last").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
     with_start = local.join(carried, "_b").withColumn("s", F.coalesce(F.col("_local"), F.col("_carry")))
-    times = req.select(F.col("r").alias("s"), F.col("t").alias("t_s"))
-    out = with_start.join(times, "s")
-    pos = F.col("r") - F.col("s") + 1
-    allowed = pos <= F.lit(int(limit))
-    return out.select(
-        F.col("rid").alias("page_id"), F.col("k").alias("crawl_id"), allowed.alias("allowed"),
-        F.when(allowed, F.lit(int(limit)) - pos).otherwise(F.lit(0)).cast("int").alias("remaining"),
-        (-F.floor((F.col("t") - (F.col("t_s") + F.lit(w_us))) / F.lit(1_000_000))).cast("int").alias("reset_seconds"),
-    )
+    openings = req.select(F.col("r").alias("s"), F.col("t").alias("opened"), F.col("before").alias("_before"))
+    return with_start.where("before is null").join(openings, "s").select(
+        "k", "rid", "t", "opened", (F.col("r") - F.col("s") + F.coalesce("_before", F.lit(1))).alias("pos"))

@@ -76,8 +76,10 @@ def html_api_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Latest HTML card per car against the latest JSON API row per listing id."""
     t = Tables(spark, root)
     cols = ["listing_number", "status", "model_year", "mileage_km"]
-    html = pg.latest_by(pg.listing_cards(pg.parsed_html(t.pages)).select("page_id", "car_id", *cols), "car_id", t.pages)
-    api = pg.latest_by(pg.listing_page_rows(spark, t.pages).select("page_id", "id", *cols), "id", t.pages)
+    html = pg.latest_by(pg.listing_cards(pg.parsed_html(t.pages)).select("page_id", "ordinal", "car_id", *cols), "car_id", t.pages,
+                        "ordinal")
+    api = pg.latest_by(pg.listing_page_rows(spark, t.pages).select("page_id", "position", "id", *cols), "id", t.pages,
+                       "position")
     diff = quality.snapshot_diff(html.withColumnRenamed("car_id", "id"), api, "id", cols)
     return diff.select(
         F.col("a_rows").alias("html_rows"), F.col("b_rows").alias("api_rows"),
@@ -105,11 +107,11 @@ def crawl_collect(spark: SparkSession, root: str, current: str | None = None, ou
 
     Every candidate card is classed once; the per-crawl counts (candidates =
     invalid + duplicate + kept) are written next to the table, and the kept
-    records are upserted by car id into the current-record table read from
-    ``current`` (none: an empty table), written to a new folder.  Returns the
-    table as written.
+    records are merged with the current-record table read from ``current``
+    (none: an empty table) and written to a new folder.  A record remembers when
+    it was fetched, so collecting an older crawl later changes nothing that a
+    newer one said.  Returns the current records.
     """
-    from ..operators import loads
     from ..session import fresh_dir
 
     t = Tables(spark, root)
@@ -117,10 +119,10 @@ def crawl_collect(spark: SparkSession, root: str, current: str | None = None, ou
     candidates = checkpointed(pg.card_candidates(t.pages))
     pg.ingest_accounting(candidates).write.mode("errorifexists").parquet(f"{base}/counts")
     records = pg.collected_records(candidates)
-    target = spark.read.parquet(current) if current else records.limit(0)
-    merged = loads.keyed_upsert(target, records.withColumn("_page", F.col("page_id")), "car_id", ["_page"])
-    merged.write.mode("errorifexists").parquet(f"{base}/current")
-    return spark.read.parquet(f"{base}/current")
+    if current:
+        records = records.unionByName(spark.read.parquet(current))
+    pg.current_records(records).write.mode("errorifexists").parquet(f"{base}/current")
+    return spark.read.parquet(f"{base}/current").drop("fetched_at")
 
 
 def change_pages_collect(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -73,7 +73,7 @@ def _current_state_sql() -> str:
     return f"""
 WITH pub AS (
   SELECT DISTINCT c.* FROM listing_changes c JOIN generation_runs r ON c.run_id = r.id WHERE r.status = 'SUCCESS'),
-ok AS (SELECT * FROM pub WHERE json_valid(payload_json) AND json_type(payload_json) IN ('OBJECT', 'NULL')),
+ok AS (SELECT * FROM pub WHERE json_valid(payload_json) AND json_type(payload_json) = 'OBJECT' OR operation = 'DELETE'),
 win AS (SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY listing_id ORDER BY entity_version DESC, seq DESC) = 1)
 SELECT id AS listing_id, listing_number, title, price, status, mileage_km, model_year,
        NULL::BIGINT AS entity_version, updated_at

@@ -7,28 +7,21 @@ dataset epoch; a folder written under one epoch refuses to run under another.
 
 Publishing is commit-gated: a change is released only when its run's status
 is SUCCESS.  A stream-static join would consume a pending change and lose it,
-so each micro-batch splits its rows (plus the rows held back earlier) into
-published and held, writes both as one version (a batch replayed after a crash
-finds its version recorded and adds nothing), and the next batch reads the
-newest held version.  A release pass at the start and end of every run
-publishes held rows whose run has since succeeded, even when no new change
-arrived.
-
-Nothing is overwritten or deleted: each attempt at a version writes its own
-``a=<stamp>`` folder, and readers take the earliest complete attempt of each
-version, so a batch replayed after a crash adds a folder and changes nothing.
+so each micro-batch files the changes of unfinished runs apart, by run, and a
+release pass at the start and end of every run publishes those whose run has
+since succeeded, even when no new change arrived.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import loads
+from ..session import checkpointed
 from ..tables import SCHEMAS, current_runs, is_directory, read_table, read_table_stream
+from .keyed_table import KeyedTable
+from .versions import new_attempt, versions
 
 CHANGE_COLUMNS = [
     "seq", "event_id", "run_id", "listing_id", "listing_number", "entity_version", "operation", "payload_json",
@@ -51,63 +44,20 @@ def claim_epoch(spark: SparkSession, state_dir: str, epoch: str) -> None:
     spark.createDataFrame([(epoch,)], "epoch string").coalesce(1).write.mode("errorifexists").parquet(marker)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _committed(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
-
-
-def _subdirs(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    p, fs = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(p)
-                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
-
-
-def new_attempt(folder: str, version: int) -> str:
-    """A fresh folder for one attempt at writing ``version``; stamps sort by start time."""
-    return f"{folder}/v={version}/a={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-
-
-def _versions(spark: SparkSession, folder: str, parts: tuple[str, ...] = ("",)) -> dict[int, str]:
-    """Each version under ``folder`` mapped to its earliest attempt whose parts are all committed."""
-    out: dict[int, str] = {}
-    for vname in _subdirs(spark, folder, "v="):
-        vdir = f"{folder}/{vname}"
-        for aname in _subdirs(spark, vdir, "a="):
-            attempt = f"{vdir}/{aname}"
-            if all(_committed(spark, f"{attempt}/{part}" if part else attempt) for part in parts):
-                out[int(vname[2:])] = attempt
-                break
-    return dict(sorted(out.items()))
-
-
-def _changes_schema() -> str:
-    return SCHEMAS["listing_changes"]
-
-
-def _read_paths(spark: SparkSession, paths: list[str]) -> DataFrame:
-    if not paths:
-        return spark.createDataFrame([], _changes_schema())
-    return spark.read.schema(_changes_schema()).parquet(*paths)
-
-
 class CommitGatedFeed:
     """Published change rows of a change-log stream, released once their run succeeds.
 
-    Layout under ``state_dir``: ``epoch`` (marker), ``checkpoint`` (stream
-    state) and ``log/v=<n>/a=<stamp>/{published,held}``.  Batch ``b`` writes
-    version ``b * BLOCK``; release passes after it take the next free numbers.
+    Layout under ``state_dir``: ``epoch`` (marker), ``checkpoint`` (stream state), ``log/v=<n>/a=<stamp>``
+    with the rows of batch n, and ``index/v=<n>/a=<stamp>``.  A row whose run has not succeeded lies in
+    the folder ``waits_for=<run id>``.  Rows are written once and never moved: when the run succeeds, the
+    next index names that folder as released, and readers open no other one.  Batch ``b`` writes version
+    ``b * BLOCK``; release passes after it take the next free numbers.
     """
 
-    PARTS = ("published", "held")
     BLOCK = 1_000_000
+    # What an index row says of the attempt ``a`` in the log: all its rows of succeeded runs are published
+    # (batch), rows of one run still wait, or they are published from this version on (released).
+    INDEX = "kind string, v bigint, a string, run_id bigint"
 
     def __init__(self, spark: SparkSession, root: str, state_dir: str, epoch: str):
         self.spark = spark
@@ -115,42 +65,58 @@ class CommitGatedFeed:
         self.state_dir = state_dir.rstrip("/")
         self.epoch = epoch
         self.log = f"{self.state_dir}/log"
+        self.index = f"{self.state_dir}/index"
 
     def _ok_runs(self) -> DataFrame:
         runs = current_runs(read_table(self.spark, self.root, "generation_runs"))
-        return runs.filter(F.col("status") == "SUCCESS").select(F.col("id").alias("run_id"))
+        return runs.filter(F.col("status") == "SUCCESS").select(F.col("id").alias("run_id"), F.lit(True).alias("_ok"))
 
     def versions(self) -> dict[int, str]:
-        return _versions(self.spark, self.log, self.PARTS)
+        return versions(self.spark, self.index)
 
-    def _split(self, rows: DataFrame, version: int) -> None:
-        ok = self._ok_runs()
-        rows = rows.select(*CHANGE_COLUMNS)
-        attempt = new_attempt(self.log, version)
-        rows.join(ok, "run_id", "left_semi").select(*CHANGE_COLUMNS).write.mode("errorifexists") \
-            .parquet(f"{attempt}/published")
-        rows.join(ok, "run_id", "left_anti").select(*CHANGE_COLUMNS).write.mode("errorifexists") \
-            .parquet(f"{attempt}/held")
+    def _read_index(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.INDEX).parquet(*paths) if paths else self.spark.createDataFrame([], self.INDEX)
+
+    def _read_log(self, attempts: list[tuple[int, str]]) -> DataFrame:
+        paths = [f"{self.log}/v={v}/a={a}" for v, a in attempts]
+        schema = f"{SCHEMAS['listing_changes']}, v bigint, a string, waits_for bigint"
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.log).parquet(*paths)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id * self.BLOCK
-        versions = self.versions()
-        if version in versions:
+        known = self.versions()
+        if version in known:
             return  # an earlier attempt already recorded this batch
-        earlier = [path for v, path in versions.items() if v < version]
-        held = _read_paths(self.spark, [f"{earlier[-1]}/held"] if earlier else [])
-        self._split(batch.unionByName(held), version)
+        attempt = new_attempt(self.log, version)
+        name = attempt.rsplit("a=", 1)[1]
+        # The runs are read once, so that no run can succeed between two looks at them.
+        rows = batch.select(*CHANGE_COLUMNS).join(self._ok_runs(), "run_id", "left")
+        rows.withColumn("waits_for", F.when(F.col("_ok").isNull(), F.coalesce("run_id", F.lit(-1)))) \
+            .select(*CHANGE_COLUMNS, "waits_for").hint("rebalance", "waits_for") \
+            .write.mode("errorifexists").partitionBy("waits_for").parquet(attempt)
+        held = self._read_log([(version, name)]).where("waits_for is not null").select("waits_for").distinct()
+        here = [F.lit(version).alias("v"), F.lit(name).alias("a")]
+        earlier = [path for v, path in known.items() if v < version]
+        self._read_index(earlier[-1:]).where("kind = 'waiting'") \
+            .unionByName(held.select(F.lit("waiting").alias("kind"), *here, F.col("waits_for").alias("run_id"))) \
+            .unionByName(self.spark.range(1).select(F.lit("batch").alias("kind"), *here,
+                                                    F.lit(None).cast("bigint").alias("run_id"))) \
+            .coalesce(1).write.mode("errorifexists").parquet(new_attempt(self.index, version))
 
     def release(self) -> None:
         """Publish held rows whose run has succeeded since they were held."""
-        versions = self.versions()
-        if not versions:
+        known = self.versions()
+        if not known:
             return
-        last = max(versions)
-        held = _read_paths(self.spark, [f"{versions[last]}/held"])
-        if held.join(self._ok_runs(), "run_id", "left_semi").isEmpty():
+        last = max(known)
+        waiting = self._read_index([known[last]]).where("kind = 'waiting'").join(self._ok_runs(), "run_id", "left")
+        if waiting.where("_ok").isEmpty():
             return
-        self._split(held, last + 1)
+        waiting.withColumn("kind", F.when(F.col("_ok"), "released").otherwise("waiting")) \
+            .select("kind", "v", "a", "run_id").coalesce(1) \
+            .write.mode("errorifexists").parquet(new_attempt(self.index, last + 1))
 
     def run(self, max_files: int | None = None) -> None:
         """Release what can be released, then process every change file present at start."""
@@ -166,16 +132,18 @@ class CommitGatedFeed:
         query.awaitTermination()
         self.release()
 
-    def published_paths(self, after: int = -1) -> list[str]:
-        return [f"{path}/published" for v, path in self.versions().items() if v > after]
-
     def last_version(self) -> int:
-        versions = self.versions()
-        return max(versions) if versions else -1
+        return max(self.versions(), default=-1)
 
-    def output(self) -> DataFrame:
-        """Every published row released so far, one per seq."""
-        return _read_paths(self.spark, self.published_paths())
+    def output(self, after: int = -1) -> DataFrame:
+        """The rows published by versions later than ``after``, one per seq."""
+        index = self._read_index([path for v, path in self.versions().items() if v > after])
+        # One row for each micro-batch that is read.
+        batches = [(r.v, r.a) for r in index.where("kind = 'batch'").select("v", "a").distinct().collect()]
+        released = index.where("kind = 'released'").select("v", "a", F.col("run_id").alias("waits_for"))
+        earlier = [(r.v, r.a) for r in released.select("v", "a").distinct().collect()]
+        return self._read_log(batches).where("waits_for is null").select(*CHANGE_COLUMNS).unionByName(
+            self._read_log(earlier).join(released, ["v", "a", "waits_for"], "left_semi").select(*CHANGE_COLUMNS))
 
 
 def change_feed(spark: SparkSession, root: str, state_dir: str, epoch: str) -> DataFrame:
@@ -187,10 +155,12 @@ def change_feed(spark: SparkSession, root: str, state_dir: str, epoch: str) -> D
 
 STATE_COLUMNS = ["listing_id", "listing_number", "title", "price", "status", "mileage_km", "model_year",
                  "entity_version", "updated_at"]
+STATE_SCHEMA = ("listing_id bigint, listing_number string, title string, price bigint, status string, mileage_km bigint, "
+                "model_year int, entity_version bigint, updated_at timestamp, seq bigint, operation string")
 
 
 def _decoded(published: DataFrame) -> DataFrame:
-    """Published changes with parseable payloads as state rows (deletes keep only their key)."""
+    """Published changes as state rows: deletes whatever their payload is, others if it is a JSON object."""
     from ..functions.times import parse_utc_text
 
     v = F.try_parse_json("payload_json")
@@ -198,8 +168,8 @@ def _decoded(published: DataFrame) -> DataFrame:
     def g(path: str, t: str):
         return F.try_variant_get(v, path, t)
 
-    ok = F.coalesce(F.schema_of_variant(v).startswith("OBJECT") | F.is_variant_null(v), F.lit(False))
-    return published.filter(ok).select(
+    usable = F.col("operation").eqNullSafe(loads.DELETE) | F.schema_of_variant(v).startswith("OBJECT")
+    return published.where(usable).select(
         "listing_id",
         g("$.listingNumber", "string").alias("listing_number"),
         g("$.title", "string").alias("title"),
@@ -214,10 +184,7 @@ def _decoded(published: DataFrame) -> DataFrame:
 
 
 def latest_states(rows: DataFrame) -> DataFrame:
-    """The row with the highest (entity_version, seq) of each listing, deletes included.
-
-    Baseline rows have a null version and seq and lose to any change.
-    """
+    """The row with the highest (entity_version, seq) of each listing, deletes included."""
     rank = F.struct(F.coalesce("entity_version", F.lit(-1)), F.coalesce("seq", F.lit(-1)))
     rest = [c for c in STATE_COLUMNS if c != "listing_id"] + ["seq", "operation"]
     return rows.groupBy("listing_id").agg(F.max_by(F.struct(*rest), rank).alias("r")).select("listing_id", "r.*")
@@ -226,34 +193,25 @@ def latest_states(rows: DataFrame) -> DataFrame:
 def upsert_state(spark: SparkSession, root: str, state_dir: str, epoch: str) -> DataFrame:
     """Keep the current-state listing table from the baseline plus the published stream.
 
-    The feed's micro-batches record published changes once per batch; each run
-    then compacts the newest snapshot with the changes published after it into
-    ``changed/v=<n>`` (n = the newest feed version included).  Snapshots hold
-    changed listings only, and deleted ones stay in them with their version, so
-    an older change published late does not bring a listing back.  The baseline
-    is read anew each time, so listings added later appear.  A crash anywhere is
-    repaired by running again: recorded versions are reused, missing ones are
-    written.
+    Each run merges the changes published since the last one into a table of
+    changed listings, of which it reads and rewrites only the buckets that hold
+    their ids.  Deleted listings stay in it with their version, so an older
+    change published late does not bring a listing back.  The baseline is read
+    anew each time, so listings added later appear.  A crash anywhere is
+    repaired by running again.
     """
     feed = CommitGatedFeed(spark, root, state_dir, epoch)
     feed.run()
-    folder = f"{feed.state_dir}/changed"
-    snapshots = _versions(spark, folder)
+    changed = KeyedTable(spark, f"{feed.state_dir}/changed", "listing_id", STATE_SCHEMA, latest_states)
     through = feed.last_version()
-    if through not in snapshots:
-        last = max(snapshots, default=-1)
-        changes = _decoded(_read_paths(spark, feed.published_paths(after=last)))
-        if snapshots:
-            changes = changes.unionByName(spark.read.parquet(snapshots[last]))
-        latest_states(changes).write.mode("errorifexists").parquet(new_attempt(folder, through))
-        snapshots = _versions(spark, folder)
+    if through > changed.version():
+        changed.merge(_decoded(feed.output(after=changed.version())), through)
+    states = changed.rows()
     baseline = read_table(spark, root, "listings").select(
         F.col("id").alias("listing_id"), "listing_number", "title", "price", "status", "mileage_km", "model_year",
-        F.lit(None).cast("bigint").alias("entity_version"), "updated_at",
-        F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("string").alias("operation"),
-    )
-    current = latest_states(baseline.unionByName(spark.read.parquet(snapshots[through])))
-    return current.where(~F.col("operation").eqNullSafe(loads.DELETE)).select(*STATE_COLUMNS)
+        F.lit(None).cast("bigint").alias("entity_version"), "updated_at")
+    return baseline.join(states, "listing_id", "left_anti").unionByName(
+        states.where(~F.col("operation").eqNullSafe(loads.DELETE)).select(*STATE_COLUMNS))
 
 
 def dedup_events(spark: SparkSession, root: str, state_dir: str, epoch: str, max_files: int | None = None) -> DataFrame:
@@ -303,7 +261,7 @@ def running_counts(spark: SparkSession, root: str, state_dir: str, max_files: in
     base = state_dir.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch_id not in _versions(spark, f"{base}/counts"):
+        if batch_id not in versions(spark, f"{base}/counts"):
             batch.write.mode("errorifexists").parquet(new_attempt(f"{base}/counts", batch_id))
 
     query = (
@@ -311,7 +269,7 @@ def running_counts(spark: SparkSession, root: str, state_dir: str, max_files: in
         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    counted = _versions(spark, f"{base}/counts")
+    counted = versions(spark, f"{base}/counts")
     if not counted:
         return spark.createDataFrame([], "dimension string, value string, count bigint")
     return spark.read.parquet(counted[max(counted)]).select(
@@ -334,7 +292,7 @@ def slot_counts(spark: SparkSession, root: str, state_dir: str, interval_seconds
     base = state_dir.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch_id not in _versions(spark, f"{base}/slots"):
+        if batch_id not in versions(spark, f"{base}/slots"):
             batch.select(F.col("w.start").alias("slot_start"), "row_count").write.mode("errorifexists") \
                 .parquet(new_attempt(f"{base}/slots", batch_id))
 
@@ -343,10 +301,10 @@ def slot_counts(spark: SparkSession, root: str, state_dir: str, interval_seconds
         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    versions = _versions(spark, f"{base}/slots")
-    if not versions:
+    written = versions(spark, f"{base}/slots")
+    if not written:
         return spark.createDataFrame([], "slot_start timestamp, run_key string, row_count bigint")
-    slots = spark.read.parquet(versions[max(versions)])
+    slots = spark.read.parquet(written[max(written)])
     return slots.select(
         "slot_start",
         F.concat(F.lit(f"scheduled:{interval_seconds * 1000}:"), iso_millis(F.col("slot_start"))).alias("run_key"),
@@ -354,57 +312,48 @@ def slot_counts(spark: SparkSession, root: str, state_dir: str, interval_seconds
     )
 
 
-QUOTA_STATE_SCHEMA = "window_end long, used int, last long"
+QUOTA_WINDOWS = "k string, opened bigint, pos bigint, last bigint"
+
+
+def _latest_windows(windows: DataFrame) -> DataFrame:
+    """The last window of each key, the requests it has had, and the time of the last one."""
+    return windows.groupBy("k").agg(F.max(F.struct("opened", "pos")).alias("w"), F.max("last").alias("last")).select(
+        "k", "w.opened", "w.pos", "last")
 
 
 def quota_stream(spark: SparkSession, root: str, state_dir: str, limit: int = 60, window_seconds: int = 60,
                  max_files: int | None = None) -> DataFrame:
     """Label crawler fetches with the per-key fixed-window quota as they stream in.
 
-    The state per crawler is ``(window end, requests allowed, last time)``;
-    each micro-batch sorts a key's new fetches by time and page id and carries
-    the state forward.  A key's rows in one micro-batch are bounded by the
-    micro-batch size (``max_files``).  Fetches must reach the stream in time
-    order per key: a fetch older than one already labelled fails the query
-    rather than being labelled wrongly.
+    Each micro-batch is replayed by the batch job, which spreads a crawler's
+    backlog over all tasks.  Only the window that each crawler left open is
+    carried to the next one.  Fetches must reach the stream in time order per
+    key: a fetch older than one already labelled fails the query rather than
+    being labelled wrongly.
     """
-    import pandas as pd
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    from ..operators.pages import QUOTA_SCHEMA
-
-    w_us = int(window_seconds) * 1_000_000
-    cap = int(limit)
-
-    def label(key, batches, state):
-        frames = list(batches)
-        pdf = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
-        end, used, last = state.get if state.exists else (None, 0, None)
-        out = []
-        if len(pdf):
-            pdf["_t"] = pd.to_datetime(pdf["fetched_at"]).astype("datetime64[us]").astype("int64")
-            pdf = pdf.sort_values(["_t", "page_id"], kind="mergesort")
-            for pid, t in zip(pdf["page_id"], pdf["_t"]):
-                if last is not None and t < last:
-                    raise RuntimeError(f"fetches of crawler {key[0]!r} arrived out of time order")
-                last = int(t)
-                if end is None or t >= end:
-                    end, used = int(t) + w_us, 0
-                if used < cap:
-                    used += 1
-                    out.append((int(pid), key[0], True, cap - used, int(-((t - end) // 1_000_000))))
-                else:
-                    out.append((int(pid), key[0], False, 0, int(-((t - end) // 1_000_000))))
-            state.update((end, used, last))
-        yield pd.DataFrame(out, columns=["page_id", "crawl_id", "allowed", "remaining", "reset_seconds"])
+    from ..operators.pages import QUOTA_SCHEMA, quota_labels, quota_windows
 
-    fetches = read_table_stream(spark, root, "crawled_pages", max_files).select("crawl_id", "page_id", "fetched_at")
-    labelled = fetches.groupBy("crawl_id").applyInPandasWithState(
-        label, QUOTA_SCHEMA, QUOTA_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     base = state_dir.rstrip("/")
+    open_windows = KeyedTable(spark, f"{base}/windows", "k", QUOTA_WINDOWS, _latest_windows)
+
+    def replay(batch: DataFrame, batch_id: int) -> None:
+        if open_windows.version() >= batch_id:
+            return  # the windows are written last, so an earlier attempt did all of this batch
+        starts = batch.groupBy(F.col("crawl_id").alias("k")).agg(F.min(F.unix_micros("fetched_at")).alias("first"))
+        carried = checkpointed(open_windows.rows().join(starts, "k"))
+        late = carried.where("first < last").select("k").first()
+        if late:
+            raise RuntimeError(f"fetches of crawler {late.k!r} arrived out of time order")
+        windows = checkpointed(quota_windows(batch, window_seconds, carried=carried))
+        quota_labels(windows, limit, window_seconds).write.mode("errorifexists").parquet(
+            new_attempt(f"{base}/labels", batch_id))
+        open_windows.merge(_latest_windows(windows.withColumnRenamed("t", "last")), batch_id)
+
+    fetches = read_table_stream(spark, root, "crawled_pages", max_files).select("crawl_id", "page_id", "fetched_at")
     query = (
-        labelled.writeStream.format("parquet").option("path", f"{base}/labels")
-        .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start()
+        fetches.writeStream.foreachBatch(replay).option("checkpointLocation", f"{base}/checkpoint")
+        .trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return spark.read.schema(QUOTA_SCHEMA).parquet(f"{base}/labels")
+    labels = list(versions(spark, f"{base}/labels").values())
+    return spark.read.schema(QUOTA_SCHEMA).parquet(*labels) if labels else spark.createDataFrame([], QUOTA_SCHEMA)

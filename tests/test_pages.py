@@ -154,6 +154,21 @@ def test_crawl_collect_writes_counts_and_table(spark, medium):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, table.collect()))
 
 
+def test_an_older_crawl_collected_later_changes_nothing(spark, tmp_path):
+    def crawl(name, hour, cards):
+        body = "".join(f'<article class="car-card" data-car-id="{i}" data-listing-number="UC-{i}" data-status="{s}"></article>'
+                       for i, s in cards)
+        rows = [(hour, name, 1, "http://example.com/cars", "text/html", 200, T0 + dt.timedelta(hours=hour), body)]
+        spark.createDataFrame(rows, SCHEMAS["crawled_pages"]).write.parquet(f"{tmp_path}/{name}/crawled_pages.parquet")
+        return f"{tmp_path}/{name}"
+
+    newer, older = crawl("newer", 5, [(1, "SOLD"), (2, "AVAILABLE")]), crawl("older", 2, [(1, "AVAILABLE"), (3, "RESERVED")])
+    plans.crawl_collect(spark, newer, out=f"{tmp_path}/a")
+    table = plans.crawl_collect(spark, older, current=f"{tmp_path}/a/current", out=f"{tmp_path}/b")
+    assert {r.car_id: (r.status, r.page_id) for r in table.collect()} == {
+        1: ("SOLD", 5), 2: ("AVAILABLE", 5), 3: ("RESERVED", 2)}
+
+
 @pytest.mark.parametrize("folder", ["medium", "odd"])
 def test_cursor_audit_matches_sql(spark, request, folder):
     from .conftest import assert_same_as_sql

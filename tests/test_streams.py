@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from autolot.plans import streams as plans
 from autolot.streaming import feeds
+from autolot.streaming.keyed_table import KeyedTable
 from autolot.tables import SCHEMAS
 
 from .conftest import assert_same_as_sql
@@ -84,7 +87,8 @@ def test_upsert_state_applies_versions_deletes_and_bad_payloads(spark):
     _append(spark, root, "listing_changes", [
         _change(1, 1, 10, 1), _change(2, 1, 10, 3), _change(3, 1, 10, 2),
         _change(4, 1, 10, 4, payload='{"id": 10, "pri'),  # truncated payload: keeps the previous state
-        _change(5, 1, 11, 2, op="DELETE"), _change(6, 2, 12, 1),
+        _change(7, 1, 10, 5, payload="null"),  # no object either
+        _change(5, 1, 11, 2, op="DELETE", payload='{"id": 1'), _change(6, 2, 12, 1),  # a delete needs no payload
     ])
     first = {r.listing_id: r for r in feeds.upsert_state(spark, root, state, "e1").collect()}
     assert set(first) == {10}
@@ -112,6 +116,45 @@ def test_upsert_state_resumed_equals_a_fresh_run(spark):
     assert current("resumed") == current("fresh")
 
 
+def _files(folder):
+    return {os.path.relpath(os.path.join(d, f), folder) for d, _, names in os.walk(folder) for f in names
+            if f.endswith(".parquet")}
+
+
+def test_a_small_batch_rewrites_only_its_buckets(spark, tmp_path):
+    def newest(rows):
+        return rows.groupBy("k").agg(F.max("x").alias("x"))
+
+    table = KeyedTable(spark, f"{tmp_path}/t", "k", "k bigint, x bigint", newest, buckets=32)
+    assert table.rows().isEmpty() and table.version() == -1
+    table.merge(spark.range(1000).select(F.col("id").alias("k"), F.lit(1).cast("bigint").alias("x")), 0)
+    before = _files(f"{tmp_path}/t/rows")
+    batch = spark.createDataFrame([(k, 2) for k in (3, 500, 2000)] + [(4, 0)], "k bigint, x bigint")
+    table.merge(batch, 5)
+    table.merge(batch.withColumn("x", F.lit(9).cast("bigint")), 5)  # the same version again
+    written = {os.path.dirname(f) for f in _files(f"{tmp_path}/t/rows") - before}
+    assert len(written) <= 4 and table.version() == 5
+    assert dict(map(tuple, table.rows().collect())) == {**dict.fromkeys(range(1000), 1), 3: 2, 500: 2, 2000: 2}
+    table.merge(batch.limit(0), 6)
+    assert table.version() == 6 and table.rows().count() == 1001
+
+
+def test_held_rows_are_written_once_and_released_in_place(spark):
+    root, state = tempfile.mkdtemp(prefix="feed-root-"), tempfile.mkdtemp(prefix="feed-state-") + "/s"
+    _append(spark, root, "generation_runs", [_run(1, "SUCCESS"), _run(2, "RUNNING"), _run(3, "RUNNING")])
+    _append(spark, root, "listing_changes", [_change(1, 1, 10), _change(2, 2, 11), _change(3, 3, 12)])
+    feed = feeds.CommitGatedFeed(spark, root, state, "e1")
+    feed.run()
+    held = _files(feed.log)
+    _append(spark, root, "listing_changes", [_change(4, 1, 13), _change(5, 2, 14)])
+    _append(spark, root, "generation_runs", [_run(2, "SUCCESS")])
+    through = feed.last_version()
+    feed.run()
+    assert held < _files(feed.log) and not any("waits_for=2" in f or "waits_for=3" in f for f in _files(feed.log) - held)
+    assert sorted(r.seq for r in feed.output().collect()) == [1, 2, 4, 5]
+    assert sorted(r.seq for r in feed.output(after=through).collect()) == [2, 4, 5]
+
+
 def test_slot_stream_equals_batch(spark, small):
     from autolot.plans import feeds as feed_plans
 
@@ -132,6 +175,22 @@ def test_quota_stream_equals_batch(spark, small):
         assert streamed == batch and streamed
 
 
+def test_quota_windows_go_on_in_the_next_run(spark):
+    from autolot.operators import pages
+
+    root, state = tempfile.mkdtemp(prefix="quota-root-"), tempfile.mkdtemp(prefix="quota-state-") + "/s"
+    rows = [(i, "hot" if i % 3 else f"c{i % 2}", 1, "u", "text/html", 200, T + dt.timedelta(seconds=i * 0.7), "")
+            for i in range(90)]
+    for part in (rows[:31], rows[31:33], rows[33:]):
+        _append(spark, root, "crawled_pages", part)
+        streamed = sorted(map(tuple, feeds.quota_stream(spark, root, state, 4, 10).collect()))
+    whole = spark.createDataFrame(rows, SCHEMAS["crawled_pages"])
+    assert streamed == sorted(map(tuple, pages.quota_replay(whole, 4, 10).collect())) and len(streamed) == 90
+    _append(spark, root, "crawled_pages", [(99, *rows[1][1:])])
+    with pytest.raises(Exception, match="out of time order"):
+        feeds.quota_stream(spark, root, state, 4, 10)
+
+
 def _split_copy(spark, source, names, parts):
     """A table folder whose listed tables are stored as several files, the others copied as they are."""
     root = tempfile.mkdtemp(prefix="split-root-")
