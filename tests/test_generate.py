@@ -1,4 +1,4 @@
-"""Generation jobs: the 32-bit mix against plain Python, partition independence and valid keys."""
+"""Generation jobs: proportions of drawn values, independence of partitioning, and valid keys."""
 
 from __future__ import annotations
 
@@ -11,23 +11,26 @@ from autolot.plans.context import Tables
 
 def test_values_are_drawn_in_their_proportions(spark):
     given = spark.createDataFrame([("a", 1)] * 30 + [("b", 2)] * 10, "x string, y int")
-    got = spark.range(4000).select(generate.drawn(given, F.col("id"), "x", "y").alias("d")).groupBy("d").count()
+    found = generate.measure(given, {"xy": (["x", "y"], None)}, {"y": (F.col("y"), 1)})
+    assert found.quantiles["y"][0] == 1 and found.quantiles["y"][-1] == 2 and len(found.quantiles["y"]) == 51
+    got = spark.range(4000).select(found.drawn(F.col("id"), "xy").alias("d")).groupBy("d").count()
     counts = {tuple(r["d"]): r["count"] for r in got.collect()}
     assert set(counts) == {("a", 1), ("b", 2)} and 2800 < counts["a", 1] < 3200
 
 
-def test_listings_do_not_depend_on_partitioning(spark, small):
-    t = Tables(spark, small)
+def test_listings_do_not_depend_on_partitioning(spark, medium):
     from autolot.operators import masters
 
+    t = Tables(spark, medium)
     eligible = masters.eligible_areas(t.areas(), t.employees())
-    one = generate.synth_listings(spark, 1000, 300, t.models, t.brands, t.locations, eligible, t.listings)
-    spark.conf.set("spark.sql.shuffle.partitions", "3")
-    try:
-        many = generate.synth_listings(spark, 1000, 300, t.models, t.brands, t.locations, eligible, t.listings).repartition(7)
-        assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+    def rows(parts):
+        given = t.listings.repartition(parts)
+        made = generate.synth_listings(spark, 1000, 300, t.models, t.brands, t.locations, eligible, given)
+        return sorted(map(tuple, made.repartition(parts + 1).collect()))
+
+    first = rows(1)
+    assert first == rows(7) == rows(40)
 
 
 def test_listings_have_valid_keys_and_ranges(spark, small):
