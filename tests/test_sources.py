@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import csv
 import os
+import random
 import tempfile
 
 import pytest
 
+from autolot.plans import loads
 from autolot.sources import csv_text
+from autolot.tables import MASTER_COLUMNS
 
 
 def _write(text: str) -> str:
@@ -47,3 +51,57 @@ def test_repeated_header_fails_only_when_strict(spark):
         assert csv_text.read_csv_records(spark, path, ["A"]).count() == 1
     with pytest.raises(csv_text.HeaderError):
         csv_text.read_csv_records(spark, path, ["A"], strict=True)
+
+
+def test_records_over_many_splits_match_the_standard_parser(spark):
+    rnd = random.Random(2)
+    pieces = ["", "a", ",", '"', "\n", "\r\n", " ", "é", "\ufeff", "x" * 30]
+    folder, expected = tempfile.mkdtemp(prefix="csv-many-"), {}
+    for name in ("a.csv", "b.csv"):
+        rows = [["".join(rnd.choices(pieces, k=rnd.randrange(5))) for _ in range(3)] for _ in range(400)]
+        with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as f:
+            writer = csv.writer(f, quoting=rnd.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
+            writer.writerow(["A", "B", "C"])
+            writer.writerows(rows)
+            f.write("\r\n")  # a blank line is no record
+        expected[name] = rows
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "900")
+    try:
+        records = csv_text.read_csv_records(spark, folder, ["A"], strict=True)
+        found = sorted((r.row_no, r.file[-5:], r.fields) for r in csv_text.number_over_files(records).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found == [(i + 1, name, row) for i, (name, row) in enumerate((n, r) for n in expected for r in expected[n])]
+
+
+def test_every_file_needs_the_same_header(spark):
+    folder = tempfile.mkdtemp(prefix="csv-headers-")
+    for name, header in (("a.csv", "A,B"), ("b.csv", "B,A")):
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as f:
+            f.write(f"{header}\n1,2\n")
+    with pytest.raises(csv_text.HeaderError):
+        csv_text.read_csv_records(spark, folder, ["A"])
+
+
+def test_a_broken_csv_bundle_is_replaced_as_a_whole(spark):
+    def bundle(mark, **changed):
+        made = {}
+        for label, name in loads.MASTER_FILES:
+            columns = changed.get(name, MASTER_COLUMNS[name])
+            made[name] = _write(",".join(columns) + "\n" + ",".join(f" {mark} " for _ in columns) + "\n")
+        return made
+
+    good, lacking = bundle("good"), bundle("bad", area_master=["AREA_ID", "AREA_NM"])
+    missing = {**bundle("bad"), "area_parent_lookup": "/no/such/file.csv"}
+    for broken in (lacking, missing):
+        rows = loads.master_csv_load(spark, broken, fallback=good).collect()
+        assert sorted(r.file for r in rows) == ["areas", "employees", "join_ready", "parent_lookup"]
+        assert {(r.record_no, r.key, r.name) for r in rows} == {(1, "good", "good")}
+        with pytest.raises(loads.MissingMasterFile):
+            loads.master_csv_load(spark, broken, fallback=good, strict=True)
+    out = tempfile.mkdtemp(prefix="masters-") + "/out"
+    with pytest.raises(loads.InvalidBundle):
+        loads.master_csv_load(spark, good, out, strict=True)
+    assert not os.path.exists(out)
+    loads.master_csv_load(spark, good, out)
+    assert spark.read.parquet(f"{out}/failed_checks").count() > 0 and spark.read.parquet(f"{out}/areas").count() == 1
