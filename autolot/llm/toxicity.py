@@ -27,7 +27,10 @@ TRAINING_TEXTS = 20_000
 # with it, this share is toxic.
 MIN_SUPPORT, MIN_PRECISION = 0.01, 0.9
 STEM_LENGTHS = range(4, 13)
-LONGEST_WORD = 32
+# The same where words are not set apart, counted from every letter.
+UNSPACED_LENGTHS = range(2, 7)
+# Longer words, in bytes, are looked at anew each time rather than remembered.
+MEMO_BYTES = 64
 # Entries shorter than this, end mark included, must match exactly.
 FUZZY_LENGTH = 6
 # Bytes around a match that are searched for quotation.
@@ -37,7 +40,31 @@ REJECTED_FROM = 0.3
 END = "$"  # closes a whole word, so "idiot$" is a word and "idiot" a stem
 _OPEN = re.compile(rb"(?:\"|\xe2\x80[\x9c\x9e\x98]|\xc2\xab)[^\".!?\n]*$")
 _CLOSE = re.compile(rb"^[^\".!?\n]*?(?:\"|\xe2\x80[\x9c\x9d\x99]|\xc2\xbb)")
-_MENTION = re.compile(rb"\b(?:word|term|slur|insult|expression|called (?:him|her|them|me|us))\W{1,3}$")
+# What announces a quoted term, in English, German, French and Spanish.
+_MENTION = re.compile(
+    r"\b(?:word|term|slur|insult|expression|called (?:him|her|them|me|us)|wort|begriff|beleidigung|ausdruck|"
+    r"mot|terme|insulte|palabra|término|insulto)\W{1,3}$".encode())
+_WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+# Within a word as the bytes show it: letters without non-ASCII punctuation, and those of scripts that do not
+# set words apart (Thai, Lao, Burmese, Khmer, Japanese, Chinese).
+_PART = re.compile("[^\x80-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf\u2000-\u206f\u3000-\u303f\uff00-\uff0f\uff1a-\uff20]+")
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+")
+
+
+def parts(word: str) -> Iterator[tuple[int, str, bool]]:
+    """The parts of a word, each with its place and whether it belongs to a script that does not set words apart."""
+    if word.isascii():
+        yield 0, word, False
+        return
+    for part in _PART.finditer(word):
+        at = part.start()
+        for run in _UNSPACED.finditer(part[0]):
+            if part.start() + run.start() > at:
+                yield at, word[at:part.start() + run.start()], False
+            yield part.start() + run.start(), run[0], True
+            at = part.start() + run.end()
+        if at < part.end():
+            yield at, word[at:part.end()], False
 
 
 class LexiconAutomaton:
@@ -59,6 +86,7 @@ class LexiconAutomaton:
                     self.children.append({})
                 node = self.children[node][letter]
             self.entry[node] = entry
+        self.longest = max(map(len, self.entry.values()), default=0)
         self.start = self._with_skips({(0, 0)})
         self.steps: dict[tuple[frozenset, str], frozenset] = {}
 
@@ -111,44 +139,67 @@ class ToxicLexicon:
 
 
 class _Reader(dict):
-    """Matches of words, remembered while a task runs."""
+    """Matches of words, remembered while a task runs: (first byte, end, entry, distance)."""
 
     def __init__(self, entries: list[str]):
         super().__init__()
         self.automaton = LexiconAutomaton(entries)
 
-    def __missing__(self, word: bytes):
+    def __missing__(self, word: bytes) -> list[tuple[int, int, str, int]]:
         if len(self) >= MEMO_WORDS:
             self.clear()
-        found = self[word] = self.automaton.match(word.decode()) if len(word) <= LONGEST_WORD else None
+        found = list(self._find(word.decode()))
+        if len(word) <= MEMO_BYTES:
+            self[word] = found
         return found
 
+    def _find(self, word: str) -> Iterator[tuple[int, int, str, int]]:
+        done, at_byte = 0, 0
+        for at, part, unspaced in parts(word):
+            end = at + 1
+            # No entry reaches beyond its own length and one edit.
+            for i in range(at, at + len(part)) if unspaced else [at]:
+                rest = word[i:min(at + len(part), i + self.automaton.longest + 2)] if unspaced else part
+                match = self.automaton.match(rest) if i == at or i >= end else None
+                if match:
+                    end = i + len(match[0].rstrip(END)) if unspaced else at + len(part)
+                    at_byte, done = at_byte + len(word[done:i].encode()), i
+                    yield at_byte, at_byte + len(word[i:end].encode()), *match
+
     def matches(self, text: bytes) -> Counter:
         """How often each (entry, distance, quoted) occurs in a text."""
-        found = {w: self[w] for w in {*words_of(text)}}
-        found = {w: m for w, m in found.items() if m}
+        found = {w: m for w in {*words_of(text)} if (m := self[w])}
         out: Counter = Counter()
         if found:
             lowered = text.lower()
-            any_of = b"|".join(sorted(found, key=len, reverse=True))
-            for place in re.finditer(rb"(?<![0-9a-z\x80-\xff])(?:" + any_of + rb")(?![0-9a-z\x80-\xff])", lowered):
-                before = lowered[max(0, place.start() - CONTEXT):place.start()]
-                after = lowered[place.end():place.end() + CONTEXT]
-                quoted = bool(_MENTION.search(before) or _OPEN.search(before) and _CLOSE.search(after))
-                out[(*found[place[0]], quoted)] += 1
+            for place in _WORD.finditer(lowered):
+                for start, end, *match in found.get(place[0], ()):
+                    start, end = place.start() + start, place.start() + end
+                    before, after = lowered[max(0, start - CONTEXT):start], lowered[end:end + CONTEXT]
+                    quoted = bool(_MENTION.search(before) or _OPEN.search(before) and _CLOSE.search(after))
+                    out[(*match, quoted)] += 1
         return out
 
 
+def terms_of(text: bytes) -> set[str]:
+    """What a text could give to a lexicon: its words, their stems, and short runs of letters that are not set apart."""
+    terms = set()
+    for word in {w for w in words_of(text) if not w.isdigit()}:
+        for _, part, unspaced in parts(word.decode()):
+            if unspaced:
+                terms.update(part[i:i + n] for i in range(len(part)) for n in UNSPACED_LENGTHS if i + n <= len(part))
+            else:
+                whole = part + END
+                terms.add(whole)
+                terms.update(whole[:n] for n in STEM_LENGTHS if n < len(whole))
+    return terms
+
+
 def _terms(texts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in texts:
         counts = {0: Counter(), 1: Counter()}
         for text, toxic in zip(batch["text"], batch["toxic"]):
-            terms = set()
-            for word in {w for w in words_of(text) if len(w) <= LONGEST_WORD and not w.isdigit()}:
-                whole = word.decode() + END
-                terms.add(whole)
-                terms.update(whole[:n] for n in STEM_LENGTHS if n < len(whole))
-            counts[toxic].update(terms)
+            counts[toxic].update(terms_of(text))
         yield pd.DataFrame([(term, toxic, n) for toxic, found in counts.items() for term, n in found.items()],
                            columns=["term", "toxic", "n"])
 
@@ -248,9 +299,10 @@ def training_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     likeness = F.pandas_udf(lambda texts: texts.map(lambda t: minhash(shingle_set(t or b""))[:3].astype(int).tolist()),
                             "array<long>")
-    texts = texts.select("text", "toxic", likeness(F.col("text").cast("binary")).alias("likeness"))
-    for i in range(3):
-        texts = texts.withColumn("_like", F.col("likeness")[i]).dropDuplicates(["toxic", "_like"])
+    texts = texts.select("doc_id", "text", "toxic", likeness(F.col("text").cast("binary")).alias("likeness"))
+    for i in range(3):  # of alike texts the one with the lowest id counts
+        first = F.min(F.struct("doc_id", "text", "likeness")).alias("first")
+        texts = texts.groupBy("toxic", F.col("likeness")[i]).agg(first).select("toxic", "first.*")
     return texts.select("text", "toxic")
 
 
