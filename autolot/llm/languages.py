@@ -23,7 +23,8 @@ from .words import words_of
 TRAINING_TEXTS, LANGUAGE_TEXTS = 2_000, 20
 BUCKETS = 2**17
 WEIGHT_STEPS, TRANSITION_STEPS = 40, 15
-# The chain starts anew after this many words, so pieces of all texts are worked through side by side.
+# Texts are cut after this many words, so that pieces of all texts are worked through side by side; what the
+# words before and after a piece say of it is carried over.
 PIECE_WORDS = 512
 # Words worked on at once, and different words remembered by a worker.
 WORDS_PER_CALL, MEMO_WORDS = 200_000, 300_000
@@ -38,14 +39,44 @@ def features(word: bytes) -> np.ndarray:
     return np.fromiter((zlib.crc32(p) % BUCKETS for p in parts), np.int64, len(parts))
 
 
-def pieces(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where pieces of at most ``PIECE_WORDS`` words start in the joined texts, and how long they are; longest first."""
+def pieces(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where pieces of at most ``PIECE_WORDS`` words start in the joined texts, how long they are, and their number in the text."""
     ends = np.cumsum(lengths)
     starts = [np.arange(end - n, end, PIECE_WORDS) for n, end in zip(lengths, ends)]
     sizes = [np.minimum(PIECE_WORDS, end - s) for s, end in zip(starts, ends)]
-    start, size = np.concatenate(starts), np.concatenate(sizes)
-    order = np.argsort(-size, kind="stable")
-    return start[order], size[order]
+    return np.concatenate(starts), np.concatenate(sizes), np.concatenate([np.arange(len(s)) for s in starts])
+
+
+def _normal(messages: np.ndarray) -> np.ndarray:
+    return messages / messages.sum(axis=-1, keepdims=True)
+
+
+def carried_messages(weight: np.ndarray, move: np.ndarray, start: np.ndarray, size: np.ndarray,
+                     number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What reaches each piece from the words before it, and from those after it.
+
+    A piece acts on a message like one matrix, the product of those of its words.  These are made for all
+    pieces side by side; then a message passes through a text piece by piece.
+    """
+    ahead, behind = np.full((len(start), len(move)), 1 / len(move)), np.ones((len(start), len(move)))
+    longest = number.max(initial=0)
+    if not longest:
+        return ahead, behind
+    cut = np.flatnonzero((number > 0) | np.append(number[1:] > 0, False))
+    cut = cut[np.argsort(-size[cut], kind="stable")]
+    act = np.where(number[cut][:, None, None] > 0, move, 1.0) * weight[start[cut]][:, None, :]
+    for t in range(1, int(size[cut[0]])):
+        n = np.searchsorted(-size[cut], -t, side="left")
+        act[:n] = act[:n] @ move * weight[start[cut[:n]] + t][:, None, :]
+        act[:n] /= act[:n].sum(axis=(1, 2), keepdims=True)
+    through = np.empty((len(start), *move.shape))
+    through[cut] = act
+    by_number = np.split(np.argsort(number, kind="stable"), np.cumsum(np.bincount(number))[:-1])
+    for at in by_number[1:]:
+        ahead[at] = _normal((ahead[at - 1][:, None, :] @ through[at - 1])[:, 0])
+    for at in reversed(by_number[1:]):
+        behind[at - 1] = _normal((through[at] @ behind[at][:, :, None])[:, :, 0])
+    return ahead, behind
 
 
 def forward_backward(scores: np.ndarray, lengths: np.ndarray, change: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,25 +84,29 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, change: np.ndarray
 
     ``scores`` holds the log weights of all words of all texts, ``change`` those of the transitions.
     """
-    start, size = pieces(lengths)
+    start, size, number = pieces(lengths)
     weight = np.exp(scores - scores.max(axis=1, keepdims=True))
     move = np.exp(change)
+    from_before, from_after = carried_messages(weight, move, start, size, number)
     ahead, behind = weight.copy(), np.ones_like(weight)
-    longest = int(size[0]) if len(size) else 0
-    active = [start[:np.searchsorted(-size, -t, side="left")] + t for t in range(longest)]
+    inner = start[number > 0]
+    ahead[inner] *= from_before[number > 0] @ move
+    behind[start + size - 1] = from_after
+
+    order = np.argsort(-size, kind="stable")
+    start, size = start[order], size[order]
+    active = [start[:np.searchsorted(-size, -t, side="left")] + t for t in range(int(size.max(initial=0)))]
     for t, at in enumerate(active):
         if t:
             ahead[at] *= ahead[at - 1] @ move
-        ahead[at] /= ahead[at].sum(axis=1, keepdims=True)
+        ahead[at] = _normal(ahead[at])
     moves = np.zeros_like(move)
-    for at in reversed(active[1:]):
+    for at in [*reversed(active[1:]), inner]:
         later = behind[at] * weight[at]
         joint = ahead[at - 1].T[:, None, :] * move[:, :, None] * later.T[None, :, :]
         moves += (joint / joint.sum(axis=(0, 1))).sum(axis=2)
-        before = later @ move.T
-        behind[at - 1] = before / before.sum(axis=1, keepdims=True)
-    chance = ahead * behind
-    return chance / chance.sum(axis=1, keepdims=True), moves
+        behind[at - 1] = _normal(later @ move.T)
+    return _normal(ahead * behind), moves
 
 
 @dataclass
@@ -140,9 +175,8 @@ def fit(texts: list[bytes], languages: list[str]) -> LanguageModel:
 
     same = np.log(0.9) * np.eye(len(labels)) + np.log(0.1) * (1 - np.eye(len(labels)))
     chain = forward_backward(scores, lengths, same)[0].argmax(axis=1)
-    start, size = pieces(lengths)
     inner = np.ones(len(chain), bool)
-    inner[start] = False
+    inner[np.cumsum(lengths)[lengths > 0] - lengths[lengths > 0]] = False
     later = np.flatnonzero(inner)
     seen = np.bincount(chain[later - 1] * len(labels) + chain[later], minlength=len(labels) ** 2).reshape(same.shape)
     model.change = same
