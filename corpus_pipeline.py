@@ -37,11 +37,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add token_ids, n_tokens and round_trip: whether decoding the ids gives the text again."""
+    """Add token_ids, n_tokens and round_trip: whether decoding the ids gives the text again.
+
+    Columns of these names are replaced.
+    """
     tokenizer = bpe.Tokenizer(spark, reports.tokenizer_file(), docs)
     found = docs.withColumn("_found", tokenizer.round_trip(F.col("text")))
     return found.select(
-        *docs.columns, F.col("_found.ids").alias("token_ids"), F.size("_found.ids").alias("n_tokens"),
+        *[c for c in docs.columns if c not in ("token_ids", "n_tokens", "round_trip")], F.col("_found.ids").alias("token_ids"), F.size("_found.ids").alias("n_tokens"),
         (F.col("_found.decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
 
 
