@@ -21,6 +21,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
+from .ranking import global_rank
+
 PUBLISHED = "SUCCESS"
 INCOMPLETE_FAILURES = ("FAILED", "PARTIAL_FAILED")
 RUNNING = "RUNNING"
@@ -74,6 +77,37 @@ def run_event_feed(events: DataFrame, runs: DataFrame, after: int = 0, until: in
     )
 
 
+FEED_PAGES = ("page_no bigint, after_id bigint, until_id bigint, returned bigint, has_more boolean, next_after bigint, "
+              "event_ids array<bigint>")
+
+
+def run_feed_pages(events: DataFrame, runs: DataFrame, after: int = 0, until: int | None = None,
+                   limit: int = 50) -> DataFrame:
+    """The run event feed cut into its chain of cursor pages of ``limit`` events, all computed at once.
+
+    The bound ``until``, at most the highest event id, is fixed for the whole chain.  A feed without events
+    is one empty page.
+    """
+    check_range(after, until)
+    if limit < 1:
+        raise ValueError("a page holds at least one event")
+    highest = events.agg(F.coalesce(F.max("event_id"), F.lit(0))).first()[0]
+    until = highest if until is None else min(until, highest)
+    feed = run_event_feed(events.where(F.col("event_id") <= until), runs, after).select("event_id").distinct()
+    ranked = global_rank(feed, "event_id").withColumn("page_no", F.floor((F.col("rank") - 1) / limit) + 1)
+    pages = checkpointed(ranked.groupBy("page_no").agg(F.array_sort(F.collect_list("event_id")).alias("event_ids")))
+    total = pages.count()
+    if not total:
+        return events.sparkSession.createDataFrame([(1, after, until, 0, False, None, [])], FEED_PAGES)
+    last = F.element_at("event_ids", -1)
+    cursors = pages.select((F.col("page_no") + 1).alias("page_no"), last.alias("_before"))
+    more = F.col("page_no") < total
+    return pages.join(cursors, "page_no", "left").select(
+        "page_no", F.coalesce("_before", F.lit(after)).cast("bigint").alias("after_id"),
+        F.lit(until).cast("bigint").alias("until_id"), F.size("event_ids").cast("bigint").alias("returned"),
+        more.alias("has_more"), F.when(more, last).alias("next_after"), "event_ids")
+
+
 def highest_published_seq(changes: DataFrame, runs: DataFrame) -> Column:
     """Scalar: the highest published seq, 0 when there is none."""
     ok = runs.filter(F.col("status") == PUBLISHED).select(F.col("id").alias("run_id"))

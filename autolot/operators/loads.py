@@ -113,21 +113,49 @@ def first_missing_from(source: DataFrame, mirror_ids: DataFrame, order: str = "s
     return source.filter((F.col(order) >= first_gap) & F.coalesce(guard, F.lit(True)))
 
 
+# Buckets of keys that are compared by their checksums.
+CHECK_BUCKETS = 4_096
+
+
+def _unlike(source: DataFrame, mirror: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of both tables whose bucket of keys is not the same in both.
+
+    A bucket is compared by its number of rows and the sum of their 64-bit hashes, which does not
+    depend on their order, so equal tables are found equal without bringing rows together.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(CHECK_BUCKETS))
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(bucket.alias("_bucket"), F.lit(sign).alias("n"),
+                           (F.xxhash64(*source.columns).cast("decimal(20,0)") * sign).alias("hash"))
+
+    # At most CHECK_BUCKETS rows.
+    differing = checkpointed(signed(source, 1).unionByName(signed(mirror, -1)).groupBy("_bucket").agg(
+        F.sum("n").alias("n"), F.sum("hash").alias("hash")).where("n <> 0 or hash <> 0").select("_bucket"))
+    return tuple(rows.withColumn("_bucket", bucket).join(F.broadcast(differing), "_bucket", "left_semi").drop("_bucket")
+                 for rows in (source, mirror))
+
+
 def mirror_check(source: DataFrame, mirror_events: DataFrame, mirror_doc_ids: DataFrame) -> DataFrame:
-    """One row: events missing, checksum and run-key mismatches, documents missing, and ok."""
-    m = mirror_events.select("event_id", F.col("run_key").alias("_m_run_key"),
-                             F.col("source_checksum").alias("_m_checksum"), F.lit(True).alias("_in"))
-    j = source.join(m, "event_id", "left")
-    docs = source.select("listing_id").distinct().join(
-        mirror_doc_ids.select("listing_id").distinct().withColumn("_doc", F.lit(True)), "listing_id", "left")
-    counts = j.agg(
+    """One row: events missing, checksum and run-key mismatches, documents missing, and ok.
+
+    Only keys in buckets that differ between source and mirror are joined.
+    """
+    columns = ["event_id", "run_key", "source_checksum"]
+    events, held = _unlike(source.select(columns), mirror_events.select(columns), "event_id")
+    m = held.select("event_id", F.col("run_key").alias("_m_run_key"),
+                    F.col("source_checksum").alias("_m_checksum"), F.lit(True).alias("_in"))
+    counts = events.join(m, "event_id", "left").agg(
         F.count_if(F.col("_in").isNull()).cast("bigint").alias("events_missing"),
         F.count_if(F.col("_in") & ~F.col("source_checksum").eqNullSafe(F.col("_m_checksum"))).cast("bigint")
         .alias("checksum_mismatch"),
         F.count_if(F.col("_in") & ~F.col("run_key").eqNullSafe(F.col("_m_run_key"))).cast("bigint")
         .alias("run_key_mismatch"),
     )
-    missing_docs = docs.select(F.count_if(F.col("_doc").isNull()).cast("bigint")).scalar()
+    listings, documents = _unlike(source.select("listing_id").distinct(), mirror_doc_ids.select("listing_id").distinct(),
+                                  "listing_id")
+    missing_docs = listings.join(documents, "listing_id", "left_anti").select(
+        F.count(F.lit(1)).cast("bigint")).scalar()
     out = counts.select("*", missing_docs.alias("documents_missing"))
     ok: Column = (F.col("events_missing") == 0) & (F.col("checksum_mismatch") == 0) & \
         (F.col("run_key_mismatch") == 0) & (F.col("documents_missing") == 0)

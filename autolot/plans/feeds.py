@@ -20,6 +20,12 @@ def run_event_feed(spark: SparkSession, root: str, after: int = 0, until: int |
     return feeds.run_event_feed(t.run_events, t.runs, after, until)
 
 
+def run_feed_pages(spark: SparkSession, root: str, after: int = 0, until: int | None = None, limit: int = 50) -> DataFrame:
+    """The run event feed as the chain of pages that its readers follow."""
+    t = Tables(spark, root)
+    return feeds.run_feed_pages(t.run_events, t.runs, after, until, limit)
+
+
 def dataset_stats(spark: SparkSession, root: str) -> DataFrame:
     """One-row dataset summary."""
     t = Tables(spark, root)
@@ -89,6 +95,17 @@ SELECT e.event_id, e.run_id, r.run_key, e.status, r.requested_count, r.sequence_
 FROM run_events e JOIN generation_runs r ON e.run_id = r.id WHERE e.event_id > 0
 """
 
+RUN_FEED_PAGES_SQL = """
+WITH e AS (SELECT DISTINCT event_id FROM run_events WHERE event_id > 0 AND run_id IN (SELECT id FROM generation_runs)),
+n AS (SELECT event_id, (row_number() OVER (ORDER BY event_id) - 1) // 50 + 1 AS page_no FROM e),
+p AS (SELECT page_no, list(event_id ORDER BY event_id) AS event_ids, max(event_id) AS last FROM n GROUP BY page_no)
+SELECT page_no, coalesce(lag(last) OVER (ORDER BY page_no), 0)::BIGINT AS after_id,
+       (SELECT max(event_id) FROM run_events) AS until_id, len(event_ids)::BIGINT AS returned,
+       page_no < max(page_no) OVER () AS has_more,
+       CASE WHEN page_no < max(page_no) OVER () THEN last END AS next_after, event_ids
+FROM p
+"""
+
 DATASET_SUMMARY_SQL = """
 WITH c AS (SELECT c.seq, coalesce(r.status = 'SUCCESS', false) AS pub
            FROM listing_changes c LEFT JOIN generation_runs r ON c.run_id = r.id)

@@ -14,6 +14,7 @@ from .conftest import assert_same_as_sql
 CASES = [
     (plans.committed_changes, plans.PUBLISHED_CHANGES_SQL),
     (plans.run_event_feed, plans.RUN_EVENTS_WITH_RUNS_SQL),
+    (plans.run_feed_pages, plans.RUN_FEED_PAGES_SQL),
     (plans.dataset_stats, plans.DATASET_SUMMARY_SQL),
     (plans.feed_watermarks, plans.FEED_WATERMARKS_SQL),
     (plans.latest_run_state, plans.LATEST_RUN_STATE_SQL),
@@ -33,6 +34,18 @@ def test_matches_result_sql(spark, request, folder, job, sql):
     assert_same_as_sql(job(spark, root), root, sql)
 
 
+def test_run_feed_pages_within_bounds(spark, small):
+    ids = sorted({r.event_id for r in plans.run_event_feed(spark, small).collect()})
+    pages = plans.run_feed_pages(spark, small, after=ids[2], until=ids[9], limit=3).orderBy("page_no").collect()
+    assert [p.event_ids for p in pages] == [ids[3:6], ids[6:9], ids[9:10]]
+    assert [(p.after_id, p.next_after, p.has_more) for p in pages] == [
+        (ids[2], ids[5], True), (ids[5], ids[8], True), (ids[8], None, False)]
+    empty = plans.run_feed_pages(spark, small, after=ids[-1], until=ids[-1] + 5).collect()
+    assert [(p.page_no, p.returned, p.has_more, p.event_ids) for p in empty] == [(1, 0, False, [])]
+    with pytest.raises(ValueError):
+        plans.run_feed_pages(spark, small, after=5, until=4)
+
+
 def test_slot_of_last_millisecond(spark):
     df = spark.createDataFrame([(dt.datetime(2026, 8, 11, 9, 59, 59, 999000),)], "created_at timestamp")
     row = feeds.slot_batches(df, "created_at", 3600).first()

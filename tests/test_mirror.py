@@ -81,3 +81,16 @@ def test_rollup_counts_a_cycle_once_and_everything_below_it(spark):
         "r": (3, 0, 3, 3), "r1": (2, 1, 3, 3), "r2": (1, 0, 2, 2), "r3": (0, 2, 2, 2),
     }
     assert masters.area_rollup(areas.limit(0), listings).isEmpty()
+
+
+def test_an_intact_mirror_joins_no_rows(spark):
+    from pyspark.sql import functions as F
+
+    from autolot.operators import loads
+
+    source = spark.range(500).select(F.concat(F.lit("e"), "id").alias("event_id"), (F.col("id") % 90).alias("listing_id"),
+                                     F.lit("run").alias("run_key"), F.md5(F.col("id").cast("string")).alias("source_checksum"))
+    assert all(rows.isEmpty() for rows in loads._unlike(source, source.repartition(7), "event_id"))
+    assert tuple(loads.mirror_check(source, source, source).first()) == (0, 0, 0, 0, True)
+    broken = source.where("event_id <> 'e7'").withColumn("run_key", F.when(F.col("event_id") == "e9", "x").otherwise("run"))
+    assert tuple(loads.mirror_check(source, broken, source.where("listing_id <> 3")).first()) == (1, 0, 1, 1, False)
