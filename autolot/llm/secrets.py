@@ -9,10 +9,10 @@ by its JSON header.
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column
@@ -35,64 +35,83 @@ _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]++)\.([A-Za-z0-9_-]++)
 KINDS = ["assign", "access", "hex", "private_key", "signed_token"]
 
 _SEQUENCE, _INTEGER, _OCTETS, _OID = 0x30, 0x02, 0x04, 0x06
+# Names of password-based encryption, as ASN.1 object identifiers begin: PKCS #5 and PKCS #12.
+_ENCRYPTIONS = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
+# No key has more values side by side: an RSA key of several primes has ten.
+_MOST_FIELDS = 10
 _OPENSSH = b"openssh-key-v1\x00"
 
+# Reads some bytes at a place; fewer come back at the end of the data.
+Reader = Callable[[int, int], bytes]
 
-def asn1_values(data: bytes) -> list[tuple[int, bytes]] | None:
-    """The (tag, content) pairs that fill ``data`` exactly, or None."""
-    values, at = [], 0
-    while at < len(data):
-        if at + 2 > len(data):
-            return None
-        tag, length = data[at], data[at + 1]
-        at += 2
-        if length & 0x80:
-            n = length & 0x7F
-            if not 1 <= n <= 4 or at + n > len(data):
-                return None
-            length = int.from_bytes(data[at:at + n], "big")
-            at += n
-        if at + length > len(data):
+
+def asn1_value(read: Reader, at: int) -> tuple[int, int, int] | None:
+    """(tag, start, end) of the content of the value at a place, or None."""
+    head = read(at, 6)
+    if len(head) < 2:
+        return None
+    tag, length, start = head[0], head[1], at + 2
+    if length & 0x80:
+        n = length & 0x7F
+        if not 1 <= n <= 4 or len(head) < 2 + n:
             return None
-        values.append((tag, data[at:at + length]))
-        at += length
-    return values
-
-
-def key_size(data: bytes) -> int:
-    """Bytes that the key at the start of ``data`` takes by its own lengths, as far as they can be read; 0 without a key."""
-    if data.startswith(_OPENSSH):
-        at = len(_OPENSSH)
-        for _ in range(3):  # cipher, key derivation and its options
-            at += 4 + int.from_bytes(data[at:at + 4], "big")
-        keys, at = int.from_bytes(data[at:at + 4], "big"), at + 4
-        while keys >= 0 and at + 4 <= len(data):  # the public keys, then the private ones together
-            keys, at = keys - 1, at + 4 + int.from_bytes(data[at:at + 4], "big")
-        return at if keys < 0 else at + 4
-    n = data[1] & 0x7F if len(data) > 1 and data[1] & 0x80 else 0
-    if data[:1] != bytes([_SEQUENCE]) or data[2 + n:4 + n] != bytes([_INTEGER, 1]):
+        length, start = int.from_bytes(head[2:2 + n], "big"), start + n
+    return tag, start, start + length
+
+
+def asn1_fields(read: Reader, start: int, end: int) -> list[tuple[int, int, int]]:
+    """The values that fill a range exactly, or none."""
+    fields: list[tuple[int, int, int]] = []
+    while start < end:
+        value = asn1_value(read, start)
+        if value is None or value[2] > end or len(fields) == _MOST_FIELDS:
+            return []
+        fields.append(value)
+        start = value[2]
+    return fields
+
+
+def key_size(read: Reader, available: int) -> int:
+    """Bytes of the private key at the start of the data, or 0 without one.
+
+    Known are RSA, DSA and EC keys, keys wrapped with their algorithm, also encrypted ones, and OpenSSH keys.
+    Only the heads of nested values are read, so a false head costs little whatever length it claims.
+    """
+    if read(0, len(_OPENSSH)) == _OPENSSH:
+        return _openssh_size(read, available)
+    outer = asn1_value(read, 0)
+    if outer is None or outer[0] != _SEQUENCE or outer[2] > available:
         return 0
-    return 2 + n + (int.from_bytes(data[2:2 + n], "big") if n else data[1])
-
-
-def is_private_key(data: bytes) -> bool:
-    """Whether bytes are an RSA, EC or wrapped private key, or an OpenSSH key."""
-    if data.startswith(_OPENSSH):
-        at = len(_OPENSSH)
-        for _ in range(3):  # cipher, key derivation and its options
-            at += 4 + int.from_bytes(data[at:at + 4], "big")
-        return at + 4 <= len(data) and int.from_bytes(data[at:at + 4], "big") >= 1
-    outer = asn1_values(data)
-    if not outer or len(outer) != 1 or outer[0][0] != _SEQUENCE:
-        return False
-    fields = asn1_values(outer[0][1])
-    if not fields or fields[0][0] != _INTEGER or len(fields[0][1]) != 1:
-        return False
-    tags = [tag for tag, _ in fields]
-    if tags[1:3] == [_SEQUENCE, _OCTETS]:  # a key wrapped with its algorithm
-        algorithm = asn1_values(fields[1][1])
-        return bool(algorithm) and algorithm[0][0] == _OID
-    return tags == [_INTEGER] * 9 or tags[1:2] == [_OCTETS] and fields[0][1] == b"\x01"
+    fields = asn1_fields(read, outer[1], outer[2])
+    tags = [tag for tag, _, _ in fields]
+    if tags == [_SEQUENCE, _OCTETS]:
+        found = _algorithm(read, fields[0]).startswith(_ENCRYPTIONS)
+    elif tags[:1] != [_INTEGER] or fields[0][2] - fields[0][1] != 1:
+        found = False
+    elif tags[1:3] == [_SEQUENCE, _OCTETS]:
+        found = bool(_algorithm(read, fields[1]))
+    else:
+        found = tags in ([_INTEGER] * 9, [_INTEGER] * 6) or tags[1:2] == [_OCTETS] and read(fields[0][1], 1) == b"\x01"
+    return outer[2] if found else 0
+
+
+def _algorithm(read: Reader, value: tuple[int, int, int]) -> bytes:
+    """The beginning of the object identifier that names an algorithm, or nothing."""
+    fields = asn1_fields(read, value[1], value[2])
+    return read(fields[0][1], min(fields[0][2] - fields[0][1], 16)) if fields and fields[0][0] == _OID else b""
+
+
+def _openssh_size(read: Reader, available: int) -> int:
+    def after(at: int) -> int:
+        return at + 4 + int.from_bytes(read(at, 4), "big")
+
+    at = after(after(after(len(_OPENSSH))))  # cipher, key derivation and its options
+    keys, at = int.from_bytes(read(at, 4), "big"), at + 4
+    if not keys:
+        return 0
+    while keys >= 0 and at + 4 <= available:  # the public keys, then the private ones together
+        keys, at = keys - 1, after(at)
+    return at if keys < 0 and at <= available else 0
 
 
 def is_signed_token(header: str) -> bool:
@@ -104,39 +123,54 @@ def is_signed_token(header: str) -> bool:
     return isinstance(found, dict) and isinstance(found.get("alg"), str)
 
 
-def _decoded(text: str, as_hex: bool) -> bytes:
-    try:
-        if as_hex:
-            return bytes.fromhex(text[:len(text) // 2 * 2])
-        return base64.b64decode(text + "=" * (-len(text) % 4))
-    except (ValueError, binascii.Error):
-        return b""
+def _is_hex_key(text: str) -> bool:
+    data = bytes.fromhex(text[:len(text) // 2 * 2])
+    return key_size(lambda at, n: data[at:at + n], len(data)) == len(data)
 
 
-def _key_end(text: str, start: int) -> int | None:
-    """Where the base64 private key that starts here ends, or None if there is none.
+class _KeyLines:
+    """Lines of base64 that follow each other from a place in a text, joined once for all keys that may start in them."""
 
-    The key takes as many lines as its own lengths ask for, and has to fill them.
-    """
-    packed, end, size = "", start, 1
-    while line := _KEY_LINE.match(text, end):
-        packed, end = packed + line[1], line.end()
-        if len(packed) * 3 // 4 >= size:
-            # A last single character holds no whole byte.
-            size = key_size(_decoded(packed[:len(packed) - (len(packed) % 4 == 1)], False))
-            if len(packed) * 3 // 4 >= size:
-                break
-    if not size or not is_private_key(_decoded(packed, False)):
-        return None
-    return end + len(text[end:end + 2]) - len(text[end:end + 2].lstrip("="))
+    def __init__(self, text: str, start: int):
+        self.starts, self.offsets, lines, length, end = [], [], [], 0, start
+        while line := _KEY_LINE.match(text, end):
+            self.starts.append(line.start(1))
+            self.offsets.append(length)
+            lines.append(line[1])
+            length, end = length + len(line[1]), line.end()
+        self.packed, self.end = "".join(lines), end
+        self.offsets.append(length)
+
+    def key_end(self, start: int) -> int | None:
+        """Where the private key that starts at a place of the text ends, or None if there is none.
+
+        The key takes as many lines as its own lengths ask for, and has to fill them.
+        """
+        first = start - self.starts[(line := bisect_right(self.starts, start) - 1)] + self.offsets[line]
+
+        def read(at: int, n: int) -> bytes:
+            begin = first + at // 3 * 4
+            part = self.packed[begin:begin + (at % 3 + n + 2) // 3 * 4]
+            part = part[:len(part) - (len(part) % 4 == 1)]  # a last single character holds no whole byte
+            return base64.b64decode(part + "=" * (-len(part) % 4))[at % 3:at % 3 + n]
+
+        size = key_size(read, (len(self.packed) - first) * 3 // 4)
+        last = first + (size * 4 + 2) // 3
+        line = bisect_left(self.offsets, last)
+        if not size or self.offsets[line] != last:
+            return None
+        return self.starts[line - 1] + last - self.offsets[line - 1]
 
 
 def _encoded_keys(text: str) -> Iterator[tuple[int, int]]:
     """(start, end) of the private keys in base64."""
-    at = 0
+    at, lines = 0, None
     while found := _KEY_START.search(text, at):
-        end = _key_end(text, found.start())
+        if lines is None or found.start() >= lines.end:
+            lines = _KeyLines(text, found.start())
+        end = lines.key_end(found.start())
         if end is not None:
+            end += len(text[end:end + 2]) - len(text[end:end + 2].lstrip("="))
             yield found.start(), end
         at = end or found.end()
 
@@ -148,7 +182,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     found += [("private_key", *span) for span in _encoded_keys(text)]
-    found += [("private_key", *m.span()) for m in _HEX_ANY_CASE.finditer(text) if is_private_key(_decoded(m[0], True))]
+    found += [("private_key", *m.span()) for m in _HEX_ANY_CASE.finditer(text) if _is_hex_key(m[0])]
     if "eyJ" in text:
         found += [("signed_token", *m.span()) for m in _SIGNED.finditer(text) if is_signed_token(m[1])]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
