@@ -8,9 +8,10 @@ Design notes for scale:
   never shuffled for them and the hot model key causes no skew.
 * Counts aggregate listings by the fact's own key first (partial aggregation
   on the map side), then join the few aggregated rows to the dimension.
-* Pages are top-k plans (``TakeOrderedAndProject``) that keep at most
-  ``page * size`` rows per task; totals are scalar subqueries, so no cross
-  join and no driver round trip.
+* Early pages are top-k plans (``TakeOrderedAndProject``) that keep at most
+  ``page * size`` rows per task; deep pages are found by rank, so no task holds
+  the rows before them.  Totals are scalar subqueries, so no cross join and no
+  driver round trip.
 * The latest-N scope only sends ids through the global top-k and then filters
   the fact by the n-th highest id, so wide rows never meet in one task.
 """
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import literal_contains, mask_name, trim_all
+from .ranking import rank_by
 
 # The five page orders as (column, descending) pairs; ids break every tie.
 SORT_ORDERS = {
@@ -32,6 +34,8 @@ SORT_ORDERS = {
 }
 DEFAULT_PAGE_SIZE = 20
 MAX_SEARCH_TOKENS = 12
+# Pages that end within this many rows are taken by one top-k; later ones are found by rank.
+TOP_ROWS = 10_000
 
 
 def sort_columns(sort: str) -> list[Column]:
@@ -223,14 +227,49 @@ def sorted_page(df: DataFrame, sort: str = "newest", page: int = 1, size: int =
     order = sort_columns(sort)
     offset = (page - 1) * size
     total = df.select(F.count(F.lit(1))).scalar()
-    rows = df.orderBy(*order).offset(offset).limit(size) if offset else df.orderBy(*order).limit(size)
-    # At most `size` rows reach this window, all in the single partition of the top-k.
-    positioned = rows.withColumn("position", (F.row_number().over(Window.orderBy(*order)) + F.lit(offset)).cast("bigint"))
+    if offset + size <= TOP_ROWS:
+        rows = df.orderBy(*order).offset(offset).limit(size) if offset else df.orderBy(*order).limit(size)
+        # At most `size` rows reach this window, all in the single partition of the top-k.
+        position = F.row_number().over(Window.orderBy(*order)) + F.lit(offset)
+        positioned = rows.withColumn("position", position.cast("bigint"))
+    else:
+        positioned = _deep_page(df, sort, offset, size)
     return positioned.withColumn("total", total).withColumn(
         "total_pages", F.greatest(F.lit(1), F.ceil(total / F.lit(size))).cast("bigint")
     )
 
 
+def _deep_page(df: DataFrame, sort: str, offset: int, size: int) -> DataFrame:
+    """Rows ``offset + 1`` to ``offset + size`` of an order, with ``position``.
+
+    Only the sort columns are ranked, in ranges spread over all tasks.  The first
+    and last key of the page then select its rows from ``df``.
+    """
+    keys = SORT_ORDERS[sort]
+    ranked = rank_by(df.select(*[c for c, _ in keys]), sort_columns(sort), "_rank")
+    key = F.struct(*[c for c, _ in keys])
+    ends = ranked.filter((F.col("_rank") > offset) & (F.col("_rank") <= offset + size)).agg(
+        F.min_by(key, "_rank").alias("first"), F.max_by(key, "_rank").alias("last"))
+    first, last = ends.select("first").scalar(), ends.select("last").scalar()
+
+    def before(a: Column, b: Column) -> Column:
+        """Whether key a comes before key b; nulls are the lowest values, as Spark sorts them."""
+        found = F.lit(False)
+        for c, desc in reversed(keys):
+            low, high = (b[c], a[c]) if desc else (a[c], b[c])
+            less = F.coalesce(low < high, low.isNull() & high.isNotNull())
+            found = less | (a[c].eqNullSafe(b[c]) & found)
+        return found
+
+    rows = df.filter(first.isNotNull() & ~before(key, first) & ~before(last, key))
+    # Repeated rows may share the page's first key with rows of the page before.
+    start = ranked.filter(key.eqNullSafe(first)).agg(F.min("_rank")).scalar()
+    # The page and such repeats are all that reaches this window.
+    position = F.row_number().over(Window.orderBy(*sort_columns(sort))) + start - 1
+    return rows.withColumn("position", position.cast("bigint")).filter(
+        (F.col("position") > offset) & (F.col("position") <= offset + size))
+
+
 def listing_search(listings: DataFrame, models: DataFrame, brands: DataFrame, locations: DataFrame,
                    n: int | None = None, q: str | None = None, brand: str | None = None,
                    location: int | None = None, fuel: str | None = None, status: str | None = None,

@@ -9,7 +9,7 @@ row counts of the ranges, one row per range and group, are added up.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpointed
@@ -18,7 +18,7 @@ from ..session import checkpointed
 _PLACE_BITS = 33
 
 
-def _placed(df: DataFrame, keys: list[str], partitions: int | None) -> DataFrame:
+def _placed(df: DataFrame, keys: list[str | Column], partitions: int | None) -> DataFrame:
     """``df`` sorted over all partitions, with _part and _place; stored once, so every use sees the same ranges."""
     n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
@@ -28,7 +28,12 @@ def _placed(df: DataFrame, keys: list[str], partitions: int | None) -> DataFrame
 
 def global_rank(df: DataFrame, key: str, out: str = "rank", partitions: int | None = None) -> DataFrame:
     """Add ``out`` = 1-based rank of ``key`` in ascending (binary) order; ``key`` must be unique."""
-    placed = _placed(df, [key], partitions)
+    return rank_by(df, [key], out, partitions)
+
+
+def rank_by(df: DataFrame, order: list[str | Column], out: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = 1-based rank in the given order; equal rows get consecutive ranks."""
+    placed = _placed(df, order, partitions)
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
         "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

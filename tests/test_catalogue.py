@@ -65,6 +65,21 @@ def test_pages_cover_every_row_once(spark):
         assert sorted(seen) == list(range(1, 61))
 
 
+def test_deep_pages_equal_those_of_one_sort(spark, monkeypatch):
+    df = _listings(spark, 40)
+    nulls = df.filter("id % 9 = 0").withColumn("price", F.lit(None).cast("bigint")).withColumn(
+        "created_at", F.lit(None).cast("timestamp")).withColumn("id", F.col("id") + 100)
+    twice = df.filter("id in (7, 8, 30)")  # repeated rows, which may fall across two pages
+    df = df.unionByName(nulls.select(df.columns)).unionByName(twice).select("id", "created_at", "price", "mileage_km", "model_year")
+    for sort in cat.SORT_ORDERS:
+        monkeypatch.setattr(cat, "TOP_ROWS", 10_000)
+        expected = [(r.position, r.id, r.total) for r in cat.sorted_page(df, sort, 1, 100).collect()]
+        monkeypatch.setattr(cat, "TOP_ROWS", 0)
+        found = [cat.sorted_page(df, sort, page, 17).collect() for page in (1, 2, 3, 4)]
+        assert [len(rows) for rows in found] == [17, 17, 13, 0]
+        assert sorted((r.position, r.id, r.total) for rows in found for r in rows) == expected
+
+
 def test_second_page_of_five(spark):
     rows = cat.sorted_page(_listings(spark), "newest", 2, 5).collect()
     assert len(rows) == 5 and rows[0].total == 240 and rows[0].total_pages == 48
