@@ -214,25 +214,49 @@ def upsert_state(spark: SparkSession, root: str, state_dir: str, epoch: str) ->
         states.where(~F.col("operation").eqNullSafe(loads.DELETE)).select(*STATE_COLUMNS))
 
 
+EVENT_COLUMNS = {"epoch": "string", "event_id": "string", "seq": "bigint", "listing_id": "bigint",
+                 "operation": "string", "entity_version": "bigint", "occurred_at": "timestamp"}
+
+
 def dedup_events(spark: SparkSession, root: str, state_dir: str, epoch: str, max_files: int | None = None) -> DataFrame:
     """Stream the change log, dropping redelivered events by (epoch, event id); nothing is dropped for lateness.
 
-    The dedup state holds every event id of the epoch (no watermark), so a
-    late redelivery is still recognised; the file sink's commit log makes the
-    output exactly-once across restarts.
+    The written events are themselves the memory of the stream, so its state does not
+    grow.  Copies of an event are equal and so lie in the same day of
+    ``occurred_at``: a micro-batch is compared only with the ids written for its own days, however
+    long ago that was.  A micro-batch that is replayed after a crash adds nothing.
     """
     claim_epoch(spark, state_dir, epoch)
     stream = read_table_stream(spark, root, "listing_changes", max_files).select(
-        F.lit(epoch).alias("epoch"), "event_id", "seq", "listing_id", "operation", "entity_version", "occurred_at"
-    ).dropDuplicates(["epoch", "event_id"])
+        F.lit(epoch).alias("epoch"), "event_id", "seq", "listing_id", "operation", "entity_version", "occurred_at")
     out = f"{state_dir.rstrip('/')}/events"
+    columns = ", ".join(f"{name} {kind}" for name, kind in EVENT_COLUMNS.items()) + ", day int"
+
+    def written() -> DataFrame:
+        paths = versions(spark, out).values()
+        if not paths:
+            return spark.createDataFrame([], columns)
+        found = spark.read.schema(columns).option("basePath", out).parquet(*paths)
+        return found.select(*EVENT_COLUMNS, "day")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in versions(spark, out):
+            return
+        # Days of UTC, whatever the session's time zone is.
+        day = F.coalesce(F.floor(F.unix_seconds("occurred_at") / 86_400), F.lit(-1)).cast("int")
+        batch = batch.withColumn("day", day)
+        days = [r.day for r in batch.select("day").distinct().collect()]
+        earlier = written().filter(F.col("day").isin(days)).select("event_id")
+        batch.dropDuplicates(["event_id"]).join(earlier, "event_id", "left_anti") \
+            .hint("rebalance", "day").write.partitionBy("day").parquet(new_attempt(out, batch_id))
+
     query = (
-        stream.writeStream.format("parquet").option("path", out)
+        stream.writeStream.foreachBatch(write)
         .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint")
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return spark.read.parquet(out)
+    return written().drop("day")
 
 
 def running_counts(spark: SparkSession, root: str, state_dir: str, max_files: int | None = None) -> DataFrame:

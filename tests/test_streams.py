@@ -208,3 +208,18 @@ def test_counts_and_dedup_over_many_micro_batches(spark, small):
     events = feeds.dedup_events(spark, root, tempfile.mkdtemp() + "/d", "e1", max_files=1)
     assert events.count() == events.select("event_id").distinct().count()
     assert events.count() == spark.read.parquet(f"{small}/listing_changes.parquet").select("event_id").distinct().count()
+
+
+def test_redelivered_events_are_dropped_after_any_time(spark):
+    root, state = tempfile.mkdtemp(), tempfile.mkdtemp() + "/events"
+    _append(spark, root, "listing_changes", [_change(1, 1, 10), _change(2, 1, 11), _change(2, 1, 11)])
+    first = feeds.dedup_events(spark, root, state, "e1")
+    assert sorted(r.event_id for r in first.collect()) == ["ev-1", "ev-2"]
+    # Two days later one of them comes again, beside an event that is late.
+    late = _change(86_400 * 2, 2, 12)
+    _append(spark, root, "listing_changes", [late])
+    feeds.dedup_events(spark, root, state, "e1")
+    _append(spark, root, "listing_changes", [_change(1, 1, 10), _change(3, 1, 13), late])
+    for _ in range(2):  # the second run finds nothing new
+        rows = feeds.dedup_events(spark, root, state, "e1").collect()
+        assert sorted(r.event_id for r in rows) == ["ev-1", f"ev-{86_400 * 2}", "ev-2", "ev-3"] and rows[0].epoch == "e1"
