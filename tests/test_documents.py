@@ -7,10 +7,12 @@ import hmac
 import json
 import re
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from autolot.functions.privacy import Pseudonymizer, redact_message
+from autolot.functions.text import BLANK_NAME_LABEL, mask_name
 from autolot.operators import documents as docs
 from autolot.plans import documents as plans
 
@@ -143,3 +145,23 @@ def test_parquet_export_holds_the_same_documents(spark, small):
     assert jsonl == parquet
     with pytest.raises(ValueError):
         plans.document_export(spark, small, secret=SECRET, fmt="xml")
+
+
+def test_public_documents_hold_the_catalogue_and_pseudonyms(spark, small):
+    secret = "made-up-secret-for-this-test-0123456789"
+    expected = {r[0]: r[1:] for r in duckdb.sql(f"""
+        SELECT l.id, b.slug, m.slug, p.slug, trim(l.dealer_emp_no), trim(l.business_area_id)
+        FROM '{small}/listings.parquet' l JOIN '{small}/car_models.parquet' m ON l.model_id = m.id
+        JOIN '{small}/brands.parquet' b ON m.brand_id = b.id
+        JOIN '{small}/locations.parquet' p ON l.location_id = p.id""").fetchall()}
+    masked = {r.emp_no: r.name for r in plans.Tables(spark, small).employees().select(
+        "emp_no", mask_name("emp_name").alias("name")).collect()}
+    parents = {r.area_id: r.parent_area_id for r in plans.Tables(spark, small).areas().collect()}
+    rows = plans.public_documents(spark, small, secret).collect()
+    assert len(rows) == len(expected)
+    for r in rows:
+        brand, model, place, dealer, area = expected[r.id]
+        assert (r.brand.slug, r.model.slug, r.location.slug, r.area.id) == (brand, model, place, area)
+        assert r.dealer_code == _hmac_code(secret, "dealer", dealer)
+        assert r.dealer_name == masked.get(dealer, BLANK_NAME_LABEL)
+        assert (r.area.parent.id if r.area.parent else None) == parents.get(area)

@@ -248,3 +248,46 @@ def test_quota_replay_matches_sequential_replay_with_a_hot_key(spark):
         parallel = {r.page_id: (r.allowed, r.remaining, r.reset_seconds)
                     for r in pg.quota_replay(df, limit, window, bucket=bucket).collect()}
         assert parallel == want
+
+
+def test_details_run_events_and_change_events_have_their_values(spark):
+    detail = ('<h1 data-field="model-year">2018년식</h1><article class="car-detail wide" data-car-id="31" data-listing-number="UC-31">'
+              '<b data-field="title"> A &amp; B </b><i data-field="status">SOLD</i><i data-field="price">12,500,000원</i></article>'
+              '<p data-field="mileage">45,100 km</p>')
+    runs = ('<article data-generation-run-event data-event-id="8" data-run-id="3" data-status="FAILED">'
+            '<b data-field="run-key">slot-3</b><b data-field="requested-count">1,200 rows</b>'
+            '<b data-field="error-message">no space</b></article>'
+            '<article data-generation-run-event data-event-id="9" data-run-id="3" data-status="SUCCESS">'
+            '<b data-field="requested-count">none</b></article>')
+    changes = ('<article data-change-event data-seq="17" data-event-id="e-17" data-operation="DELETE">'
+               '<b data-field="listing-number"> UC-5 </b><b data-field="entity-version">v2</b>'
+               '<b data-field="occurred-at">2025-05-01T00:00:00Z</b><b data-field="run-key">slot-3</b></article>')
+    parts = pg.parsed_html(_pages(spark, [
+        (i, "c", i, f"https://m.test/{i}", "text/html", 200, i, body) for i, body in enumerate([detail, runs, changes], 1)]))
+    assert [tuple(r) for r in pg.listing_details(parts).collect()] == [
+        (1, 31, "UC-31", "A & B", "SOLD", 12_500_000, 2018, 45_100)]
+    assert sorted(tuple(r) for r in pg.run_events(parts).collect()) == [
+        (2, 1, 8, 3, "FAILED", "slot-3", 1_200, "no space"), (2, 2, 9, 3, "SUCCESS", None, None, None)]
+    assert [tuple(r) for r in pg.change_events(parts).collect()] == [
+        (3, 1, 17, "e-17", "DELETE", "UC-5", 2, "2025-05-01T00:00:00Z", "slot-3")]
+
+
+def test_board_cards_are_compared_with_json_rows_and_listings(spark, tmp_path):
+    def item(i, **changed):
+        return {"id": i, "listingNumber": f"UC-{i:08d}", "status": "AVAILABLE", "modelYear": 2019, "mileageKm": 12345, **changed}
+
+    api = [json.dumps({"data": data, "links": {}}) for data in (
+        [item(2, status="SOLD"), item(3), item(4)], [item(2), item(3, mileageKm=None)])]
+    _pages(spark, [
+        (1, "a", 1, "https://m.test/cars", "text/html", 200, 0, "".join(CARD.format(id=i) for i in (1, 2, 3))),
+        *[(i, "j", i, f"https://m.test/api/v1/cars?page={i}", "application/json", 200, i, body) for i, body in enumerate(api, 2)],
+    ]).write.parquet(f"{tmp_path}/crawled_pages.parquet")
+    # The later page counts: car 2 agrees by now, and car 3 lost its mileage.
+    assert tuple(plans.html_api_reconcile(spark, str(tmp_path)).first()) == (3, 3, 1, 1, 1)
+
+    listings = spark.createDataFrame(
+        [(1, "UC-00000001", "AVAILABLE", 2019, 12345), (2, "", "AVAILABLE", 2019, 12345), (7, None, None, None, None)],
+        "id bigint, listing_number string, status string, model_year int, mileage_km bigint")
+    whole = spark.createDataFrame([], SCHEMAS["listings"]).unionByName(listings, allowMissingColumns=True)
+    whole.write.parquet(f"{tmp_path}/listings.parquet")
+    assert tuple(plans.snapshot_diff(spark, str(tmp_path)).first()) == (3, 3, 1, 1, 1)
