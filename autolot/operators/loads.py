@@ -48,7 +48,8 @@ def keyed_upsert(target: DataFrame, batch: DataFrame, key: str, order: list[str]
 def identity_conflicts(batch: DataFrame, target: DataFrame, id_col: str, number_col: str) -> DataFrame:
     """Batch rows whose id or number is paired with another value in the target or in the batch."""
     pairs = batch.select(id_col, number_col).distinct()
-    t = target.select(id_col, number_col).distinct()
+    # Only rows that share an id or a number with the batch pass these joins; repeats go at the end.
+    t = target.select(id_col, number_col)
     by_id = pairs.join(t.withColumnRenamed(number_col, "_t_number"), id_col).filter(
         ~F.col(number_col).eqNullSafe(F.col("_t_number"))).select(id_col, number_col)
     by_number = pairs.join(t.withColumnRenamed(id_col, "_t_id"), number_col).filter(
@@ -64,7 +65,8 @@ def classify_immutable_rows(batch: DataFrame, target: DataFrame, id_col: str, nu
     """``(id, number, action)`` per distinct batch pair: conflict, skip (already there) or insert."""
     pairs = batch.select(id_col, number_col).distinct()
     conflicts = identity_conflicts(batch, target, id_col, number_col).withColumn("_conflict", F.lit(True))
-    present = target.select(id_col, number_col).distinct().withColumn("_present", F.lit(True))
+    known = target.select(id_col, number_col).join(pairs, [id_col, number_col], "left_semi")
+    present = known.distinct().withColumn("_present", F.lit(True))
     j = pairs.join(conflicts, [id_col, number_col], "left").join(present, [id_col, number_col], "left")
     action = F.when(F.col("_conflict"), F.lit("conflict")).when(F.col("_present"), F.lit("skip")).otherwise(F.lit("insert"))
     return j.select(id_col, number_col, action.alias("action"))
@@ -84,7 +86,9 @@ def classify_events(batch: DataFrame, log: DataFrame, fields: list[str] = EVENT_
     per_id = distinct_batch.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("_versions"), F.first(F.struct(*fields)).alias("_b")
     )
-    logged = log.select("event_id", F.struct(*fields).alias("_l")).dropDuplicates(["event_id", "_l"])
+    # Only the log rows of the batch's ids are grouped, however long the log is.
+    logged = log.select("event_id", F.struct(*fields).alias("_l")).join(
+        batch.select("event_id"), "event_id", "left_semi").dropDuplicates(["event_id", "_l"])
     log_versions = logged.groupBy("event_id").agg(F.count(F.lit(1)).alias("_lv"), F.first("_l").alias("_l"))
     j = per_id.join(log_versions, "event_id", "left")
     same = F.lit(True)
