@@ -8,9 +8,10 @@ joined by these identifiers.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import io
 import re
-import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 REVISIT_BYTES = 100
 # Keeps an archive file small enough to be read by one task; a page makes three records.
 RECORDS_PER_FILE = 3_000
+# Payloads that a task holds before it passes them on.
+BATCH_BYTES = 16 << 20
 
 CRLF = "\r\n"
 RECORDS = ("record_type string, record_id string, concurrent_to array<string>, target_uri string, "
@@ -105,25 +108,24 @@ def parse_records(data: bytes, with_payload: bool = True) -> Iterator[tuple]:
     """The records of an archive file, plain or gzipped by record or as a whole, as rows of ``RECORDS``.
 
     Each record's end comes from its Content-Length, so a payload may hold anything, even records.
+    One record is unpacked at a time.
     """
-    if data[:2] == b"\x1f\x8b":
-        members = []
-        while data[:2] == b"\x1f\x8b":
-            member = zlib.decompressobj(31)
-            members.append(member.decompress(data))
-            data = member.unused_data
-        data = b"".join(members)
-    at = data.find(b"WARC/")
-    while at >= 0:
-        body = data.find(b"\r\n\r\n", at) + 4
-        if body < 4:
-            raise ValueError("the archive ends within a record's headers")
-        pairs, _ = _headers(data[at:body])
+    file = io.BytesIO(data)
+    stream = gzip.GzipFile(fileobj=file) if data[:2] == b"\x1f\x8b" else file
+    while line := stream.readline():
+        if not line.startswith(b"WARC/"):  # the line ends that close a record
+            continue
+        head = [line]
+        while head[-1] != b"\r\n":
+            head.append(stream.readline())
+            if not head[-1]:
+                raise ValueError("the archive ends within a record's headers")
+        pairs, _ = _headers(b"".join(head))
         named = dict(pairs)
-        end = body + int(named["content-length"])
-        if end > len(data):
+        length = int(named["content-length"])
+        block, kind = stream.read(length), named["warc-type"]
+        if len(block) < length:
             raise ValueError(f"the archive ends within record {named.get('warc-record-id')}")
-        block, kind = data[body:end], named["warc-type"]
         fields: dict[str, str] = {}
         payload, digest, size = block, None, None
         if named.get("content-type", "").startswith("application/http"):
@@ -138,7 +140,6 @@ def parse_records(data: bytes, with_payload: bool = True) -> Iterator[tuple]:
             digest, size = hashlib.sha256(payload).hexdigest(), len(payload)
         yield (kind, named["warc-record-id"], [v for k, v in pairs if k == "warc-concurrent-to"],
                named.get("warc-target-uri"), digest, size, fields, payload if with_payload else None)
-        at = data.find(b"WARC/", end)
 
 
 def read_records(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
@@ -147,12 +148,13 @@ def read_records(spark: SparkSession, path: str, with_payload: bool = True) -> D
         names = [column.split()[0] for column in RECORDS.split(", ")]
         for batch in files:
             for content in batch["content"]:
-                rows = []
+                rows, held = [], 0
                 for row in parse_records(content, with_payload):
                     rows.append(row)
-                    if len(rows) == 500:
+                    held += len(row[-1] or b"")
+                    if len(rows) == 500 or held > BATCH_BYTES:
                         yield pd.DataFrame(rows, columns=names, dtype=object)
-                        rows = []
+                        rows, held = [], 0
                 yield pd.DataFrame(rows, columns=names, dtype=object)
 
     return spark.read.format("binaryFile").load(path).select("content").mapInPandas(parse, RECORDS)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import gzip
+import tracemalloc
 
+import pytest
 from pyspark.sql import functions as F
 
 from autolot.llm import chat, warc
@@ -59,3 +61,20 @@ def test_records_named_in_either_direction(spark):
     rows = spark.createDataFrame(list(warc.parse_records(data)), warc.RECORDS)
     capture, = warc.assemble_captures(rows).collect()
     assert bytes(capture.payload) == b"body" and capture.request.fields["host"] == "h" and capture.metadata == {"k": "v"}
+
+
+def test_archives_are_unpacked_record_by_record():
+    def record(i, size):
+        block = b"HTTP/1.1 200 OK\r\n\r\n" + b"WARC/1.1\r\n" * (size // 10)
+        return (f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <{i}>\r\nContent-Type: application/http\r\n"
+                f"Content-Length: {len(block)}\r\n\r\n").encode() + block + b"\r\n\r\n"
+
+    data = gzip.compress(b"".join(record(i, 2_000_000) for i in range(40)), 1)
+    tracemalloc.start()
+    names = [row[1] for row in warc.parse_records(data, with_payload=False)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert names == [f"<{i}>" for i in range(40)] and peak < 20_000_000
+    for cut in (record(1, 100)[:40], record(1, 100)[:-30]):
+        with pytest.raises(ValueError):
+            list(warc.parse_records(cut))
