@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from autolot.sources.html_pages import parse_page
+import tracemalloc
+
+import pyarrow as pa
+import pytest
+
+from autolot.sources.html_pages import parse_batches, parse_page
 
 
 def _parts(body, url="https://m.test/cars?page=1"):
@@ -54,3 +59,24 @@ def test_empty_and_missing_bodies_give_an_empty_page():
     for body in ["", None, "<<<>>>"]:
         arts, page, links = _parts(body)
         assert arts == [] and links == [] and page["fields"] == {}
+
+
+# One made-up article of each kind of page.
+ARTICLES = {
+    "cards of a crawl": '<article class="car-card" data-car-id="7"><b data-field="title">Car</b></article>',
+}
+
+
+@pytest.mark.parametrize("article", ARTICLES.values(), ids=ARTICLES.keys())
+def test_memory_does_not_grow_with_the_pages_of_a_task(article):
+    def peak(pages: int) -> int:
+        batch = pa.RecordBatch.from_pydict({
+            "page_id": range(pages), "url": ["https://m.test/"] * pages, "body": [article * 20] * pages})
+        tracemalloc.start()
+        try:
+            assert sum(parts.num_rows for parts in parse_batches(iter([batch]))) == pages * len(parse_page(0, "", article * 20))
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(1000) < 1.5 * peak(100)
