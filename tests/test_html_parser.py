@@ -64,6 +64,7 @@ def test_empty_and_missing_bodies_give_an_empty_page():
 # One made-up article of each kind of page.
 ARTICLES = {
     "cards of a crawl": '<article class="car-card" data-car-id="7"><b data-field="title">Car</b></article>',
+    "links": '<a rel="next" href="/cars?page=2">n</a><a href="/cars/7">Car</a>',
 }
 
 
