@@ -67,6 +67,7 @@ ARTICLES = {
     "links": '<a rel="next" href="/cars?page=2">n</a><a href="/cars/7">Car</a>',
     "listing cards with all fields": '<article class="car-card" data-car-id="7" data-brand="a" data-status="SOLD"><b data-field="title">Car</b>'
                                      '<b data-field="price">1,250만원</b><b data-field="mileage">9 km</b></article>',
+    "cards compared with other records": '<article class="car-card" data-car-id="7" data-listing-number="L7" data-model-year="2020"></article>',
 }
 
 
