@@ -69,6 +69,7 @@ ARTICLES = {
                                      '<b data-field="price">1,250만원</b><b data-field="mileage">9 km</b></article>',
     "cards compared with other records": '<article class="car-card" data-car-id="7" data-listing-number="L7" data-model-year="2020"></article>',
     "change events": '<article data-change-event data-seq="7"><b data-field="run-key">r</b></article>',
+    "questions": '<article class="faq-item" data-faq-id="7"><b data-field="question">Q</b></article>',
 }
 
 
