@@ -71,6 +71,7 @@ ARTICLES = {
     "change events": '<article data-change-event data-seq="7"><b data-field="run-key">r</b></article>',
     "questions": '<article class="faq-item" data-faq-id="7"><b data-field="question">Q</b></article>',
     "cards with a blank number": '<article class="car-card" data-car-id="7" data-listing-number=" "></article>',
+    "listing details": '<b data-field="mileage">9 km</b><article class="car-detail" data-car-id="7"></article>',
 }
 
 
