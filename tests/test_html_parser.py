@@ -61,7 +61,7 @@ def test_empty_and_missing_bodies_give_an_empty_page():
         assert arts == [] and links == [] and page["fields"] == {}
 
 
-# One made-up article of each kind of page.
+# Made-up contents of each kind of page.
 ARTICLES = {
     "cards of a crawl": '<article class="car-card" data-car-id="7"><b data-field="title">Car</b></article>',
     "links": '<a rel="next" href="/cars?page=2">n</a><a href="/cars/7">Car</a>',
@@ -72,6 +72,7 @@ ARTICLES = {
     "questions": '<article class="faq-item" data-faq-id="7"><b data-field="question">Q</b></article>',
     "cards with a blank number": '<article class="car-card" data-car-id="7" data-listing-number=" "></article>',
     "listing details": '<b data-field="mileage">9 km</b><article class="car-detail" data-car-id="7"></article>',
+    "run events": '<article data-generation-run-event data-run-id="7"><b data-field="run-key">r</b></article>',
 }
 
 
