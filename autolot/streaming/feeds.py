@@ -48,16 +48,19 @@ class CommitGatedFeed:
     """Published change rows of a change-log stream, released once their run succeeds.
 
     Layout under ``state_dir``: ``epoch`` (marker), ``checkpoint`` (stream state), ``log/v=<n>/a=<stamp>``
-    with the rows of batch n, and ``index/v=<n>/a=<stamp>``.  A row whose run has not succeeded lies in
-    the folder ``waits_for=<run id>``.  Rows are written once and never moved: when the run succeeds, the
-    next index names that folder as released, and readers open no other one.  Batch ``b`` writes version
-    ``b * BLOCK``; release passes after it take the next free numbers.
+    with the rows of batch n, and ``index/v=<n>/a=<stamp>``.  Rows whose run has not succeeded lie in the
+    folders ``waits_for=<run id modulo HELD_FOLDERS>``, so their number does not follow that of the runs.
+    Rows are written once and never moved: when the run succeeds, the next index names it and its folder as
+    released, and readers open no other one.  Batch ``b`` writes version ``b * BLOCK``; release passes after
+    it take the next free numbers.
     """
 
     BLOCK = 1_000_000
+    HELD_FOLDERS = 13
     # What an index row says of the attempt ``a`` in the log: all its rows of succeeded runs are published
     # (batch), rows of one run still wait, or they are published from this version on (released).
-    INDEX = "kind string, v bigint, a string, run_id bigint"
+    # Without a folder they lie in that of the run id itself, as older logs have them.
+    INDEX = "kind string, v bigint, a string, run_id bigint, folder bigint"
 
     def __init__(self, spark: SparkSession, root: str, state_dir: str, epoch: str):
         self.spark = spark
@@ -93,16 +96,16 @@ class CommitGatedFeed:
         name = attempt.rsplit("a=", 1)[1]
         # The runs are read once, so that no run can succeed between two looks at them.
         rows = batch.select(*CHANGE_COLUMNS).join(self._ok_runs(), "run_id", "left")
-        rows.withColumn("waits_for", F.when(F.col("_ok").isNull(), F.coalesce("run_id", F.lit(-1)))) \
-            .select(*CHANGE_COLUMNS, "waits_for").hint("rebalance", "waits_for") \
+        folder = F.pmod(F.coalesce("run_id", F.lit(-1)), F.lit(self.HELD_FOLDERS))
+        rows.select(*CHANGE_COLUMNS, F.when(F.col("_ok").isNull(), folder).alias("waits_for")) \
             .write.mode("errorifexists").partitionBy("waits_for").parquet(attempt)
-        held = self._read_log([(version, name)]).where("waits_for is not null").select("waits_for").distinct()
+        held = self._read_log([(version, name)]).where("waits_for is not null") \
+            .select("run_id", F.col("waits_for").alias("folder")).distinct()
         here = [F.lit(version).alias("v"), F.lit(name).alias("a")]
         earlier = [path for v, path in known.items() if v < version]
         self._read_index(earlier[-1:]).where("kind = 'waiting'") \
-            .unionByName(held.select(F.lit("waiting").alias("kind"), *here, F.col("waits_for").alias("run_id"))) \
-            .unionByName(self.spark.range(1).select(F.lit("batch").alias("kind"), *here,
-                                                    F.lit(None).cast("bigint").alias("run_id"))) \
+            .unionByName(held.select(F.lit("waiting").alias("kind"), *here, "run_id", "folder")) \
+            .unionByName(self.spark.range(1).select(F.lit("batch").alias("kind"), *here), allowMissingColumns=True) \
             .coalesce(1).write.mode("errorifexists").parquet(new_attempt(self.index, version))
 
     def release(self) -> None:
@@ -115,7 +118,7 @@ class CommitGatedFeed:
         if waiting.where("_ok").isEmpty():
             return
         waiting.withColumn("kind", F.when(F.col("_ok"), "released").otherwise("waiting")) \
-            .select("kind", "v", "a", "run_id").coalesce(1) \
+            .select("kind", "v", "a", "run_id", "folder").coalesce(1) \
             .write.mode("errorifexists").parquet(new_attempt(self.index, last + 1))
 
     def run(self, max_files: int | None = None) -> None:
@@ -140,10 +143,11 @@ class CommitGatedFeed:
         index = self._read_index([path for v, path in self.versions().items() if v > after])
         # One row for each micro-batch that is read.
         batches = [(r.v, r.a) for r in index.where("kind = 'batch'").select("v", "a").distinct().collect()]
-        released = index.where("kind = 'released'").select("v", "a", F.col("run_id").alias("waits_for"))
+        released = index.where("kind = 'released'").select(
+            "v", "a", "run_id", F.coalesce("folder", "run_id").alias("waits_for"))
         earlier = [(r.v, r.a) for r in released.select("v", "a").distinct().collect()]
         return self._read_log(batches).where("waits_for is null").select(*CHANGE_COLUMNS).unionByName(
-            self._read_log(earlier).join(released, ["v", "a", "waits_for"], "left_semi").select(*CHANGE_COLUMNS))
+            self._read_log(earlier).join(released, ["v", "a", "waits_for", "run_id"], "left_semi").select(*CHANGE_COLUMNS))
 
 
 def change_feed(spark: SparkSession, root: str, state_dir: str, epoch: str) -> DataFrame:
@@ -205,7 +209,7 @@ def upsert_state(spark: SparkSession, root: str, state_dir: str, epoch: str) ->
     changed = KeyedTable(spark, f"{feed.state_dir}/changed", "listing_id", STATE_SCHEMA, latest_states)
     through = feed.last_version()
     if through > changed.version():
-        changed.merge(_decoded(feed.output(after=changed.version())), through)
+        changed.merge(latest_states(_decoded(feed.output(after=changed.version()))), through)
     states = changed.rows()
     baseline = read_table(spark, root, "listings").select(
         F.col("id").alias("listing_id"), "listing_number", "title", "price", "status", "mileage_km", "model_year",

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
 from .versions import new_attempt, versions
 
 # Rows of a bucket, when a table starts, and buckets that it has at least.
@@ -60,6 +61,7 @@ class KeyedTable:
         last, index = self._latest()
         if last >= version:
             return
+        batch = checkpointed(batch)  # read three times below
         buckets = index[0].buckets if index else self.buckets or max(
             FEWEST_BUCKETS, math.ceil(batch.count() / BUCKET_ROWS))
         touched = {r[0] for r in batch.select(self._bucket(buckets)).distinct().collect()}

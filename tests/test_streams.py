@@ -155,6 +155,18 @@ def test_held_rows_are_written_once_and_released_in_place(spark):
     assert sorted(r.seq for r in feed.output(after=through).collect()) == [2, 4, 5]
 
 
+def test_folders_of_held_rows_do_not_follow_the_number_of_runs(spark):
+    root, state = tempfile.mkdtemp(prefix="feed-root-"), tempfile.mkdtemp(prefix="feed-state-") + "/s"
+    _append(spark, root, "generation_runs", [_run(i, "RUNNING") for i in range(1, 101)])
+    _append(spark, root, "listing_changes", [_change(i, i, i) for i in range(1, 101)])
+    feed = feeds.CommitGatedFeed(spark, root, state, "e1")
+    feed.run()
+    assert feed.output().isEmpty() and len({os.path.dirname(f) for f in _files(feed.log)}) <= 20
+    _append(spark, root, "generation_runs", [_run(7, "SUCCESS"), _run(99, "SUCCESS")])
+    feed.run()
+    assert sorted(r.seq for r in feed.output().collect()) == [7, 99]
+
+
 def test_slot_stream_equals_batch(spark, small):
     from autolot.plans import feeds as feed_plans
 
