@@ -26,8 +26,8 @@ def keyed_upsert(target: DataFrame, batch: DataFrame, key: str, order: list[str]
                  operation: str | None = None) -> DataFrame:
     """The target with the batch applied: the latest row per key wins, deletes remove the key.
 
-    ``order`` names batch columns giving the row's version (highest wins);
-    target rows rank below every batch row.  With ``operation`` set, a batch
+    ``order`` names batch columns giving the row's version (highest wins, of
+    equal ones the first in the batch); target rows rank below every batch row.  With ``operation`` set, a batch
     row whose operation is DELETE removes its key.  Applying the same batch
     again yields the same table.
     """
@@ -36,9 +36,10 @@ def keyed_upsert(target: DataFrame, batch: DataFrame, key: str, order: list[str]
                                                        for o in order if o not in cols],
                       F.lit(None).cast("string").alias("_op"))
     b = batch.select(*cols, F.lit(1).alias("_src"), *[F.col(o) for o in order if o not in cols],
-                     (F.col(operation) if operation else F.lit(UPSERT)).alias("_op"))
-    both = t.unionByName(b)
-    rank = F.struct("_src", *order)
+                     (F.col(operation) if operation else F.lit(UPSERT)).alias("_op"),
+                     (-F.monotonically_increasing_id()).alias("_first"))
+    both = t.unionByName(b, allowMissingColumns=True)
+    rank = F.struct("_src", *order, "_first")
     picked = both.groupBy(key).agg(F.max_by(F.struct(*[c for c in cols if c != key], "_op"), rank).alias("_r"))
     return picked.filter(F.coalesce(F.col("_r._op"), F.lit(UPSERT)) != DELETE).select(
         key, *[F.col(f"_r.{c}").alias(c) for c in cols if c != key]

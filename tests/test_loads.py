@@ -118,3 +118,10 @@ def test_missing_master_file_uses_the_fallback_when_tolerant(spark, small):
     assert report["areas"].row_count == spark.read.parquet(f"{small}/area_master.parquet").count()
     empty = {r.file: r for r in plans.master_bundle_load(spark, root).collect()}
     assert empty["employees"].row_count == 0 and not empty["employees"].valid
+
+
+def test_of_equal_versions_the_first_in_the_batch_counts(spark):
+    target = spark.createDataFrame([(1, 0)], "id bigint, price bigint")
+    for operations, want in [(["UPSERT", "DELETE"], [(1, 5)]), (["DELETE", "UPSERT"], [])]:
+        batch = spark.createDataFrame([(1, 5, 2, op) for op in operations], "id bigint, price bigint, version bigint, op string")
+        assert [tuple(r) for r in loads.keyed_upsert(target, batch, "id", ["version"], "op").collect()] == want
