@@ -33,8 +33,10 @@ from .storage import in_parts
 LEXICON_WORDS = 20_000
 LEXICON_WORD_BYTES = 40
 SKETCH_COUNTERS = 65_536
-# Words remembered by a worker.
-MEMO_WORDS = 250_000
+# Words remembered by a worker, and beginnings of words whose place in the transducer it remembers.
+MEMO_WORDS = 400_000
+MEMO_STARTS = 50_000
+START_BYTES = 5
 # How the tokenizer splits a text into words before it merges their bytes.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # The same for texts of ASCII characters only, which the standard library splits faster.
@@ -68,6 +70,11 @@ class Vocabulary:
         pairs = [m if isinstance(m, list) else m.split(" ") for m in data["model"]["merges"]]
         self.ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(pairs)}
         self.merged = [ids[a + b] for a, b in pairs]
+        self.rank_after: dict[int, dict[int, int]] = {i: {} for i in self.bytes_of}
+        for (left, right), rank in self.ranks.items():
+            self.rank_after[left][right] = rank
+        spelled = [self.bytes_of.get(i) for i in range(max(self.bytes_of) + 1)]
+        self.spelled = pa.array(spelled, pa.binary())
 
     def merge(self, word: bytes) -> list[int]:
         """Token ids of one word: the best-ranked pair merges first, the leftmost of equals."""
@@ -75,16 +82,16 @@ class Vocabulary:
         return self._merge_short(ids) if len(ids) <= 24 else self._merge_long(ids)
 
     def _merge_short(self, ids: list[int]) -> list[int]:
-        ranks, merged, none = self.ranks.get, self.merged, len(self.merged)
-        found = [ranks(pair, none) for pair in zip(ids, ids[1:])]
+        after, merged, none = self.rank_after, self.merged, len(self.merged)
+        found = [after[left].get(right, none) for left, right in zip(ids, ids[1:])]
         while found and (best := min(found)) < none:
             i = found.index(best)
-            ids[i] = merged[best]
+            ids[i] = new = merged[best]
             del ids[i + 1], found[i]
             if i:
-                found[i - 1] = ranks((ids[i - 1], ids[i]), none)
+                found[i - 1] = after[ids[i - 1]].get(new, none)
             if i < len(found):
-                found[i] = ranks((ids[i], ids[i + 1]), none)
+                found[i] = after[new].get(ids[i + 1], none)
         return ids
 
     def _merge_long(self, ids: list[int]) -> list[int]:
@@ -164,8 +171,10 @@ class Transducer:
         self.first, self.final, self.label, self.target, self.skipped, self.ends, self.ids = (
             data[a:b] for a, b in zip(starts, starts[1:]))
 
-    def find(self, word: bytes) -> list[int] | None:
-        state, number = self.root, 0
+        self.start = lru_cache(MEMO_STARTS)(lambda start: self._follow(start, self.root, 0))
+
+    def _follow(self, word: bytes, state: int, number: int) -> tuple[int, int] | None:
+        """The state that ``word`` leads to from ``state``, and the words that sort before those that take its arcs."""
         for b in word:
             end = self.first[state + 1]
             arc = bisect_left(self.label, b, self.first[state], end)
@@ -173,7 +182,14 @@ class Transducer:
                 return None
             number += self.skipped[arc]
             state = self.target[arc]
-        return self.ids[self.ends[number]:self.ends[number + 1]].tolist() if self.final[state] else None
+        return state, number
+
+    def find(self, word: bytes) -> list[int] | None:
+        place = self.start(word[:START_BYTES])
+        place = place and self._follow(word[START_BYTES:], *place)
+        if not place or not self.final[place[0]]:
+            return None
+        return self.ids[self.ends[place[1]]:self.ends[place[1] + 1]].tolist()
 
 
 def frequent_words(texts: DataFrame) -> list[str]:
@@ -235,10 +251,19 @@ def _encoder(definition: str, lexicon: str) -> _Encoder:
 
 
 def _decode(rows: pa.Array, vocabulary: Vocabulary) -> pa.Array:
-    token = vocabulary.bytes_of.__getitem__
-    return pa.array([None if ids.values is None else
-                     b"".join(map(token, ids.values.to_numpy(zero_copy_only=False).tolist())).decode("utf-8", "replace")
-                     for ids in rows], pa.string())
+    # The bytes of all tokens stand one after another, so those of a row are cut out by its first and last token.
+    tokens = vocabulary.spelled.take(rows.flatten())
+    if tokens.null_count:
+        raise KeyError("an id that no token has")
+    _, places, data = tokens.buffers()
+    places = np.frombuffer(places, np.int32)[tokens.offset:] if places else np.zeros(1, np.int32)
+    ends = places[np.cumsum([0, *rows.value_lengths().fill_null(0).to_pylist()])]
+    known = pa.py_buffer(np.packbits(rows.is_valid().to_numpy(zero_copy_only=False), bitorder="little"))
+    texts = pa.Array.from_buffers(pa.binary(), len(rows), [known, pa.py_buffer(ends), data])
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:  # some tokens end within a character
+        return pa.array([t if t is None else t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
 
 
 class Tokenizer:
