@@ -65,6 +65,20 @@ def test_links_resolve_and_mark_last_pages(spark):
     }
 
 
+def test_links_parse_each_page_once(spark):
+    pages = _pages(spark, [(1, "c", 1, "https://m.test/cars", "text/html", 200, 0, '<a href="/cars/5">a</a>')])
+    parsed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    links = pg.page_links(pg.parsed_html(pages.mapInArrow(count, pages.schema)))
+    assert [tuple(r) for r in links.collect()] == [(1, "detail", "https://m.test/cars/5", True)]
+    assert parsed.value == 1
+
+
 def test_candidates_add_up_and_latest_fetch_wins(spark):
     bad = '<article class="car-card" data-car-id="12a" data-listing-number="UC-1"></article>'
     blank = '<article class="car-card" data-car-id="13" data-listing-number="  "></article>'
