@@ -21,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -33,6 +34,8 @@ SHARD_IDS = 1 << 18
 MIN_PAIRS = 6
 MIN_SAVED = 0.01
 _BUCKET_BITS = 17
+# Bytes of text that are encoded together, or a single longer text.
+TEXT_BYTES = 1 << 23
 # Pieces of text that a worker remembers, and the longest of them.
 MEMO_PIECES = 350_000
 MEMO_CHARS = 40
@@ -43,6 +46,7 @@ ID = np.dtype("<u4")
 LATIN = re.compile("[\x00-\x7F\xA1-\u017F]*")
 _LETTERS, _DIGITS = ("".join(c for c in map(chr, range(0xA1, 0x180)) if test(c)) for test in (str.isalpha, str.isnumeric))
 WORD = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[a-z{_LETTERS}]+|[0-9{_DIGITS}]|[^\sa-z0-9{_LETTERS}{_DIGITS}]+", re.ASCII)
+WORD_OR_LINE_END = re.compile(WORD.pattern + "|\n", re.ASCII)
 
 
 class Grammar(NamedTuple):
@@ -105,6 +109,15 @@ def _lengths(symbols: np.ndarray, first: int, lengths: np.ndarray) -> np.ndarray
     return np.concatenate([np.ones(1, np.uint32), lengths])[np.maximum(symbols.astype(np.int64) - first + 1, 0)]
 
 
+def _spelled(symbols: np.ndarray, first: int, rules: np.ndarray) -> np.ndarray:
+    """The ids that the symbols stand for, by replacing new symbols by their pairs until none is left."""
+    while (nested := symbols >= first).any():
+        both = np.stack([symbols, np.zeros_like(symbols)], axis=1)
+        both[nested] = rules[symbols[nested] - first]
+        symbols = both[np.stack([np.ones_like(nested), nested], axis=1)]
+    return symbols
+
+
 def expand(grammar: Grammar, start: int = 0, end: int | None = None) -> np.ndarray:
     """The ids from ``start`` up to, but not including, ``end``; only the symbols that cover them are expanded."""
     first, rules, lengths, symbols = grammar
@@ -114,12 +127,10 @@ def expand(grammar: Grammar, start: int = 0, end: int | None = None) -> np.ndarr
         low, high = np.searchsorted(ends, start, "right"), np.searchsorted(ends, end, "left") + 1
         skipped = int(ends[low - 1]) if low else 0
         return expand(Grammar(first, rules, lengths, symbols[low:high]))[start - skipped:end - skipped]
+    if len(symbols) < len(rules):
+        return _spelled(symbols, first, rules).astype(ID, copy=False)
     # Each rule once, and then every symbol as a run of them, or as itself.
-    spelled = np.arange(first, first + len(rules), dtype=np.uint32)
-    while (nested := spelled >= first).any():
-        both = np.stack([spelled, np.zeros_like(spelled)], axis=1)
-        both[nested] = rules[spelled[nested] - first]
-        spelled = both[np.stack([np.ones_like(nested), nested], axis=1)]
+    spelled = _spelled(np.arange(first, first + len(rules), dtype=np.uint32), first, rules)
     source = np.arange(len(spelled), len(spelled) + len(symbols))
     nested = np.flatnonzero(symbols >= first)
     source[nested] = (np.cumsum(lengths, dtype=np.int64) - lengths)[symbols[nested] - first]
@@ -149,6 +160,7 @@ class PieceIds(dict):
         self.model = self.tokenizer.model
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, added)) or "(?!)").search
+        self.other = "|".join(["[^\\x00-\\x7F\\x{A1}-\\x{17F}]", *map(re.escape, added)])
         self.letters = dict(enumerate(byte_letters()))
 
     def _word(self, word: str) -> bytes:
@@ -172,8 +184,27 @@ class PieceIds(dict):
             return self._word(piece) if words == [piece] else b"".join(map(self.__getitem__, words))
         return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
 
-    def of(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) if text else b""
+    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one text after another, and how many ids each has; a null text has none.
+
+        What stands between spaces is looked up once for all texts, and its ids are copied to each of its places.
+        """
+        split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        between = split.flatten().dictionary_encode()
+        _, ends, ids = self._of_pieces(between.dictionary).take(between.indices).buffers()
+        ends = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()] // 4 if len(between) else np.zeros(1, np.int64)
+        return np.frombuffer(ids or b"", ID)[:ends[-1]], np.diff(ends)
+
+    def _of_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of each piece."""
+        # Latin pieces are cut into words all at once. Each ends with its line, and only line ends have no ids.
+        other = pc.match_substring_regex(pieces, self.other)
+        lines = "\n".join(pc.if_else(other, "", pieces).to_numpy(zero_copy_only=False).tolist()) + "\n"
+        packed = list(map(self.__getitem__, WORD_OR_LINE_END.findall(lines.lower())))
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed))
+        ends = np.concatenate([[0], np.cumsum(sizes)[sizes == 0]])
+        ids = pa.Array.from_buffers(pa.large_binary(), len(pieces), [None, pa.py_buffer(ends), pa.py_buffer(b"".join(packed))])
+        return pc.replace_with_mask(ids, other, pa.array([self[p] for p in pieces.filter(other).to_pylist()], pa.large_binary()))
 
 
 @lru_cache(maxsize=1)
@@ -191,30 +222,40 @@ SHARD_COLUMNS = ("part int, start bigint, n_ids bigint, "
                  "first_rule bigint, rules binary, lengths binary, symbols binary")
 
 
+def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about ``TEXT_BYTES``."""
+    ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // TEXT_BYTES)) + 1).tolist(), len(batch)]
+    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
 def _shards(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """The ids of a task's documents, cut into shards; a document that goes on in the next shard is in both."""
-    pieces, end, ids_of = [], end_id.to_bytes(4, "little"), _pieces(definition)
+    pieces, ids_of = [], _pieces(definition)
     waiting, held, start, part, doc = [], 0, 0, 0, 0
 
     def shard() -> pa.RecordBatch:
-        grammar = compress(np.frombuffer(b"".join(waiting), ID))
+        grammar = compress(np.concatenate(waiting))
         return pa.RecordBatch.from_pylist([{
             "part": part, "start": start, "n_ids": held, "pieces": pieces, "first_rule": grammar.first,
             "rules": grammar.rules.astype(ID).tobytes(), "lengths": grammar.lengths.astype(ID).tobytes(),
             "symbols": grammar.symbols.astype(ID).tobytes()}], _SHARD)
 
-    for batch in batches:
-        for part, doc_id, text in zip(batch["part"].to_pylist(), batch["doc_id"].to_pylist(), batch["text"]):
-            ids = memoryview(ids_of.of(text.as_py()) + end)
-            skipped, total = 0, len(ids) // 4
+    for run in (run for batch in batches for run in _runs(batch)):
+        ids, counts = ids_of.of(run["text"])
+        ids = np.insert(ids, np.cumsum(counts), end_id)
+        first = 0
+        for part, doc_id, total in zip(run["part"].to_pylist(), run["doc_id"].to_pylist(), (counts + 1).tolist()):
+            skipped = 0
             while skipped < total:
                 n = min(total - skipped, SHARD_IDS - held)
-                waiting.append(ids[4 * skipped:4 * (skipped + n)])
+                waiting.append(ids[first + skipped:first + skipped + n])
                 pieces.append({"doc": doc, "doc_id": doc_id, "skipped": skipped, "n": n, "last": skipped + n == total})
                 skipped, held = skipped + n, held + n
                 if held == SHARD_IDS:
                     yield shard()
                     start, held, waiting, pieces = start + held, 0, [], []
+            first += total
             doc += 1
     if held:
         yield shard()

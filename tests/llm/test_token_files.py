@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -54,3 +55,24 @@ def test_repeated_and_missing_ids_and_an_empty_table(spark, tmp_path):
     found = sorted((r.start, r.doc_id, len(r.ids) // 4) for r in token_files.read_token_files(spark, f"{tmp_path}/some").collect())
     assert found == [(0, None, 2), (2, 5, 3), (5, 5, 2), (7, 5, 2)]
     assert token_files.read_token_files(spark, f"{tmp_path}/none").isEmpty()
+
+
+def test_repeated_words_are_looked_up_once_for_many_texts(monkeypatch):
+    definition = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    looked_up = []
+
+    class Counted(token_files.PieceIds):
+        def __getitem__(self, piece):
+            looked_up.append(piece)
+            return super().__getitem__(piece)
+
+    texts = ["red car, old\ncar", None, "", "İstanbul 漢字 car", "<|endoftext|>"] * 100
+    monkeypatch.setattr(token_files, "TEXT_BYTES", 2_000)
+    runs = list(token_files._runs(pa.RecordBatch.from_pydict({"text": texts})))
+    assert len(runs) > 1
+    pieces, found = Counted(definition.to_str()), []
+    for run in runs:
+        ids, counts = pieces.of(run["text"])
+        found += [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])]
+    assert found == [definition.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert looked_up.count("car") <= 2 * len(runs) + 1
