@@ -15,6 +15,7 @@ from autolot.functions.privacy import Pseudonymizer, redact_message
 from autolot.functions.text import BLANK_NAME_LABEL, mask_name
 from autolot.operators import documents as docs
 from autolot.plans import documents as plans
+from autolot.session import checkpointed
 
 from .conftest import assert_same_as_sql
 
@@ -131,6 +132,35 @@ def test_private_scan_finds_nested_keys(spark):
     }
 
 
+def test_private_scan_reads_copies_and_odd_texts(spark):
+    # Made-up payloads: copies of one change, texts that are no JSON object, and values of other types.
+    leak = '{"emp_no": 1, "dealer": {"code": null, "displayName": "x"}}'
+    rows = [(1, leak), (1, leak), (2, None), (3, ""), (4, '[{"emp_no": 1}]'), (5, ' \t\r\n{"emp_no": 1}'), (6, "{}"),
+            (7, '{"dealer": ["EMP-00000001", {"name": "x"}]}'), (8, '{"dealer": "EMP-1", "n": 12345678, "b": true, "z": null}'),
+            (9, '"EMP-00000001"'), (10, '{"a": [[], {}, [{"x": "EMP-00000002"}]]}')]
+    changes = spark.createDataFrame(rows, "seq bigint, payload_json string")
+    assert sorted(tuple(r) for r in docs.private_field_scan(spark, changes).collect()) == [
+        (1, "forbidden_key", "emp_no"), (1, "missing_dealer_field", "dealer.code"), (5, "forbidden_key", "emp_no"),
+        (7, "employee_value", "dealer[0]"), (10, "employee_value", "a[2][0].x")]
+    assert docs.private_field_scan(spark, changes.limit(0)).collect() == []
+
+
+def test_private_scan_stores_only_containers_and_findings(spark, monkeypatch):
+    stored = []
+
+    def kept(df):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        out = checkpointed(df)
+        stored.append((sorted(r.path for r in out.select("path").collect()), "Exchange" in plan))
+        return out
+
+    monkeypatch.setattr(docs, "checkpointed", kept)
+    # A made-up document with one leaked key.
+    text = json.dumps({"id": 1, "title": "t", "brand": {"id": 2, "name": "b"}, "tags": ["x"], "emp_no": "E"})
+    assert docs.private_field_scan(spark, _payloads(spark, [text])).count() == 1
+    assert stored == [(["brand", "emp_no", "tags"], False), ([], False)]
+
+
 def test_strict_decode_fails_on_bad_payload(spark):
     df = _payloads(spark, ['{"id": 1}', "{bad"])
     lenient = {r.seq: (r.valid, r.listing_id) for r in docs.decode_payloads(df).collect()}
