mirror_repair: compare digests and fetch payloads only for repairs

Symptom: repairing the mirror shuffled far more data than it read.
Evidence: the repair and the check after it moved the full payload of every change and document several times, although only a few had to be written.
Fix: changes and mirror are compared by digests of their payloads. The payloads of the items to repair are then fetched by seq; Spark broadcasts these keys only while they are few. The whole mirror is still compared again afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 537 -> 547 s, shuffle 7.93 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 2.19 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 411 -> 411 MB; at 6 GB of input CPU 2059 -> 1824 s, shuffle 47.57 -> 29.08 GB, spill 0.00 -> 0.00 GB, read 13.17 -> 13.24 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 520 -> 520 MB; with hot keys, at 1 GB of input CPU 655 -> 578 s, shuffle 8.08 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.21 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -8,11 +8,11 @@ mirror at a time; a write that fails leaves no rows and can be run again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.privacy import redact_message
-from ..session import checkpointed
+from ..session import checkpointed, fresh_dir
 from ..tables import is_directory
 from . import loads
 
@@ -24,9 +24,9 @@ class MirrorError(RuntimeError):
     """The mirror still differs from its source after a repair."""
 
 
-def read_mirror(spark: SparkSession, path: str, key: str, columns: list[str], like: DataFrame | None = None,
+def read_mirror(spark: SparkSession, path: str, key: str, columns: list[str | Column], like: DataFrame | None = None,
                 only: DataFrame | None = None) -> DataFrame:
-    """The current row of each key, with the given further columns.
+    """The current row of each key, with the given further columns or named expressions.
 
     A table never written is an empty one with the columns of ``like``.  ``only``
     names the keys to read.
@@ -38,7 +38,7 @@ def read_mirror(spark: SparkSession, path: str, key: str, columns: list[str], li
         rows = rows.join(only, key, "left_semi")
     newest = rows.groupBy(key).agg(
         F.max_by(F.struct("removed", *columns), "batch").alias("_row"))
-    return newest.where("not _row.removed").select(key, *[F.col(f"_row.{c}").alias(c) for c in columns])
+    return newest.where("not _row.removed").select(key, "_row.*").drop("removed")
 
 
 def write_mirror(rows: DataFrame, path: str) -> None:
@@ -89,17 +89,27 @@ def listing_documents(events: DataFrame) -> DataFrame:
     return latest.select("listing_id", "_row.*")
 
 
-def _differences(events: DataFrame, mirror: str, whole: bool) -> tuple[DataFrame, DataFrame]:
-    """Source events and documents that the mirror lacks or holds differently, each with its reason."""
+def _digest() -> Column:
+    """A digest in place of the payload, so that comparisons do not move the texts."""
+    return F.unhex(F.sha2("payload_json", 256)).alias("payload_json")
+
+
+def _differences(events: DataFrame, mirror: str, whole: bool) -> DataFrame:
+    """(kind, item_id, reason, seq, removed) of source events and documents that the mirror lacks or holds differently.
+
+    ``events`` have the digests of their payloads.
+    """
     spark = events.sparkSession
     held = read_mirror(spark, f"{mirror}/events", "event_id", ["run_key", "source_checksum"], events,
                        None if whole else events).select(
         "event_id", F.struct("run_key", "source_checksum").alias("_held"))
     event_reason = F.when(F.col("_held").isNull(), "missing").when(
         ~F.struct("run_key", "source_checksum").eqNullSafe(F.col("_held")), "different")
-    wrong_events = events.join(held, "event_id", "left").withColumn("reason", event_reason).drop("_held")
+    wrong_events = events.join(held, "event_id", "left").select(
+        F.lit("event").alias("kind"), F.col("event_id").alias("item_id"), event_reason.alias("reason"), "seq",
+        F.lit(False).alias("removed"))
 
-    held = read_mirror(spark, f"{mirror}/documents", "listing_id", ["payload_json"], events,
+    held = read_mirror(spark, f"{mirror}/documents", "listing_id", [_digest()], events,
                        None if whole else events).select(
         "listing_id", F.struct("payload_json").alias("_held"))
     wanted = ~F.coalesce("removed", F.lit(True))
@@ -107,26 +117,39 @@ def _differences(events: DataFrame, mirror: str, whole: bool) -> tuple[DataFrame
         F.when(wanted & F.col("_held").isNull(), "missing")
         .when(wanted & ~F.struct("payload_json").eqNullSafe(F.col("_held")), "different")
         .when(~wanted & F.col("_held").isNotNull(), "extra"))
-    wrong_documents = listing_documents(events).join(held, "listing_id", "full").withColumn("reason", document_reason) \
-        .withColumn("removed", ~wanted).drop("_held")
-    return wrong_events.where("reason is not null"), wrong_documents.where("reason is not null")
+    wrong_documents = listing_documents(events).join(held, "listing_id", "full").select(
+        F.lit("document").alias("kind"), F.col("listing_id").cast("string").alias("item_id"),
+        document_reason.alias("reason"), "seq", (~wanted).alias("removed"))
+    return wrong_events.unionByName(wrong_documents).where("reason is not null")
 
 
 def repair_mirror(changes: DataFrame, mirror: str, whole: bool = True) -> DataFrame:
     """Rewrite the events and documents of the mirror that differ from the published changes.
 
     Unless ``whole``, ``changes`` are all those of some listings, and only these are compared.
-    ``changes`` are published changes with their run_key.  Returns (kind,
+    ``changes`` are published changes with their run_key, one per seq.  Returns (kind,
     item_id, reason, seq) per repaired item; a document that no published change
     knows is removed and has no seq.  The mirror is compared again afterwards.
     """
-    events = checkpointed(current_events(changes))
-    wrong_events, wrong_documents = map(checkpointed, _differences(events, mirror, whole))
-    for rows, table in ((wrong_events, "events"), (wrong_documents, "documents")):
-        if not rows.isEmpty():
-            write_mirror(rows.drop("reason"), f"{mirror}/{table}")
-    if not all(rows.isEmpty() for rows in _differences(events, mirror, whole)):
+    spark = changes.sparkSession
+    changes = checkpointed(changes)
+    events = checkpointed(current_events(changes.select(
+        "event_id", "seq", "listing_id", "entity_version", "operation", "run_key", "source_checksum", _digest())))
+    found = fresh_dir(spark, "mirror-repair")
+    _differences(events, mirror, whole).write.parquet(found)
+    wrong = spark.read.parquet(found)
+    if not wrong.isEmpty():
+        # Spark knows the size of files, so it broadcasts these keys only while they are few.
+        rows = checkpointed(changes.join(wrong.select("seq"), "seq", "left_semi"))
+        lost_events, documents = (
+            rows.join(wrong.where(F.col("kind") == kind).select("seq", "removed"), "seq") for kind in ("event", "document"))
+        unknown = wrong.where("seq is null").select(
+            F.col("item_id").cast(changes.schema["listing_id"].dataType).alias("listing_id"), "seq", "removed",
+            F.lit(None).cast("string").alias("payload_json"))
+        for repaired, table in ((lost_events, "events"),
+                                (documents.select(unknown.columns).unionByName(unknown), "documents")):
+            if not repaired.isEmpty():
+                write_mirror(repaired, f"{mirror}/{table}")
+    if not _differences(events, mirror, whole).isEmpty():
         raise MirrorError(f"the mirror {mirror} still differs from the published changes")
-    return wrong_events.select(F.lit("event").alias("kind"), F.col("event_id").alias("item_id"), "reason", "seq").unionByName(
-        wrong_documents.select(F.lit("document").alias("kind"), F.col("listing_id").cast("string").alias("item_id"),
-                               "reason", "seq"))
+    return wrong.drop("removed")

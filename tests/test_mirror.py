@@ -37,6 +37,28 @@ def test_repair_mends_every_difference_and_only_those(spark):
     assert {tuple(r) for r in now.collect()} == {(1, "one"), (3, "not json"), (4, "four")}
 
 
+def test_repair_compares_digests_and_copies_whole_texts(spark, monkeypatch):
+    compared, plain = [], mirror.listing_documents
+
+    def watched(events):
+        compared.append(events.select(F.max(F.length("payload_json"))).first()[0])
+        return plain(events)
+
+    monkeypatch.setattr(mirror, "listing_documents", watched)
+    # Made-up texts: a long one, an empty one, none at all, and two versions in one listing.
+    texts = {1: "long " * 1000, 2: "", 3: None, 4: "second"}
+    changes = spark.createDataFrame(
+        [(i, f"e{i}", i, 2, "UPSERT", text, None, "r") for i, text in texts.items()]
+        + [(9, "e9", 4, 1, "UPSERT", "first", "c", "r")], CHANGES)
+    root = fresh_dir(spark, "mirror-test")
+    assert mirror.repair_mirror(changes, root).where("reason = 'missing'").count() == 9
+    assert compared == [32, 32]
+    assert dict(mirror.read_mirror(spark, f"{root}/documents", "listing_id", ["payload_json"]).collect()) == texts
+    events = mirror.read_mirror(spark, f"{root}/events", "event_id", ["payload_json", "seq"])
+    assert {(r.event_id, r.payload_json) for r in events.collect()} == {(f"e{i}", t) for i, t in texts.items()} | {("e9", "first")}
+    assert mirror.repair_mirror(changes, root).isEmpty()
+
+
 def _run_events(spark, ids):
     # The password is made up for the test.
     events = spark.createDataFrame([(i, i % 2, f"S{i}", "login failed, password=made-up") for i in ids],
